@@ -1,0 +1,43 @@
+"""Folder operations on any file system that Spark can reach."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed through the cluster's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def holds(self, relative_path: str) -> bool:
+        return self._files.exists(self._path.suffix(f"/{relative_path}"))
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def size_in_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names of the children that match a glob pattern, last in text order first."""
+        children = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
+        for index in reversed(range(len(children))):
+            yield children[index].getPath().getName()
+
+    def create_temporary(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove_temporary(self) -> None:
+        """Remove this folder now, if and only if `create_temporary` made it."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)

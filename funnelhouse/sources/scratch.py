@@ -1,0 +1,50 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table cuts lineage and outlives any executor. Spark also knows its true size, so it
+broadcasts the table only if that is safe, and it can split a skewed join against it.
+"""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from funnelhouse.errors import MissingSetting
+from funnelhouse.sources.folders import Location
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may go without."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] == "local":
+        return tempfile.gettempdir()
+    raise MissingSetting("set spark.checkpoint.dir to a folder that all executors share")
+
+
+class Scratch:
+    """A new folder for intermediate tables.
+
+    It is removed at the end of a `with` block. Without one it stays until the application ends,
+    so that a DataFrame handed to the caller remains readable.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self.path = f"{shared_folder(spark)}/funnelhouse-{uuid4().hex}"
+        self._location = Location(spark, self.path)
+        self._location.create_temporary()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._location.remove_temporary()
+
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute `rows` once and return them as read from disk."""
+        path = f"{self.path}/{uuid4().hex}"
+        rows.write.parquet(path, partitionBy=partition_by)
+        return self._spark.read.schema(rows.schema).parquet(path)
