@@ -23,9 +23,9 @@ def _arrivals(scan: PageScan, *listing_order: Column | str) -> DataFrame:
     return records.withColumns({"synced_at": F.col("run_at"), "arrival": arrival})
 
 
-def snapshot_arrivals(scan: PageScan, resource: str) -> DataFrame:
-    """The records of a resource that every run lists in full."""
-    return _arrivals(scan.where(is_listing(resource, "all")))
+def snapshot_arrivals(scan: PageScan, *resources: str) -> DataFrame:
+    """The records of resources that every run lists in full."""
+    return _arrivals(scan.where(F.col("resource").isin(*resources) & (F.col("scope") == "all")))
 
 
 def deal_arrivals(scan: PageScan) -> DataFrame:

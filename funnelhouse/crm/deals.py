@@ -10,11 +10,13 @@ from funnelhouse.functions.fields import Field, read_fields
 from funnelhouse.operators.lookups import attach, null_unknown
 from funnelhouse.sources.tables import Store
 
-_REJECTION = """CASE
+_GAP = """CASE
     WHEN pipeline_id IS NULL THEN 'no_pipeline_id'
     WHEN stage_id IS NULL THEN 'no_stage_id'
     WHEN coalesce(created_at_text, '') = '' THEN 'no_created_at'
     WHEN coalesce(updated_at_text, '') = '' THEN 'no_updated_at'
+END"""
+_MISPLACEMENT = """CASE
     WHEN funnel_of_stage IS NULL THEN 'unknown_stage'
     WHEN funnel_of_stage != pipeline_id THEN 'stage_mismatch'
 END"""
@@ -36,7 +38,8 @@ def _describe_first_unreadable(description: str) -> str:
 def judge_deals(records: DataFrame, store: Store, **more_fields: Field) -> DataFrame:
     """Add the fact's columns to every deal record, together with a verdict. Nothing raises.
 
-    - `is_admitted`: the record is complete, and its stage exists and belongs to its funnel.
+    - `is_complete`: the record names a funnel, a stage and when it was created and updated.
+    - `is_admitted`: it is complete, and its stage exists and belongs to its funnel.
     - `unreadable`: describes its first time or amount that cannot be converted, if any.
     - `reason`: why it is rejected, or else `unreadable_<column>`, or null for a good deal.
 
@@ -55,17 +58,18 @@ def judge_deals(records: DataFrame, store: Store, **more_fields: Field) -> DataF
     )
     stages = dimensions.STAGES.members(store)
     placed = attach(fields, "stage_id", stages, funnel_of_stage="pipeline_id")
-    typed = placed.withColumn("rejection", F.expr(_REJECTION)).withColumns(
+    typed = placed.selectExpr("*", f"{_GAP} AS gap", f"{_MISPLACEMENT} AS misplacement").withColumns(
         {name: field.convert(f"{name}_text") for name, field in converted.items()}
     )
     unreadable = _describe_first_unreadable("""'{column} "' || {column}_text || '"'""")
     unreadable_reason = _describe_first_unreadable("'unreadable_{column}'")
     return typed.selectExpr(
         "*",
-        "rejection IS NULL AS is_admitted",
+        "gap IS NULL AS is_complete",
+        "gap IS NULL AND misplacement IS NULL AS is_admitted",
         f"{unreadable} AS unreadable",
-        f"coalesce(rejection, {unreadable_reason}) AS reason",
-    ).drop("rejection", "funnel_of_stage")
+        f"coalesce(gap, misplacement, {unreadable_reason}) AS reason",
+    ).drop("gap", "misplacement", "funnel_of_stage")
 
 
 def resolve_optional_keys(deals: DataFrame, store: Store) -> DataFrame:

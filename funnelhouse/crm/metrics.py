@@ -10,15 +10,14 @@ from funnelhouse.sources import tables
 from funnelhouse.sources.tables import Store
 
 
-def deal_metrics(store: Store) -> DataFrame:
+def deal_metrics(deals: DataFrame, store: Store) -> DataFrame:
     """Deals and their exact amount per funnel, stage, status and month.
 
     A deal counts in the month in which it closed, or else in which it was created. Names are
     attached after the aggregation, and a missing one drops nothing.
     """
     totals = (
-        store.read(tables.DEALS)
-        .withColumn("month", F.coalesce(month_of("won_at"), month_of("created_at")))
+        deals.withColumn("month", F.coalesce(month_of("won_at"), month_of("created_at")))
         .groupBy(*tables.DEAL_METRICS.key)
         .agg(F.count("*").alias("deal_count"), F.sum("amount").alias("total_amount"))
     )

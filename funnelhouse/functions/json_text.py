@@ -89,13 +89,17 @@ def _respell_number(number: str) -> str:
         ELSE overlay({digits}, '.', {power} + 1, 0) END)"""
 
 
-def canonical(text: str) -> str:
-    """One text per JSON object or array, whatever its spacing, escapes and member order.
+def respell_wide_numbers(text: str) -> str:
+    """The JSON text, prepared so that equal values print alike once they have been a variant.
 
-    Numbers count by value. A text that is no JSON equals no text that is.
+    A variant evens out spacing, escapes, member order and narrow numbers by itself.
     """
     tokens = rf"""regexp_extract_all({text}, r'(?s){_STRING}|{_NUMBER}|[^"\d-]++|.', 0)"""
     respelled = rf"""array_join(transform({tokens},
         token -> if(token RLIKE r'^-?\d', {_respell_number("token")}, token)), ' ')"""
-    exact = f"if({may_hold_wide_number(text)}, {shield_wide_numbers(respelled)}, {text})"
-    return f"to_json({parse_enclosed(exact)})"
+    return f"if({may_hold_wide_number(text)}, {shield_wide_numbers(respelled)}, {text})"
+
+
+def digest(printed: str) -> str:
+    """A short stand-in for a printed variant, so that comparing needs no shuffle of payloads."""
+    return f"unhex(sha2({printed}, 256))"

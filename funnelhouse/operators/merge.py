@@ -31,7 +31,7 @@ def absent_from(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
 
 def touched_by(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of `stored` whose key is in `batch`. A small batch spares `stored` the shuffle."""
-    return _filter_by_keys(stored, batch, key, "left_semi")
+    return _filter_by_keys(stored, batch.select(*key).distinct(), key, "left_semi")
 
 
 def upsert(
@@ -60,7 +60,7 @@ def upsert_latest(
 
 
 def newer_than(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """The rows of `batch`, one per key, that no stored row equals or beats in the column `order`."""
+    """The rows of `batch` that beat the stored row of their key, if any, in the column `order`."""
     known = touched_by(batch, stored, key).select(*key, F.col(order).alias("stored_order"))
     is_newer = f"stored_order IS NULL OR `{order}` > stored_order"
     return batch.join(known, list(key), "left").where(is_newer).select(batch.columns)

@@ -162,10 +162,15 @@ def load_deal_products(warehouse: Warehouse, scan: PageScan, last_run_at: dateti
     )
 
 
-def refresh_metrics(warehouse: Warehouse) -> None:
-    """Recompute the metrics, then point the view `deal_metrics` at them.
+def publish_metrics(warehouse: Warehouse, metrics: DataFrame) -> None:
+    """Write the metrics, then point the session's view `deal_metrics` at them.
 
     Readers keep getting the previous metrics until the new ones are complete.
     """
-    warehouse.replace(tables.DEAL_METRICS, deal_metrics(warehouse))
+    warehouse.replace(tables.DEAL_METRICS, metrics)
     warehouse.read(tables.DEAL_METRICS).createOrReplaceTempView(tables.DEAL_METRICS.name)
+
+
+def refresh_metrics(warehouse: Warehouse) -> None:
+    """Recompute the metrics from the whole fact, and publish them."""
+    publish_metrics(warehouse, deal_metrics(warehouse.read(tables.DEALS), warehouse))

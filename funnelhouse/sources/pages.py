@@ -41,9 +41,15 @@ def _exact_payloads() -> str:
         {_items("page", "string")})"""
 
 
+def _fingerprints() -> str:
+    comparable = json_text.parse_enclosed(json_text.respell_wide_numbers("body"))
+    return f"transform({_items(comparable, 'string')}, item -> {json_text.digest('item')})"
+
+
 # What a scan can keep of each record beside its id, as one array per page.
 RECORD_DETAILS = {
     "payload": _exact_payloads(),
+    "fingerprint": _fingerprints(),
     "member_types": f"""transform({_items("page", "map<string,variant>")},
         item -> transform_values(item, (name, value) -> {json_text.type_name("value")}))""",
 }
