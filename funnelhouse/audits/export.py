@@ -45,9 +45,10 @@ def fallback_field_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot(["month", "count"], list(chains), "target", "states")
         .withColumn("from_chosen", F.expr("trim(LEADING 'n' FROM states)"))
     )
-    names = F.map_from_arrays(F.lit(list(chains)), F.lit([[*p, "none"] for p in chains.values()]))
+    names = F.map_from_arrays(F.lit(list(chains)), F.lit(list(map(list, chains.values()))))
     chosen = F.get(names[F.col("target")], F.expr("length(states) - length(from_chosen)"))
-    return patterns.groupBy("month", "target", chosen.alias("field")).agg(
+    field = F.coalesce(chosen, F.lit("none")).alias("field")
+    return patterns.groupBy("month", "target", field).agg(
         F.expr("sum(count) AS version_count"),
         F.expr("sum(if(from_chosen LIKE 'e%', count, 0)) AS empty_count"),
         F.expr("sum(if(from_chosen LIKE 'e%v%', count, 0)) AS hidden_count"),

@@ -87,7 +87,7 @@ class OrderedGroups:
         samples their borders and would draw them differently for each use.
         """
         scratch = scratch or Scratch(rows.sparkSession)
-        sliced = rows.repartitionByRange(*group, *order).selectExpr(
+        sliced = rows.repartitionByRange(*map(F.asc_nulls_last, [*group, *order])).selectExpr(
             "*", "spark_partition_id() AS _slice", "true AS _all"
         )
         return cls(scratch.store(sliced), tuple(group) or ("_all",), tuple(order))

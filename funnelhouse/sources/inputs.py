@@ -16,7 +16,7 @@ FORMAT_BY_SUFFIX = {".parquet": "parquet", ".jsonl": "json", ".json": "json"}
 _READ_OPTIONS = {"mode": "FAILFAST"}
 
 _FILE_NAMES = {"deals": "stored_deals", "deal_products": "stored_deal_products"}
-_LOOKUPS = Table(
+RAW_LOOKUPS = Table(
     "raw_lookups",
     "id string, resource string, payload string, synced_at timestamp, updated_at timestamp",
     key=("id", "resource"),
@@ -73,7 +73,7 @@ class InputFolder:
     def read(self, table: Table) -> DataFrame:
         if table.name in _LOOKUP_RESOURCES:
             of_resource = F.col("resource") == _LOOKUP_RESOURCES[table.name]
-            return self.read(_LOOKUPS).where(of_resource).select(table.columns)
+            return self.read(RAW_LOOKUPS).where(of_resource).select(table.columns)
         return read_files(self.spark, self._find(table), table)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:

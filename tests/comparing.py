@@ -7,6 +7,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from funnelhouse.sources import tables
+from funnelhouse.sources.warehouse import Warehouse
+from tests.row_by_row import ModelWarehouse, with_parsed_payloads
+
 
 def rows_of(frame: DataFrame) -> list[dict]:
     """The rows as dicts, with times in UTC whatever the machine's time zone."""
@@ -59,3 +63,10 @@ def assert_matches_sql(frame: DataFrame, folder: Path, query: str) -> None:
     actual, expected = frame.toArrow(), run_sql(folder, query)
     assert _types(actual) == _types(expected), f"\n{_types(actual)}\n!=\n{_types(expected)}"
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
+def assert_same_tables(warehouse: Warehouse, model: ModelWarehouse) -> None:
+    """Every raw, typed, bridge and metrics table is written and holds the model's rows."""
+    for table in (*tables.RAW_TABLES, *tables.TYPED_TABLES, tables.DEAL_METRICS):
+        assert warehouse.is_written(table), f"{table.name} is not written"
+        assert_same_rows(with_parsed_payloads(rows_of(warehouse.read(table))), model.rows(table))

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from funnelhouse.session import start_session
+from tests.building import write_inputs
+from tests.messy import messy_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +29,26 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy_folder(tmp_path_factory) -> Path:
+    return write_inputs(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> Path:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "messy", "empty"])
+def folder(request, data_root) -> Path:
+    """Input tables of three kinds. The messy ones are planned as they would be on a cluster."""
+    if request.param == "sample":
+        return data_root / "sf0.01"
+    if request.param == "messy":
+        request.getfixturevalue("like_a_cluster")
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""
