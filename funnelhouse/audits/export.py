@@ -1,7 +1,9 @@
 """What the change export shows about the CRM's data and about the incremental load."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,21 +83,16 @@ def out_of_order_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flag_current(compared.where("updated_at < newest_before"), export)
 
 
-def missed_late_changes(
-    spark: SparkSession, data_dir: str, source: str = run_log.WORKER
-) -> DataFrame:
-    """The changes to won deals that became visible too late for the one-hour overlap.
+def _late_won_versions(inputs: InputFolder, source: str, later_than: timedelta) -> DataFrame:
+    """The won versions that took longer than this to arrive, with the `watermark` at that time.
 
     Versions and good runs are put on one timeline, where each version meets its watermark as a
     running maximum. That spares joining every version to all runs before it.
     """
-    inputs = InputFolder(spark, data_dir)
-    export = inputs.read(tables.DEAL_EXPORT)
-    # A watermark lies before the version's arrival, so only a version this late can be missed.
-    is_late = F.col("updated_at") < F.col("received_at") - F.lit(OVERLAP)
-    late = versions(export, status=deal_fields.STATUS, updated_at=deal_fields.UPDATED_AT).where(
-        (F.col("status") == "won") & is_late
-    )
+    is_late = F.col("updated_at") < F.col("received_at") - F.lit(later_than)
+    late = versions(
+        inputs.read(tables.DEAL_EXPORT), status=deal_fields.STATUS, updated_at=deal_fields.UPDATED_AT
+    ).where((F.col("status") == "won") & is_late)
     good_runs = (
         run_log.runs(run_log.rows_of(inputs.read(tables.SYNC_LOG), source))
         .where("is_ok")
@@ -104,13 +101,42 @@ def missed_late_changes(
     # A run has no seq, so it sorts behind the versions of the same instant.
     timeline = late.unionByName(good_runs, allowMissingColumns=True)
     ordered = OrderedGroups.of(timeline, [], ["received_at", "seq"])
+    return ordered.with_running(watermark=max_before("run_at")).rows.where("seq IS NOT NULL")
+
+
+def missed_late_changes(
+    spark: SparkSession, data_dir: str, source: str = run_log.WORKER
+) -> DataFrame:
+    """The changes to won deals that became visible too late for the one-hour overlap."""
+    inputs = InputFolder(spark, data_dir)
     missed = (
-        ordered.with_running(watermark=max_before("run_at"))
-        .rows.withColumn("fetch_since", fetch_since(F.col("watermark")))
+        _late_won_versions(inputs, source, later_than=OVERLAP)
+        .withColumn("fetch_since", fetch_since(F.col("watermark")))
         .where("updated_at < fetch_since")
         .select("seq", "deal_id", "received_at", "updated_at", "fetch_since")
     )
-    return _flag_current(missed, export)
+    return _flag_current(missed, inputs.read(tables.DEAL_EXPORT))
+
+
+def late_data_overlap(
+    spark: SparkSession,
+    data_dir: str,
+    source: str = run_log.WORKER,
+    hours: Sequence[int] = (0, 1, 6, 24, 168, 720),
+) -> DataFrame:
+    """How many changes to won deals the source's runs would have missed with other overlaps."""
+    overlaps = {length: timedelta(hours=length) for length in hours}
+    late = _late_won_versions(InputFolder(spark, data_dir), source, min(overlaps.values()))
+    outcomes = (
+        F.struct(
+            F.lit(length).alias("overlap_hours"),
+            F.count_if(F.col("updated_at") < fetch_since(F.col("watermark"), overlap)).alias(
+                "missed_count"
+            ),
+        )
+        for length, overlap in overlaps.items()
+    )
+    return late.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def reconcile_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.crm import arrivals, deal_fields, dimensions
-from funnelhouse.functions.fields import read_fields, text, with_fingerprint
+from funnelhouse.functions.fields import read_fields, text
+from funnelhouse.functions.json_text import canonical
 from funnelhouse.operators.lookups import attach, keep_unknown
 from funnelhouse.operators.merge import latest_per_key
 from funnelhouse.sources import tables
@@ -75,33 +76,34 @@ def run_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputFolder(spark, data_dir)
     raw_tables = _SNAPSHOTS | {"deals": tables.RAW_DEALS}
     pages = inputs.read(tables.LANDED_PAGES).where(F.col("resource").isin(*raw_tables))
-    scan = PageScan.of(pages, "fingerprint")
+    scan = PageScan.of(pages, "payload")
 
     version = ["resource", "id", "run_at"]
     snapshots, deals = (
-        latest_per_key(landed.select(*version, "fingerprint", "arrival"), version, "arrival")
+        latest_per_key(landed.select(*version, "payload", "arrival"), version, "arrival")
         for landed in (arrivals.snapshot_arrivals(scan, *_SNAPSHOTS), arrivals.deal_arrivals(scan))
     )
-    stored = with_fingerprint(_stored_records(inputs, raw_tables))
+    stored = _stored_records(inputs, raw_tables)
     history = (
         snapshots.drop("arrival")
         .unionByName(deals.drop("arrival"))
-        .unionByName(stored.select("resource", "id", "fingerprint"), allowMissingColumns=True)
+        .unionByName(stored.select("resource", "id", "payload"), allowMissingColumns=True)
     )
     # A record has at most one row per run here. Its stored row has no run and comes first.
     by_run = Window.partitionBy("resource", "id").orderBy(F.asc_nulls_first("run_at"))
-    compared = history.withColumns(
-        {
-            "is_new": F.row_number().over(by_run) == 1,
-            "is_same": F.lag("fingerprint").over(by_run).eqNullSafe(F.col("fingerprint")),
-        }
-    )
+    is_same = f"""CASE
+        WHEN previous IS NULL THEN NULL
+        WHEN previous = payload THEN true
+        ELSE {canonical("previous")} <=> {canonical("payload")}
+    END"""
     return (
-        compared.where("run_at IS NOT NULL")
+        history.withColumn("previous", F.lag("payload").over(by_run))
+        .where("run_at IS NOT NULL")
+        .withColumn("is_same", F.expr(is_same))
         .groupBy("run_at", "resource")
         .agg(
-            F.expr("count_if(is_new) AS inserted"),
-            F.expr("count_if(NOT is_new AND NOT is_same) AS changed"),
+            F.expr("count_if(is_same IS NULL) AS inserted"),
+            F.expr("count_if(NOT is_same) AS changed"),
             F.expr("count_if(is_same) AS unchanged"),
         )
     )

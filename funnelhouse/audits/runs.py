@@ -40,6 +40,17 @@ def last_successful_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def advance_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the log: from when each run had to fetch won deals, and the watermark that it left."""
+    return _runs_with_watermark(spark, data_dir).select(
+        "source",
+        "run_at",
+        "is_ok",
+        fetch_since(F.col("watermark")).alias("fetch_since"),
+        F.expr("if(is_ok, run_at, watermark) AS watermark_after"),
+    )
+
+
 def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, failures and the longest wait between two good runs, per source and day."""
     gap = F.when(F.col("is_ok"), seconds_between("watermark", "run_at"))

@@ -30,9 +30,9 @@ def snapshot_arrivals(scan: PageScan, *resources: str) -> DataFrame:
 
 def deal_arrivals(scan: PageScan) -> DataFrame:
     """Won deals, then ongoing ones. A run whose won listing failed never gets to the others."""
-    failed_runs = scan.where(is_listing("deals", "won")).failed_requests().select("run_at")
+    failed_runs = scan.where(is_listing("deals", "won")).failed_listings().select("run_at")
     feeds = scan.where(is_listing("deals", *DEAL_SCOPES))
-    reached = feeds.join(failed_runs.distinct(), ["run_at"], "left_anti")
+    reached = feeds.join(failed_runs, ["run_at"], "left_anti")
     return _arrivals(reached, F.expr("scope = 'ongoing' AS is_ongoing"))
 
 

@@ -108,7 +108,9 @@ STAGES = _Stages(
     strict=StrictColumn("position", text("order", "step_id", "index"), to_integer, default=0),
 )
 
-ALL = (USERS, PRODUCTS, SOURCES, CAMPAIGNS, ORGANIZATIONS, CONTACTS, FUNNELS, STAGES)
+# The dimensions that every run lists in full, under the scope `all`.
+SNAPSHOTS = (USERS, PRODUCTS, SOURCES, CAMPAIGNS, ORGANIZATIONS, CONTACTS, FUNNELS)
+ALL = (*SNAPSHOTS, STAGES)
 
 # The dimension behind each optional foreign key of the fact.
 BY_OPTIONAL_KEY = {

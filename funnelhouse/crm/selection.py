@@ -29,9 +29,9 @@ def _whole_seconds_before(time: Column, duration: timedelta) -> Column:
     return F.date_trunc("second", time - F.lit(duration))
 
 
-def fetch_since(watermark: Column) -> Column:
+def fetch_since(watermark: Column, overlap: timedelta = OVERLAP) -> Column:
     """The update time from which won deals are fetched after a good run at `watermark`."""
-    return _whole_seconds_before(watermark, OVERLAP)
+    return _whole_seconds_before(watermark, overlap)
 
 
 @dataclass(frozen=True)

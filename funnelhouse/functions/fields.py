@@ -104,11 +104,3 @@ def read_fields(rows: DataFrame, **fields: Field) -> DataFrame:
     }
     typed = {name: field.convert(name) for name, field in fields.items() if field.convert}
     return parsed.withColumns(texts).drop(_RECORD).withColumns(typed)
-
-
-def with_fingerprint(rows: DataFrame) -> DataFrame:
-    """Add `fingerprint`: equal for payloads that are the same JSON value, null for no JSON."""
-    comparable = json_text.parse_enclosed(json_text.respell_wide_numbers("payload"))
-    printed = f"if({json_text.is_whole(_RECORD)}, to_json(variant_get({_RECORD}, '$[0]')), NULL)"
-    parsed = rows.withColumn(_RECORD, F.expr(comparable))
-    return parsed.withColumn("fingerprint", F.expr(json_text.digest(printed))).drop(_RECORD)

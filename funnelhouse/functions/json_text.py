@@ -1,16 +1,15 @@
 """SQL fragments that keep JSON numbers exact and compare JSON texts by value.
 
-Spark passes some numbers through a double: `from_json` every fraction, and a variant every
-*wide* number, that is one with an exponent or more than 38 digits. Putting such numbers in
-quotes before parsing keeps their digits. That costs more than the parse itself, so callers do
-it only for the few texts that need it.
+Spark reads some numbers through a double. That harms only *wide* numbers, which have an exponent
+or more than 15 digits. Putting those in quotes before parsing keeps their digits. It costs more
+than the parse itself, so it is done only for the few texts that need it.
 """
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _INTEGER = r"-?\d++(?![.eE])"
-_NARROW_NUMBER = r"-?[\d.]{1,38}+(?![\d.eE])"
-_MAYBE_WIDE_NUMBER = r"[:,\[]\s*+-?+(?:[\d.]{39}|[\d.]++[eE])"
+_NARROW_NUMBER = r"-?[\d.]{1,15}+(?![\d.eE])"
+_MAYBE_WIDE_NUMBER = r"[:,\[]\s*+-?+(?:[\d.]{16}|[\d.]++[eE])"
 
 # Tells a quoted number from a real string, and the end of a text from anything inside it.
 _MARK = r"\u0000\u0001"
@@ -89,17 +88,14 @@ def _respell_number(number: str) -> str:
         ELSE overlay({digits}, '.', {power} + 1, 0) END)"""
 
 
-def respell_wide_numbers(text: str) -> str:
-    """The JSON text, prepared so that equal values print alike once they have been a variant.
+def canonical(text: str) -> str:
+    """One text per JSON value, whatever its spacing, escapes, member order and number spelling.
 
-    A variant evens out spacing, escapes, member order and narrow numbers by itself.
+    Printing a variant evens out all of that but wide numbers. A text that is no JSON gives null,
+    or a text that no JSON value gives.
     """
     tokens = rf"""regexp_extract_all({text}, r'(?s){_STRING}|{_NUMBER}|[^"\d-]++|.', 0)"""
     respelled = rf"""array_join(transform({tokens},
         token -> if(token RLIKE r'^-?\d', {_respell_number("token")}, token)), ' ')"""
-    return f"if({may_hold_wide_number(text)}, {shield_wide_numbers(respelled)}, {text})"
-
-
-def digest(printed: str) -> str:
-    """A short stand-in for a printed variant, so that comparing needs no shuffle of payloads."""
-    return f"unhex(sha2({printed}, 256))"
+    exact = f"if({may_hold_wide_number(text)}, {shield_wide_numbers(respelled)}, {text})"
+    return f"to_json({parse_enclosed(exact)})"

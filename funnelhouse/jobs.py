@@ -4,11 +4,13 @@ from funnelhouse.audits.export import (
     approx_arrival_lag,
     approx_hot_keys,
     fallback_field_usage,
+    late_data_overlap,
     missed_late_changes,
     out_of_order_overwrites,
     reconcile_export,
     unreadable_deal_values,
 )
+from funnelhouse.audits.integrity import check_integrity
 from funnelhouse.audits.landings import (
     payload_schema_drift,
     run_change_counts,
@@ -22,11 +24,17 @@ from funnelhouse.audits.raw_deals import (
     promoted_key_mismatches,
     rejected_deals,
 )
-from funnelhouse.audits.runs import last_successful_run, run_health_daily, sync_outages
+from funnelhouse.audits.runs import (
+    advance_watermark,
+    last_successful_run,
+    run_health_daily,
+    sync_outages,
+)
 from funnelhouse.learning.deal_models import deal_amount_model, deal_win_model
 from funnelhouse.learning.recommendations import product_recommendations
 from funnelhouse.plans.export_loads import (
     backfill_from_export,
+    sync_deal_products_from_export,
     sync_deals_from_export,
     sync_lost_deals,
 )
@@ -43,6 +51,7 @@ from funnelhouse.plans.normalization import (
     normalize_organizations,
     normalize_products,
     normalize_users,
+    promote_deal_keys,
 )
 from funnelhouse.plans.page_loads import (
     prune_deal_products,
@@ -57,12 +66,16 @@ from funnelhouse.plans.page_loads import (
     sync_sources,
     sync_users,
 )
+from funnelhouse.plans.requests import plan_next_requests
 from funnelhouse.plans.restart_drill import sync_run_restart
 from funnelhouse.plans.scans import (
     count_children,
     count_loaded_rows,
     scan_failed_scopes,
     scan_pages,
+    scan_product_deals,
+    scan_resources,
+    union_deal_feeds,
 )
 from funnelhouse.plans.views import refresh_custom_view, refresh_deal_metrics
 from funnelhouse.plans.worker import sync_first_load, sync_run
@@ -95,11 +108,13 @@ from funnelhouse.streaming.runs import stream_run_watermarks, stream_sync_runs
 
 __all__ = [
     "account_groups",
+    "advance_watermark",
     "approx_amount_quantiles",
     "approx_arrival_lag",
     "approx_campaign_reach",
     "approx_hot_keys",
     "backfill_from_export",
+    "check_integrity",
     "count_children",
     "count_loaded_rows",
     "dangling_references",
@@ -111,6 +126,7 @@ __all__ = [
     "fallback_field_usage",
     "job_title_deals",
     "last_successful_run",
+    "late_data_overlap",
     "late_dimension_repair",
     "missed_late_changes",
     "normalize_contacts",
@@ -126,9 +142,11 @@ __all__ = [
     "out_of_order_overwrites",
     "owner_leaderboard",
     "payload_schema_drift",
+    "plan_next_requests",
     "product_pairs",
     "product_recommendations",
     "product_revenue",
+    "promote_deal_keys",
     "promoted_key_mismatches",
     "prune_deal_products",
     "reconcile_export",
@@ -139,6 +157,8 @@ __all__ = [
     "run_health_daily",
     "scan_failed_scopes",
     "scan_pages",
+    "scan_product_deals",
+    "scan_resources",
     "select_deals_by_product",
     "select_incremental_deals",
     "select_won_window",
@@ -156,6 +176,7 @@ __all__ = [
     "sync_campaigns",
     "sync_contacts",
     "sync_deal_products",
+    "sync_deal_products_from_export",
     "sync_deals",
     "sync_deals_from_export",
     "sync_first_load",
@@ -169,6 +190,7 @@ __all__ = [
     "sync_run_restart",
     "sync_sources",
     "sync_users",
+    "union_deal_feeds",
     "unreadable_deal_values",
     "vanished_records",
     "won_revenue_rolling",

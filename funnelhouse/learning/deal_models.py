@@ -1,35 +1,32 @@
-"""Two regularized linear models over hashed deal fields, trained with Spark ML.
+"""Two models of a deal: whether it will be won, and what it is worth.
 
 Deals are split by when they first appeared, so that `test` shows how a model does on deals from
-after its training. Hashing gives the models a fixed size, and unseen or missing values a score.
+after its training. Both models shrink what they saw in few deals towards no effect, and give an
+estimate also for values that are missing or that they never saw.
 """
 
 from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.crm import deal_fields
 from funnelhouse.functions.fields import text
+from funnelhouse.operators.lookups import attach
 from funnelhouse.sources import tables
-from funnelhouse.sources.export import export_rows
+from funnelhouse.sources.export import current_versions, export_rows, prefiltered
 from funnelhouse.sources.inputs import InputFolder
 from funnelhouse.sources.scratch import Scratch
 
 TRAIN_BEFORE = datetime(2025, 1, 1, tzinfo=UTC)
 
 _TRAIT_BUCKETS = 1 << 12
-_PRODUCT_BUCKETS = 1 << 15
 
-
-def _traits(**values: str) -> Column:
-    """One `name=value` token per SQL expression. A null value is a token of its own."""
-    tokens = (f"concat_ws('=', '{name}', {value})" for name, value in values.items())
-    return F.expr(f"array({', '.join(tokens)})")
+# Every learned effect is damped as if this many further deals had shown no effect.
+_SHRINKAGE = 2.0
 
 
 def _distinct_ids(array: str) -> str:
@@ -44,11 +41,6 @@ def _split(target: str, without_target: str, train_before: datetime) -> Column:
     )
 
 
-def _ridge(strength: float, train_count: int) -> dict:
-    """Settings that shrink a value seen in few deals towards no effect, at any data size."""
-    return {"regParam": strength / train_count, "standardization": False, "tol": 1e-3}
-
-
 def deal_win_model(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
@@ -57,16 +49,18 @@ def deal_win_model(
     A logistic regression on funnel, source, rating and number of contacts, learned from the won
     and lost deals that appeared before `train_before`. Without any, every chance is one half.
     """
+    export = InputFolder(spark, data_dir).read(tables.DEAL_EXPORT)
+    first_and_last = export.groupBy("deal_id").agg(F.array(F.min("seq"), F.max("seq")).alias("seqs"))
     versions = export_rows(
-        InputFolder(spark, data_dir).read(tables.DEAL_EXPORT),
+        prefiltered(export, first_and_last.select(F.explode("seqs").alias("seq"))),
         status=deal_fields.STATUS,
         funnel=deal_fields.FUNNEL,
         source=deal_fields.SOURCE,
         rating=text("rating"),
         contacts=deal_fields.CONTACTS,
-    )
-    contact_count = f"least(size({_distinct_ids('contacts')}), 3)"
-    traits = _traits(funnel="funnel", source="source", rating="rating", contacts=contact_count)
+    ).withColumn("contacts", F.expr(f"least(size({_distinct_ids('contacts')}), 3)"))
+    names = ("funnel", "source", "rating", "contacts")
+    traits = F.array(*(F.concat_ws("=", F.lit(name), name) for name in names))
     deals = Scratch(spark).store(
         versions.groupBy("deal_id")
         .agg(
@@ -76,28 +70,26 @@ def deal_win_model(
         )
         .withColumn("split", _split("label", "open", train_before))
     )
-    deals = HashingTF(numFeatures=_TRAIT_BUCKETS, inputCol="traits", outputCol="features").transform(deals)
+    hashing = HashingTF(numFeatures=_TRAIT_BUCKETS, inputCol="traits", outputCol="features")
+    deals = hashing.transform(deals)
 
     train = deals.where("split = 'train'")
     chance = F.lit(0.5)
     if train_count := train.count():
-        learner = LogisticRegression(family="binomial", **_ridge(3.0, train_count))
+        learner = LogisticRegression(
+            family="binomial", regParam=_SHRINKAGE / train_count, standardization=False, tol=1e-3
+        )
         deals = learner.fit(train).transform(deals)
         chance = vector_to_array(F.col("probability"))[1]
     return deals.select("deal_id", "split", "label", chance.alias("win_probability"))
 
 
-def _amount_features(deals: DataFrame) -> DataFrame:
-    """Indicators of the traits, and each product's share of the deal's products."""
-    for stage in (
-        HashingTF(numFeatures=_TRAIT_BUCKETS, inputCol="traits", outputCol="indicators"),
-        HashingTF(numFeatures=_PRODUCT_BUCKETS, inputCol="products", outputCol="basket"),
-        Normalizer(p=1.0, inputCol="basket", outputCol="shares"),
-        VectorSizeHint(inputCol="shares", size=_PRODUCT_BUCKETS, handleInvalid="optimistic"),
-        VectorAssembler(inputCols=["indicators", "shares"], outputCol="features"),
-    ):
-        deals = stage.transform(deals)
-    return deals
+def _with_effect(rows: DataFrame, trait: str, scratch: Scratch) -> DataFrame:
+    """Add `effect`: by how much `estimate` falls short in training rows with the same trait."""
+    shortfall = F.sum(F.col("log_amount") - F.col("estimate")) / (F.count("*") + _SHRINKAGE)
+    by_trait = rows.where("split = 'train'").groupBy(F.col(trait).alias("id"))
+    effects = scratch.store(by_trait.agg(shortfall.alias("effect")))
+    return attach(rows, trait, effects, effect="effect").fillna(0.0, ["effect"])
 
 
 def deal_amount_model(
@@ -105,44 +97,31 @@ def deal_amount_model(
 ) -> DataFrame:
     """Estimate every deal's worth, so that deals without a usable amount can count in totals.
 
-    A regression of the log amount on the funnel, the number of products and the products, learned
-    from the priced deals that appeared before `train_before`. Estimates stay within the range of
-    their amounts. Without any such deal, every estimate is 1.
+    The log amount is the overall mean, plus an effect of the funnel and the number of products,
+    plus the mean effect of those products. Each term is one aggregation over what the earlier ones
+    leave unexplained, so the model holds any number of products. It learns from the priced deals
+    that appeared before `train_before`. Without any, every estimate is 1.
     """
-    versions = export_rows(
-        InputFolder(spark, data_dir).read(tables.DEAL_EXPORT),
-        amount=deal_fields.AMOUNT,
-        funnel=deal_fields.FUNNEL,
-        products=deal_fields.PRODUCTS,
+    export, scratch = InputFolder(spark, data_dir).read(tables.DEAL_EXPORT), Scratch(spark)
+    current = current_versions(
+        export, amount=deal_fields.AMOUNT, funnel=deal_fields.FUNNEL, products=deal_fields.PRODUCTS
     )
-    deals = Scratch(spark).store(
-        versions.groupBy("deal_id")
-        .agg(
-            F.expr("max_by(struct(amount, funnel, products), seq) AS current"),
-            F.min("received_at").alias("first_seen_at"),
-        )
-        .selectExpr(
-            "deal_id",
-            "first_seen_at",
-            "current.funnel",
-            "if(current.amount > 0, current.amount, NULL) AS amount",
-            f"{_distinct_ids('current.products')} AS products",
-        )
-        .withColumns(
-            {
-                "traits": _traits(funnel="funnel", size="round(2 * log2(1 + size(products)))"),
-                "label": F.log("amount"),
-                "split": _split("amount", "missing", train_before),
-            }
-        )
+    first_seen = export.groupBy("deal_id").agg(F.min("received_at").alias("first_seen_at"))
+    deals = scratch.store(
+        current.join(first_seen, "deal_id")
+        .withColumn("amount", F.expr("if(amount > 0, amount, NULL)"))
+        .withColumn("products", F.expr(_distinct_ids("products")))
+        .withColumn("kind", F.expr("struct(funnel, round(2 * log2(1 + size(products))) AS size)"))
+        .withColumn("log_amount", F.log("amount"))
+        .withColumn("split", _split("amount", "missing", train_before))
+    )
+    overall = deals.where("split = 'train'").agg(F.avg("log_amount")).first()[0] or 0.0
+    by_kind = _with_effect(deals.withColumn("estimate", F.lit(overall)), "kind", scratch)
+    per_product = by_kind.withColumn("estimate", F.col("estimate") + F.col("effect")).select(
+        "deal_id", "split", "amount", "log_amount", "estimate", F.explode_outer("products").alias("product")
+    )
+    return (
+        _with_effect(per_product, "product", scratch)
+        .groupBy("deal_id", "split", "amount")
+        .agg(F.expr("exp(avg(estimate + effect)) AS predicted_amount"))
     )
-    deals = _amount_features(deals)
-
-    train = deals.where("split = 'train'")
-    train_count, lowest, highest = train.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    estimate = F.lit(1.0)
-    if train_count:
-        learner = LinearRegression(solver="l-bfgs", **_ridge(2.0, train_count))
-        deals = learner.fit(train).transform(deals)
-        estimate = F.exp(F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
-    return deals.select("deal_id", "split", "amount", estimate.alias("predicted_amount"))

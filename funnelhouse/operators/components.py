@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node picks a representative among itself and its neighbours, and the edges are
+In each pass every node picks a representative at most two edges away, and the edges are
 redrawn between representatives. Picking by a fresh hash removes a constant share of the nodes
 per pass, even from one long chain, so the passes are few and get cheaper as they go.
 """
@@ -14,11 +14,15 @@ from funnelhouse.operators.lookups import attach
 from funnelhouse.sources.scratch import Scratch
 
 
-def _representatives(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.selectExpr(
-        "explode(array(a, b)) AS id", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS pick"
+def _representatives(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
+    """Per node, the first by hash of itself, its first neighbour, and that one's first neighbour."""
+    neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (id, near)")
+    first = neighbours.groupBy("id").agg(F.expr(f"min_by(near, xxhash64({seed}, near)) AS near"))
+    first = scratch.store(first)
+    choices = (f"(xxhash64({seed}, {node}) AS hash, {node} AS node)" for node in ("id", "near", "far"))
+    return attach(first, "near", first, far="near").selectExpr(
+        "id", f"least({', '.join(choices)}).node AS component"
     )
-    return ends.groupBy("id").agg(F.expr(f"min_by(pick, xxhash64({seed}, pick)) AS component"))
 
 
 def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
@@ -36,7 +40,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     passes = []
     edges = scratch.store(edges)
     for seed in count():
-        passes.append(scratch.store(_representatives(edges, seed)))
+        passes.append(scratch.store(_representatives(edges, seed, scratch)))
         edges = scratch.store(_contract(edges, passes[-1]))
         if edges.isEmpty():
             break

@@ -1,10 +1,10 @@
-"""Running aggregates over ordered groups of any size.
+"""Window functions over ordered groups of any size.
 
 A plain window sorts each group in one task, which fails when one deal or source holds a large
 share of all rows. Here the rows are range-partitioned by group and order into even *slices*, so
-that a large group spreads over many. A window runs within each slice, and what the group's other
-slices add is carried over from their totals. Only groups that cross a slice border need that,
-which makes at most two carried rows per slice, however many rows or groups there are.
+that a large group spreads over many. The window runs within each slice, and what the group's
+other slices add is carried over from their summaries. Only a group that a slice starts with can
+need that, which makes at most two carried rows per slice, however many rows there are.
 """
 
 from collections.abc import Sequence
@@ -15,63 +15,70 @@ from pyspark.sql import functions as F
 
 from funnelhouse.sources.scratch import Scratch
 
-# How the aggregate within a slice is combined with the one carried over. Either may be null.
-_COMBINE = {
-    "max": "greatest({}, {})",
-    "min": "least({}, {})",
-    "sum": "coalesce({}, 0) + coalesce({}, 0)",
-}
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of a SQL expression over a group's rows before, or after, the current one."""
+    """A window function of the SQL expression `value`, in parts that work slice by slice.
+
+    `function` with its `frame` runs once over a slice's rows and once over the slices'
+    `summary` values. `combine` joins the two results, of which either may be null.
+    """
 
-    function: str
     value: str
-    looks_ahead: bool = False
+    function: str
+    frame: str
+    summary: str
+    combine: str
 
-    def over(self, value: str, partition: str, order: Sequence[str]) -> str:
-        direction = "DESC NULLS FIRST" if self.looks_ahead else "ASC NULLS LAST"
-        ordering = ", ".join(f"`{name}` {direction}" for name in order)
-        return (
-            f"{self.function}({value}) OVER (PARTITION BY {partition} ORDER BY {ordering} "
-            "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        )
+    def over(self, value: str, partition: Sequence[str], order: Sequence[str]) -> str:
+        window = f"PARTITION BY {_listed(partition)} ORDER BY {_listed(order, '{} NULLS LAST')}"
+        return f"{self.function}({value}) OVER ({window} {self.frame})"
 
 
 def max_before(value: str) -> Running:
     """The greatest non-null value in earlier rows, or null."""
-    return Running("max", value)
-
-
-def min_after(value: str) -> Running:
-    """The least non-null value in later rows, or null."""
-    return Running("min", value, looks_ahead=True)
+    return Running(value, "max", _EARLIER_ROWS, "max({value})", "greatest({own}, {carried})")
 
 
 def sum_before(value: str) -> Running:
     """The sum over earlier rows, or 0."""
-    return Running("sum", value)
+    added = "coalesce({own}, 0) + coalesce({carried}, 0)"
+    return Running(value, "sum", _EARLIER_ROWS, "sum({value})", added)
 
 
 def count_before() -> Running:
     """The number of earlier rows."""
-    return Running("sum", "1L")
+    return sum_before("1L")
+
+
+def group_size() -> Running:
+    """The number of rows in the whole group."""
+    return Running("1L", "sum", _ALL_ROWS, "sum({value})", "coalesce({carried}, {own})")
 
 
-def count_after() -> Running:
-    """The number of later rows."""
-    return Running("sum", "1L", looks_ahead=True)
+def row_before(*columns: str) -> Running:
+    """These columns of the previous row as a struct, or null in the group's first row."""
+    row = f"struct({_listed(columns)})"
+    return Running(row, "lag", "", "max_by({value}, {place})", "coalesce({own}, {carried})")
+
+
+def row_after(*columns: str) -> Running:
+    """These columns of the next row as a struct, or null in the group's last row."""
+    row = f"struct({_listed(columns)})"
+    return Running(row, "lead", "", "min_by({value}, {place})", "coalesce({own}, {carried})")
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into slices, ready for running aggregates."""
+    """Rows cut into slices, ready for window functions."""
 
     _sliced: DataFrame
     _group: tuple[str, ...]
     _order: tuple[str, ...]
+    _border_hashes: tuple[int, ...]
 
     @classmethod
     def of(
@@ -87,10 +94,13 @@ class OrderedGroups:
         samples their borders and would draw them differently for each use.
         """
         scratch = scratch or Scratch(rows.sparkSession)
-        sliced = rows.repartitionByRange(*map(F.asc_nulls_last, [*group, *order])).selectExpr(
-            "*", "spark_partition_id() AS _slice", "true AS _all"
-        )
-        return cls(scratch.store(sliced), tuple(group) or ("_all",), tuple(order))
+        ranged = rows.repartitionByRange(*group, *map(F.asc_nulls_last, order))
+        sliced = scratch.store(ranged.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _all"))
+        group = tuple(group) or ("_all",)
+        first_group = F.min_by(F.xxhash64(*group), F.struct(*group))
+        # One number per shuffle partition.
+        starts = sorted(sliced.groupBy("_slice").agg(first_group).collect())
+        return cls(sliced, group, tuple(order), tuple({start[1] for start in starts[1:]}))
 
     @property
     def rows(self) -> DataFrame:
@@ -99,41 +109,40 @@ class OrderedGroups:
     def where(self, condition: Column | str) -> "OrderedGroups":
         return replace(self, _sliced=self._sliced.where(condition))
 
-    def stored(self, scratch: Scratch) -> "OrderedGroups":
-        """The same rows, computed once. Worth it between two calls of `with_running`."""
-        return replace(self, _sliced=scratch.store(self._sliced))
-
-    def with_running(self, **aggregates: Running) -> "OrderedGroups":
-        """Add one column per running aggregate."""
-        place = ["_slice", *self._group]
-        same_place = " AND ".join(f"`{name}` <=> `_of_{name}`" for name in place)
-        carried = self._carried(aggregates).withColumnsRenamed({n: f"_of_{n}" for n in place})
-        joined = self._sliced.join(F.broadcast(carried), F.expr(same_place), "left")
-
-        def combined(name: str, running: Running) -> str:
-            within = running.over(running.value, _quoted(place), self._order)
-            return _COMBINE[running.function].format(within, f"`_carried_{name}`") + f" AS `{name}`"
-
-        added = [combined(name, running) for name, running in aggregates.items()]
-        kept = [f"`{name}`" for name in self._sliced.columns]
-        return replace(self, _sliced=joined.selectExpr(*kept, *added))
-
-    def _carried(self, aggregates: dict[str, Running]) -> DataFrame:
-        """Per slice of a group that spans several: the aggregate over its other slices."""
-        group = _quoted(self._group)
-        totals = self._sliced.groupBy("_slice", *self._group).agg(
-            *(F.expr(f"{r.function}({r.value}) AS `{name}`") for name, r in aggregates.items())
+    def with_running(self, **functions: Running) -> "OrderedGroups":
+        """Add one column per window function."""
+        piece = ["_slice", *self._group]
+        rows = self._sliced
+        results = {name: f.over(f.value, piece, self._order) for name, f in functions.items()}
+        if self._border_hashes:
+            same_piece = F.expr(" AND ".join(f"`{name}` <=> `_of_{name}`" for name in piece))
+            rows = rows.join(F.broadcast(self._carried(functions)), same_piece, "left")
+            results = {
+                name: functions[name].combine.format(own=own, carried=f"`_carried_{name}`")
+                for name, own in results.items()
+            }
+        added = (F.expr(result).alias(name) for name, result in results.items())
+        return replace(self, _sliced=rows.select(*self._sliced.columns, *added))
+
+    def _carried(self, functions: dict[str, Running]) -> DataFrame:
+        """Per slice of a group at a border: each function over the group's other slices."""
+        hashes = ", ".join(f"{value}L" for value in self._border_hashes)
+        place = f"struct({_listed(self._order, '{0} IS NULL, {0}')})"
+        summaries = (
+            F.expr(f.summary.format(value=f.value, place=place)).alias(name)
+            for name, f in functions.items()
+        )
+        carried = (
+            f"{f.over(f'`{name}`', self._group, ['_slice'])} AS `_carried_{name}`"
+            for name, f in functions.items()
         )
-        return totals.selectExpr(
-            "_slice",
-            *(f"`{name}`" for name in self._group),
-            f"count(*) OVER (PARTITION BY {group}) AS _slice_count",
-            *(
-                f"{running.over(f'`{name}`', group, ['_slice'])} AS `_carried_{name}`"
-                for name, running in aggregates.items()
-            ),
-        ).where("_slice_count > 1")
-
-
-def _quoted(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}`" for name in names)
+        return (
+            self._sliced.where(f"xxhash64({_listed(self._group)}) IN ({hashes})")
+            .groupBy("_slice", *self._group)
+            .agg(*summaries)
+            .selectExpr(*(f"`{name}` AS `_of_{name}`" for name in ("_slice", *self._group)), *carried)
+        )
+
+
+def _listed(names: Sequence[str], form: str = "{}") -> str:
+    return ", ".join(form.format(f"`{name}`") for name in names)

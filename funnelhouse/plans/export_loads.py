@@ -16,6 +16,7 @@ from funnelhouse.functions.measures import count_with_status
 from funnelhouse.operators.lookups import attach, flag_known
 from funnelhouse.plans import steps
 from funnelhouse.plans.concurrency import side_by_side
+from funnelhouse.plans.export_selections import exported_product_pairs
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import current_payloads
 from funnelhouse.sources.inputs import InputFolder
@@ -103,3 +104,16 @@ def sync_lost_deals(
     )
     fact = attach(warehouse.read(tables.DEALS), "id", before, previous_status="status")
     return flag_known(fact, "id", good, "refreshed")
+
+
+def sync_deal_products_from_export(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_at: datetime = DEFAULT_RUN_AT,
+) -> DataFrame:
+    """Take the raw deal-product pairs from the export's product arrays, and extend the bridge."""
+    warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
+    pairs = exported_product_pairs(InputFolder(spark, data_dir).read(tables.DEAL_EXPORT), warehouse)
+    steps.load_deal_products(warehouse, pairs.withColumn("synced_at", F.lit(run_at)))
+    return warehouse.read(tables.DEAL_PRODUCTS)

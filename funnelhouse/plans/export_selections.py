@@ -17,9 +17,8 @@ from funnelhouse.operators.ordered import OrderedGroups, count_before
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import current_versions
 from funnelhouse.sources.inputs import InputFolder
-
-# The number of records in a full page of the CRM's API.
-PAGE_SIZE = 200
+from funnelhouse.sources.pages import PAGE_SIZE
+from funnelhouse.sources.tables import Store
 
 
 def select_won_window(
@@ -45,16 +44,17 @@ def select_incremental_deals(
     return deals.where(next_run.takes()).selectExpr("deal_id", "status AS scope", "seq", "updated_at")
 
 
+def exported_product_pairs(export: DataFrame, store: Store) -> DataFrame:
+    """One row per stored product and deal whose current version holds it, with that `status`."""
+    deals = current_versions(export, status=deal_fields.STATUS, products=deal_fields.PRODUCTS)
+    pairs = deals.selectExpr("explode(array_distinct(products)) AS product_id", "deal_id", "status")
+    return keep_known(pairs, "product_id", dimensions.PRODUCTS.members(store))
+
+
 def select_deals_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals that contain each stored product, in one pass instead of a request per product."""
     inputs = InputFolder(spark, data_dir)
-    deals = current_versions(
-        inputs.read(tables.DEAL_EXPORT), status=deal_fields.STATUS, product_ids=deal_fields.PRODUCTS
-    )
-    pairs = deals.selectExpr(
-        "explode(array_distinct(product_ids)) AS product_id", "deal_id", "status"
-    )
-    return keep_known(pairs, "product_id", dimensions.PRODUCTS.members(inputs))
+    return exported_product_pairs(inputs.read(tables.DEAL_EXPORT), inputs)
 
 
 def order_deal_feed(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.crm import deal_fields, dimensions
+from funnelhouse.crm.arrivals import promote_deal_columns
 from funnelhouse.crm.deals import judge_deals
 from funnelhouse.crm.dimensions import Dimension
 from funnelhouse.operators.lookups import flag_known
@@ -38,6 +39,18 @@ def normalize_deal_contacts(
     return warehouse.read(tables.DEAL_CONTACTS)
 
 
+def promote_deal_keys(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Derive the promoted columns of all raw deals anew, after payloads were repaired in place.
+
+    Returns the raw deals without their payloads.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
+    warehouse.replace(tables.RAW_DEALS, promote_deal_columns(warehouse.read(tables.RAW_DEALS)))
+    return warehouse.read(tables.RAW_DEALS).drop("payload")
+
+
 def _retype(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, dimension: Dimension
 ) -> DataFrame:

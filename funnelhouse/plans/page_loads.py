@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from funnelhouse.crm import arrivals, dimensions
 from funnelhouse.crm.dimensions import Dimension
-from funnelhouse.crm.run_log import from_micros
 from funnelhouse.operators.lookups import flag_known, keep_known
 from funnelhouse.plans import steps
 from funnelhouse.plans.concurrency import side_by_side
@@ -124,15 +123,16 @@ def sync_deal_products(
     warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
     pages = _landed(spark, data_dir)
     # The last run counts even if it landed no product listing: it leaves no raw pairs then.
-    last_run = pages.agg(F.unix_micros(F.max("run_at"))).first()[0]
-    last_run_at = None if last_run is None else from_micros(last_run)
+    is_of_last_run = F.col("synced_at") == pages.agg(F.max("run_at")).scalar()
     with Scratch(spark) as scratch:
         scan = PageScan.of(pages.where(is_listing("deal_products")), scratch=scratch)
-        of_products = arrivals.product_listings(scan, dimensions.PRODUCTS.members(warehouse))
+        listings = arrivals.product_listings(scan, dimensions.PRODUCTS.members(warehouse))
+        pairs = scratch.store(arrivals.listed_pairs(listings))
         side_by_side(
             spark,
-            partial(steps.load_deal_products, warehouse, scan, last_run_at),
-            partial(steps.report_listings, warehouse, of_products),
+            partial(warehouse.replace, tables.RAW_DEAL_PRODUCTS, pairs.where(is_of_last_run)),
+            partial(steps.extend_product_bridge, warehouse, pairs),
+            partial(steps.report_listings, warehouse, listings),
         )
     key = list(tables.DEAL_PRODUCTS.key)
     bridge, raw = warehouse.read(tables.DEAL_PRODUCTS), warehouse.read(tables.RAW_DEAL_PRODUCTS)

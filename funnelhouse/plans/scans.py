@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.crm import arrivals, dimensions
+from funnelhouse.functions.fields import read_fields, text
+from funnelhouse.operators.merge import latest_per_key
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder
 from funnelhouse.sources.pages import (
@@ -28,6 +30,40 @@ def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*PAGE, "pos", "id", "payload")
 
 
+def scan_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CRM's dimensions as last seen whole: each snapshot resource's latest sound listing."""
+    resources = [dimension.resource for dimension in dimensions.SNAPSHOTS]
+    scan = PageScan.of(_landed(spark, data_dir).where(F.col("resource").isin(resources)), "payload")
+    named = read_fields(arrivals.snapshot_arrivals(scan.latest_sound(), *resources), name=text("name"))
+    records = named.select("resource", "id", "name", "run_at", "arrival")
+    return latest_per_key(records, ["resource", "id"], "arrival").drop("arrival")
+
+
+def scan_product_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals ever listed under each stored product, with the first and last run to do so."""
+    inputs = InputFolder(spark, data_dir)
+    scan = PageScan.of(inputs.read(tables.LANDED_PAGES).where(is_listing("deal_products")))
+    listings = arrivals.product_listings(scan, dimensions.PRODUCTS.members(inputs))
+    return (
+        listings.records(with_copies=True)
+        .groupBy(F.col("scope").alias("product_id"), F.col("id").alias("deal_id"))
+        .agg(F.min("run_at").alias("first_run_at"), F.max("run_at").alias("last_run_at"))
+    )
+
+
+def union_deal_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's deals, with the feed whose record wins and how often the run received the deal."""
+    feeds = _landed(spark, data_dir).where(is_listing("deals", *arrivals.DEAL_SCOPES))
+    return (
+        arrivals.deal_arrivals(PageScan.of(feeds))
+        .groupBy("run_at", F.col("id").alias("deal_id"))
+        .agg(
+            F.max_by("scope", "arrival").alias("scope"),
+            F.countDistinct("arrival").alias("arrival_count"),
+        )
+    )
+
+
 def scan_failed_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed requests: at which page and why, and whether that ends the run."""
     ends = request_ends(parse_pages(_landed(spark, data_dir)))

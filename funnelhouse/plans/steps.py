@@ -146,20 +146,16 @@ def rebuild_contact_bridge(warehouse: Warehouse, fact_deals: DataFrame) -> None:
     warehouse.replace(tables.DEAL_CONTACTS, pairs)
 
 
-def load_deal_products(warehouse: Warehouse, scan: PageScan, last_run_at: datetime | None) -> None:
-    """Make the last run's pairs the raw pairs, and add every run's pairs to the bridge.
-
-    The bridge only takes pairs whose deal is in the fact, and it never loses one.
-    """
-    listings = arrivals.product_listings(scan, dimensions.PRODUCTS.members(warehouse))
-    pairs = arrivals.listed_pairs(listings)
-    of_last_run = pairs.where(F.col("synced_at") == F.lit(last_run_at))
+def extend_product_bridge(warehouse: Warehouse, pairs: DataFrame) -> None:
+    """Add those of the distinct pairs whose deal is in the fact. The bridge never loses a pair."""
     of_known_deals = keep_known(pairs, "deal_id", warehouse.read(tables.DEALS))
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.replace(tables.RAW_DEAL_PRODUCTS, of_last_run),
-        lambda: warehouse.insert_absent(tables.DEAL_PRODUCTS, of_known_deals),
-    )
+    warehouse.insert_absent(tables.DEAL_PRODUCTS, of_known_deals)
+
+
+def load_deal_products(warehouse: Warehouse, pairs: DataFrame) -> None:
+    """Make one run's pairs the raw pairs, even if there are none, and add them to the bridge."""
+    warehouse.replace(tables.RAW_DEAL_PRODUCTS, pairs)
+    extend_product_bridge(warehouse, warehouse.read(tables.RAW_DEAL_PRODUCTS))
 
 
 def publish_metrics(warehouse: Warehouse, metrics: DataFrame) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.crm import dimensions, run_log
-from funnelhouse.crm.arrivals import DEAL_SCOPES
+from funnelhouse.crm.arrivals import DEAL_SCOPES, listed_pairs, product_listings
 from funnelhouse.crm.bridges import deals_with_pair_counts
 from funnelhouse.crm.run_log import WORKER, RunOutcome
 from funnelhouse.errors import DataFault, FailedListing
@@ -107,7 +107,9 @@ class Worker:
         is_read = reduce(or_, (is_listing(*listing) for listing in listings_read))
         with Scratch(self._spark) as scratch:
             wanted = pages.where(F.col("run_at").isin(runs) & is_read)
-            scan = PageScan.of(wanted, "payload", scratch=scratch)
+            scan = PageScan.of(
+                wanted, "payload", scratch=scratch, partition_by=("run_at", "resource")
+            )
             reports = steps.report_listings(self._warehouse, scan)
             for run_at in runs:
                 failures = {
@@ -124,7 +126,7 @@ class Worker:
         try:
             self._load_listings(scan, failures)
             with Scratch(self._spark) as scratch:
-                self._derive_tables(run_at, scan, scratch)
+                self._derive_tables(scan, scratch)
             outcome = RunOutcome(run_at)
             logger.info("run %s is ok", run_at.isoformat())
         except DataFault as fault:
@@ -151,14 +153,16 @@ class Worker:
             resource, scope = _VITAL_LISTINGS[len(sound)]
             raise FailedListing(f"listing {resource} ({scope}) failed: {failures[resource, scope]}")
 
-    def _derive_tables(self, run_at: datetime, scan: PageScan, scratch: Scratch) -> None:
+    def _derive_tables(self, scan: PageScan, scratch: Scratch) -> None:
         contact_lists = steps.update_fact(self._warehouse, scratch)
         self._stop_if_asked()
         of_fact_deals = keep_known(contact_lists, "id", self._warehouse.read(tables.DEALS))
+        products = dimensions.PRODUCTS.members(self._warehouse)
+        product_pairs = listed_pairs(product_listings(scan, products))
         side_by_side(
             self._spark,
             partial(steps.rebuild_contact_bridge, self._warehouse, of_fact_deals),
-            partial(steps.load_deal_products, self._warehouse, scan, run_at),
+            partial(steps.load_deal_products, self._warehouse, product_pairs),
             partial(steps.refresh_metrics, self._warehouse),
         )
 

@@ -16,10 +16,10 @@ from funnelhouse.operators.lookups import attach
 from funnelhouse.operators.merge import latest_per_key
 from funnelhouse.operators.ordered import (
     OrderedGroups,
-    count_after,
     count_before,
-    max_before,
-    min_after,
+    group_size,
+    row_after,
+    row_before,
 )
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import export_rows, versions
@@ -44,27 +44,28 @@ def _periods(export: DataFrame, scratch: Scratch) -> DataFrame:
         stage_id=deal_fields.STAGE,
         status=deal_fields.STATUS,
     )
-    starts = (
+    is_same_state = "stage_id <=> previous.stage_id AND status <=> previous.status"
+    return (
         OrderedGroups.of(dated, ["deal_id"], ["updated_at", "seq"], scratch)
         .where("updated_at IS NOT NULL")
         .with_running(
-            previous=max_before("struct(updated_at, seq, stage_id, status)"), later=count_after()
+            previous=row_before("stage_id", "status"), place=count_before(), size=group_size()
+        )
+        .where(f"previous IS NULL OR NOT ({is_same_state})")
+        .with_running(
+            earlier_periods=count_before(),
+            next=row_after("updated_at", "stage_id", "status", "place"),
+        )
+        .rows.selectExpr(
+            "deal_id",
+            "earlier_periods + 1 AS period_no",
+            "stage_id",
+            "status",
+            "updated_at AS valid_from",
+            "next.updated_at AS valid_to",
+            "coalesce(next.place, size) - place AS version_count",
+            "next",
         )
-        .where("previous IS NULL OR NOT (stage_id <=> previous.stage_id AND status <=> previous.status)")
-        .stored(scratch)
-    )
-    return starts.with_running(
-        earlier_periods=count_before(),
-        next=min_after("struct(updated_at, seq, stage_id, status, later)"),
-    ).rows.selectExpr(
-        "deal_id",
-        "earlier_periods + 1 AS period_no",
-        "stage_id",
-        "status",
-        "updated_at AS valid_from",
-        "next.updated_at AS valid_to",
-        "later - coalesce(next.later, -1) AS version_count",
-        "next",
     )
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.fields import Field, read_fields
 from funnelhouse.operators.merge import latest_per_key
 
+# Up to this many rows, the current `seq` values take 64 MB at most and may be broadcast.
+MAX_ROWS_TO_PREFILTER = 8_000_000
+
 
 def export_rows(export: DataFrame, **fields: Field) -> DataFrame:
     """Every row, copies included, with the given fields in place of its payload."""
@@ -21,16 +24,27 @@ def versions(export: DataFrame, **fields: Field) -> DataFrame:
     return export_rows(export, **fields).distinct()
 
 
+def current_seqs(export: DataFrame) -> DataFrame:
+    """The `seq` of every deal's current version, which is its highest. No payload is read."""
+    return export.groupBy("deal_id").agg(F.max("seq").alias("seq")).select("seq")
+
+
+def prefiltered(export: DataFrame, needed_seqs: DataFrame) -> DataFrame:
+    """At least the rows with a needed `seq`, so that fewer payloads have to be parsed.
+
+    A large export comes back whole, since filtering it would mean shuffling its payloads.
+    """
+    if export.count() > MAX_ROWS_TO_PREFILTER:
+        return export
+    return export.join(F.broadcast(needed_seqs), "seq", "left_semi")
+
+
 def current_versions(export: DataFrame, **fields: Field) -> DataFrame:
-    """One row per deal: its version with the highest `seq`, with the given fields."""
-    return latest_per_key(export_rows(export, **fields).drop("received_at"), ["deal_id"], "seq")
+    """One row per deal: its current version, with the given fields in place of its payload."""
+    rows = export_rows(prefiltered(export, current_seqs(export)), **fields)
+    return latest_per_key(rows.drop("received_at"), ["deal_id"], "seq")
 
 
 def current_payloads(export: DataFrame) -> DataFrame:
-    """One row per deal: its version with the highest `seq`, with the deal's id as `id`."""
+    """One row per deal: its current version as it is, with the deal's id as `id`."""
     return latest_per_key(export, ["deal_id"], "seq").withColumnRenamed("deal_id", "id")
-
-
-def current_seqs(export: DataFrame) -> DataFrame:
-    """The `seq` of every deal's current version. No payload is read."""
-    return export.groupBy("deal_id").agg(F.max("seq").alias("seq")).select("seq")

@@ -9,6 +9,7 @@ Bodies are parsed once, where they are read. Only page headers are shuffled to f
 each request, and no step gathers a request or a listing in one task.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -24,33 +25,38 @@ PAGE = [*REQUEST, "page_no"]
 # The resources that are listed once per parent, with the parent's id as their scope.
 CHILD_RESOURCES = ("pipeline_stages", "deal_products")
 
+# The number of records in a full page.
+PAGE_SIZE = 200
 
-def _items(enclosed_body: str, element_type: str) -> str:
-    """A page's records: the elements of a bare array, or else those of `data`."""
+# The expressions below read a page's `body`, or `page`, which is that body parsed and enclosed.
+_IS_OBJECT = "try_variant_get(page, '$[0]', 'struct<links:variant>') IS NOT NULL"
+_IS_ARRAY = "try_variant_get(page, '$[0]', 'array<struct<id:string>>') IS NOT NULL"
+
+
+def _items(element_type: str) -> str:
+    """A page's records: the elements of `data`, or those of a bare array."""
     return (
-        f"coalesce(try_variant_get({enclosed_body}, '$[0]', 'array<{element_type}>'), "
-        f"try_variant_get({enclosed_body}, '$[0].data', 'array<{element_type}>'), array())"
+        f"coalesce(try_variant_get(page, '$[0].data', 'array<{element_type}>'), "
+        f"try_variant_get(page, '$[0]', 'array<{element_type}>'), array())"
     )
 
 
-def _exact_payloads() -> str:
-    shielded = json_text.parse_enclosed(json_text.shield_wide_numbers("body"))
-    restore = json_text.restore_wide_numbers("item")
-    return f"""if({json_text.may_hold_wide_number("body")},
-        transform({_items(shielded, "string")}, item -> {restore}),
-        {_items("page", "string")})"""
+def _payloads() -> str:
+    """The records as JSON texts. Copying them from the body is faster than printing variants."""
 
+    def copied_from(body: str) -> str:
+        as_object = f"""if({_IS_OBJECT}, {body}, concat('{{"data":', {body}, '}}'))"""
+        return f"coalesce(from_json({as_object}, 'data array<string>').data, array())"
 
-def _fingerprints() -> str:
-    comparable = json_text.parse_enclosed(json_text.respell_wide_numbers("body"))
-    return f"transform({_items(comparable, 'string')}, item -> {json_text.digest('item')})"
+    shielded = copied_from(json_text.shield_wide_numbers("body"))
+    exact = f"transform({shielded}, item -> {json_text.restore_wide_numbers('item')})"
+    return f"if({json_text.may_hold_wide_number('body')}, {exact}, {copied_from('body')})"
 
 
 # What a scan can keep of each record beside its id, as one array per page.
 RECORD_DETAILS = {
-    "payload": _exact_payloads(),
-    "fingerprint": _fingerprints(),
-    "member_types": f"""transform({_items("page", "map<string,variant>")},
+    "payload": _payloads(),
+    "member_types": f"""transform({_items("map<string,variant>")},
         item -> transform_values(item, (name, value) -> {json_text.type_name("value")}))""",
 }
 
@@ -63,18 +69,15 @@ def is_listing(resource: str, *scopes: str) -> Column:
 
 def parse_pages(pages: DataFrame, details: tuple[str, ...] = ()) -> DataFrame:
     """Replace each page's body by its fault, its end flag and arrays about its records."""
-    parsed = pages.selectExpr(
-        "*",
-        r"left(trim(LEADING ' \t\r\n' FROM body), 1) AS opener",
-        f"explode(array({json_text.parse_enclosed('body')})) AS page",
-    ).selectExpr("*", f"{_items('page', 'struct<id:string>')}.id AS id")
+    parsed = pages.selectExpr("*", f"explode(array({json_text.parse_enclosed('body')})) AS page")
+    parsed = parsed.selectExpr("*", f"{_items('struct<id:string>')}.id AS id")
     has_next = json_text.is_truthy("try_variant_get(page, '$[0].links.next')")
     return parsed.selectExpr("*", "size(array_compact(id)) AS record_count").selectExpr(
         *PAGE,
         "error",
         f"""CASE
             WHEN error IS NOT NULL THEN 'request_error'
-            WHEN NOT ({json_text.is_whole("page")} AND opener IN ('[', '{{')) THEN 'bad_body'
+            WHEN NOT ({json_text.is_whole("page")} AND ({_IS_OBJECT} OR {_IS_ARRAY})) THEN 'bad_body'
             WHEN resource != 'deal_products' AND record_count < size(id) THEN 'missing_id'
         END AS reason""",
         f"NOT {has_next} AS is_final",
@@ -109,7 +112,7 @@ def request_ends(parsed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PageScan:
-    """Parsed pages, and the outcome of each request with `is_sound` for its listing."""
+    """Parsed pages, and how each request ended, with the first `failure` in its listing if any."""
 
     pages: DataFrame
     requests: DataFrame
@@ -117,17 +120,25 @@ class PageScan:
     scratch: Scratch
 
     @classmethod
-    def of(cls, pages: DataFrame, *details: str, scratch: Scratch | None = None) -> "PageScan":
-        """Scan landed pages, keeping each record's id and the named `RECORD_DETAILS`."""
+    def of(
+        cls,
+        pages: DataFrame,
+        *details: str,
+        scratch: Scratch | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> "PageScan":
+        """Scan landed pages, keeping each record's id and the named `RECORD_DETAILS`.
+
+        A caller that will read the scan piece by piece can have it partitioned accordingly.
+        """
         scratch = scratch or Scratch(pages.sparkSession)
-        # Sorted files let a step skip the pages of other resources and runs.
-        parsed = parse_pages(pages, details).sortWithinPartitions("resource", "run_at")
-        parsed = scratch.store(parsed)
-        ends = request_ends(parsed)
-        failed = ends.where("reason IS NOT NULL").groupBy(LISTING).agg(F.count("*").alias("faults"))
-        requests = ends.join(failed, LISTING, "left").selectExpr(
-            *ends.columns, "faults IS NULL AS is_sound"
-        )
+        parsed = scratch.store(parse_pages(pages, details), partition_by)
+        # Spark would add this filter to one side of the join only, and then compute both sides.
+        ends = request_ends(parsed.where(" AND ".join(f"{name} IS NOT NULL" for name in LISTING)))
+        fault = "concat_ws(': ', concat(reason, ' at page ', end_page, ' of shard ', shard), error)"
+        first_fault = F.expr(f"min_by({fault}, shard) AS failure")
+        failures = ends.where("reason IS NOT NULL").groupBy(LISTING).agg(first_fault)
+        requests = ends.join(failures, LISTING, "left")
         return cls(parsed, scratch.store(requests), details, scratch)
 
     def where(self, condition: Column) -> "PageScan":
@@ -145,10 +156,10 @@ class PageScan:
         return self.join(latest.toDF("resource", "scope", "run_at"), LISTING, "left_semi")
 
     def sound_listings(self) -> DataFrame:
-        return self.requests.where("is_sound").select(LISTING).distinct()
+        return self.requests.where("failure IS NULL").select(LISTING).distinct()
 
-    def failed_requests(self) -> DataFrame:
-        return self.requests.where("reason IS NOT NULL").drop("is_sound")
+    def failed_listings(self) -> DataFrame:
+        return self.requests.where("failure IS NOT NULL").select(*LISTING, "failure").distinct()
 
     def records(self, *, with_copies: bool = False) -> DataFrame:
         """One row per record of a sound listing: its page, `pos` in the page, `id` and details.
@@ -175,15 +186,9 @@ class PageScan:
             .groupBy(LISTING)
             .agg(F.count("*").alias("page_count"), F.sum("record_count").alias("record_count"))
         )
-        failure = "concat_ws(': ', concat(reason, ' at page ', end_page, ' of shard ', shard), error)"
-        failed = (
-            self.failed_requests()
-            .groupBy(LISTING)
-            .agg(F.expr(f"min_by({failure}, shard) AS failure"))
-        )
-        return received.unionByName(failed, allowMissingColumns=True)
+        return received.unionByName(self.failed_listings(), allowMissingColumns=True)
 
     def _pages_read(self, *columns: str) -> DataFrame:
-        sound = self.requests.where("is_sound").drop("reason", "error", "is_sound")
+        sound = self.requests.where("failure IS NULL").drop("reason", "error", "failure")
         pages = self.pages.select(*PAGE, *columns).join(sound, REQUEST)
         return pages.where("page_no BETWEEN 1 AND end_page").drop("end_page")

@@ -5,6 +5,7 @@ broadcasts the table only if that is safe, and it can split a skewed join agains
 """
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +44,8 @@ class Scratch:
     def __exit__(self, *exception) -> None:
         self._location.remove_temporary()
 
-    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute `rows` once and return them as read from disk."""
         path = f"{self.path}/{uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path, partitionBy=list(partition_by))
         return self._spark.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ from funnelhouse.crm import deal_fields
 from funnelhouse.crm.selection import OVERLAP
 from funnelhouse.functions.casts import MONEY
 from funnelhouse.operators.merge import absent_from, latest_per_key, newer_than, touched_by
-from funnelhouse.operators.ordered import OrderedGroups, max_before
+from funnelhouse.operators.ordered import OrderedGroups, row_before
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import versions
 from funnelhouse.sources.inputs import InputFolder
@@ -49,7 +49,7 @@ def record_status_changes(warehouse: Warehouse, batch: DataFrame) -> None:
         timeline = unseen.unionByName(known, allowMissingColumns=True)
         ordered = OrderedGroups.of(timeline, ["deal_id"], ["seq"], scratch)
         changes = (
-            ordered.with_running(previous=max_before("struct(seq, status)"))
+            ordered.with_running(previous=row_before("status"))
             .rows.where("previous IS NOT NULL AND status IS DISTINCT FROM previous.status")
             .selectExpr("*", "previous.status AS old_status", "status AS new_status")
         )

@@ -7,6 +7,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import RAW_LOOKUPS
@@ -110,3 +113,10 @@ KNOWN_DIMENSIONS = {
     "raw_lookups": [raw({"id": funnel}, resource="pipelines") for funnel in ("pl1", "pl2")],
     "raw_stages": [raw({"id": "st1"}, pipeline_id="pl1"), raw({"id": "st2"}, pipeline_id="pl2")],
 }
+
+
+def frame_of(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of literal rows, passed through Arrow so that no Python worker has to start."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema), schema)
