@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.crm import deal_fields, run_log
-from funnelhouse.crm.deals import is_unreadable, judge_deals
+from funnelhouse.crm.deals import is_unreadable, vet_deals
 from funnelhouse.crm.selection import OVERLAP, fetch_since
 from funnelhouse.functions.fields import Field, text
 from funnelhouse.functions.measures import month_of, seconds_between
@@ -63,7 +63,7 @@ def unreadable_deal_values(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = deal_fields.CONVERTED
     bad_values = ", ".join(f"'{c}', if({is_unreadable(c)}, {c}_text, NULL)" for c in columns)
     return (
-        judge_deals(inputs.read(tables.DEAL_EXPORT), inputs)
+        vet_deals(inputs.read(tables.DEAL_EXPORT), inputs)
         .selectExpr("*", f"explode(map({bad_values})) AS (column_name, bad_value)")
         .where("bad_value IS NOT NULL")
         .selectExpr("seq", "column_name", "deal_id", "bad_value", "is_admitted AS would_fail")
@@ -91,7 +91,9 @@ def _late_won_versions(inputs: InputFolder, source: str, later_than: timedelta)
     """
     is_late = F.col("updated_at") < F.col("received_at") - F.lit(later_than)
     late = versions(
-        inputs.read(tables.DEAL_EXPORT), status=deal_fields.STATUS, updated_at=deal_fields.UPDATED_AT
+        inputs.read(tables.DEAL_EXPORT),
+        status=deal_fields.STATUS,
+        updated_at=deal_fields.UPDATED_AT,
     ).where((F.col("status") == "won") & is_late)
     good_runs = (
         run_log.runs(run_log.rows_of(inputs.read(tables.SYNC_LOG), source))
@@ -165,7 +167,7 @@ def reconcile_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """How late changes become visible per month, to judge whether an hour of overlap is enough.
+    """How late changes become visible per month, to tell whether an hour of overlap is enough.
 
     The counts are exact. The quantiles are within `1 / accuracy` of their rank.
     """

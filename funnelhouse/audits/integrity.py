@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.crm import dimensions
 from funnelhouse.sources import tables
-from funnelhouse.sources.warehouse import open_warehouse
+from funnelhouse.sources.inputs import open_warehouse
 
 
 def check_integrity(
@@ -25,7 +25,7 @@ def check_integrity(
         "pipeline_id": dimensions.FUNNELS.members(warehouse),
         "stage_id": stages,
         "placement": stages.withColumnRenamed("id", "stage_id").select(placement.alias("id")),
-        **{key: dimension.members(warehouse) for key, dimension in dimensions.BY_OPTIONAL_KEY.items()},
+        **{key: target.members(warehouse) for key, target in dimensions.BY_OPTIONAL_KEY.items()},
     }
     of_bridge = {"deal_id": deals, "product_id": dimensions.PRODUCTS.members(warehouse)}
 

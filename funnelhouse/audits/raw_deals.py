@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.crm import arrivals, deal_fields, dimensions
-from funnelhouse.crm.deals import judge_deals, resolve_optional_keys
+from funnelhouse.crm.deals import resolve_optional_keys, vet_deals
 from funnelhouse.functions.fields import read_fields
 from funnelhouse.operators import merge
 from funnelhouse.operators.lookups import attach, flag_known, keep_known
-from funnelhouse.plans.steps import require_readable
+from funnelhouse.plans.steps import require_readable, vet_raw_deals
 from funnelhouse.sources import tables
-from funnelhouse.sources.inputs import InputFolder
+from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.pages import PageScan
 from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Store, Table
-from funnelhouse.sources.warehouse import open_warehouse
 
 REJECTED_DEALS = Table(
     "rejected_deals",
@@ -31,7 +30,10 @@ def _raw_payloads(store: Store) -> DataFrame:
 
 def _known_ids(store: Store, by_kind: dict[str, dimensions.Dimension]) -> DataFrame:
     """The members of several dimensions as `kind` and `id`, so that one join serves them all."""
-    members = (d.members(store).selectExpr(f"'{kind}' AS kind", "id") for kind, d in by_kind.items())
+    members = (
+        dimension.members(store).selectExpr(f"'{kind}' AS kind", "id")
+        for kind, dimension in by_kind.items()
+    )
     return reduce(DataFrame.unionByName, members)
 
 
@@ -43,7 +45,7 @@ def rejected_deals(
     `has_stored_row` warns that the fact keeps an outdated row for the deal.
     """
     warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
-    rejected = judge_deals(_raw_payloads(warehouse), warehouse).where("NOT is_admitted")
+    rejected = vet_deals(_raw_payloads(warehouse), warehouse).where("NOT is_admitted")
     flagged = flag_known(rejected, "id", warehouse.read(tables.DEALS), "has_stored_row")
     warehouse.replace(REJECTED_DEALS, flagged)
     return warehouse.read(REJECTED_DEALS).drop("payload")
@@ -88,8 +90,7 @@ def deal_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Like that normalization, it fails on an unreadable value in an admitted deal.
     """
     inputs = InputFolder(spark, data_dir)
-    admitted = judge_deals(_raw_payloads(inputs), inputs).where("is_admitted")
-    admitted = Scratch(spark).store(admitted.select(*tables.DEALS.columns, "unreadable"))
+    admitted = vet_raw_deals(inputs, Scratch(spark)).where("is_admitted")
     require_readable(admitted, tables.DEALS)
 
     old_columns = {f"old_{name}": name for name in tables.DEALS.columns}
@@ -139,7 +140,7 @@ def late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = inputs.read(tables.LANDED_PAGES)
     scan = PageScan.of(pages.where(F.col("resource").isin([d.resource for d in consulted])))
 
-    complete = judge_deals(_raw_payloads(inputs), inputs).where("is_complete")
+    complete = vet_deals(_raw_payloads(inputs), inputs).where("is_complete")
     placed = attach(complete, "stage_id", _stages_once_loaded(inputs, scan), parent="pipeline_id")
     keys = ", ".join(f"'{key}', {key}" for key in dimensions.BY_OPTIONAL_KEY)
     candidates = placed.where("parent = pipeline_id").selectExpr(

@@ -6,7 +6,8 @@ WITH uses AS (
         unnest([pipeline_id, owner_id, source_id, campaign_id, organization_id]) AS id
     FROM stored_deals
     UNION ALL SELECT 'stage_id', 'stages', stage_id FROM stored_deals
-    UNION ALL SELECT 'placement', 'places', to_json([pipeline_id, stage_id])::VARCHAR FROM stored_deals
+    UNION ALL SELECT 'placement', 'places', to_json([pipeline_id, stage_id])::VARCHAR
+        FROM stored_deals
     UNION ALL SELECT 'deal_id', 'deals', deal_id FROM stored_deal_products
     UNION ALL SELECT 'product_id', 'products', product_id FROM stored_deal_products
 ), known AS (

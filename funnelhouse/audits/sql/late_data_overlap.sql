@@ -4,7 +4,7 @@ FROM (SELECT unnest([0, 1, 6, 24, 168, 720]) AS overlap_hours)
 LEFT JOIN (
     SELECT seq, updated_at, last_synced_at
     FROM export_versions
-    ASOF JOIN (SELECT DISTINCT last_synced_at FROM sync_log WHERE source = 'worker' AND status = 'ok')
+    ASOF JOIN (SELECT last_synced_at FROM sync_log WHERE source = 'worker' AND status = 'ok')
         ON received_at > last_synced_at
     WHERE status = 'won'
 ) ON updated_at < date_trunc('second', last_synced_at - to_hours(overlap_hours))

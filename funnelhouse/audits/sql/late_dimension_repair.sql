@@ -13,6 +13,8 @@ WITH admitted_after AS (
     WHERE rejection IS NULL
 )
 SELECT deal_id, repair, id AS resolved_id
-FROM named SEMI JOIN merged_records USING (resource, id) ANTI JOIN stored_records USING (resource, id)
+FROM named
+SEMI JOIN merged_records USING (resource, id)
+ANTI JOIN stored_records USING (resource, id)
 UNION ALL
 SELECT id, 'admitted', stage_id FROM admitted_after WHERE rejection IS NOT NULL

@@ -13,8 +13,7 @@ from funnelhouse.errors import DataFault, MissingSetting
 from funnelhouse.plans.worker import Worker
 from funnelhouse.session import start_session
 from funnelhouse.sources import tables
-from funnelhouse.sources.inputs import read_files, stream_files
-from funnelhouse.sources.warehouse import open_warehouse
+from funnelhouse.sources.inputs import open_warehouse, read_files, stream_files
 from funnelhouse.streaming.follow import EVERY_FIVE_MINUTES, Pace
 from funnelhouse.streaming.runs import follow_pages
 

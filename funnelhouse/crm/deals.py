@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelhouse.crm import deal_fields, dimensions
 from funnelhouse.functions.fields import Field, read_fields
@@ -23,7 +22,7 @@ END"""
 
 
 def is_unreadable(column: str) -> str:
-    """SQL over judged deals: whether a converted column had a text that gave no value."""
+    """SQL over vetted deals: whether a converted column had a text that gave no value."""
     return f"({column}_text != '' AND {column} IS NULL)"
 
 
@@ -35,7 +34,7 @@ def _describe_first_unreadable(description: str) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def judge_deals(records: DataFrame, store: Store, **more_fields: Field) -> DataFrame:
+def vet_deals(records: DataFrame, store: Store, **more_fields: Field) -> DataFrame:
     """Add the fact's columns to every deal record, together with a verdict. Nothing raises.
 
     - `is_complete`: the record names a funnel, a stage and when it was created and updated.
@@ -58,7 +57,8 @@ def judge_deals(records: DataFrame, store: Store, **more_fields: Field) -> DataF
     )
     stages = dimensions.STAGES.members(store)
     placed = attach(fields, "stage_id", stages, funnel_of_stage="pipeline_id")
-    typed = placed.selectExpr("*", f"{_GAP} AS gap", f"{_MISPLACEMENT} AS misplacement").withColumns(
+    checked = placed.selectExpr("*", f"{_GAP} AS gap", f"{_MISPLACEMENT} AS misplacement")
+    typed = checked.withColumns(
         {name: field.convert(f"{name}_text") for name, field in converted.items()}
     )
     unreadable = _describe_first_unreadable("""'{column} "' || {column}_text || '"'""")

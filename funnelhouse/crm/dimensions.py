@@ -51,15 +51,19 @@ class Dimension:
         return read_fields(self.members(store), name=text("name")).select("id", "name")
 
     def normalize(self, store: Store) -> DataFrame:
-        """The members with the typed table's columns in place of their payload.
+        """The members, as `type_rows` gives them."""
+        return self.type_rows(self.members(store))
+
+    def type_rows(self, raw_rows: DataFrame) -> DataFrame:
+        """Raw rows with the typed table's columns in place of their payload.
 
         With a strict column, `unreadable` describes its value where that cannot be converted.
         """
         fields = {"name": text("name"), **self.fields}
         if self.strict is None:
-            return read_fields(self.members(store), **fields).drop("payload")
+            return read_fields(raw_rows, **fields).drop("payload")
         column = self.strict
-        rows = read_fields(self.members(store), given=column.source, **fields)
+        rows = read_fields(raw_rows, given=column.source, **fields)
         value = F.when(F.isnull("given"), column.default).otherwise(column.convert("given"))
         fault = F.expr(f"""if(`{column.name}` IS NULL, '{column.name} "' || given || '"', NULL)""")
         typed = rows.withColumn(column.name, value).withColumn("unreadable", fault)

@@ -13,6 +13,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)?"
 _TIME = rf"^\s*{_DATE}(?:[T ]\d\d:\d\d:\d\d(?:[.,]\d+)?{_OFFSET})?\s*\z"
 _TIME_WITHOUT_SECONDS = rf"^\s*({_DATE}[T ]\d\d:\d\d)({_OFFSET})\s*\z"
+_COMPACT_TIME = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?" + rf"{_OFFSET})\z"
 _AMOUNT = r"^\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?0*\d{1,4})?\s*\z"
 _INTEGER = r"^\s*[+-]?\d+\s*\z"
 
@@ -28,6 +29,8 @@ def to_time(text: str) -> Column:
             WHEN {text} RLIKE r'{_TIME}' THEN replace({text}, ',', '.')
             WHEN {text} RLIKE r'{_TIME_WITHOUT_SECONDS}'
                 THEN regexp_replace({text}, r'{_TIME_WITHOUT_SECONDS}', '$1:00$2')
+            WHEN {text} RLIKE r'{_COMPACT_TIME}'
+                THEN regexp_replace({text}, r'{_COMPACT_TIME}', '$1-$2-$3T$4:$5:$6')
         END AS timestamp)""")
 
 
@@ -43,8 +46,10 @@ def to_integer(text: str) -> Column:
 
 def to_flag(text: str) -> Column:
     """A boolean in any of its spellings, ignoring case and outer white space."""
-    word = F.expr(rf"lower(regexp_extract({text}, r'^\s*(\w+)\s*\z', 1))")
-    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+    return F.expr(rf"""CASE
+        WHEN {text} RLIKE r'(?i)^\s*({"|".join(TRUE_WORDS)})\s*\z' THEN true
+        WHEN {text} RLIKE r'(?i)^\s*({"|".join(FALSE_WORDS)})\s*\z' THEN false
+    END""")
 
 
 def blank_to_null(text: str) -> Column:

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions import json_text
 
-_RECORD = "_record"
-_MALFORMED = "_malformed"
+_PARSED = "_parsed"
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    f"'columnNameOfCorruptRecord', '{_MALFORMED}')"
+    "'columnNameOfCorruptRecord', 'malformed')"
 )
 
 # A double prints without an exponent only below 10^7. There it is within 10^-9 of the number
@@ -45,7 +44,7 @@ def _member(path: str) -> str:
 
 def _value(path: str) -> str:
     member, _, inner = path.partition(".")
-    value = f"{_RECORD}.`{member}`"
+    value = f"{_PARSED}.record.`{member}`"
     return f"try_variant_get({value}, '$.{inner}')" if inner else value
 
 
@@ -93,14 +92,15 @@ def read_fields(rows: DataFrame, **fields: Field) -> DataFrame:
     members = {name: "string" for field in fields.values() for name in field.text_members}
     members |= {name: "variant" for field in fields.values() for name in field.variant_members}
     schema = ", ".join(f"`{name}` {kind}" for name, kind in members.items())
-    record = f"from_json(payload, '{schema}, {_MALFORMED} string', {_STRICT_JSON})"
+    # Spark stops parsing after the first value. A member behind the payload makes it read on.
+    enclosed = """concat('{"record":', payload, ',"is_whole":true}')"""
+    outer_schema = f"record struct<{schema}>, is_whole boolean, malformed string"
+    is_valid = f"{_PARSED}.is_whole AND {_PARSED}.malformed IS NULL"
 
     # Spark would copy a projected parse into every filter that it pushes down. It cannot push
     # a filter through the generator that the filtered value comes from.
-    parsed = rows.selectExpr("*", f"explode(array({record})) AS {_RECORD}")
-    texts = {
-        name: F.expr(f"if({_RECORD}.{_MALFORMED} IS NULL, {field.sql}, NULL)")
-        for name, field in fields.items()
-    }
+    parse = f"explode(array(from_json({enclosed}, '{outer_schema}', {_STRICT_JSON})))"
+    texts = {name: F.expr(f"if({is_valid}, {field.sql}, NULL)") for name, field in fields.items()}
     typed = {name: field.convert(name) for name, field in fields.items() if field.convert}
-    return parsed.withColumns(texts).drop(_RECORD).withColumns(typed)
+    parsed = rows.withColumn(_PARSED, F.expr(parse))
+    return parsed.withColumns(texts).drop(_PARSED).withColumns(typed)

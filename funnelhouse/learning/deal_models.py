@@ -50,7 +50,7 @@ def deal_win_model(
     and lost deals that appeared before `train_before`. Without any, every chance is one half.
     """
     export = InputFolder(spark, data_dir).read(tables.DEAL_EXPORT)
-    first_and_last = export.groupBy("deal_id").agg(F.array(F.min("seq"), F.max("seq")).alias("seqs"))
+    first_and_last = export.groupBy("deal_id").agg(F.expr("array(min(seq), max(seq)) AS seqs"))
     versions = export_rows(
         prefiltered(export, first_and_last.select(F.explode("seqs").alias("seq"))),
         status=deal_fields.STATUS,
@@ -117,8 +117,10 @@ def deal_amount_model(
     )
     overall = deals.where("split = 'train'").agg(F.avg("log_amount")).first()[0] or 0.0
     by_kind = _with_effect(deals.withColumn("estimate", F.lit(overall)), "kind", scratch)
-    per_product = by_kind.withColumn("estimate", F.col("estimate") + F.col("effect")).select(
-        "deal_id", "split", "amount", "log_amount", "estimate", F.explode_outer("products").alias("product")
+    per_product = (
+        by_kind.withColumn("estimate", F.col("estimate") + F.col("effect"))
+        .withColumn("product", F.explode_outer("products"))
+        .drop("effect")
     )
     return (
         _with_effect(per_product, "product", scratch)

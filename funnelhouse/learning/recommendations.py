@@ -25,7 +25,7 @@ _PRIOR_ORGANIZATIONS = 10
 
 def _holdings(deals: DataFrame, bridge: DataFrame) -> DataFrame:
     """One row per organization and product that it has had, with the number of deals."""
-    owned = deals.where("organization_id IS NOT NULL").selectExpr("id AS deal_id", "organization_id")
+    owned = deals.where("organization_id IS NOT NULL").withColumnRenamed("id", "deal_id")
     pairs = bridge.join(owned, "deal_id").groupBy("organization_id", "product_id")
     return pairs.agg(F.count("*").alias("deal_count"))
 
@@ -39,7 +39,8 @@ def _popularity(holdings: DataFrame) -> DataFrame:
 
 def _vote(votes: DataFrame, voter: str, weight: str) -> DataFrame:
     """Per voter `id`, the `segment` with the most weight."""
-    tallies = votes.groupBy(F.col(voter).alias("id"), "segment").agg(F.expr(f"sum({weight}) AS tally"))
+    by_segment = votes.groupBy(F.col(voter).alias("id"), "segment")
+    tallies = by_segment.agg(F.expr(f"sum({weight}) AS tally"))
     return tallies.groupBy("id").agg(F.expr("max(struct(tally, segment)).segment AS segment"))
 
 
@@ -81,14 +82,14 @@ def product_recommendations(
     """The best-scoring products that each organization has not had, by the deals before a date."""
     inputs, scratch = InputFolder(spark, data_dir), Scratch(spark)
     deals = inputs.read(tables.DEALS).where(F.col("created_at") < train_before)
-    by_organization = OrderedGroups.of(
-        _holdings(deals, inputs.read(tables.DEAL_PRODUCTS)), ["organization_id"], ["product_id"], scratch
-    )
+    held = _holdings(deals, inputs.read(tables.DEAL_PRODUCTS))
+    by_organization = OrderedGroups.of(held, ["organization_id"], ["product_id"], scratch)
     holdings = by_organization.rows
     popularity = scratch.store(_popularity(holdings))
     weighted = attach(holdings, "product_id", popularity, popularity="popularity")
     segments = _segments(weighted, refinements, scratch)
-    shelves = _shelves(attach(weighted, "organization_id", segments, segment="segment"), popularity, scratch)
+    in_segments = attach(weighted, "organization_id", segments, segment="segment")
+    shelves = _shelves(in_segments, popularity, scratch)
 
     # Whoever holds n products finds its best new ones among the first n + places of a shelf. Each
     # holding looks at one of those ranks, so a large organization's search stays spread out.
@@ -96,7 +97,8 @@ def product_recommendations(
     looks = (
         attach(numbered, "organization_id", segments, own="segment")
         .selectExpr("organization_id", "n", "explode(array(own, NULL)) AS segment")
-        .withColumn("rank", F.expr(f"explode(sequence(if(n = 0, 0, n + {places:d}), n + {places:d}))"))
+        .withColumn("last_rank", F.col("n") + places)
+        .withColumn("rank", F.expr("explode(sequence(if(n = 0, 0, last_rank), last_rank))"))
         .selectExpr("organization_id", "struct(segment, rank) AS slot")
     )
     offers = (

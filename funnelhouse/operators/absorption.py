@@ -67,8 +67,8 @@ def _solve_by_walking(counts: DataFrame, states: DataFrame, scratch: Scratch) ->
         walks = scratch.store(
             ahead.groupBy(F.col("state").alias("id")).agg(
                 F.expr("sum(count) AS weight"),
-                F.expr("sum(count * if(succeeds, 1D, coalesce(chance, 0D))) / sum(count) AS chance"),
-                F.expr("sum(count * coalesce(undecided, 0D)) / sum(count) AS undecided"),
+                F.expr("sum(if(succeeds, count, count * nvl(chance, 0D))) / sum(count) AS chance"),
+                F.expr("sum(count * nvl(undecided, 0D)) / sum(count) AS undecided"),
             )
         )
         hopeful, undecided = walks.where("chance > 0").agg(F.count("*"), F.max("undecided")).first()

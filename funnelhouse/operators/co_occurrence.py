@@ -44,7 +44,8 @@ def _count_top(pairs: DataFrame, members: DataFrame, top: str, other_item: str)
     """Add one shared basket where one item's top also holds the other item."""
     holds = F.expr(f"basket = {top} AND item = {other_item}")
     counted = pairs.join(members.select("basket", "item"), holds, "left")
-    return counted.withColumn("shared", F.expr("shared + int(item IS NOT NULL)")).select(pairs.columns)
+    shared = F.expr("shared + int(item IS NOT NULL)")
+    return counted.withColumn("shared", shared).select(pairs.columns)
 
 
 def frequent_pairs(

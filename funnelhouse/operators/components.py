@@ -15,11 +15,11 @@ from funnelhouse.sources.scratch import Scratch
 
 
 def _representatives(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
-    """Per node, the first by hash of itself, its first neighbour, and that one's first neighbour."""
+    """Per node, the first by hash of itself, its first neighbour and that one's first neighbour."""
     neighbours = edges.selectExpr("stack(2, a, b, b, a) AS (id, near)")
     first = neighbours.groupBy("id").agg(F.expr(f"min_by(near, xxhash64({seed}, near)) AS near"))
     first = scratch.store(first)
-    choices = (f"(xxhash64({seed}, {node}) AS hash, {node} AS node)" for node in ("id", "near", "far"))
+    choices = (f"(xxhash64({seed}, {n}) AS hash, {n} AS node)" for n in ("id", "near", "far"))
     return attach(first, "near", first, far="near").selectExpr(
         "id", f"least({', '.join(choices)}).node AS component"
     )
@@ -29,7 +29,8 @@ def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
     edges = attach(edges, "a", representatives, new_a="component")
     edges = attach(edges, "b", representatives, new_b="component")
     between_two = edges.where("new_a != new_b")
-    return between_two.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    ends = "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
+    return between_two.selectExpr(*ends).distinct()
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:

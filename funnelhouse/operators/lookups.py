@@ -26,7 +26,8 @@ def keep_unknown(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:
 
 def attach(rows: DataFrame, column: str, table: DataFrame, **taken: str) -> DataFrame:
     """Add columns of the matching table row, as `new_name="column"`; null without a match."""
-    return _join(rows, column, table, "left", *(f"`{old}` AS `{new}`" for new, old in taken.items()))
+    renamed = (f"`{old}` AS `{new}`" for new, old in taken.items())
+    return _join(rows, column, table, "left", *renamed)
 
 
 def flag_known(rows: DataFrame, column: str, table: DataFrame, flag: str) -> DataFrame:

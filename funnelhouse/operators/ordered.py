@@ -95,7 +95,8 @@ class OrderedGroups:
         """
         scratch = scratch or Scratch(rows.sparkSession)
         ranged = rows.repartitionByRange(*group, *map(F.asc_nulls_last, order))
-        sliced = scratch.store(ranged.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _all"))
+        numbered = ranged.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _all")
+        sliced = scratch.store(numbered)
         group = tuple(group) or ("_all",)
         first_group = F.min_by(F.xxhash64(*group), F.struct(*group))
         # One number per shuffle partition.
@@ -140,7 +141,7 @@ class OrderedGroups:
             self._sliced.where(f"xxhash64({_listed(self._group)}) IN ({hashes})")
             .groupBy("_slice", *self._group)
             .agg(*summaries)
-            .selectExpr(*(f"`{name}` AS `_of_{name}`" for name in ("_slice", *self._group)), *carried)
+            .selectExpr(*(f"`{n}` AS `_of_{n}`" for n in ("_slice", *self._group)), *carried)
         )
 
 

@@ -19,9 +19,8 @@ from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.plans.export_selections import exported_product_pairs
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import current_payloads
-from funnelhouse.sources.inputs import InputFolder
+from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.scratch import Scratch
-from funnelhouse.sources.warehouse import open_warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -51,7 +50,8 @@ def sync_deals_from_export(
             spark, lambda: warehouse.upsert(tables.RAW_DEALS, batch), counts.first
         )
     logger.info("run %s selected %d won and %d ongoing deals", run_at.isoformat(), won, ongoing)
-    warehouse.insert_absent(tables.SYNC_LOG, RunOutcome(run_at).log_row(spark, source))
+    if run.watermark != run_at:
+        warehouse.append(tables.SYNC_LOG, RunOutcome(run_at).log_row(spark, source))
     return warehouse.read(tables.RAW_DEALS)
 
 

@@ -31,17 +31,19 @@ def select_won_window(
         closed_at=deal_fields.CLOSED_AT,
         amount=deal_fields.AMOUNT,
     )
-    return deals.where(Selection(run_at).takes_won()).select("deal_id", "seq", "closed_at", "amount")
+    selected = deals.where(Selection(run_at).takes_won())
+    return selected.select("deal_id", "seq", "closed_at", "amount")
 
 
 def select_incremental_deals(
     spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_AT, source: str = WORKER
 ) -> DataFrame:
-    """The next run's batch: won deals changed since the watermark less an hour, and ongoing ones."""
+    """The next run's batch: all ongoing deals, and won ones changed since about the watermark."""
     inputs = InputFolder(spark, data_dir)
     next_run = Selection(run_at, read_watermark(inputs.read(tables.SYNC_LOG), source))
     deals = current_versions(inputs.read(tables.DEAL_EXPORT), **selection.FIELDS)
-    return deals.where(next_run.takes()).selectExpr("deal_id", "status AS scope", "seq", "updated_at")
+    selected = deals.where(next_run.takes())
+    return selected.selectExpr("deal_id", "status AS scope", "seq", "updated_at")
 
 
 def exported_product_pairs(export: DataFrame, store: Store) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.crm import deal_fields, dimensions
 from funnelhouse.crm.arrivals import promote_deal_columns
-from funnelhouse.crm.deals import judge_deals
+from funnelhouse.crm.deals import vet_deals
 from funnelhouse.crm.dimensions import Dimension
 from funnelhouse.operators.lookups import flag_known
 from funnelhouse.plans import steps
 from funnelhouse.sources import tables
+from funnelhouse.sources.inputs import open_warehouse
 from funnelhouse.sources.scratch import Scratch
-from funnelhouse.sources.warehouse import open_warehouse
 
 
 def normalize_deals(
@@ -23,18 +23,18 @@ def normalize_deals(
     """
     warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
     with Scratch(spark) as scratch:
-        steps.update_fact(warehouse, scratch)
+        steps.update_fact(warehouse, steps.vet_raw_deals(warehouse, scratch))
     return warehouse.read(tables.DEALS)
 
 
 def normalize_deal_contacts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the deal-contact bridge from the raw deals that are in the fact or fit to enter it."""
+    """Rebuild the deal-contact bridge from the raw deals that are in the fact or may enter it."""
     warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
     raw = warehouse.read(tables.RAW_DEALS).select("id", "payload")
-    judged = judge_deals(raw, warehouse, contact_ids=deal_fields.CONTACTS)
-    deals = flag_known(judged, "id", warehouse.read(tables.DEALS), "is_stored")
+    vetted = vet_deals(raw, warehouse, contact_ids=deal_fields.CONTACTS)
+    deals = flag_known(vetted, "id", warehouse.read(tables.DEALS), "is_stored")
     steps.rebuild_contact_bridge(warehouse, deals.where("is_admitted OR is_stored"))
     return warehouse.read(tables.DEAL_CONTACTS)
 
@@ -55,7 +55,7 @@ def _retype(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, dimension: Dimension
 ) -> DataFrame:
     warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
-    warehouse.replace(dimension.typed, steps.typed_rows(warehouse, dimension))
+    steps.type_dimension(warehouse, dimension)
     return warehouse.read(dimension.typed)
 
 

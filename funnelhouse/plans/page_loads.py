@@ -16,10 +16,10 @@ from funnelhouse.operators.lookups import flag_known, keep_known
 from funnelhouse.plans import steps
 from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.sources import tables
-from funnelhouse.sources.inputs import InputFolder
+from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.pages import PageScan, is_listing
 from funnelhouse.sources.scratch import Scratch
-from funnelhouse.sources.warehouse import Warehouse, open_warehouse
+from funnelhouse.sources.warehouse import Warehouse
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def _sync_snapshot(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, dimension: Dimension
 ) -> DataFrame:
     """Load a dimension, and return its typed rows with the times that its raw table keeps."""
-    load = partial(steps.load_dimension, dimension=dimension)
+    load = partial(steps.load_dimensions, in_order=[dimension])
     listings = is_listing(dimension.resource, "all")
     warehouse = _load_and_report(spark, data_dir, warehouse_dir, listings, load)
     times = [name for name in ("synced_at", "updated_at") if name in dimension.raw.columns]
@@ -101,7 +101,7 @@ def sync_funnel_stages(
 ) -> DataFrame:
     """Load the funnels and then their stages, and return the stages of known funnels."""
     listings = is_listing("pipelines", "all") | is_listing("pipeline_stages")
-    load = steps.load_funnels_and_stages
+    load = partial(steps.load_dimensions, in_order=[dimensions.FUNNELS, dimensions.STAGES])
     warehouse = _load_and_report(spark, data_dir, warehouse_dir, listings, load)
     return dimensions.STAGES.normalize(warehouse).select(*tables.STAGES.columns, "synced_at")
 

@@ -10,8 +10,8 @@ from funnelhouse.crm.arrivals import DEAL_SCOPES
 from funnelhouse.crm.run_log import WORKER, read_watermark
 from funnelhouse.crm.selection import DEFAULT_RUN_AT, Selection
 from funnelhouse.sources import tables
+from funnelhouse.sources.inputs import open_warehouse
 from funnelhouse.sources.pages import PAGE_SIZE, is_listing
-from funnelhouse.sources.warehouse import open_warehouse
 
 
 def plan_next_requests(

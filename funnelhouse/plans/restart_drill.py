@@ -10,8 +10,8 @@ from funnelhouse.crm.run_log import WORKER, RunOutcome
 from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.plans.worker import Worker
 from funnelhouse.sources import tables
-from funnelhouse.sources.inputs import InputFolder
-from funnelhouse.sources.warehouse import Warehouse, open_warehouse
+from funnelhouse.sources.inputs import InputFolder, open_warehouse
+from funnelhouse.sources.warehouse import Warehouse
 
 _COUNTED = {
     "raw_deal_count": tables.RAW_DEALS,
@@ -30,7 +30,7 @@ def _state_after(warehouse: Warehouse, outcome: RunOutcome) -> DataFrame:
         partial(run_log.read_watermark, warehouse.read(tables.SYNC_LOG), WORKER),
         *(warehouse.read(table).count for table in _COUNTED.values()),
     )
-    state = {"last_synced_at": outcome.run_at, "watermark": watermark, **dict(zip(_COUNTED, counts))}
+    state = dict(zip(_COUNTED, counts), last_synced_at=outcome.run_at, watermark=watermark)
     columns = (F.lit(value).alias(name) for name, value in state.items())
     return warehouse.spark.range(1, numPartitions=1).select(*columns)
 
@@ -51,7 +51,8 @@ def sync_run_restart(
         return warehouse.current_folders(tables.RAW_USERS.name) != users_at_start
 
     reopen = partial(open_warehouse, spark, warehouse.path, seed_dir=data_dir)
-    starts = (Worker(reopen(), should_stop=first_step_is_written), Worker(reopen()), Worker(reopen()))
+    interrupted = Worker(reopen(), should_stop=first_step_is_written)
+    starts = (interrupted, Worker(reopen()), Worker(reopen()))
     states = [_state_after(warehouse, run) for start in starts for run in start.sync_each(pages)]
     if not states:
         return _RUN_STATES.empty(spark)

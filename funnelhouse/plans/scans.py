@@ -34,7 +34,8 @@ def scan_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM's dimensions as last seen whole: each snapshot resource's latest sound listing."""
     resources = [dimension.resource for dimension in dimensions.SNAPSHOTS]
     scan = PageScan.of(_landed(spark, data_dir).where(F.col("resource").isin(resources)), "payload")
-    named = read_fields(arrivals.snapshot_arrivals(scan.latest_sound(), *resources), name=text("name"))
+    latest = arrivals.snapshot_arrivals(scan.latest_sound(), *resources)
+    named = read_fields(latest, name=text("name"))
     records = named.select("resource", "id", "name", "run_at", "arrival")
     return latest_per_key(records, ["resource", "id"], "arrival").drop("arrival")
 
@@ -79,7 +80,8 @@ def scan_failed_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages, records and distinct ids that each run received, per resource and deal feed."""
     scan = PageScan.of(_landed(spark, data_dir).where(~F.col("resource").isin(*CHILD_RESOURCES)))
-    ids = scan.records(with_copies=True).groupBy(LISTING).agg(F.countDistinct("id").alias("id_count"))
+    records = scan.records(with_copies=True)
+    ids = records.groupBy(LISTING).agg(F.countDistinct("id").alias("id_count"))
     sound = scan.listings().where("failure IS NULL").drop("failure")
     return sound.join(ids, LISTING, "left").fillna(0, ["id_count"])
 

@@ -17,6 +17,9 @@ WITH parents AS (
 SELECT * FROM counts
 UNION ALL
 SELECT run_at, resource, NULL, true, coalesce(sum(child_count), 0)::BIGINT
-FROM (SELECT DISTINCT run_at, unnest(['pipeline_stages', 'deal_products']) AS resource FROM landed_pages)
+FROM (
+    SELECT DISTINCT run_at, unnest(['pipeline_stages', 'deal_products']) AS resource
+    FROM landed_pages
+)
 LEFT JOIN counts USING (run_at, resource)
 GROUP BY run_at, resource

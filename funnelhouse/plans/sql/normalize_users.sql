@@ -1,6 +1,6 @@
 -- uses: stored_records
 SELECT id, name,
-    regexp_matches(coalesce(record ->> '$.active', record ->> '$.is_active', '1'), '(?i)^\s*([1ty]|on)')
+    coalesce(record ->> '$.active', record ->> '$.is_active', '1') ~ '(?is)\s*([1ty]|on).*'
         AS is_active
 FROM stored_records
 WHERE resource = 'users'

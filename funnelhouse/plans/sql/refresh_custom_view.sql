@@ -11,7 +11,8 @@ WITH totals AS (
     GROUP BY pipeline_id, stage_id, owner_id
 ), stages AS (
     SELECT id, name,
-        coalesce(record ->> '$.order', record ->> '$.step_id', record ->> '$.index', '0') AS position
+        coalesce(record ->> '$.order', record ->> '$.step_id', record ->> '$.index', '0')
+            AS position
     FROM stored_records SEMI JOIN valid_stages USING (id)
     WHERE resource = 'pipeline_stages'
 )

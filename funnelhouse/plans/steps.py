@@ -1,24 +1,22 @@
 """The steps of a run. Each writes its own tables, and doing one twice changes nothing."""
 
 import logging
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.crm import arrivals, deal_fields, dimensions
 from funnelhouse.crm.bridges import contact_pairs
-from funnelhouse.crm.deals import judge_deals, resolve_optional_keys
+from funnelhouse.crm.deals import resolve_optional_keys, vet_deals
 from funnelhouse.crm.dimensions import Dimension
 from funnelhouse.crm.metrics import deal_metrics
-from funnelhouse.crm.run_log import from_micros
 from funnelhouse.errors import UnreadableValue
 from funnelhouse.operators import merge
 from funnelhouse.operators.lookups import keep_known
 from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.sources import tables
-from funnelhouse.sources.pages import CHILD_RESOURCES, PageScan
+from funnelhouse.sources.pages import PageScan
 from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Store, Table
 from funnelhouse.sources.warehouse import Warehouse
@@ -26,77 +24,61 @@ from funnelhouse.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class FeedReport:
-    """What one run received of one resource and scope. Per-parent listings are added up."""
-
-    run_at: datetime
-    resource: str
-    scope: str
-    record_count: int
-    failed_listings: int
-    failure: str | None
-
-    def __str__(self) -> str:
-        received = f"{self.resource} ({self.scope}): {self.record_count} records received"
-        if not self.failed_listings:
-            return received
-        return f"{received}, {self.failed_listings} listing(s) failed: {self.failure}"
-
-
-def report_listings(warehouse: Warehouse, scan: PageScan) -> list[FeedReport]:
-    """Write what every listing held or why it failed, and log and return the sums per feed."""
+def report_listings(warehouse: Warehouse, scan: PageScan) -> None:
+    """Write what every listing held or why it failed, and log the sums per run and feed."""
     listings = scan.scratch.store(scan.listings())
-    feed_scope = F.when(F.col("resource").isin(*CHILD_RESOURCES), "all").otherwise(F.col("scope"))
-    feeds = listings.groupBy(F.unix_micros("run_at"), "resource", feed_scope).agg(
-        F.coalesce(F.sum("record_count"), F.lit(0)), F.count("failure"), F.min("failure")
+    feed = F.expr("if(resource = 'deals', scope || ' deals', resource)")
+    sums = listings.groupBy(F.col("run_at").cast("string"), feed).agg(
+        F.expr("coalesce(sum(record_count), 0)"), F.count("failure")
     )
-    _, rows = side_by_side(
-        warehouse.spark, lambda: warehouse.patch(tables.LISTING_REPORTS, listings), feeds.collect
+    _, feeds = side_by_side(
+        warehouse.spark, lambda: warehouse.patch(tables.LISTING_REPORTS, listings), sums.collect
     )
-    reports = [FeedReport(from_micros(row[0]), *row[1:]) for row in sorted(rows)]
-    for report in reports:
-        level = logging.WARNING if report.failed_listings else logging.INFO
-        logger.log(level, "run %s, %s", report.run_at.isoformat(), report)
-    return reports
+    for *counts, failed in sorted(feeds):
+        level = logging.WARNING if failed else logging.INFO
+        logger.log(level, "run %s, %s: %d records received, %d failed listings", *counts, failed)
 
 
-def require_readable(rows: DataFrame, table: Table) -> None:
-    """Raise if the column `unreadable` describes a bad value in any row."""
+def find_unreadable(rows: DataFrame) -> str | None:
+    """Describe the first bad value that the column `unreadable` reports, if there is one."""
     faults = rows.where("unreadable IS NOT NULL")
     count, first = faults.agg(F.count("*"), F.min(F.struct("id", "unreadable"))).first()
-    if count:
-        raise UnreadableValue(
-            f"{table.name}: unreadable {first.unreadable} in {first.id} ({count} bad row(s))"
-        )
+    return f"unreadable {first.unreadable} in {first.id} ({count} bad rows)" if count else None
+
+
+def require_readable(rows: DataFrame, table: Table) -> None:
+    if fault := find_unreadable(rows):
+        raise UnreadableValue(f"{table.name}: {fault}")
 
 
-def merged_raw_rows(store: Store, scan: PageScan, dimension: Dimension) -> DataFrame:
-    """A dimension's raw table with the scan's records upserted. Ids not sent again stay."""
+def _merged_raw_rows(store: Store, scan: PageScan, dimension: Dimension) -> DataFrame:
     stored = store.read(dimension.raw)
     return merge.upsert_latest(stored, dimension.arrivals(scan), dimension.raw.key, "arrival")
 
 
-def typed_rows(store: Store, dimension: Dimension) -> DataFrame:
-    """A dimension's typed table, from all of its raw rows. Raises on an unreadable value."""
-    typed = dimension.normalize(store)
-    if dimension.strict:
-        require_readable(typed, dimension.typed)
-    return typed.select(dimension.typed.columns)
+def stays_readable(store: Store, scan: PageScan, dimension: Dimension) -> bool:
+    """Whether a dimension with a strict column can be typed once the scan is loaded into it."""
+    return find_unreadable(dimension.type_rows(_merged_raw_rows(store, scan, dimension))) is None
 
 
-def load_dimension(warehouse: Warehouse, scan: PageScan, dimension: Dimension) -> None:
-    """Merge the scan's records into the raw table, then type it.
+def load_raw_dimension(warehouse: Warehouse, scan: PageScan, dimension: Dimension) -> None:
+    """Merge the scan's records into a dimension's raw table. Ids not sent again stay."""
+    warehouse.replace(dimension.raw, _merged_raw_rows(warehouse, scan, dimension))
 
-    An unreadable value stays in the raw table, but leaves the typed one as it was.
-    """
-    warehouse.replace(dimension.raw, merged_raw_rows(warehouse, scan, dimension))
-    warehouse.replace(dimension.typed, typed_rows(warehouse, dimension))
+
+def type_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
+    """Rebuild a typed table from all raw rows. An unreadable value raises before it is touched."""
+    typed = dimension.normalize(warehouse)
+    if dimension.strict:
+        require_readable(typed, dimension.typed)
+    warehouse.replace(dimension.typed, typed)
 
 
-def load_funnels_and_stages(warehouse: Warehouse, scan: PageScan) -> None:
-    load_dimension(warehouse, scan, dimensions.FUNNELS)
-    load_dimension(warehouse, scan, dimensions.STAGES)
+def load_dimensions(warehouse: Warehouse, scan: PageScan, in_order: Sequence[Dimension]) -> None:
+    """Load and type one dimension after the other."""
+    for dimension in in_order:
+        load_raw_dimension(warehouse, scan, dimension)
+        type_dimension(warehouse, dimension)
 
 
 def load_raw_deals(warehouse: Warehouse, scan: PageScan) -> None:
@@ -107,21 +89,22 @@ def load_raw_deals(warehouse: Warehouse, scan: PageScan) -> None:
     warehouse.upsert(tables.RAW_DEALS, scan.scratch.store(arrivals.promote_deal_columns(latest)))
 
 
-def update_fact(warehouse: Warehouse, scratch: Scratch) -> DataFrame:
-    """Judge all raw deals and merge the admitted ones into the fact.
+def vet_raw_deals(store: Store, scratch: Scratch) -> DataFrame:
+    """Every raw deal with the fact's columns, its verdict and its `contact_ids`, from one parse.
 
-    All of them are judged every time, so that a deal recovers when its stage or owner arrives.
-    An unreadable value in an admitted deal raises before the fact is touched. Returns each raw
-    deal's `id` and `contact_ids`, which were read in the same pass.
+    All of them are vetted every time, so that a deal recovers when its stage or owner arrives.
     """
-    raw = warehouse.read(tables.RAW_DEALS).select("id", "payload")
-    judged = judge_deals(raw, warehouse, contact_ids=deal_fields.CONTACTS)
-    kept = judged.select(*tables.DEALS.columns, "is_admitted", "unreadable", "contact_ids")
-    kept = scratch.store(kept)
-    admitted = kept.where("is_admitted")
+    raw = store.read(tables.RAW_DEALS).select("id", "payload")
+    vetted = vet_deals(raw, store, contact_ids=deal_fields.CONTACTS)
+    kept = [*tables.DEALS.columns, "is_admitted", "unreadable", "contact_ids"]
+    return scratch.store(vetted.select(kept))
+
+
+def update_fact(warehouse: Warehouse, vetted: DataFrame) -> None:
+    """Merge the admitted deals into the fact. An unreadable value raises before it is touched."""
+    admitted = vetted.where("is_admitted")
     require_readable(admitted, tables.DEALS)
     warehouse.upsert(tables.DEALS, resolve_optional_keys(admitted, warehouse), keys=admitted)
-    return kept.select("id", "contact_ids")
 
 
 def sort_out_deals(
@@ -133,11 +116,11 @@ def sort_out_deals(
     unreadable, also keep their `payload` and have a `reason`.
     """
     passed_on = [name for name in records.columns if name not in ("id", "payload")]
-    judged = judge_deals(records, store).where(wanted)
-    judged = judged.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
-    judged = scratch.store(judged.select(*tables.DEALS.columns, *passed_on, "reason", "payload"))
-    good = judged.where("reason IS NULL").drop("reason", "payload")
-    return good, judged.where("reason IS NOT NULL")
+    vetted = vet_deals(records, store).where(wanted)
+    vetted = vetted.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+    vetted = scratch.store(vetted.select(*tables.DEALS.columns, *passed_on, "reason", "payload"))
+    good = vetted.where("reason IS NULL").drop("reason", "payload")
+    return good, vetted.where("reason IS NOT NULL")
 
 
 def rebuild_contact_bridge(warehouse: Warehouse, fact_deals: DataFrame) -> None:
@@ -159,12 +142,12 @@ def load_deal_products(warehouse: Warehouse, pairs: DataFrame) -> None:
 
 
 def publish_metrics(warehouse: Warehouse, metrics: DataFrame) -> None:
-    """Write the metrics, then point the session's view `deal_metrics` at them.
+    """Write the metrics, then point the view `deal_metrics` at them.
 
     Readers keep getting the previous metrics until the new ones are complete.
     """
     warehouse.replace(tables.DEAL_METRICS, metrics)
-    warehouse.read(tables.DEAL_METRICS).createOrReplaceTempView(tables.DEAL_METRICS.name)
+    warehouse.point_view_at(tables.DEAL_METRICS.name, warehouse.read(tables.DEAL_METRICS))
 
 
 def refresh_metrics(warehouse: Warehouse) -> None:

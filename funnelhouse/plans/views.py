@@ -11,7 +11,8 @@ from funnelhouse.functions.measures import amount_with_status, count_with_status
 from funnelhouse.operators.lookups import attach, keep_known
 from funnelhouse.plans import steps
 from funnelhouse.sources import tables
-from funnelhouse.sources.warehouse import Warehouse, open_warehouse
+from funnelhouse.sources.inputs import open_warehouse
+from funnelhouse.sources.warehouse import Warehouse
 
 
 class TypedTables:
@@ -57,19 +58,21 @@ def owner_stage_metrics(typed: TypedTables) -> DataFrame:
     totals = attach(
         totals, "stage_id", typed["pipeline_stages"], stage_name="name", stage_position="position"
     )
-    return attach(totals, "owner_id", typed["users"], owner_name="name", owner_is_active="is_active")
+    owners = typed["users"]
+    return attach(totals, "owner_id", owners, owner_name="name", owner_is_active="is_active")
 
 
 def refresh_view(warehouse: Warehouse, name: str, definition: ViewDefinition) -> DataFrame:
-    """Compute a view over the typed tables, write it, and point the session's view at it."""
+    """Compute a view over the typed tables, write it, and let SQL readers find it by name."""
     if not name.isidentifier():
         raise ValueError(f"a view's name must be an identifier, not {name!r}")
     if name.lower() in {table.name for table in tables.CORE_TABLES}:
         raise ValueError(f"{name} is one of the warehouse's own tables")
     typed = TypedTables(warehouse)
-    warehouse.publish(name, typed.sql(definition) if isinstance(definition, str) else definition(typed))
+    rows = typed.sql(definition) if isinstance(definition, str) else definition(typed)
+    warehouse.publish(name, rows)
     published = warehouse.read_published(name)
-    published.createOrReplaceTempView(name)
+    warehouse.point_view_at(name, published)
     return published
 
 

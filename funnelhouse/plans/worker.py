@@ -11,16 +11,16 @@ other way is simply done again at the next start.
 
 import logging
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
-from itertools import takewhile
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.crm import dimensions, run_log
-from funnelhouse.crm.arrivals import DEAL_SCOPES, listed_pairs, product_listings
+from funnelhouse.crm.arrivals import listed_pairs, product_listings
 from funnelhouse.crm.bridges import deals_with_pair_counts
 from funnelhouse.crm.run_log import WORKER, RunOutcome
 from funnelhouse.errors import DataFault, FailedListing
@@ -28,31 +28,55 @@ from funnelhouse.operators.lookups import keep_known
 from funnelhouse.plans import steps
 from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.sources import tables
-from funnelhouse.sources.inputs import InputFolder
+from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.pages import CHILD_RESOURCES, PageScan, is_listing
 from funnelhouse.sources.scratch import Scratch
-from funnelhouse.sources.warehouse import Warehouse, open_warehouse
+from funnelhouse.sources.tables import Store
+from funnelhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Nothing in these can be unreadable, so they need not wait for each other.
-_PLAIN_DIMENSIONS = (
-    dimensions.PRODUCTS,
-    dimensions.SOURCES,
-    dimensions.CAMPAIGNS,
-    dimensions.ORGANIZATIONS,
-    dimensions.CONTACTS,
-)
-
 # The (resource, scope) of the listings whose failure ends a run, in the order they are read.
 _VITAL_LISTINGS = (
     ("users", "all"),
-    *((dimension.resource, "all") for dimension in _PLAIN_DIMENSIONS),
-    *(("deals", scope) for scope in DEAL_SCOPES),
+    ("products", "all"),
+    ("sources", "all"),
+    ("campaigns", "all"),
+    ("organizations", "all"),
+    ("contacts", "all"),
+    ("deals", "won"),
+    ("deals", "ongoing"),
     ("pipelines", "all"),
 )
 
 
+def _is_vital() -> Column:
+    return reduce(or_, (is_listing(*listing) for listing in _VITAL_LISTINGS))
+
+
+def _foresee(store: Store, scan: PageScan) -> tuple[set[str], FailedListing | None]:
+    """The resources that a run gets to load, and the failed listing that then ends it, if any.
+
+    Knowing this beforehand lets the loads run side by side, with the result they have in order.
+    """
+    strict = (dimensions.USERS, dimensions.FUNNELS)
+    failed, *readable = side_by_side(
+        scan.pages.sparkSession,
+        scan.where(_is_vital()).failed_listings().collect,
+        *(partial(steps.stays_readable, store, scan, dimension) for dimension in strict),
+    )
+    failures = {(row.resource, row.scope): row.failure for row in failed}
+    unreadable = {dimension.resource for dimension, is_ok in zip(strict, readable) if not is_ok}
+    reached = set()
+    for resource, scope in _VITAL_LISTINGS:
+        if failure := failures.get((resource, scope)):
+            return reached, FailedListing(f"listing {resource} ({scope}) failed: {failure}")
+        reached.add(resource)
+        if resource in unreadable:
+            return reached, None
+    return reached | {dimensions.STAGES.resource}, None
+
+
 class _Stopped(Exception):
     """The caller has asked the worker to stop."""
 
@@ -78,7 +102,7 @@ class Worker:
         self._should_stop = should_stop
 
     def sync(self, pages: DataFrame) -> list[RunOutcome]:
-        """Load every run of `pages` that is not logged yet, oldest first, and say how each ended."""
+        """Load every unlogged run of `pages`, oldest first, and say how each ended."""
         return list(self.sync_each(pages))
 
     def sync_each(self, pages: DataFrame) -> Iterator[RunOutcome]:
@@ -103,30 +127,23 @@ class Worker:
         return sorted(run_log.from_micros(row[0]) for row in rows)
 
     def _sync_runs(self, pages: DataFrame, runs: list[datetime]) -> Iterator[RunOutcome]:
-        listings_read = [*_VITAL_LISTINGS, *((resource,) for resource in CHILD_RESOURCES)]
-        is_read = reduce(or_, (is_listing(*listing) for listing in listings_read))
+        is_read = _is_vital() | F.col("resource").isin(*CHILD_RESOURCES)
         with Scratch(self._spark) as scratch:
-            wanted = pages.where(F.col("run_at").isin(runs) & is_read)
             scan = PageScan.of(
-                wanted, "payload", scratch=scratch, partition_by=("run_at", "resource")
+                pages.where(F.col("run_at").isin(runs) & is_read),
+                "payload",
+                scratch=scratch,
+                partition_by=("run_at", "resource"),
             )
-            reports = steps.report_listings(self._warehouse, scan)
+            steps.report_listings(self._warehouse, scan)
             for run_at in runs:
-                failures = {
-                    (report.resource, report.scope): report.failure
-                    for report in reports
-                    if report.run_at == run_at and report.failed_listings
-                }
-                yield self._sync_run(run_at, scan.where(F.col("run_at") == run_at), failures)
-
-    def _sync_run(
-        self, run_at: datetime, scan: PageScan, failures: dict[tuple[str, str], str]
-    ) -> RunOutcome:
+                yield self._sync_run(run_at, scan.where(F.col("run_at") == run_at))
+
+    def _sync_run(self, run_at: datetime, scan: PageScan) -> RunOutcome:
         self._stop_if_asked()
         try:
-            self._load_listings(scan, failures)
             with Scratch(self._spark) as scratch:
-                self._derive_tables(scan, scratch)
+                self._write_tables(replace(scan, scratch=scratch))
             outcome = RunOutcome(run_at)
             logger.info("run %s is ok", run_at.isoformat())
         except DataFault as fault:
@@ -135,36 +152,36 @@ class Worker:
         self._warehouse.append(tables.SYNC_LOG, outcome.log_row(self._spark, self._source))
         return outcome
 
-    def _load_listings(self, scan: PageScan, failures: dict[tuple[str, str], str]) -> None:
-        """Load the resources that come before the first failed listing, then raise for that."""
-        sound = list(takewhile(lambda listing: listing not in failures, _VITAL_LISTINGS))
-        reached = {resource for resource, _ in sound}
-        load = partial(steps.load_dimension, self._warehouse, scan)
-        after_users = {
-            **{dimension.resource: partial(load, dimension) for dimension in _PLAIN_DIMENSIONS},
-            "deals": partial(steps.load_raw_deals, self._warehouse, scan),
-            "pipelines": partial(steps.load_funnels_and_stages, self._warehouse, scan),
-        }
-        if "users" in reached:
-            load(dimensions.USERS)
-        side_by_side(self._spark, *(step for name, step in after_users.items() if name in reached))
-        self._stop_if_asked()
-        if len(sound) < len(_VITAL_LISTINGS):
-            resource, scope = _VITAL_LISTINGS[len(sound)]
-            raise FailedListing(f"listing {resource} ({scope}) failed: {failures[resource, scope]}")
+    def _write_tables(self, scan: PageScan) -> None:
+        """Do one run's steps in four waves: raw tables, typing, the fact, and what follows it."""
+        warehouse = self._warehouse
+        reached, failed_listing = _foresee(warehouse, scan)
+        loaded = [dimension for dimension in dimensions.ALL if dimension.resource in reached]
+        loads = [partial(steps.load_raw_dimension, warehouse, scan, each) for each in loaded]
+        if "deals" in reached:
+            loads.append(partial(steps.load_raw_deals, warehouse, scan))
+        self._wave(*loads)
+
+        typings = [partial(steps.type_dimension, warehouse, each) for each in loaded]
+        if dimensions.STAGES not in loaded:
+            # Either the last of these raises for an unreadable value, or a listing has failed.
+            self._wave(*typings)
+            raise failed_listing
+        *_, vetted = self._wave(*typings, partial(steps.vet_raw_deals, warehouse, scan.scratch))
+        self._wave(partial(steps.update_fact, warehouse, vetted))
+
+        deals_in_fact = keep_known(vetted, "id", warehouse.read(tables.DEALS))
+        product_pairs = listed_pairs(product_listings(scan, dimensions.PRODUCTS.members(warehouse)))
+        self._wave(
+            partial(steps.rebuild_contact_bridge, warehouse, deals_in_fact),
+            partial(steps.load_deal_products, warehouse, product_pairs),
+            partial(steps.refresh_metrics, warehouse),
+        )
 
-    def _derive_tables(self, scan: PageScan, scratch: Scratch) -> None:
-        contact_lists = steps.update_fact(self._warehouse, scratch)
+    def _wave(self, *independent_steps: Callable[[], object]) -> list:
+        results = side_by_side(self._spark, *independent_steps)
         self._stop_if_asked()
-        of_fact_deals = keep_known(contact_lists, "id", self._warehouse.read(tables.DEALS))
-        products = dimensions.PRODUCTS.members(self._warehouse)
-        product_pairs = listed_pairs(product_listings(scan, products))
-        side_by_side(
-            self._spark,
-            partial(steps.rebuild_contact_bridge, self._warehouse, of_fact_deals),
-            partial(steps.load_deal_products, self._warehouse, product_pairs),
-            partial(steps.refresh_metrics, self._warehouse),
-        )
+        return results
 
     def _create_unwritten_tables(self) -> None:
         """Give every table its files, also those that no run has got to."""

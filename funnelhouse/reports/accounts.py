@@ -16,7 +16,7 @@ from funnelhouse.sources.scratch import Scratch
 
 
 def job_title_deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contacts, deals and wins per job title. A deal counts once for each title that it involves."""
+    """Contacts, deals and wins per job title. A deal counts once for each title in it."""
     inputs = InputFolder(spark, data_dir)
     raw = read_fields(inputs.read(tables.RAW_DEALS), contact_ids=deal_fields.CONTACTS)
     deals = inputs.read(tables.DEALS).join(raw.select("id", "contact_ids"), "id")
@@ -65,7 +65,9 @@ def account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = members.groupBy("component").agg(F.min("id"), F.count("*")).toDF("id", "first", "size")
     grouped = attach(members, "component", scratch.store(groups), first="first", size="size")
     return organizations.join(grouped, "id", "left").selectExpr(
-        "id AS organization_id", "coalesce(first, id) AS group_id", "coalesce(size, 1) AS group_size"
+        "id AS organization_id",
+        "coalesce(first, id) AS group_id",
+        "coalesce(size, 1) AS group_size",
     )
 
 

@@ -17,9 +17,8 @@ from funnelhouse.functions.measures import (
 from funnelhouse.operators.lookups import attach
 from funnelhouse.operators.quantiles import decimal_quantiles
 from funnelhouse.sources import tables
-from funnelhouse.sources.inputs import InputFolder
+from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.tables import Table
-from funnelhouse.sources.warehouse import open_warehouse
 
 DEAL_REPORT = Table(
     "deal_report",

@@ -23,10 +23,9 @@ from funnelhouse.operators.ordered import (
 )
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import export_rows, versions
-from funnelhouse.sources.inputs import InputFolder
+from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Table
-from funnelhouse.sources.warehouse import open_warehouse
 
 STAGE_HISTORY = Table(
     "deal_stage_history",
@@ -113,7 +112,7 @@ def stage_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a deal in each stage ends up won, following observed moves and their loops."""
+    """The chance that a deal in each stage ends up won, by the observed moves and their loops."""
     scratch = Scratch(spark)
     moves = _moves(InputFolder(spark, data_dir).read(tables.DEAL_EXPORT), scratch).selectExpr(
         "from_stage_id AS state",

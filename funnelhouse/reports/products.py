@@ -22,10 +22,8 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputFolder(spark, data_dir)
     products = dimensions.PRODUCTS
     pairs = keep_known(inputs.read(tables.DEAL_PRODUCTS), "product_id", products.members(inputs))
-    deals = with_pair_count(inputs.read(tables.DEALS), pairs, "product_count")
-    deals = Scratch(spark).store(
-        deals.selectExpr("id AS deal_id", "status", "amount", "product_count")
-    )
+    deals = with_pair_count(inputs.read(tables.DEALS), pairs, "products")
+    deals = Scratch(spark).store(deals.selectExpr("id AS deal_id", "status", "amount", "products"))
     totals = (
         pairs.join(deals, "deal_id")
         .groupBy("product_id")
@@ -33,7 +31,7 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("deal_count"),
             count_with_status("won"),
             amount_with_status("won"),
-            F.expr("sum(if(status = 'won', double(amount) / product_count, 0)) AS allocated_amount"),
+            F.expr("sum(if(status = 'won', double(amount) / products, 0)) AS allocated_amount"),
         )
     )
     names = products.names(inputs).toDF("product_id", "product_name")
@@ -46,7 +44,8 @@ def product_pairs(spark: SparkSession, data_dir: str, min_shared_deals: int = 2)
     bridge = InputFolder(spark, data_dir).read(tables.DEAL_PRODUCTS)
     members = bridge.selectExpr("deal_id AS basket", "product_id AS item")
     pairs = frequent_pairs(members, min_shared_deals, Scratch(spark))
-    return pairs.withColumn("all_deals", bridge.agg(F.countDistinct("deal_id")).scalar()).selectExpr(
+    all_deals = bridge.agg(F.countDistinct("deal_id")).scalar()
+    return pairs.withColumn("all_deals", all_deals).selectExpr(
         "a AS product_a",
         "b AS product_b",
         "shared AS shared_deals",

@@ -69,7 +69,11 @@ def organization_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFram
     totals = (
         _won_deals(inputs, "organization_id")
         .groupBy("organization_id")
-        .agg(count_with_status("won"), amount_with_status("won"), F.max("won_at").alias("last_won_at"))
+        .agg(
+            count_with_status("won"),
+            amount_with_status("won"),
+            F.max("won_at").alias("last_won_at"),
+        )
         .withColumn("largest_first", -F.col("won_amount"))
     )
     names = dimensions.ORGANIZATIONS.names(inputs)

@@ -1,7 +1,11 @@
 -- uses: deal_records
 WITH RECURSIVE links AS (
     SELECT DISTINCT *
-    FROM (SELECT organization_id, unnest(contact_ids) AS contact_id FROM deal_records WHERE seq IS NULL)
+    FROM (
+        SELECT organization_id, unnest(contact_ids) AS contact_id
+        FROM deal_records
+        WHERE seq IS NULL
+    )
     WHERE organization_id IN (SELECT id FROM raw_organizations)
         AND contact_id IN (SELECT id FROM raw_contacts)
 ), reach (id, reached) AS (
@@ -12,4 +16,6 @@ WITH RECURSIVE links AS (
     JOIN links AS near ON near.organization_id = reached
     JOIN links AS far USING (contact_id)
 )
-SELECT id AS organization_id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY id
+SELECT id AS organization_id, min(reached) AS group_id, count(*) AS group_size
+FROM reach
+GROUP BY id

@@ -1,5 +1,6 @@
 SELECT
-    CASE grouping(source_id, campaign_id) WHEN 0 THEN 'campaign' WHEN 1 THEN 'source' ELSE 'total' END
+    CASE grouping(source_id, campaign_id)
+        WHEN 0 THEN 'campaign' WHEN 1 THEN 'source' ELSE 'total' END
         AS level,
     source_id, campaign_id, count(*) AS deal_count,
     count(*) FILTER (status = 'won') AS won_count,

@@ -15,11 +15,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# These only save time, and only take effect when the application starts.
+# These only save time, and are only given to sessions that are started here.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    # Parsing JSON costs far more than opening a file, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from funnelhouse.session import configure
 from funnelhouse.sources import tables
 from funnelhouse.sources.folders import Location
+from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Table
+from funnelhouse.sources.warehouse import Warehouse
 
 FORMAT_BY_SUFFIX = {".parquet": "parquet", ".jsonl": "json", ".json": "json"}
 
@@ -63,14 +65,18 @@ class InputFolder:
 
     Beside the landed pages and the deal export it holds a dump of an existing warehouse. There
     the fact and the product bridge are called `stored_deals` and `stored_deal_products`, and
-    the raw funnels, sources and campaigns share the file `raw_lookups`.
+    the raw funnels, sources and campaigns share the file `raw_lookups`. The folder may also be a
+    warehouse itself, whose tables then take precedence.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = configure(spark)
         self.path = os.fspath(path).rstrip("/")
+        self._as_warehouse = Warehouse(spark, self.path)
 
     def read(self, table: Table) -> DataFrame:
+        if self._as_warehouse.is_written(table):
+            return self._as_warehouse.read(table)
         if table.name in _LOOKUP_RESOURCES:
             of_resource = F.col("resource") == _LOOKUP_RESOURCES[table.name]
             return self.read(RAW_LOOKUPS).where(of_resource).select(table.columns)
@@ -86,3 +92,14 @@ class InputFolder:
             if folder.holds(name + suffix):
                 return f"{self.path}/{name}{suffix}"
         raise FileNotFoundError(f"{self.path} has no Parquet or JSON-lines table named {name}")
+
+
+def open_warehouse(
+    spark: SparkSession, warehouse_dir: str | None, seed_dir: str | None = None
+) -> Warehouse:
+    """The warehouse that a job writes to, starting from the stored tables in `seed_dir`.
+
+    Without `warehouse_dir` the job is a trial, whose tables last until the application ends.
+    """
+    seed = InputFolder(spark, seed_dir) if seed_dir else None
+    return Warehouse(spark, Scratch(spark).path if warehouse_dir is None else warehouse_dir, seed)

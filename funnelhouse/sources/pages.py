@@ -29,6 +29,7 @@ CHILD_RESOURCES = ("pipeline_stages", "deal_products")
 PAGE_SIZE = 200
 
 # The expressions below read a page's `body`, or `page`, which is that body parsed and enclosed.
+_IS_WHOLE = json_text.is_whole("page")
 _IS_OBJECT = "try_variant_get(page, '$[0]', 'struct<links:variant>') IS NOT NULL"
 _IS_ARRAY = "try_variant_get(page, '$[0]', 'array<struct<id:string>>') IS NOT NULL"
 
@@ -77,7 +78,7 @@ def parse_pages(pages: DataFrame, details: tuple[str, ...] = ()) -> DataFrame:
         "error",
         f"""CASE
             WHEN error IS NOT NULL THEN 'request_error'
-            WHEN NOT ({json_text.is_whole("page")} AND ({_IS_OBJECT} OR {_IS_ARRAY})) THEN 'bad_body'
+            WHEN NOT ({_IS_WHOLE} AND ({_IS_OBJECT} OR {_IS_ARRAY})) THEN 'bad_body'
             WHEN resource != 'deal_products' AND record_count < size(id) THEN 'missing_id'
         END AS reason""",
         f"NOT {has_next} AS is_final",

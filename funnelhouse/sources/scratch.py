@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] == "local":
+    if context.master.startswith("local"):
         return tempfile.gettempdir()
     raise MissingSetting("set spark.checkpoint.dir to a folder that all executors share")
 

@@ -1,7 +1,8 @@
 -- The page at which each request ends, with a reason if it ends badly.
 -- uses: parsed_pages
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY run_at, resource, scope, shard ORDER BY page_no) AS due
+    SELECT *,
+        row_number() OVER (PARTITION BY run_at, resource, scope, shard ORDER BY page_no) AS due
     FROM parsed_pages
     WHERE page_no >= 1
 ), stops AS (

@@ -1,5 +1,6 @@
 -- All stored raw dimension rows, by resource.
-SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS record, record ->> '$.name' AS name
+SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS record,
+    record ->> '$.name' AS name
 FROM (
     SELECT * FROM raw_lookups WHERE resource IN ('pipelines', 'sources', 'campaigns')
     UNION ALL BY NAME SELECT 'users' AS resource, * FROM raw_users

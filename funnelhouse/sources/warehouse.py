@@ -23,8 +23,6 @@ from funnelhouse.operators import merge
 from funnelhouse.session import configure
 from funnelhouse.sources import tables
 from funnelhouse.sources.folders import Location
-from funnelhouse.sources.inputs import InputFolder
-from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Store, Table
 
 # The tables that hold history. Every run derives the others anew.
@@ -105,6 +103,18 @@ class Warehouse:
         """A table written by `publish`, with the schema found in its files."""
         return self.spark.read.parquet(*self.current_folders(name))
 
+    def point_view_at(self, name: str, rows: DataFrame) -> None:
+        """Let SQL readers find a published table, as read into `rows`, under its name.
+
+        The view is the session's own. If the setting `spark.funnelhouse.viewDatabase` names a
+        database, there is also one in the catalog, for the readers of other sessions.
+        """
+        rows.createOrReplaceTempView(name)
+        if database := self.spark.conf.get("spark.funnelhouse.viewDatabase", None):
+            [folder] = self.current_folders(name)
+            files = f"parquet.`{Location(self.spark, folder).absolute()}`"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT * FROM {files}")
+
     def unwritten(self, wanted: Iterable[Table]) -> list[Table]:
         return [table for table in wanted if not self.is_written(table)]
 
@@ -148,14 +158,3 @@ class Warehouse:
         number = int(newest.partition("-")[0]) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{name}/{number:08d}-{kind}")
-
-
-def open_warehouse(
-    spark: SparkSession, warehouse_dir: str | None, seed_dir: str | None = None
-) -> Warehouse:
-    """The warehouse that a job writes to, starting from the stored tables in `seed_dir`.
-
-    Without `warehouse_dir` the job is a trial, whose tables last until the application ends.
-    """
-    seed = InputFolder(spark, seed_dir) if seed_dir else None
-    return Warehouse(spark, Scratch(spark).path if warehouse_dir is None else warehouse_dir, seed)

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from funnelhouse.crm import deal_fields
 from funnelhouse.crm.selection import OVERLAP
 from funnelhouse.functions.casts import MONEY
-from funnelhouse.operators.merge import absent_from, latest_per_key, newer_than, touched_by
+from funnelhouse.operators.merge import latest_per_key, newer_than, touched_by
 from funnelhouse.operators.ordered import OrderedGroups, row_before
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import versions
-from funnelhouse.sources.inputs import InputFolder
+from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Table
-from funnelhouse.sources.warehouse import Warehouse, open_warehouse
-from funnelhouse.streaming.follow import UNTIL_USED_UP, Pace, follow
+from funnelhouse.sources.warehouse import Warehouse
+from funnelhouse.streaming.follow import UNTIL_USED_UP, Pace, append_once, follow, not_before
 
 STATUS_CHANGES = Table(
     "status_changes",
@@ -43,7 +43,8 @@ def record_status_changes(warehouse: Warehouse, batch: DataFrame) -> None:
     The events are written before the deals' last statuses, so a stop between the two loses none.
     """
     with Scratch(warehouse.spark) as scratch:
-        arrived = scratch.store(versions(batch, status=deal_fields.STATUS, amount=deal_fields.AMOUNT))
+        arrived = versions(batch, status=deal_fields.STATUS, amount=deal_fields.AMOUNT)
+        arrived = scratch.store(arrived)
         known = touched_by(arrived, warehouse.read(LAST_STATUSES), ["deal_id"])
         unseen = newer_than(known, arrived, ["deal_id"], "seq")
         timeline = unseen.unionByName(known, allowMissingColumns=True)
@@ -53,7 +54,7 @@ def record_status_changes(warehouse: Warehouse, batch: DataFrame) -> None:
             .rows.where("previous IS NOT NULL AND status IS DISTINCT FROM previous.status")
             .selectExpr("*", "previous.status AS old_status", "status AS new_status")
         )
-        warehouse.insert_absent(STATUS_CHANGES, changes)
+        append_once(warehouse, STATUS_CHANGES, changes, batch=arrived)
         statuses = LAST_STATUSES.conform(ordered.rows)
         warehouse.patch(LAST_STATUSES, latest_per_key(statuses, ["deal_id"], "seq"))
 
@@ -69,14 +70,8 @@ def count_edits(warehouse: Warehouse, batch: DataFrame) -> None:
     )
     with Scratch(warehouse.spark) as scratch:
         edits = scratch.store(DEAL_EDITS.conform(edits))
-        # These bounds reach the Parquet reader, which then skips most edits of earlier batches.
-        first_seq, first_date = edits.agg(F.min("seq"), F.min("activity_date").cast("string")).first()
-        if first_seq is None:
-            return
-        seen = warehouse.read(DEAL_EDITS).where(F.col("seq") >= first_seq)
-        warehouse.append(DEAL_EDITS, absent_from(seen, edits, DEAL_EDITS.key))
-
-        recent = warehouse.read(DEAL_EDITS).where(F.col("activity_date") >= first_date)
+        append_once(warehouse, DEAL_EDITS, edits, batch=edits)
+        recent = not_before(edits, warehouse.read(DEAL_EDITS), "activity_date")
         counts = (
             touched_by(edits, recent, DEAL_ACTIVITY.key)
             .groupBy(*DEAL_ACTIVITY.key)

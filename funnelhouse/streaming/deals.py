@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.crm.arrivals import promote_deal_columns
-from funnelhouse.crm.deals import judge_deals, resolve_optional_keys
+from funnelhouse.crm.deals import resolve_optional_keys, vet_deals
 from funnelhouse.crm.metrics import deal_metrics
 from funnelhouse.functions.casts import MONEY
 from funnelhouse.operators.merge import latest_per_key, newer_than
@@ -18,11 +18,11 @@ from funnelhouse.plans import steps
 from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import current_payloads
-from funnelhouse.sources.inputs import InputFolder
+from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Store, Table
-from funnelhouse.sources.warehouse import Warehouse, open_warehouse
-from funnelhouse.streaming.follow import UNTIL_USED_UP, Pace, follow
+from funnelhouse.sources.warehouse import Warehouse
+from funnelhouse.streaming.follow import UNTIL_USED_UP, Pace, append_once, follow
 
 STREAMED_RAW_DEALS = tables.RAW_DEALS.with_columns("seq bigint")
 STREAMED_DEALS = tables.DEALS.with_columns("seq bigint")
@@ -65,14 +65,15 @@ def normalize_versions(warehouse: Warehouse, batch: DataFrame, dimensions: Store
         side_by_side(
             warehouse.spark,
             partial(_keep_newest, warehouse, STREAMED_DEALS, latest),
-            partial(warehouse.insert_absent, QUARANTINED_VERSIONS, quarantined),
+            partial(append_once, warehouse, QUARANTINED_VERSIONS, quarantined, batch=bad),
         )
 
 
 def count_versions(warehouse: Warehouse, batch: DataFrame, dimensions: Store) -> None:
     """Note where a batch's good versions put their deals, and publish the metrics anew."""
-    good = judge_deals(_records(batch), dimensions).where("reason IS NULL")
-    _keep_newest(warehouse, COUNTED_DEALS, latest_per_key(COUNTED_DEALS.conform(good), ["id"], "seq"))
+    good = vet_deals(_records(batch), dimensions).where("reason IS NULL")
+    latest = latest_per_key(COUNTED_DEALS.conform(good), ["id"], "seq")
+    _keep_newest(warehouse, COUNTED_DEALS, latest)
     steps.publish_metrics(warehouse, deal_metrics(warehouse.read(COUNTED_DEALS), dimensions))
 
 

@@ -8,7 +8,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from funnelhouse.operators.merge import absent_from
+from funnelhouse.sources.tables import Table
 from funnelhouse.sources.warehouse import Warehouse
 
 
@@ -48,3 +51,17 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def not_before(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """The stored rows from the batch's least value of `column` on.
+
+    The bound reaches the Parquet reader, which then skips most files of earlier batches.
+    """
+    return stored.where(F.col(column) >= batch.agg(F.min(column)).scalar())
+
+
+def append_once(warehouse: Warehouse, table: Table, rows: DataFrame, batch: DataFrame) -> None:
+    """Append those rows, derived from the versions in `batch`, whose `seq` the table lacks."""
+    recent = not_before(batch, warehouse.read(table), "seq")
+    warehouse.append(table, absent_from(recent, rows, ["seq"]))

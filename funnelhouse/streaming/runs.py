@@ -16,11 +16,11 @@ from funnelhouse.crm.bridges import deals_with_pair_counts
 from funnelhouse.functions.measures import seconds_between
 from funnelhouse.plans.worker import Worker
 from funnelhouse.sources import tables
-from funnelhouse.sources.inputs import InputFolder
+from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.pages import PAGE, is_listing
 from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Table
-from funnelhouse.sources.warehouse import Warehouse, open_warehouse
+from funnelhouse.sources.warehouse import Warehouse
 from funnelhouse.streaming.follow import UNTIL_USED_UP, Pace, follow
 
 SEAL = "seal"
@@ -50,8 +50,8 @@ def load_complete_runs(warehouse: Warehouse, final_pages: DataFrame | None = Non
     )
     if final_pages is not None:
         expected = expected.unionByName(_page_counts(final_pages))
-    counts = _page_counts(waiting).join(expected.toDF("run_at", "expected"), "run_at")
-    complete = counts.where("page_count >= expected")
+    counts = expected.toDF("run_at", "expected").join(_page_counts(waiting), "run_at", "left")
+    complete = counts.where("coalesce(page_count, 0) >= expected")
     last_complete = complete.agg(F.unix_micros(F.max("run_at"))).first()[0]
     if last_complete is not None:
         is_complete = F.col("run_at") <= run_log.from_micros(last_complete)

@@ -43,7 +43,7 @@ def at(text: str) -> datetime:
 
 
 STORED_AT = at("2025-01-01")
-RUNS = [at(f"2025-06-0{day} 12:00:00.9") for day in range(1, 9)]
+RUNS = [at(f"2025-06-0{day} 12:00:00.900001") for day in range(1, 9)]
 
 
 def write_file(path: Path, name: str, rows: list[dict]) -> None:
@@ -81,7 +81,7 @@ def deal(deal_id: str, **changes) -> dict:
 
 
 def raw(record: dict, **columns) -> dict:
-    return {"id": str(record["id"]), "payload": json.dumps(record), "synced_at": STORED_AT} | columns
+    return dict(id=str(record["id"]), payload=json.dumps(record), synced_at=STORED_AT, **columns)
 
 
 def version(seq: int, record: dict, received_at: datetime = STORED_AT) -> dict:

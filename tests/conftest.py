@@ -1,13 +1,20 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from funnelhouse.session import start_session
 from tests.building import write_inputs
 from tests.messy import messy_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--messy-seed", type=int, default=1, help="picks the random messy tables")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = start_session(
@@ -30,8 +37,9 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def messy_folder(tmp_path_factory) -> Path:
-    return write_inputs(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+def messy_folder(tmp_path_factory, pytestconfig) -> Path:
+    rows = messy_tables(pytestconfig.getoption("messy_seed", 1))
+    return write_inputs(tmp_path_factory.mktemp("messy"), **rows)
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +47,23 @@ def empty_folder(tmp_path_factory) -> Path:
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def only_scalable_plans(monkeypatch):
+    """Refuse to write or fetch a result whose plan pairs all rows or runs Python on executors."""
+
+    def checked(action, frame_of):
+        def check_then_act(target, *arguments, **options):
+            plan = frame_of(target)._jdf.queryExecution().sparkPlan().toString()
+            assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan), plan
+            return action(target, *arguments, **options)
+
+        return check_then_act
+
+    monkeypatch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow, lambda frame: frame))
+    write = checked(DataFrameWriter.parquet, lambda writer: writer._df)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+
+
 @pytest.fixture(params=["sample", "messy", "empty"])
 def folder(request, data_root) -> Path:
     """Input tables of three kinds. The messy ones are planned as they would be on a cluster."""
@@ -46,6 +71,7 @@ def folder(request, data_root) -> Path:
         return data_root / "sf0.01"
     if request.param == "messy":
         request.getfixturevalue("like_a_cluster")
+        request.getfixturevalue("only_scalable_plans")
     return request.getfixturevalue(f"{request.param}_folder")
 
 

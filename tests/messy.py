@@ -23,7 +23,7 @@ _IDS = {
 _DEALS = [f"d{n}" for n in range(45)]
 _HOME_FUNNEL = {"st1": "pl1", "st2": "pl1", "st3": "pl2", "st4": "pl3", 5: "pl2"}
 _STATUSES = ["ongoing"] * 5 + ["won"] * 4 + ["lost", "lost", "paused", "Won", "", None]
-_NOT_RECORDS = ["", "null", "[]", '"text"', "7", '{"name": "cut', '{"status": "won", "user": {"id":']
+_NOT_RECORDS = ["", "null", "[]", '"x"', '{"name": 1}}', '{"name": "cut', '{"name": 1, "user": {']
 _DAYS = ["2023-05-31", "2023-12-31", "2024-02-29", "2024-06-30", "2025-05-31", "2025-07-01"]
 
 
@@ -54,7 +54,8 @@ class _Tables:
         if self.sometimes(0.08):
             return self.pick("", None, ABSENT)
         clock = self.pick("00:00:00", "23:59:59.9999999", "22:30:00.25")
-        return self.pick(*_DAYS) + self.pick("T", " ") + clock + self.pick("Z", "", "-03:00", "+0530")
+        day = self.pick(*_DAYS)
+        return day + self.pick("T", " ") + clock + self.pick("Z", "", "-03:00", "+0530")
 
     def amount(self, unreadable_rate):
         if self.sometimes(unreadable_rate):
@@ -70,7 +71,9 @@ class _Tables:
         return self.random.choices([*_IDS[resource], "ghost", None], k=self.pick(0, 1, 2, 4))
 
     def spell(self, record, value, *paths):
-        for path, given in ((self.pick(*paths), self.pick("", 0, [], None)), (self.pick(*paths), value)):
+        """Put the value under one of its spellings, at times beside a decoy under another."""
+        decoy = self.pick(*paths), self.pick("", 0, [], None)
+        for path, given in (decoy, (self.pick(*paths), value)):
             member, _, inner = path.partition(".")
             if given is value or self.sometimes(0.2):
                 record[member] = {inner: given} if inner and given is not ABSENT else given
@@ -103,7 +106,7 @@ class _Tables:
         return {name: value for name, value in record.items() if value is not ABSENT}
 
     def member(self, resource, record_id, unreadable_rate=0.0):
-        record = {"id": record_id, "name": self.pick("Ana", "Ana", "Ana", " Zoë ", "", None, ABSENT)}
+        record = {"id": record_id, "name": self.pick(*["Ana"] * 3, " Zoë ", "", None, ABSENT)}
         is_bad = self.sometimes(unreadable_rate)
         if resource == "users":
             flag = self.pick("", "o", 2) if is_bad else self.pick(True, 0, " f ", "Yes", "of", None)
@@ -128,7 +131,8 @@ class _Tables:
 
     def raw_row(self, record, **columns) -> dict:
         stored = {"payload": self.payload(record), "synced_at": STORED_AT}
-        return {"id": str(record["id"]), "updated_at": self.pick(None, STORED_AT)} | stored | columns
+        stored["updated_at"] = self.pick(None, STORED_AT)
+        return {"id": str(record["id"])} | stored | columns
 
     def raw_rows(self, resource, **columns) -> list[dict]:
         ids = [_IDS[resource][0], *self.some(_IDS[resource][1:])]
@@ -136,7 +140,8 @@ class _Tables:
 
     def body(self, records, is_last) -> str:
         if not is_last:
-            return self.text({"data": records, "links": {"next": self.pick("2", "0", 1, [0], True)}})
+            link = self.pick("2", "0", 1, [0], True)
+            return self.text({"data": records, "links": {"next": link}})
         links = self.pick(None, "x", {}, *({"next": end} for end in (None, False, "", 0, [], {})))
         return self.text(self.pick(records, {"data": records}, {"data": records, "links": links}))
 
@@ -157,21 +162,29 @@ class _Tables:
                 )
             )
         strays = self.some([-1, 0, size + 1, 2**63 - 1], 0.1)
-        return pages + [page(body=self.pick([{"id": "stray"}], "?"), page_no=n, **listing) for n in strays]
+        for page_no in strays:
+            pages.append(page(body=self.pick([{"id": "stray"}], "?"), page_no=page_no, **listing))
+        return pages
 
     def listing(self, records, fault_rate, **listing) -> list[dict]:
         shards = self.pick(*[[0]] * 6, *[[3, 10]] * 3, [])
         return [
             landed
             for n, shard in enumerate(shards)
-            for landed in self.request(records[n :: len(shards)], fault_rate, shard=shard, **listing)
+            for landed in self.request(
+                records[n :: len(shards)], fault_rate, shard=shard, **listing
+            )
         ]
 
     def run_pages(self, run_at) -> list[dict]:
-        rate, listings = self.fault_rate, {("tasks", "all"): [{"id": 1}], ("users", "x"): [{"id": 2}]}
+        rate = self.fault_rate
+        listings = {("tasks", "all"): [{"id": 1}], ("users", "x"): [{"id": 2}]}
         for resource, ids in _IDS.items():
-            for scope in [*_IDS["pipelines"], "ghost"] if resource == "pipeline_stages" else ["all"]:
-                own = [i for i in ids if scope in ("all", _HOME_FUNNEL.get(i)) or self.sometimes(0.1)]
+            scopes = [*_IDS["pipelines"], "ghost"] if resource == "pipeline_stages" else ["all"]
+            for scope in scopes:
+                own = [
+                    i for i in ids if scope in ("all", _HOME_FUNNEL.get(i)) or self.sometimes(0.1)
+                ]
                 listed = self.with_copies(self.some(own))
                 listings[resource, scope] = [self.member(resource, i, rate / 3) for i in listed]
         for scope in ("won", "ongoing", "all"):
@@ -226,7 +239,8 @@ class _Tables:
             for source, choices in statuses.items()
             for _ in range(30)
         ]
-        return [row for row in rows if row["last_synced_at"] < RUNS[0]] + [log_row(RUNS[1], "error")]
+        earlier = [row for row in rows if row["last_synced_at"] < RUNS[0]]
+        return [*earlier, log_row(RUNS[1], "error")]
 
 
 def messy_tables(seed: int, run_count: int = 4, fault_rate: float = 0.04) -> dict[str, list[dict]]:
@@ -238,13 +252,18 @@ def messy_tables(seed: int, run_count: int = 4, fault_rate: float = 0.04) -> dic
         row["pipeline_id"] = home if row["id"] == "st1" else make.pick(home, home, None, "ghost")
     pairs = [(deal, str(product)) for deal in _DEALS for product in [*_IDS["products"], "ghost"]]
     return {
-        "landed_pages": make.with_copies([p for run in RUNS[:run_count] for p in make.run_pages(run)]),
+        "landed_pages": make.with_copies(
+            [landed for run_at in RUNS[:run_count] for landed in make.run_pages(run_at)]
+        ),
         "deal_export": make.with_copies(make.export()),
         "raw_deals": [
             make.raw_row(make.deal(deal, 0), stage_id=make.pick("st1", None), owner_id="0")
             for deal in make.some(_DEALS)
         ],
-        **{f"raw_{r}": make.raw_rows(r) for r in ("users", "products", "organizations", "contacts")},
+        **{
+            f"raw_{resource}": make.raw_rows(resource)
+            for resource in ("users", "products", "organizations", "contacts")
+        },
         "raw_lookups": [
             row | {"resource": resource}
             for resource in ("pipelines", "sources", "campaigns")
@@ -252,6 +271,8 @@ def messy_tables(seed: int, run_count: int = 4, fault_rate: float = 0.04) -> dic
         ],
         "raw_stages": stages,
         "stored_deals": [make.stored_deal(deal) for deal in make.some(_DEALS)],
-        "stored_deal_products": [{"deal_id": d, "product_id": p} for d, p in make.some(pairs, 0.25)],
+        "stored_deal_products": [
+            {"deal_id": deal, "product_id": product} for deal, product in make.some(pairs, 0.25)
+        ],
         "sync_log": make.with_copies(make.log()),
     }

@@ -90,7 +90,8 @@ def flag_of(text):
 
 
 def position_of(text):
-    return int(text) if re.fullmatch(r"\s*[+-]?\d+\s*", text) and abs(int(text) + 0.5) < 2**31 else None
+    is_whole_number = re.fullmatch(r"\s*[+-]?\d+\s*", text)
+    return int(text) if is_whole_number and -(2**31) <= int(text) < 2**31 else None
 
 
 def strictly(convert, text, default=None):
@@ -127,7 +128,8 @@ def scan(pages: list[dict]) -> dict:
         landed[listing][page["shard"]][page["page_no"]] = page
     listings = {}
     for listing, shards in landed.items():
-        requests = {n: _read_request(shards[n], listing[1] == "deal_products") for n in sorted(shards)}
+        skips_missing_ids = listing[1] == "deal_products"
+        requests = {n: _read_request(shards[n], skips_missing_ids) for n in sorted(shards)}
         is_sound = None not in requests.values()
         listings[listing] = [(n, *r) for n in requests for r in requests[n]] if is_sound else None
     return listings
@@ -290,7 +292,8 @@ class ModelWarehouse:
         self.load_deals(run_at)
         self._load_snapshot(run_at, "pipelines", position=position)
         self._load_stages(run_at)
-        rows = [self._fact_row(key, row["payload"]) for key, row in self.tables["raw_deals"].items()]
+        raw_deals = self.tables["raw_deals"].values()
+        rows = [self._fact_row(row["id"], row["payload"]) for row in raw_deals]
         self.tables["deals"].update((row["id"], row) for row in rows if row)
         self._link(run_at)
         self._refresh_metrics()

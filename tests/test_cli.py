@@ -12,7 +12,8 @@ from tests.building import land_file, page
 
 @pytest.fixture
 def landing(tmp_path):
-    land_file(tmp_path, "landed_pages", [page("users", None, error="status 502"), page(SEAL, {"page_count": 1})])
+    failed_run = [page("users", None, error="status 502"), page(SEAL, {"page_count": 1})]
+    land_file(tmp_path, "landed_pages", failed_run)
     return str(tmp_path / "landed_pages.parquet")
 
 

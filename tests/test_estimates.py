@@ -11,7 +11,15 @@ from funnelhouse import jobs
 from funnelhouse.learning import deal_models, recommendations
 from tests.building import at, deal, version, write_inputs
 from tests.comparing import rows_of
-from tests.row_by_row import amount_of, current_versions, elements, field, parse, read_table, time_of
+from tests.row_by_row import (
+    amount_of,
+    current_versions,
+    elements,
+    field,
+    parse,
+    read_table,
+    time_of,
+)
 
 
 def assert_near_quantile(estimate, values, quantile, slack):
@@ -156,7 +164,7 @@ def test_amount_model_estimates_every_deal(spark, folder):
 def test_amount_model_beats_the_median_on_later_deals(spark, data_root):
     rows = rows_of(jobs.deal_amount_model(spark, str(data_root / "sf0.01")))
     median = statistics.median(float(row["amount"]) for row in rows if row["split"] == "train")
-    test = [(row["predicted_amount"], float(row["amount"])) for row in rows if row["split"] == "test"]
+    test = [(r["predicted_amount"], float(r["amount"])) for r in rows if r["split"] == "test"]
     error = statistics.fmean(abs(math.log(estimate / amount)) for estimate, amount in test)
     assert error <= 0.85 * statistics.fmean(abs(math.log(median / amount)) for _, amount in test)
 

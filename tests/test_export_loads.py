@@ -25,10 +25,12 @@ def test_bounds_are_inclusive_and_in_whole_seconds(spark, tmp_path):
     folder = str(write_inputs(tmp_path, deal_export=versions, sync_log=log))
 
     def selected(source):
-        return {row.deal_id for row in jobs.select_incremental_deals(spark, folder, source=source).collect()}
+        batch = jobs.select_incremental_deals(spark, folder, source=source)
+        return {row.deal_id for row in batch.collect()}
 
-    assert selected("worker") == {"changed at the bound", "closed at the bound", "ongoing without dates"}
-    assert selected("without watermark") == selected("worker") | {"changed before it"}
+    expected = {"changed at the bound", "closed at the bound", "ongoing without dates"}
+    assert selected("worker") == expected
+    assert selected("without watermark") == expected | {"changed before it"}
 
 
 def test_an_export_too_large_to_prefilter_gives_the_same_rows(spark, messy_folder, monkeypatch):
@@ -39,7 +41,8 @@ def test_an_export_too_large_to_prefilter_gives_the_same_rows(spark, messy_folde
 
 def test_repeating_an_incremental_load_changes_nothing(spark, messy_folder, tmp_path):
     first, second = (
-        rows_of(jobs.sync_deals_from_export(spark, str(messy_folder), str(tmp_path))) for _ in range(2)
+        rows_of(jobs.sync_deals_from_export(spark, str(messy_folder), str(tmp_path)))
+        for _ in range(2)
     )
     assert_same_rows(first, second)
     log = rows_of(Warehouse(spark, str(tmp_path)).read(tables.SYNC_LOG))

@@ -22,6 +22,7 @@ TIMES = {
     "2024-03-01T10:00+0530": at("2024-03-01 04:30"),
     "2024-03-01T10:00:00,5+01": at("2024-03-01 09:00:00.5"),
     "2024-03-01T10:00:00.9999999Z": at("2024-03-01 10:00:00.999999"),
+    "20240301T100000+0100": at("2024-03-01 09:00"),
     "2024-03-01": at("2024-03-01"),
     "0001-01-01T00:00:00Z": at("0001-01-01"),
     **dict.fromkeys(["", "2024", "2024-3-1", "10:00:00", "now", "31/02/2025", "1700000000"]),
@@ -74,6 +75,7 @@ def test_text_takes_the_first_field_that_is_not_null(spark):
         '{"\\u0061": "\\u00e9"}': "é",
         **dict.fromkeys(['{"A": 1}', '{"b": "y"}', '{"b": [{"id": 1}]}', '{"b.id": 1}']),
         **dict.fromkeys(['[{"a": 1}]', "", "7", "{'a': 1}", '{"a": NaN}', '{"a": 1, "b": {"id":']),
+        **dict.fromkeys(['{"a": 1} and more', '{"a": 1}{"a": 2}', '{"a": 1}}', '""', "null"]),
     }
     assert read(spark, text("a", "b.id"), cases) == cases
 
@@ -94,10 +96,11 @@ def test_elements_need_an_array(spark):
 
 def test_amounts_never_pass_through_a_double(spark):
     random = Random(5)
-    numbers = ["98765432109.876543", "10000000000000000.000001", "0.12345649999999999999999", "1e400"]
+    numbers = ["98765432109.876543", f"{10**16}.000001", "0.12345649999999999999999", "1e400"]
     for _ in range(3_000):
         whole, fraction = (random.randrange(10 ** random.randrange(1, 20)) for _ in range(2))
-        numbers.append(f"{random.choice(['', '-'])}{whole}.{fraction}{random.choice(['', '', 'e-3'])}")
+        sign, exponent = random.choice(["", "-"]), random.choice(["", "", "e-3"])
+        numbers.append(f"{sign}{whole}.{fraction}{exponent}")
     cases = {f'{{"name": "1.50 \\" 2.5", "amount": {n}}}': amount_of(n) for n in numbers}
     assert read(spark, deal_fields.AMOUNT, cases) == cases
 
@@ -134,4 +137,5 @@ def test_canonical_text_compares_by_value(spark):
 def test_seconds_are_rounded_down_on_both_sides_of_zero(spark):
     start, end = at("2024-01-01 00:00:00.9"), at("2024-01-01 00:00:02.1")
     times = frame_of(spark, "a timestamp, b timestamp", [(start, end)])
-    assert tuple(times.select(seconds_between("a", "b"), seconds_between("b", "a")).first()) == (1, -2)
+    forth, back = times.select(seconds_between("a", "b"), seconds_between("b", "a")).first()
+    assert (forth, back) == (1, -2)

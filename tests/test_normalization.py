@@ -7,7 +7,7 @@ import pytest
 from funnelhouse import jobs
 from funnelhouse.errors import UnreadableValue
 from funnelhouse.sources import tables
-from funnelhouse.sources.warehouse import open_warehouse
+from funnelhouse.sources.inputs import open_warehouse
 from tests.building import ABSENT, KNOWN_DIMENSIONS, at, deal, page, raw, write_inputs
 from tests.comparing import rows_of
 
@@ -24,7 +24,10 @@ ADMITTED = {
     "unknown owner hides known": ({"owner_id": "ghost", "user_id": "u1"}, {"owner_id": None}),
     "zero owner hides known": ({"user_id": 0, "owner": {"id": "u1"}}, {"owner_id": None}),
     "empty closing time hides": ({"closed_at": "", "win_time": WIN_TIME}, {"won_at": None}),
-    "null closing time": ({"closed_at": None, "win_time": WIN_TIME}, {"won_at": at("2024-03-01 13")}),
+    "null closing time": (
+        {"closed_at": None, "win_time": WIN_TIME},
+        {"won_at": at("2024-03-01 13:00")},
+    ),
     "empty price hides": ({"total_price": "", "amount": "1,50"}, {"amount": None}),
     "zero price": ({"total_price": 0, "amount": 5}, {"amount": Decimal(0)}),
 }
@@ -86,7 +89,7 @@ def test_an_unreadable_flag_is_kept_raw_but_leaves_the_typed_users_alone(spark,
 def test_only_a_kept_stage_must_have_a_readable_position(spark, tmp_path):
     def positions(name, *stages):
         folder = write_inputs(tmp_path / name, **KNOWN_DIMENSIONS | {"raw_stages": list(stages)})
-        return {row["id"]: row["position"] for row in rows_of(jobs.sync_funnel_stages(spark, str(folder)))}
+        return dict(jobs.sync_funnel_stages(spark, str(folder)).select("id", "position").collect())
 
     assert positions(
         "readable",

@@ -14,6 +14,7 @@ from funnelhouse.operators import merge, ordered
 from funnelhouse.operators.absorption import success_chances
 from funnelhouse.operators.co_occurrence import frequent_pairs
 from funnelhouse.operators.components import connected_components
+from funnelhouse.operators.lookups import null_unknown
 from funnelhouse.operators.ordered import OrderedGroups
 from funnelhouse.operators.quantiles import decimal_quantiles
 from funnelhouse.sources.scratch import Scratch
@@ -45,6 +46,22 @@ def test_both_upserts_act_like_updating_a_dict(spark, stored, arrivals):
         assert Counter(map(tuple, merged.collect())) == expected
 
 
+def test_a_hot_id_is_looked_up_by_many_tasks(spark, scratch, set_conf, like_a_cluster):
+    set_conf(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.shuffle.partitions": "64",
+        }
+    )
+    rows = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = scratch.store(spark.range(0, 90_000, step=2))
+    known = null_unknown(rows, "key", table).selectExpr("count(key)", "sum(id)")
+
+    assert known.collect()[0][0] == 60_000
+    assert "skew=true" in known._jdf.queryExecution().executedPlan().toString()
+
+
 def test_window_functions_carry_across_slices(spark, scratch, like_a_cluster):
     random = Random(2)
     rows = [
@@ -92,10 +109,12 @@ def test_window_functions_carry_across_slices(spark, scratch, like_a_cluster):
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, scratch):
     chain = [f"chain {n:04d}" for n in range(1_000)]
     star = [f"leaf {n}" for n in range(500)]
-    edges = [*pairwise(chain), *(("hub", leaf) for leaf in star), ("x", "y"), ("y", "x"), ("z", "z")]
+    loose = [("x", "y"), ("y", "x"), ("z", "z")]
+    edges = [*pairwise(chain), *(("hub", leaf) for leaf in star), *loose]
 
     members = defaultdict(list)
-    for row in connected_components(frame_of(spark, "a string, b string", edges), scratch).collect():
+    labels = connected_components(frame_of(spark, "a string, b string", edges), scratch)
+    for row in labels.collect():
         members[row.component].append(row.id)
     expected = [chain, ["hub", *star], ["x", "y"], ["z"]]
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
@@ -119,7 +138,8 @@ def test_frequent_pairs_are_exact_however_baskets_are_cut(spark, scratch, min_sh
 def test_a_huge_basket_is_not_paired_up(spark, scratch):
     huge = spark.range(300_000).selectExpr("0L AS basket", "id AS item")
     members = huge.union(frame_of(spark, "basket bigint, item bigint", [(1, 5), (1, 9)]))
-    assert [tuple(row) for row in frequent_pairs(members, 2, scratch).collect()] == [(5, 9, 2, 2, 2)]
+    [pair] = frequent_pairs(members, 2, scratch).collect()
+    assert tuple(pair) == (5, 9, 2, 2, 2)
 
 
 @pytest.mark.parametrize("max_direct_states", [100, 0], ids=["direct", "walking"])

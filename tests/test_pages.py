@@ -70,13 +70,15 @@ def test_one_failed_shard_fails_its_listing_only(spark, tmp_path):
     folder = str(write_inputs(tmp_path, landed_pages=pages))
     assert [row["id"] for row in rows_of(jobs.scan_pages(spark, folder))] == ["c"]
     [failed] = jobs.scan_failed_scopes(spark, folder).collect()
-    assert (failed.shard, failed.reason, failed.error, failed.ends_run) == (7, "request_error", "", True)
+    assert (failed.shard, failed.reason, failed.error) == (7, "request_error", "")
+    assert failed.ends_run
 
 
 def test_product_listings_skip_records_without_id_but_count_their_place(spark, tmp_path):
     listing = page("deal_products", [{"id": "d1"}, {}, "x", None, {"id": "d2"}], scope="p1")
     records = rows_of(jobs.scan_pages(spark, str(write_inputs(tmp_path, landed_pages=[listing]))))
-    assert {row["pos"]: parse(row["payload"]) for row in records} == {0: {"id": "d1"}, 4: {"id": "d2"}}
+    by_place = {row["pos"]: parse(row["payload"]) for row in records}
+    assert by_place == {0: {"id": "d1"}, 4: {"id": "d2"}}
 
 
 def test_payloads_keep_unknown_members_and_exact_numbers(spark, tmp_path):

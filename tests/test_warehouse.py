@@ -81,11 +81,29 @@ def test_metrics_are_published_under_a_stable_name(spark, messy_folder):
     assert spark.table("deal_metrics").collect() == metrics.collect()
 
 
+def test_other_sessions_find_the_latest_metrics_in_the_catalog(
+    spark, set_conf, messy_folder, empty_folder
+):
+    spark.sql("CREATE DATABASE IF NOT EXISTS derived")
+    set_conf({"spark.funnelhouse.viewDatabase": "derived"})
+    reader = spark.newSession()
+    for inputs in (empty_folder, messy_folder):
+        metrics = jobs.refresh_deal_metrics(spark, str(inputs))
+        assert reader.table("derived.deal_metrics").collect() == metrics.collect()
+
+
+def test_reports_read_a_warehouse_like_an_input_folder(spark, messy_folder, warehouse):
+    fact = jobs.normalize_deals(spark, str(messy_folder), warehouse.path)
+    [total] = jobs.source_campaign_rollup(spark, warehouse.path).where("level = 'total'").collect()
+    assert total.deal_count == fact.count()
+
+
 def test_a_failed_refresh_keeps_the_previous_view(spark, messy_folder, warehouse):
     def refresh(definition, name="deal_total"):
         return jobs.refresh_custom_view(spark, str(messy_folder), warehouse.path, name, definition)
 
-    [total] = refresh("SELECT count(*) AS n FROM {deals} JOIN {pipelines} AS p ON p.id = pipeline_id").collect()
+    query = "SELECT count(*) AS n FROM {deals} JOIN {pipelines} AS p ON p.id = pipeline_id"
+    [total] = refresh(query).collect()
     with pytest.raises(Exception, match="made-up fault"):
         refresh("SELECT string(raise_error('made-up fault')) AS n FROM {deals}")
     assert total.n > 0

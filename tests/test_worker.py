@@ -5,8 +5,7 @@ import pytest
 from funnelhouse.plans import steps
 from funnelhouse.plans.worker import Worker
 from funnelhouse.sources import tables
-from funnelhouse.sources.inputs import InputFolder
-from funnelhouse.sources.warehouse import open_warehouse
+from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from tests.building import KNOWN_DIMENSIONS, RUNS, at, deal, page, write_inputs
 from tests.comparing import assert_same_tables, rows_of
 from tests.row_by_row import ModelWarehouse
@@ -55,7 +54,8 @@ STORY = [
 @pytest.fixture(scope="module")
 def after(spark, tmp_path_factory):
     """The rows of a table after the run of the given number."""
-    folder = str(write_inputs(tmp_path_factory.mktemp("story"), landed_pages=STORY, **KNOWN_DIMENSIONS))
+    folder = tmp_path_factory.mktemp("story")
+    folder = str(write_inputs(folder, landed_pages=STORY, **KNOWN_DIMENSIONS))
     warehouse = open_warehouse(spark, None, seed_dir=folder)
     states = [
         {table: warehouse.read(table) for table in (*tables.CORE_TABLES, tables.LISTING_REPORTS)}
