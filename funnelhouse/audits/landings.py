@@ -72,34 +72,29 @@ def run_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the records that each run loads are new, changed or merely sent again.
 
     Records are compared as JSON values, so spacing, escapes and member order do not count.
+    Only their fingerprints are shuffled.
     """
     inputs = InputFolder(spark, data_dir)
     raw_tables = _SNAPSHOTS | {"deals": tables.RAW_DEALS}
     pages = inputs.read(tables.LANDED_PAGES).where(F.col("resource").isin(*raw_tables))
-    scan = PageScan.of(pages, "payload")
+    scan = PageScan.of(pages, "fingerprint")
 
     version = ["resource", "id", "run_at"]
     snapshots, deals = (
-        latest_per_key(landed.select(*version, "payload", "arrival"), version, "arrival")
+        latest_per_key(landed.select(*version, "fingerprint", "arrival"), version, "arrival")
         for landed in (arrivals.snapshot_arrivals(scan, *_SNAPSHOTS), arrivals.deal_arrivals(scan))
     )
-    stored = _stored_records(inputs, raw_tables)
-    history = (
-        snapshots.drop("arrival")
-        .unionByName(deals.drop("arrival"))
-        .unionByName(stored.select("resource", "id", "payload"), allowMissingColumns=True)
+    stored = _stored_records(inputs, raw_tables).selectExpr(
+        "resource", "id", f"xxhash64({canonical('payload')}) AS fingerprint"
     )
     # A record has at most one row per run here. Its stored row has no run and comes first.
     by_run = Window.partitionBy("resource", "id").orderBy(F.asc_nulls_first("run_at"))
-    is_same = f"""CASE
-        WHEN previous IS NULL THEN NULL
-        WHEN previous = payload THEN true
-        ELSE {canonical("previous")} <=> {canonical("payload")}
-    END"""
     return (
-        history.withColumn("previous", F.lag("payload").over(by_run))
+        snapshots.drop("arrival")
+        .unionByName(deals.drop("arrival"))
+        .unionByName(stored, allowMissingColumns=True)
+        .withColumn("is_same", F.lag("fingerprint").over(by_run) == F.col("fingerprint"))
         .where("run_at IS NOT NULL")
-        .withColumn("is_same", F.expr(is_same))
         .groupBy("run_at", "resource")
         .agg(
             F.expr("count_if(is_same IS NULL) AS inserted"),

@@ -14,6 +14,7 @@ from funnelhouse.plans.worker import Worker
 from funnelhouse.session import start_session
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import open_warehouse, read_files, stream_files
+from funnelhouse.sources.seals import complete_runs
 from funnelhouse.streaming.follow import EVERY_FIVE_MINUTES, Pace
 from funnelhouse.streaming.runs import follow_pages
 
@@ -25,6 +26,9 @@ OK, RUN_FAILED, BAD_SETTINGS = 0, 1, 2
 def _sync(arguments: argparse.Namespace) -> int:
     spark = start_session()
     pages = read_files(spark, arguments.landing, tables.LANDED_PAGES, arguments.format)
+    if arguments.sealed_only:
+        is_complete = complete_runs(pages)
+        pages = pages.limit(0) if is_complete is None else pages.where(is_complete)
     warehouse = open_warehouse(spark, arguments.warehouse, arguments.seed)
     terminated = threading.Event()
     previous_handler = signal.signal(signal.SIGTERM, lambda *_: terminated.set())
@@ -86,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sync = commands.add_parser("sync", help="load every landed run that is not logged yet")
     _add_folder_settings(sync)
+    sync.add_argument("--sealed-only", action="store_true", help="leave unsealed runs for later")
     sync.set_defaults(action=_sync)
 
     follow = commands.add_parser("follow", help="keep loading runs as they are sealed")

@@ -88,14 +88,21 @@ def _respell_number(number: str) -> str:
         ELSE overlay({digits}, '.', {power} + 1, 0) END)"""
 
 
+def respell_wide_numbers(text: str) -> str:
+    """The JSON text with one spelling per number, and wide numbers shielded."""
+    tokens = rf"""regexp_extract_all({text}, r'(?s){_STRING}|{_NUMBER}|[^"\d-]++|.', 0)"""
+    respelled = rf"""array_join(transform({tokens},
+        token -> if(token RLIKE r'^-?\d', {_respell_number("token")}, token)), ' ')"""
+    return shield_wide_numbers(respelled)
+
+
 def canonical(text: str) -> str:
     """One text per JSON value, whatever its spacing, escapes, member order and number spelling.
 
-    Printing a variant evens out all of that but wide numbers. A text that is no JSON gives null,
-    or a text that no JSON value gives.
+    Printing a variant evens out all of that but wide numbers. A text that is no JSON gives null.
     """
-    tokens = rf"""regexp_extract_all({text}, r'(?s){_STRING}|{_NUMBER}|[^"\d-]++|.', 0)"""
-    respelled = rf"""array_join(transform({tokens},
-        token -> if(token RLIKE r'^-?\d', {_respell_number("token")}, token)), ' ')"""
-    exact = f"if({may_hold_wide_number(text)}, {shield_wide_numbers(respelled)}, {text})"
-    return f"to_json({parse_enclosed(exact)})"
+    enclosed = parse_enclosed(
+        f"if({may_hold_wide_number(text)}, {respell_wide_numbers(text)}, {text})"
+    )
+    if_whole = f"get(filter(array({enclosed}), parsed -> {is_whole('parsed')}), 0)"
+    return f"to_json(variant_get({if_whole}, '$[0]'))"

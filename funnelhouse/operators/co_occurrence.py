@@ -53,11 +53,12 @@ def frequent_pairs(
 ) -> DataFrame:
     """The items `a` < `b` that share at least `min_shared` baskets, which must be two or more.
 
-    `members` holds distinct rows of `basket` and `item`. The result has the number of `shared`
-    baskets, and each item's number of baskets as `baskets_a` and `baskets_b`.
+    `members` holds rows of `basket` and `item`. The result has the number of `shared` baskets,
+    and each item's number of baskets as `baskets_a` and `baskets_b`.
     """
     if min_shared < 2:
         raise ValueError("min_shared below 2 would ask for every pair of every basket")
+    members = scratch.store(members.distinct())
     sized = attach(members, "basket", scratch.store(_counts(members, "basket")), size="count")
     items = scratch.store(
         sized.groupBy(F.col("item").alias("id")).agg(

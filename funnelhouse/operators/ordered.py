@@ -113,16 +113,17 @@ class OrderedGroups:
     def with_running(self, **functions: Running) -> "OrderedGroups":
         """Add one column per window function."""
         piece = ["_slice", *self._group]
-        rows = self._sliced
-        results = {name: f.over(f.value, piece, self._order) for name, f in functions.items()}
+        rows, carried = self._sliced, dict.fromkeys(functions, "NULL")
         if self._border_hashes:
             same_piece = F.expr(" AND ".join(f"`{name}` <=> `_of_{name}`" for name in piece))
             rows = rows.join(F.broadcast(self._carried(functions)), same_piece, "left")
-            results = {
-                name: functions[name].combine.format(own=own, carried=f"`_carried_{name}`")
-                for name, own in results.items()
-            }
-        added = (F.expr(result).alias(name) for name, result in results.items())
+            carried = {name: f"`_carried_{name}`" for name in functions}
+
+        def result(name: str, function: Running) -> Column:
+            own = function.over(function.value, piece, self._order)
+            return F.expr(function.combine.format(own=own, carried=carried[name])).alias(name)
+
+        added = (result(name, function) for name, function in functions.items())
         return replace(self, _sliced=rows.select(*self._sliced.columns, *added))
 
     def _carried(self, functions: dict[str, Running]) -> DataFrame:

@@ -18,7 +18,7 @@ from funnelhouse.plans import steps
 from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.plans.export_selections import exported_product_pairs
 from funnelhouse.sources import tables
-from funnelhouse.sources.export import current_payloads
+from funnelhouse.sources.export import current_payloads, current_payloads_where
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.scratch import Scratch
 
@@ -92,11 +92,11 @@ def sync_lost_deals(
     Returns the whole fact, with each deal's `previous_status` and whether it was `refreshed`.
     """
     warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
-    current = current_payloads(InputFolder(spark, data_dir).read(tables.DEAL_EXPORT))
+    export = InputFolder(spark, data_dir).read(tables.DEAL_EXPORT)
+    has_status = F.col("status").isin(*statuses)
+    current = current_payloads_where(export, has_status, status=deal_fields.STATUS)
     before = warehouse.read(tables.DEALS)
-    good, bad = steps.sort_out_deals(
-        warehouse, current.select("id", "payload"), Scratch(spark), F.col("status").isin(*statuses)
-    )
+    good, bad = steps.sort_out_deals(warehouse, current, Scratch(spark))
     side_by_side(
         spark,
         lambda: warehouse.upsert(tables.DEALS, resolve_optional_keys(good, warehouse), keys=good),

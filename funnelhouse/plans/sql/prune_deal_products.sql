@@ -15,5 +15,5 @@ SELECT deal_id, product_id, CASE
     WHEN new_bridge.deal_id IS NULL THEN 'removed'
     ELSE 'kept'
 END AS change
-FROM stored_deal_products AS old_bridge
+FROM (SELECT DISTINCT * FROM stored_deal_products) AS old_bridge
 FULL JOIN new_bridge USING (deal_id, product_id)

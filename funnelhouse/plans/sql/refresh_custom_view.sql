@@ -5,7 +5,8 @@ WITH totals AS (
         count(*) FILTER (status = 'won') AS won_count,
         coalesce(sum(amount) FILTER (status = 'won'), 0) AS won_amount,
         coalesce(sum(amount) FILTER (status = 'ongoing'), 0) AS ongoing_amount,
-        sum((SELECT count(*) FROM stored_deal_products JOIN raw_products ON id = product_id
+        sum((SELECT count(DISTINCT product_id) FROM stored_deal_products
+            JOIN raw_products ON id = product_id
             WHERE deal_id = deals.id))::BIGINT AS product_line_count
     FROM stored_deals AS deals
     GROUP BY pipeline_id, stage_id, owner_id

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.crm import arrivals, deal_fields, dimensions
@@ -39,16 +39,20 @@ def report_listings(warehouse: Warehouse, scan: PageScan) -> None:
         logger.log(level, "run %s, %s: %d records received, %d failed listings", *counts, failed)
 
 
-def find_unreadable(rows: DataFrame) -> str | None:
-    """Describe the first bad value that the column `unreadable` reports, if there is one."""
+def _first_fault(rows: DataFrame, table: Table) -> UnreadableValue | None:
     faults = rows.where("unreadable IS NOT NULL")
     count, first = faults.agg(F.count("*"), F.min(F.struct("id", "unreadable"))).first()
-    return f"unreadable {first.unreadable} in {first.id} ({count} bad rows)" if count else None
+    if not count:
+        return None
+    return UnreadableValue(
+        f"{table.name}: unreadable {first.unreadable} in {first.id} ({count} bad rows)"
+    )
 
 
 def require_readable(rows: DataFrame, table: Table) -> None:
-    if fault := find_unreadable(rows):
-        raise UnreadableValue(f"{table.name}: {fault}")
+    """Raise if the column `unreadable` reports a bad value in any of these rows for the table."""
+    if fault := _first_fault(rows, table):
+        raise fault
 
 
 def _merged_raw_rows(store: Store, scan: PageScan, dimension: Dimension) -> DataFrame:
@@ -56,9 +60,10 @@ def _merged_raw_rows(store: Store, scan: PageScan, dimension: Dimension) -> Data
     return merge.upsert_latest(stored, dimension.arrivals(scan), dimension.raw.key, "arrival")
 
 
-def stays_readable(store: Store, scan: PageScan, dimension: Dimension) -> bool:
-    """Whether a dimension with a strict column can be typed once the scan is loaded into it."""
-    return find_unreadable(dimension.type_rows(_merged_raw_rows(store, scan, dimension))) is None
+def foreseen_fault(store: Store, scan: PageScan, dimension: Dimension) -> UnreadableValue | None:
+    """What typing a dimension with a strict column would raise once the scan is loaded into it."""
+    merged = _merged_raw_rows(store, scan, dimension)
+    return _first_fault(dimension.type_rows(merged), dimension.typed)
 
 
 def load_raw_dimension(warehouse: Warehouse, scan: PageScan, dimension: Dimension) -> None:
@@ -108,15 +113,15 @@ def update_fact(warehouse: Warehouse, vetted: DataFrame) -> None:
 
 
 def sort_out_deals(
-    store: Store, records: DataFrame, scratch: Scratch, wanted: Column | str = "true"
+    store: Store, records: DataFrame, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """Split the wanted deal records into good and bad ones, parsing each payload once.
+    """Split deal records into good and bad ones, parsing each payload once.
 
     Both have the fact's columns, with unchecked optional keys. Bad ones, which are rejected or
     unreadable, also keep their `payload` and have a `reason`.
     """
     passed_on = [name for name in records.columns if name not in ("id", "payload")]
-    vetted = vet_deals(records, store).where(wanted)
+    vetted = vet_deals(records, store)
     vetted = vetted.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
     vetted = scratch.store(vetted.select(*tables.DEALS.columns, *passed_on, "reason", "payload"))
     good = vetted.where("reason IS NULL").drop("reason", "payload")

@@ -54,27 +54,27 @@ def _is_vital() -> Column:
     return reduce(or_, (is_listing(*listing) for listing in _VITAL_LISTINGS))
 
 
-def _foresee(store: Store, scan: PageScan) -> tuple[set[str], FailedListing | None]:
-    """The resources that a run gets to load, and the failed listing that then ends it, if any.
+def _foresee(store: Store, scan: PageScan) -> tuple[set[str], DataFault | None]:
+    """The resources that a run gets to load, and the fault that keeps it from the rest, if any.
 
     Knowing this beforehand lets the loads run side by side, with the result they have in order.
     """
-    strict = (dimensions.USERS, dimensions.FUNNELS)
-    failed, *readable = side_by_side(
+    failed, bad_users, bad_funnels = side_by_side(
         scan.pages.sparkSession,
         scan.where(_is_vital()).failed_listings().collect,
-        *(partial(steps.stays_readable, store, scan, dimension) for dimension in strict),
+        partial(steps.foreseen_fault, store, scan, dimensions.USERS),
+        partial(steps.foreseen_fault, store, scan, dimensions.FUNNELS),
     )
     failures = {(row.resource, row.scope): row.failure for row in failed}
-    unreadable = {dimension.resource for dimension, is_ok in zip(strict, readable) if not is_ok}
+    unreadable = {"users": bad_users, "pipelines": bad_funnels}
     reached = set()
     for resource, scope in _VITAL_LISTINGS:
         if failure := failures.get((resource, scope)):
             return reached, FailedListing(f"listing {resource} ({scope}) failed: {failure}")
         reached.add(resource)
-        if resource in unreadable:
-            return reached, None
-    return reached | {dimensions.STAGES.resource}, None
+        if fault := unreadable.get(resource):
+            return reached, fault
+    return reached | {"pipeline_stages"}, None
 
 
 class _Stopped(Exception):
@@ -155,7 +155,7 @@ class Worker:
     def _write_tables(self, scan: PageScan) -> None:
         """Do one run's steps in four waves: raw tables, typing, the fact, and what follows it."""
         warehouse = self._warehouse
-        reached, failed_listing = _foresee(warehouse, scan)
+        reached, fault = _foresee(warehouse, scan)
         loaded = [dimension for dimension in dimensions.ALL if dimension.resource in reached]
         loads = [partial(steps.load_raw_dimension, warehouse, scan, each) for each in loaded]
         if "deals" in reached:
@@ -163,10 +163,9 @@ class Worker:
         self._wave(*loads)
 
         typings = [partial(steps.type_dimension, warehouse, each) for each in loaded]
-        if dimensions.STAGES not in loaded:
-            # Either the last of these raises for an unreadable value, or a listing has failed.
+        if fault:
             self._wave(*typings)
-            raise failed_listing
+            raise fault
         *_, vetted = self._wave(*typings, partial(steps.vet_raw_deals, warehouse, scan.scratch))
         self._wave(partial(steps.update_fact, warehouse, vetted))
 

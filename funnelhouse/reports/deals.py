@@ -32,14 +32,14 @@ def deal_report_wide(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Write one wide row per deal, with the names of its dimensions and its number of products."""
-    warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
+    inputs, warehouse = InputFolder(spark, data_dir), open_warehouse(spark, warehouse_dir)
     deals = with_pair_count(
-        warehouse.read(tables.DEALS), warehouse.read(tables.DEAL_PRODUCTS), "product_count"
+        inputs.read(tables.DEALS), inputs.read(tables.DEAL_PRODUCTS), "product_count"
     )
     placement = {"pipeline_id": dimensions.FUNNELS, "stage_id": dimensions.STAGES}
     for key, dimension in (placement | dimensions.BY_OPTIONAL_KEY).items():
         name = key.removesuffix("_id") + "_name"
-        deals = attach(deals, key, dimension.names(warehouse), **{name: "name"})
+        deals = attach(deals, key, dimension.names(inputs), **{name: "name"})
     warehouse.replace(DEAL_REPORT, deals)
     return warehouse.read(DEAL_REPORT)
 

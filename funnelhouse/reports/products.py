@@ -21,7 +21,8 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = InputFolder(spark, data_dir)
     products = dimensions.PRODUCTS
-    pairs = keep_known(inputs.read(tables.DEAL_PRODUCTS), "product_id", products.members(inputs))
+    bridge = inputs.read(tables.DEAL_PRODUCTS).distinct()
+    pairs = keep_known(bridge, "product_id", products.members(inputs))
     deals = with_pair_count(inputs.read(tables.DEALS), pairs, "products")
     deals = Scratch(spark).store(deals.selectExpr("id AS deal_id", "status", "amount", "products"))
     totals = (

@@ -1,4 +1,7 @@
-WITH pairs AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS deals FROM stored_deal_products)
+WITH pairs AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS deals
+    FROM (SELECT DISTINCT * FROM stored_deal_products)
+)
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS shared_deals,
     a.deals AS deals_a, b.deals AS deals_b,
     count(*) * (SELECT count(DISTINCT deal_id) FROM pairs) / (a.deals * b.deals) AS lift

@@ -6,7 +6,7 @@ SELECT products.id AS product_id, products.name AS product_name, count(deal_id)
 FROM normalize_products AS products
 LEFT JOIN (
     SELECT *, count(*) OVER (PARTITION BY deal_id) AS pair_count
-    FROM stored_deal_products
+    FROM (SELECT DISTINCT * FROM stored_deal_products)
     JOIN stored_deals ON id = deal_id
     WHERE product_id IN (SELECT id FROM raw_products)
 ) ON product_id = products.id

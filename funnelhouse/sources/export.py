@@ -4,7 +4,7 @@
 shuffle, so a payload only crosses the network when the caller asks to keep it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.fields import Field, read_fields
@@ -46,5 +46,17 @@ def current_versions(export: DataFrame, **fields: Field) -> DataFrame:
 
 
 def current_payloads(export: DataFrame) -> DataFrame:
-    """One row per deal: its current version as it is, with the deal's id as `id`."""
-    return latest_per_key(export, ["deal_id"], "seq").withColumnRenamed("deal_id", "id")
+    """One row per deal: its current version's `seq` and `payload`, with the deal's id as `id`."""
+    rows = prefiltered(export, current_seqs(export)).selectExpr("deal_id AS id", "seq", "payload")
+    return latest_per_key(rows, ["id"], "seq")
+
+
+def current_payloads_where(export: DataFrame, is_wanted: Column, **fields: Field) -> DataFrame:
+    """Like `current_payloads`, for the deals whose current version meets a condition on fields.
+
+    Other versions are shuffled without their payload, which pays off if they are the majority.
+    """
+    rows = read_fields(prefiltered(export, current_seqs(export)), **fields).select(
+        F.col("deal_id").alias("id"), "seq", F.when(is_wanted, F.col("payload")).alias("payload")
+    )
+    return latest_per_key(rows, ["id"], "seq").where("payload IS NOT NULL")

@@ -5,7 +5,7 @@ first final page: a bare array, or an object without a truthy `links.next`. Othe
 strays. A *listing* is all requests of one run, resource and scope. One fault in one request
 fails the whole listing, because half a list cannot be told from a list that has shrunk.
 
-Bodies are parsed once, where they are read. Only page headers are shuffled to find the end of
+Bodies are taken apart where they are read. Only page headers are shuffled to find the end of
 each request, and no step gathers a request or a listing in one task.
 """
 
@@ -34,11 +34,11 @@ _IS_OBJECT = "try_variant_get(page, '$[0]', 'struct<links:variant>') IS NOT NULL
 _IS_ARRAY = "try_variant_get(page, '$[0]', 'array<struct<id:string>>') IS NOT NULL"
 
 
-def _items(element_type: str) -> str:
+def _items(element_type: str, page: str = "page") -> str:
     """A page's records: the elements of `data`, or those of a bare array."""
     return (
-        f"coalesce(try_variant_get(page, '$[0].data', 'array<{element_type}>'), "
-        f"try_variant_get(page, '$[0]', 'array<{element_type}>'), array())"
+        f"coalesce(try_variant_get({page}, '$[0].data', 'array<{element_type}>'), "
+        f"try_variant_get({page}, '$[0]', 'array<{element_type}>'), array())"
     )
 
 
@@ -54,9 +54,18 @@ def _payloads() -> str:
     return f"if({json_text.may_hold_wide_number('body')}, {exact}, {copied_from('body')})"
 
 
+def _fingerprints() -> str:
+    """Per record, the `xxhash64` of its `json_text.canonical` text."""
+    respelled = json_text.parse_enclosed(json_text.respell_wide_numbers("body"))
+    is_wide = json_text.may_hold_wide_number("body")
+    printed = f"if({is_wide}, {_items('string', respelled)}, {_items('string')})"
+    return f"transform({printed}, item -> xxhash64(item))"
+
+
 # What a scan can keep of each record beside its id, as one array per page.
 RECORD_DETAILS = {
     "payload": _payloads(),
+    "fingerprint": _fingerprints(),
     "member_types": f"""transform({_items("map<string,variant>")},
         item -> transform_values(item, (name, value) -> {json_text.type_name("value")}))""",
 }
@@ -113,7 +122,10 @@ def request_ends(parsed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PageScan:
-    """Parsed pages, and how each request ended, with the first `failure` in its listing if any."""
+    """The result of `parse_pages` and of `request_ends`, both written to the scratch folder.
+
+    Each request also has its listing's first `failure`, which is null if the listing is *sound*.
+    """
 
     pages: DataFrame
     requests: DataFrame

@@ -60,8 +60,7 @@ class Warehouse:
         """The table as it stands now."""
         folders = self.current_folders(table.name)
         if not folders:
-            seeded = self._seed is not None and table.name in _SEEDED
-            return self._seed.read(table) if seeded else table.empty(self.spark)
+            return self._starting_rows(table)
         reader = self.spark.read.schema(table.schema)
         if not any(folder.endswith("-patch") for folder in folders):
             return reader.parquet(*folders)
@@ -139,6 +138,13 @@ class Warehouse:
         """Where a stream that writes to this warehouse keeps its progress."""
         return f"{self.path}/_checkpoints/{stream_name}"
 
+    def _starting_rows(self, table: Table) -> DataFrame:
+        if self._seed is None or table.name not in _SEEDED:
+            return table.empty(self.spark)
+        rows = self._seed.read(table)
+        # The bridge is a set, and since it is only added to, a repeated pair would stay for good.
+        return rows.distinct() if table == tables.DEAL_PRODUCTS else rows
+
     def _location(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 

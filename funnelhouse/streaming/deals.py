@@ -17,7 +17,6 @@ from funnelhouse.operators.merge import latest_per_key, newer_than
 from funnelhouse.plans import steps
 from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.sources import tables
-from funnelhouse.sources.export import current_payloads
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Store, Table
@@ -52,7 +51,8 @@ def _records(batch: DataFrame) -> DataFrame:
 
 def upsert_raw_versions(warehouse: Warehouse, batch: DataFrame) -> None:
     """Merge a batch of versions into the raw deals."""
-    latest = current_payloads(batch).withColumnRenamed("received_at", "synced_at")
+    arrived = batch.withColumnsRenamed({"deal_id": "id", "received_at": "synced_at"})
+    latest = latest_per_key(arrived, ["id"], "seq")
     _keep_newest(warehouse, STREAMED_RAW_DEALS, promote_deal_columns(latest))
 
 

@@ -1,9 +1,7 @@
 """Run the worker on a stream of landed pages, and follow the run log.
 
-A run's pages can be spread over any number of batches, so they wait in a table until the run is
-complete. The fetcher says so by landing a *seal*: one more page, of the resource `seal`, whose
-body is `{"page_count": n}`. The run is loaded once the stream has delivered that many distinct
-pages, whether the seal came before or after them. Runs become complete in order.
+A run's pages can be spread over any number of batches. They wait in a table until the stream has
+delivered all of them, which `funnelhouse.sources.seals` can tell.
 """
 
 from functools import partial
@@ -17,14 +15,12 @@ from funnelhouse.functions.measures import seconds_between
 from funnelhouse.plans.worker import Worker
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
-from funnelhouse.sources.pages import PAGE, is_listing
 from funnelhouse.sources.scratch import Scratch
+from funnelhouse.sources.seals import complete_runs
 from funnelhouse.sources.tables import Table
 from funnelhouse.sources.warehouse import Warehouse
 from funnelhouse.streaming.follow import UNTIL_USED_UP, Pace, follow
 
-SEAL = "seal"
-
 WAITING_PAGES = Table("waiting_pages", tables.LANDED_PAGES.schema, tables.LANDED_PAGES.key)
 RUN_WATERMARKS = Table(
     "run_watermarks",
@@ -34,27 +30,11 @@ RUN_WATERMARKS = Table(
 )
 
 
-def _page_counts(pages: DataFrame) -> DataFrame:
-    distinct_pages = pages.where(~is_listing(SEAL)).select(PAGE).distinct()
-    return distinct_pages.groupBy("run_at").agg(F.count("*").alias("page_count"))
-
-
 def load_complete_runs(warehouse: Warehouse, final_pages: DataFrame | None = None) -> None:
-    """Load the runs whose pages have all arrived, and keep only the other pages waiting.
-
-    `final_pages` are landed pages to which nothing will be added. Their runs need no seal.
-    """
+    """Load the runs whose pages have all arrived, and keep only the other pages waiting."""
     waiting = warehouse.read(WAITING_PAGES)
-    expected = waiting.where(is_listing(SEAL)).selectExpr(
-        "run_at", "from_json(body, 'page_count bigint').page_count AS page_count"
-    )
-    if final_pages is not None:
-        expected = expected.unionByName(_page_counts(final_pages))
-    counts = expected.toDF("run_at", "expected").join(_page_counts(waiting), "run_at", "left")
-    complete = counts.where("coalesce(page_count, 0) >= expected")
-    last_complete = complete.agg(F.unix_micros(F.max("run_at"))).first()[0]
-    if last_complete is not None:
-        is_complete = F.col("run_at") <= run_log.from_micros(last_complete)
+    is_complete = complete_runs(waiting, final_pages)
+    if is_complete is not None:
         Worker(warehouse).sync(waiting.where(is_complete))
         warehouse.replace(WAITING_PAGES, waiting.where(~is_complete))
 

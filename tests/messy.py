@@ -271,8 +271,8 @@ def messy_tables(seed: int, run_count: int = 4, fault_rate: float = 0.04) -> dic
         ],
         "raw_stages": stages,
         "stored_deals": [make.stored_deal(deal) for deal in make.some(_DEALS)],
-        "stored_deal_products": [
-            {"deal_id": deal, "product_id": product} for deal, product in make.some(pairs, 0.25)
-        ],
+        "stored_deal_products": make.with_copies(
+            [{"deal_id": deal, "product_id": product} for deal, product in make.some(pairs, 0.25)]
+        ),
         "sync_log": make.with_copies(make.log()),
     }

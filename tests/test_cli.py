@@ -5,9 +5,9 @@ import pytest
 from funnelhouse import jobs
 from funnelhouse.cli import BAD_SETTINGS, OK, RUN_FAILED, main
 from funnelhouse.sources import tables
+from funnelhouse.sources.seals import SEAL
 from funnelhouse.sources.warehouse import Warehouse
-from funnelhouse.streaming.runs import SEAL
-from tests.building import land_file, page
+from tests.building import RUNS, land_file, page
 
 
 @pytest.fixture
@@ -32,9 +32,13 @@ def test_the_exit_code_tells_of_a_failed_run(spark, monkeypatch, capsys, tmp_pat
     assert main(["sync", "--landing", landing]) == OK
 
 
-def test_following_once_loads_the_sealed_runs(spark, tmp_path, landing):
+@pytest.mark.parametrize(
+    "command, exit_code", [(["follow", "--once"], OK), (["sync", "--sealed-only"], RUN_FAILED)]
+)
+def test_a_run_without_a_seal_can_be_left_for_later(spark, tmp_path, landing, command, exit_code):
+    land_file(tmp_path, "landed_pages", [page("users", [], run_at=RUNS[1])])
     warehouse = Warehouse(spark, str(tmp_path / "out"))
-    assert main(["follow", "--once", "--landing", landing, "--warehouse", warehouse.path]) == OK
+    assert main([*command, "--landing", landing, "--warehouse", warehouse.path]) == exit_code
     assert warehouse.read(tables.SYNC_LOG).count() == 1
 
 

@@ -62,7 +62,11 @@ def test_a_hot_id_is_looked_up_by_many_tasks(spark, scratch, set_conf, like_a_cl
     assert "skew=true" in known._jdf.queryExecution().executedPlan().toString()
 
 
-def test_window_functions_carry_across_slices(spark, scratch, like_a_cluster):
+@pytest.mark.parametrize("slice_count", [1, 8])
+def test_window_functions_carry_across_slices(
+    spark, scratch, like_a_cluster, set_conf, slice_count
+):
+    set_conf({"spark.sql.shuffle.partitions": str(slice_count)})
     random = Random(2)
     rows = [
         (
@@ -103,7 +107,7 @@ def test_window_functions_carry_across_slices(spark, scratch, like_a_cluster):
     )
     assert_same_rows(rows_of(result.rows.drop("key", "time", "value")), expected)
     largest_piece = max(row["count"] for row in sliced._sliced.groupBy("_slice").count().collect())
-    assert largest_piece < len(groups["hot"]) / 2
+    assert largest_piece < 1.5 * len(rows) / slice_count
 
 
 def test_components_of_a_long_chain_a_star_and_loose_pairs(spark, scratch):

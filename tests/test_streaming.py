@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 from funnelhouse import jobs
 from funnelhouse.cross_checks import sql_for
 from funnelhouse.sources import tables
+from funnelhouse.sources.seals import SEAL
 from funnelhouse.sources.warehouse import Warehouse
 from funnelhouse.streaming.deals import QUARANTINED_VERSIONS
 from funnelhouse.streaming.follow import Pace
-from funnelhouse.streaming.runs import SEAL, WAITING_PAGES
+from funnelhouse.streaming.runs import WAITING_PAGES
 from tests.building import INPUT_TABLES, KNOWN_DIMENSIONS, RUNS, deal, land_file, page, write_file
 from tests.comparing import assert_same_rows, assert_same_tables, rows_of, run_sql
 from tests.row_by_row import ModelWarehouse, read_table
