@@ -11,10 +11,10 @@ from funnelhouse.functions.fields import read_fields
 from funnelhouse.operators import merge
 from funnelhouse.operators.lookups import attach, flag_known, keep_known
 from funnelhouse.plans.steps import require_readable, vet_raw_deals
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.pages import PageScan
-from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Store, Table
 
 REJECTED_DEALS = Table(

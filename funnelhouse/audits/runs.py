@@ -8,9 +8,9 @@ from funnelhouse.crm.selection import fetch_since
 from funnelhouse.functions.measures import seconds_between
 from funnelhouse.operators.lookups import attach
 from funnelhouse.operators.ordered import OrderedGroups, max_before
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder
-from funnelhouse.sources.scratch import Scratch
 
 
 def _runs_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

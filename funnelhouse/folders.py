@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -33,14 +34,16 @@ class Location:
         for index in reversed(range(len(children))):
             yield children[index].getPath().getName()
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Location):
+    """A newly made folder under `parent`, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/funnelhouse-{uuid4().hex}"
+        super().__init__(spark, self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
-    def remove_temporary(self) -> None:
-        """Remove this folder now, if and only if `create_temporary` made it."""
-        if self._files.cancelDeleteOnExit(self._path):
-            self._files.delete(self._path, True)
+    def remove_now(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from funnelhouse.crm import deal_fields
 from funnelhouse.functions.fields import text
 from funnelhouse.operators.lookups import attach
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import current_versions, export_rows, prefiltered
 from funnelhouse.sources.inputs import InputFolder
-from funnelhouse.sources.scratch import Scratch
 
 TRAIN_BEFORE = datetime(2025, 1, 1, tzinfo=UTC)
 

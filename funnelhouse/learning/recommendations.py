@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from funnelhouse.operators.lookups import attach
 from funnelhouse.operators.ordered import OrderedGroups, count_before
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder
-from funnelhouse.sources.scratch import Scratch
 
 TRAIN_BEFORE = datetime(2024, 11, 1, tzinfo=UTC)
 

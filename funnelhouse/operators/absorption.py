@@ -1,80 +1,109 @@
-"""The chance that a random walk over observed moves ends in success, however long it takes."""
+"""The chance that a random walk over observed moves ends in success, however long it takes.
+
+States are eliminated in passes: a move into an eliminated state is replaced by that state's own
+moves. This is exact, and unlike repeated stepping it does not slow down when walks go in circles.
+Once few states are left, their equations are solved directly.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.lookups import attach
-from funnelhouse.sources.scratch import Scratch
+from funnelhouse.operators.lookups import attach, keep_unknown, null_unknown
+from funnelhouse.scratch import Scratch
 
-# Up to this many states the equations are solved directly. Their matrix then takes 2 MB at most.
-MAX_DIRECT_STATES = 500
+# The equations of this many states take 8 MB.
+MAX_DIRECT_STATES = 1_000
 
-_TOLERANCE = 1e-12
+_MOVE = ["state", "succeeds", "next_state"]
 
 
 def success_chances(
     moves: DataFrame, scratch: Scratch, max_direct_states: int = MAX_DIRECT_STATES
 ) -> DataFrame:
-    """One row per state with moves: its `id`, its total `weight` and its `chance` of success.
+    """One row per state with moves: its `id`, their number as `weight`, and its `chance`.
 
     `moves` has `state`, `succeeds` and `next_state`. A move that does not succeed goes on from
     `next_state`, and fails if that is null or has no moves. Every row counts once. Where states
     lead back to each other, the chances are the smallest non-negative solution.
     """
     onward = moves.withColumn("next_state", F.expr("if(succeeds, NULL, next_state)"))
-    counts = scratch.store(onward.groupBy("state", "succeeds", "next_state").count())
-    states = counts.groupBy(F.col("state").alias("id")).agg(F.sum("count").alias("weight"))
-    if states.count() <= max_direct_states:
-        return _solve_directly(counts, states)
-    return _solve_by_walking(counts, states, scratch)
-
-
-def _solve_directly(counts: DataFrame, states: DataFrame) -> DataFrame:
-    is_state = F.expr("next_state = id")
-    cells = counts.join(states, is_state, "left").groupBy("state", "succeeds", "id").sum("count")
-    rows = cells.collect()
-    index = {state: place for place, state in enumerate(sorted({row.state for row in rows}))}
+    flows = observed = scratch.store(onward.groupBy(_MOVE).agg(F.count("*").alias("weight")))
+    eliminated = []
+    while _states(flows).count() > max_direct_states:
+        # Staying in a state changes no chance.
+        flows = flows.where("next_state IS DISTINCT FROM state")
+        eliminated.append(scratch.store(_exits_of_unlinked_states(flows, len(eliminated), scratch)))
+        flows = scratch.store(_bypass(flows, eliminated[-1]))
+
+    chances = _solve(flows)
+    for exits in reversed(eliminated):
+        worth = F.expr("least(sum(share * if(succeeds, 1D, coalesce(chance, 0D))), 1D) AS chance")
+        ahead = attach(exits, "next_state", chances, chance="chance")
+        chances = scratch.store(chances.unionByName(ahead.groupBy("id").agg(worth)))
+    return attach(_states(observed), "id", chances, chance="chance").fillna(0.0, ["chance"])
+
+
+def _states(flows: DataFrame) -> DataFrame:
+    return flows.groupBy(F.col("state").alias("id")).agg(F.sum("weight").alias("weight"))
+
+
+def _exits_of_unlinked_states(flows: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
+    """The moves, as each `id`'s `share`, of the states that have fewer links than any neighbour.
+
+    No two of these states are linked, and bypassing them adds the fewest new links.
+    """
+    ends = flows.selectExpr("stack(2, state, weight, next_state, NULL) AS (id, weight)")
+    states = ends.groupBy("id").agg(
+        F.sum("weight").alias("total"),
+        F.expr(f"struct(count(*), xxhash64({seed}, id), id) AS turn"),
+    )
+    states = scratch.store(states.where("total IS NOT NULL"))
+    links = attach(flows, "state", states, own_turn="turn")
+    links = attach(links, "next_state", states, next_turn="turn").where("next_turn IS NOT NULL")
+    waiting = links.selectExpr("greatest(own_turn, next_turn).id AS id").distinct()
+    picked = scratch.store(keep_unknown(states, "id", waiting))
+    return flows.join(picked, F.expr("state = id")).selectExpr(
+        "id", "succeeds", "next_state", "weight / total AS share"
+    )
+
+
+def _bypass(flows: DataFrame, exits: DataFrame) -> DataFrame:
+    """The flows without the states that `exits` leave, with what entered those passed on."""
+    staying = keep_unknown(flows, "state", exits.select("id").distinct())
+    renamed = exits.toDF("via", "then_succeeds", "then_state", "share")
+    redirected = staying.join(renamed, F.expr("next_state = via"), "left").selectExpr(
+        "state",
+        "coalesce(then_succeeds, succeeds) AS succeeds",
+        "if(via IS NULL, next_state, then_state) AS next_state",
+        "weight * coalesce(share, 1D) AS weight",
+    )
+    return redirected.groupBy(_MOVE).agg(F.sum("weight").alias("weight"))
+
+
+def _solve(flows: DataFrame) -> DataFrame:
+    """The `id` and `chance` of each state, of which there must be few."""
+    states = _states(flows)
+    cells = null_unknown(flows, "next_state", states).groupBy(_MOVE).sum("weight").collect()
+    index = {state: place for place, state in enumerate(sorted({cell.state for cell in cells}))}
     totals, successes = np.zeros(len(index)), np.zeros(len(index))
-    flows = np.zeros((len(index), len(index)))
-    for state, succeeds, next_state, weight in rows:
+    between = np.zeros((len(index), len(index)))
+    for state, succeeds, next_state, weight in cells:
         totals[index[state]] += weight
         if succeeds:
             successes[index[state]] += weight
         elif next_state is not None:
-            flows[index[state], index[next_state]] += weight
+            between[index[state], index[next_state]] += weight
 
     # Among the states from which success can be reached, the solution is unique.
     hopeful = successes > 0
-    for _ in index:
-        hopeful |= flows @ hopeful > 0
+    while (newly := ~hopeful & (between @ hopeful > 0)).any():
+        hopeful |= newly
     chances = np.zeros(len(index))
-    equations = (np.diag(totals) - flows)[np.ix_(hopeful, hopeful)]
+    equations = (np.diag(totals) - between)[np.ix_(hopeful, hopeful)]
     chances[hopeful] = np.linalg.solve(equations, successes[hopeful]).clip(0, 1)
 
     by_state = F.map_from_arrays(
         F.lit(list(index)).cast("array<string>"), F.lit(chances.tolist()).cast("array<double>")
     )
-    return states.withColumn("chance", by_state[F.col("id")])
-
-
-def _solve_by_walking(counts: DataFrame, states: DataFrame, scratch: Scratch) -> DataFrame:
-    """Lengthen all walks by one move per pass, until next to none of them is still `undecided`."""
-    walks = states.withColumns({"chance": F.lit(0.0), "undecided": F.lit(1.0)})
-    hopeful_before = 0
-    while True:
-        ahead = attach(counts, "next_state", walks, chance="chance", undecided="undecided")
-        walks = scratch.store(
-            ahead.groupBy(F.col("state").alias("id")).agg(
-                F.expr("sum(count) AS weight"),
-                F.expr("sum(if(succeeds, count, count * nvl(chance, 0D))) / sum(count) AS chance"),
-                F.expr("sum(count * nvl(undecided, 0D)) / sum(count) AS undecided"),
-            )
-        )
-        hopeful, undecided = walks.where("chance > 0").agg(F.count("*"), F.max("undecided")).first()
-        if hopeful == hopeful_before:
-            if hopeful == 0 or undecided <= _TOLERANCE:
-                return walks.drop("undecided")
-            # No further state can reach success now. Walks that circle among the rest have failed.
-            walks = walks.where("chance > 0")
-        hopeful_before = hopeful
+    return states.select("id", by_state[F.col("id")].alias("chance"))

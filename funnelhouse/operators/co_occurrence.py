@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.operators.lookups import attach
-from funnelhouse.sources.scratch import Scratch
+from funnelhouse.scratch import Scratch
 
 ITEMS_PER_BLOCK = 500
 

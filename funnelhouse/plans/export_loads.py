@@ -17,10 +17,10 @@ from funnelhouse.operators.lookups import attach, flag_known
 from funnelhouse.plans import steps
 from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.plans.export_selections import exported_product_pairs
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import current_payloads, current_payloads_where
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
-from funnelhouse.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 

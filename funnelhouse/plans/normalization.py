@@ -8,9 +8,9 @@ from funnelhouse.crm.deals import vet_deals
 from funnelhouse.crm.dimensions import Dimension
 from funnelhouse.operators.lookups import flag_known
 from funnelhouse.plans import steps
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import open_warehouse
-from funnelhouse.sources.scratch import Scratch
 
 
 def normalize_deals(

@@ -15,10 +15,10 @@ from funnelhouse.crm.dimensions import Dimension
 from funnelhouse.operators.lookups import flag_known, keep_known
 from funnelhouse.plans import steps
 from funnelhouse.plans.concurrency import side_by_side
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.pages import PageScan, is_listing
-from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.warehouse import Warehouse
 
 

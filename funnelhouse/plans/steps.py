@@ -15,9 +15,9 @@ from funnelhouse.errors import UnreadableValue
 from funnelhouse.operators import merge
 from funnelhouse.operators.lookups import keep_known
 from funnelhouse.plans.concurrency import side_by_side
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.pages import PageScan
-from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Store, Table
 from funnelhouse.sources.warehouse import Warehouse
 

@@ -27,10 +27,10 @@ from funnelhouse.errors import DataFault, FailedListing
 from funnelhouse.operators.lookups import keep_known
 from funnelhouse.plans import steps
 from funnelhouse.plans.concurrency import side_by_side
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.pages import CHILD_RESOURCES, PageScan, is_listing
-from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Store
 from funnelhouse.sources.warehouse import Warehouse
 

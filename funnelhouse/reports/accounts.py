@@ -9,10 +9,10 @@ from funnelhouse.functions.fields import read_fields
 from funnelhouse.functions.measures import amount_with_status, count_with_status
 from funnelhouse.operators.components import connected_components
 from funnelhouse.operators.lookups import attach, keep_known
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import export_rows
 from funnelhouse.sources.inputs import InputFolder
-from funnelhouse.sources.scratch import Scratch
 
 
 def job_title_deals(spark: SparkSession, data_dir: str) -> DataFrame:

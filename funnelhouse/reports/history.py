@@ -21,10 +21,10 @@ from funnelhouse.operators.ordered import (
     row_after,
     row_before,
 )
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import export_rows, versions
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
-from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Table
 
 STAGE_HISTORY = Table(

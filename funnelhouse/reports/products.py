@@ -8,9 +8,9 @@ from funnelhouse.crm.bridges import with_pair_count
 from funnelhouse.functions.measures import amount_with_status, count_with_status
 from funnelhouse.operators.co_occurrence import frequent_pairs
 from funnelhouse.operators.lookups import keep_known
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder
-from funnelhouse.sources.scratch import Scratch
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.errors import MissingSetting
-from funnelhouse.sources.folders import Location
+from funnelhouse.folders import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,15 +34,14 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self.path = f"{shared_folder(spark)}/funnelhouse-{uuid4().hex}"
-        self._location = Location(spark, self.path)
-        self._location.create_temporary()
+        self._folder = TemporaryFolder(spark, shared_folder(spark))
+        self.path = self._folder.path
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *exception) -> None:
-        self._location.remove_temporary()
+        self._folder.remove_now()
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute `rows` once and return them as read from disk."""

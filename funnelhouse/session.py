@@ -9,6 +9,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default encoding, this one lets filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A page can exceed 100 KB, so the default of 4096 rows at a time could take 400 MB per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Lookups rely on Spark to split the partition of a hot owner, organization or product.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -27,7 +29,7 @@ START_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on to a running session."""
+    """Apply the settings that the jobs rely on to a running session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark

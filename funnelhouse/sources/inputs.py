@@ -5,10 +5,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.folders import Location
+from funnelhouse.scratch import Scratch
 from funnelhouse.session import configure
 from funnelhouse.sources import tables
-from funnelhouse.sources.folders import Location
-from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Table
 from funnelhouse.sources.warehouse import Warehouse
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions import json_text
-from funnelhouse.sources.scratch import Scratch
+from funnelhouse.scratch import Scratch
 
 LISTING = ["run_at", "resource", "scope"]
 REQUEST = [*LISTING, "shard"]
@@ -151,7 +151,8 @@ class PageScan:
         fault = "concat_ws(': ', concat(reason, ' at page ', end_page, ' of shard ', shard), error)"
         first_fault = F.expr(f"min_by({fault}, shard) AS failure")
         failures = ends.where("reason IS NOT NULL").groupBy(LISTING).agg(first_fault)
-        requests = ends.join(failures, LISTING, "left")
+        # Spark can split a listing with very many shards only if both sides are freshly shuffled.
+        requests = ends.join(failures.hint("rebalance"), LISTING, "left")
         return cls(parsed, scratch.store(requests), details, scratch)
 
     def where(self, condition: Column) -> "PageScan":

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.errors import MissingSetting
+from funnelhouse.folders import Location
 from funnelhouse.operators import merge
 from funnelhouse.session import configure
 from funnelhouse.sources import tables
-from funnelhouse.sources.folders import Location
 from funnelhouse.sources.tables import Store, Table
 
 # The tables that hold history. Every run derives the others anew.

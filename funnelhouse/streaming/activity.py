@@ -8,10 +8,10 @@ from funnelhouse.crm.selection import OVERLAP
 from funnelhouse.functions.casts import MONEY
 from funnelhouse.operators.merge import latest_per_key, newer_than, touched_by
 from funnelhouse.operators.ordered import OrderedGroups, row_before
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import versions
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
-from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Table
 from funnelhouse.sources.warehouse import Warehouse
 from funnelhouse.streaming.follow import UNTIL_USED_UP, Pace, append_once, follow, not_before

@@ -16,9 +16,9 @@ from funnelhouse.functions.casts import MONEY
 from funnelhouse.operators.merge import latest_per_key, newer_than
 from funnelhouse.plans import steps
 from funnelhouse.plans.concurrency import side_by_side
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
-from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.tables import Store, Table
 from funnelhouse.sources.warehouse import Warehouse
 from funnelhouse.streaming.follow import UNTIL_USED_UP, Pace, append_once, follow

@@ -13,9 +13,9 @@ from funnelhouse.crm import run_log
 from funnelhouse.crm.bridges import deals_with_pair_counts
 from funnelhouse.functions.measures import seconds_between
 from funnelhouse.plans.worker import Worker
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
-from funnelhouse.sources.scratch import Scratch
 from funnelhouse.sources.seals import complete_runs
 from funnelhouse.sources.tables import Table
 from funnelhouse.sources.warehouse import Warehouse

@@ -17,7 +17,7 @@ from funnelhouse.operators.components import connected_components
 from funnelhouse.operators.lookups import null_unknown
 from funnelhouse.operators.ordered import OrderedGroups
 from funnelhouse.operators.quantiles import decimal_quantiles
-from funnelhouse.sources.scratch import Scratch
+from funnelhouse.scratch import Scratch
 from tests.building import frame_of
 from tests.comparing import assert_same_rows, rows_of
 
@@ -146,7 +146,7 @@ def test_a_huge_basket_is_not_paired_up(spark, scratch):
     assert tuple(pair) == (5, 9, 2, 2, 2)
 
 
-@pytest.mark.parametrize("max_direct_states", [100, 0], ids=["direct", "walking"])
+@pytest.mark.parametrize("max_direct_states", [100, 3, 0], ids=["direct", "mixed", "eliminated"])
 def test_success_chances_follow_loops(spark, scratch, max_direct_states):
     moves = [
         *[("a", True, None)] * 60,
@@ -158,16 +158,27 @@ def test_success_chances_follow_loops(spark, scratch, max_direct_states):
         ("other trap", False, "trap"),
         ("fork", False, "trap"),
         ("fork", False, "b"),
+        *[("fork", False, "fork"), ("stuck", False, "stuck")] * 50,
     ]
     frame = frame_of(spark, "state string, succeeds boolean, next_state string", moves)
     rows = success_chances(frame, scratch, max_direct_states).collect()
 
     a = 0.6 / (1 - 0.01 * 0.1)
-    expected = {"a": a, "b": a / 10, "fork": a / 20, "trap": 0, "other trap": 0}
+    expected = {"a": a, "b": a / 10, "fork": a / 20, "trap": 0, "other trap": 0, "stuck": 0}
     assert {row.id: row.chance for row in rows} == pytest.approx(expected, rel=1e-9, abs=0)
     assert {row.id: row.weight for row in rows} == Counter(move[0] for move in moves)
 
 
+def test_success_chances_along_a_long_fair_walk(spark, scratch):
+    length = 3_000
+    moves = spark.range(1, length).selectExpr("id", "explode(array(id - 1, id + 1)) AS target")
+    moves = moves.selectExpr(
+        "string(id) AS state", f"target = {length} AS succeeds", "string(target) AS next_state"
+    )
+    chances = {int(row.id): row.chance for row in success_chances(moves, scratch).collect()}
+    assert chances == pytest.approx({place: place / length for place in range(1, length)})
+
+
 def test_quantiles_tell_apart_decimals_that_are_one_double(spark):
     values = [Decimal(10**20) + Decimal(n) / 1000 for n in range(1, 201)]
     frame = frame_of(spark, "kind string, amount decimal(38,6)", [(None, v) for v in values])

@@ -8,8 +8,8 @@ import pytest
 
 from funnelhouse import jobs
 from funnelhouse.errors import MissingSetting
-from funnelhouse.sources.folders import Location
-from funnelhouse.sources.scratch import Scratch, shared_folder
+from funnelhouse.folders import Location
+from funnelhouse.scratch import Scratch, shared_folder
 from funnelhouse.sources.tables import Table
 from funnelhouse.sources.warehouse import Warehouse
 from tests.building import frame_of
@@ -115,14 +115,12 @@ def test_a_failed_refresh_keeps_the_previous_view(spark, messy_folder, warehouse
             refresh("SELECT 1", name)
 
 
-def test_scratch_space_is_removed_but_nothing_else_can_be(spark, tmp_path):
+def test_scratch_space_removes_only_its_own_folder(spark):
     with Scratch(spark) as scratch:
         assert scratch.path.startswith(shared_folder(spark))
         assert scratch.store(spark.range(3)).count() == 3
     assert not Location(spark, scratch.path).exists()
-
-    Location(spark, str(tmp_path)).remove_temporary()
-    assert tmp_path.exists()
+    assert Location(spark, shared_folder(spark)).exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
