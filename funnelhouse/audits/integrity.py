@@ -7,31 +7,29 @@ from pyspark.sql import functions as F
 
 from funnelhouse.crm import dimensions
 from funnelhouse.sources import tables
-from funnelhouse.sources.inputs import open_warehouse
+from funnelhouse.sources.inputs import InputFolder
 
 
-def check_integrity(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def check_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per foreign key of the fact and the product bridge: rows that use it, and rows that break it.
 
     The key `placement` is a deal's funnel and stage together. It breaks when a stage has moved.
     """
-    warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
+    inputs = InputFolder(spark, data_dir)
     placement = F.expr("to_json(array(pipeline_id, stage_id))")
-    deals = warehouse.read(tables.DEALS).withColumn("placement", placement)
-    stages = dimensions.STAGES.members(warehouse)
+    deals = inputs.read(tables.DEALS).withColumn("placement", placement)
+    stages = dimensions.STAGES.members(inputs)
     of_deals = {
-        "pipeline_id": dimensions.FUNNELS.members(warehouse),
+        "pipeline_id": dimensions.FUNNELS.members(inputs),
         "stage_id": stages,
         "placement": stages.withColumnRenamed("id", "stage_id").select(placement.alias("id")),
-        **{key: target.members(warehouse) for key, target in dimensions.BY_OPTIONAL_KEY.items()},
+        **{key: target.members(inputs) for key, target in dimensions.BY_OPTIONAL_KEY.items()},
     }
-    of_bridge = {"deal_id": deals, "product_id": dimensions.PRODUCTS.members(warehouse)}
+    of_bridge = {"deal_id": deals, "product_id": dimensions.PRODUCTS.members(inputs)}
 
     uses = (
         deals.unpivot([], list(of_deals), "key_name", "id")
-        .union(warehouse.read(tables.DEAL_PRODUCTS).unpivot([], list(of_bridge), "key_name", "id"))
+        .union(inputs.read(tables.DEAL_PRODUCTS).unpivot([], list(of_bridge), "key_name", "id"))
         .where("id IS NOT NULL")
         .groupBy("key_name", "id")
         .count()

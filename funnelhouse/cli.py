@@ -28,7 +28,7 @@ def _sync(arguments: argparse.Namespace) -> int:
     pages = read_files(spark, arguments.landing, tables.LANDED_PAGES, arguments.format)
     if arguments.sealed_only:
         is_complete = complete_runs(pages)
-        pages = pages.limit(0) if is_complete is None else pages.where(is_complete)
+        pages = pages.where("false" if is_complete is None else is_complete)
     warehouse = open_warehouse(spark, arguments.warehouse, arguments.seed)
     terminated = threading.Event()
     previous_handler = signal.signal(signal.SIGTERM, lambda *_: terminated.set())

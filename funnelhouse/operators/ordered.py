@@ -78,7 +78,9 @@ class OrderedGroups:
     _sliced: DataFrame
     _group: tuple[str, ...]
     _order: tuple[str, ...]
+    _slice_count: int
     _border_hashes: tuple[int, ...]
+    _has_task_per_slice: bool = False
 
     @classmethod
     def of(
@@ -101,7 +103,9 @@ class OrderedGroups:
         first_group = F.min_by(F.xxhash64(*group), F.struct(*group))
         # One number per shuffle partition.
         starts = sorted(sliced.groupBy("_slice").agg(first_group).collect())
-        return cls(sliced, group, tuple(order), tuple({start[1] for start in starts[1:]}))
+        slice_count = starts[-1][0] + 1 if starts else 1
+        border_hashes = tuple({group_hash for _, group_hash in starts[1:]})
+        return cls(sliced, group, tuple(order), slice_count, border_hashes)
 
     @property
     def rows(self) -> DataFrame:
@@ -114,6 +118,8 @@ class OrderedGroups:
         """Add one column per window function."""
         piece = ["_slice", *self._group]
         rows, carried = self._sliced, dict.fromkeys(functions, "NULL")
+        if not self._has_task_per_slice:
+            rows = rows.repartitionById(self._slice_count, "_slice")
         if self._border_hashes:
             same_piece = F.expr(" AND ".join(f"`{name}` <=> `_of_{name}`" for name in piece))
             rows = rows.join(F.broadcast(self._carried(functions)), same_piece, "left")
@@ -124,7 +130,8 @@ class OrderedGroups:
             return F.expr(function.combine.format(own=own, carried=carried[name])).alias(name)
 
         added = (result(name, function) for name, function in functions.items())
-        return replace(self, _sliced=rows.select(*self._sliced.columns, *added))
+        rows = rows.select(*self._sliced.columns, *added)
+        return replace(self, _sliced=rows, _has_task_per_slice=True)
 
     def _carried(self, functions: dict[str, Running]) -> DataFrame:
         """Per slice of a group at a border: each function over the group's other slices."""

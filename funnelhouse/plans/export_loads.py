@@ -89,6 +89,7 @@ def sync_lost_deals(
     """Merge the export's lost and paused deals into the fact, so that they stop looking ongoing.
 
     The worker never fetches such deals. Bad ones go to `quarantined_deals` and keep their row.
+    Run this after each load, because that takes the fact back to the raw, still ongoing, records.
     Returns the whole fact, with each deal's `previous_status` and whether it was `refreshed`.
     """
     warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
@@ -100,7 +101,7 @@ def sync_lost_deals(
     side_by_side(
         spark,
         lambda: warehouse.upsert(tables.DEALS, resolve_optional_keys(good, warehouse), keys=good),
-        lambda: warehouse.replace(tables.QUARANTINED_DEALS, bad),
+        lambda: warehouse.upsert(tables.QUARANTINED_DEALS, bad),
     )
     fact = attach(warehouse.read(tables.DEALS), "id", before, previous_status="status")
     return flag_known(fact, "id", good, "refreshed")

@@ -10,30 +10,26 @@ from funnelhouse.crm.arrivals import DEAL_SCOPES
 from funnelhouse.crm.run_log import WORKER, read_watermark
 from funnelhouse.crm.selection import DEFAULT_RUN_AT, Selection
 from funnelhouse.sources import tables
-from funnelhouse.sources.inputs import open_warehouse
+from funnelhouse.sources.inputs import InputFolder
 from funnelhouse.sources.pages import PAGE_SIZE, is_listing
 
 
 def plan_next_requests(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    run_at: datetime = DEFAULT_RUN_AT,
-    source: str = WORKER,
+    spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_AT, source: str = WORKER
 ) -> DataFrame:
     """One row per listing that the run at `run_at` should land, with the bounds for won deals.
 
     The listings do not depend on each other, so they can be fetched side by side. A funnel or
     product that the run itself discovers is in the next run's plan.
     """
-    warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
-    run = Selection(run_at, read_watermark(warehouse.read(tables.SYNC_LOG), source))
+    inputs = InputFolder(spark, data_dir)
+    run = Selection(run_at, read_watermark(inputs.read(tables.SYNC_LOG), source))
     fixed = [f"('{dimension.resource}', 'all')" for dimension in dimensions.SNAPSHOTS]
     fixed += [f"('deals', '{scope}')" for scope in DEAL_SCOPES]
     listings = (
         spark.sql(f"VALUES {', '.join(fixed)} AS listings(resource, scope)")
-        .union(dimensions.FUNNELS.members(warehouse).selectExpr("'pipeline_stages'", "id"))
-        .union(dimensions.PRODUCTS.members(warehouse).selectExpr("'deal_products'", "id"))
+        .union(dimensions.FUNNELS.members(inputs).selectExpr("'pipeline_stages'", "id"))
+        .union(dimensions.PRODUCTS.members(inputs).selectExpr("'deal_products'", "id"))
     )
     is_won_feed = is_listing("deals", "won")
     return listings.select(

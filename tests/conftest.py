@@ -1,5 +1,6 @@
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -102,3 +104,31 @@ def like_a_cluster(set_conf):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture(scope="session")
+def finished_checks() -> dict:
+    return {}
+
+
+@pytest.fixture
+def with_its_siblings(request, folder, finished_checks):
+    """Call `check(name)` for a test that is parametrized by `name` and `folder`.
+
+    Small jobs mostly wait for planning, so the first such test of a folder runs the checks of all
+    selected names side by side. Each test still reports only its own outcome.
+    """
+
+    def family(test):
+        return test.path, test.originalname, test.callspec.params.get("folder")
+
+    def run(check) -> None:
+        own = family(request.node)
+        if own not in finished_checks:
+            cases = (test for test in request.session.items if hasattr(test, "callspec"))
+            names = [test.callspec.params["name"] for test in cases if family(test) == own]
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                finished_checks[own] = {name: pool.submit(check, name) for name in names}
+        finished_checks[own][request.node.callspec.params["name"]].result()
+
+    return run

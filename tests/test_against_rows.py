@@ -73,45 +73,60 @@ def test_run_change_counts(spark, folder):
     assert_same_rows(rows_of(jobs.run_change_counts(spark, str(folder))), expected)
 
 
-def test_sync_run_writes_every_table(spark, folder, tmp_path):
+def check_sync_run(spark, folder, warehouse_dir):
     model, failed = ModelWarehouse(folder), []
     states = model.sync()
-    metrics = jobs.sync_run(spark, str(folder), str(tmp_path), on_error=failed.append)
+    metrics = jobs.sync_run(spark, str(folder), warehouse_dir, on_error=failed.append)
 
     assert_same_rows(rows_of(metrics), model.rows(tables.DEAL_METRICS))
-    assert_same_tables(Warehouse(spark, str(tmp_path)), model)
+    assert_same_tables(Warehouse(spark, warehouse_dir), model)
     failed_runs = [state["last_synced_at"] for state in states if state["status"] == "error"]
     assert [outcome.run_at for outcome in failed] == failed_runs
 
 
-def test_sync_first_load(spark, folder, tmp_path):
+def check_sync_first_load(spark, folder, warehouse_dir):
     model = ModelWarehouse(folder, seeded=False)
     states = model.sync()
-    deals = jobs.sync_first_load(spark, str(folder), str(tmp_path))
+    deals = jobs.sync_first_load(spark, str(folder), warehouse_dir)
 
     assert_same_rows(rows_of(deals), model.deals_with_pair_counts())
-    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse = Warehouse(spark, warehouse_dir)
     assert warehouse.read(tables.SYNC_LOG).count() == len(states)
     for table in tables.CORE_TABLES:
         assert dict(warehouse.read_published(table.name).dtypes) == table.types
 
 
-def test_sync_run_restart(spark, folder, tmp_path):
+def check_sync_run_restart(spark, folder, warehouse_dir):
     model = ModelWarehouse(folder)
     states = model.sync()
-    logged = rows_of(jobs.sync_run_restart(spark, str(folder), str(tmp_path)))
+    logged = rows_of(jobs.sync_run_restart(spark, str(folder), warehouse_dir))
 
     for row in logged:
         assert (row.pop("error_message") is None) == (row["status"] == "ok")
     assert_same_rows(logged, states)
-    assert_same_tables(Warehouse(spark, str(tmp_path)), model)
+    assert_same_tables(Warehouse(spark, warehouse_dir), model)
 
 
-def test_stream_sync_runs(spark, folder):
+def check_stream_sync_runs(spark, folder, warehouse_dir):
     model = ModelWarehouse(folder)
     model.sync()
-    deals = jobs.stream_sync_runs(spark, str(folder))
+    deals = jobs.stream_sync_runs(spark, str(folder), warehouse_dir)
     assert_same_rows(rows_of(deals), model.deals_with_pair_counts())
+    if model.run_times:
+        assert_same_tables(Warehouse(spark, warehouse_dir), model)
+
+
+WHOLE_LOADS = {
+    "sync_run": check_sync_run,
+    "sync_first_load": check_sync_first_load,
+    "sync_run_restart": check_sync_run_restart,
+    "stream_sync_runs": check_stream_sync_runs,
+}
+
+
+@pytest.mark.parametrize("name", WHOLE_LOADS)
+def test_whole_load(spark, folder, name, with_its_siblings, tmp_path):
+    with_its_siblings(lambda job: WHOLE_LOADS[job](spark, folder, str(tmp_path / job)))
 
 
 def test_stage_win_probability(spark, folder):
