@@ -53,14 +53,19 @@ def _run(arguments: argparse.Namespace) -> int:
     job = getattr(jobs, arguments.job)
     given = {"warehouse_dir": arguments.warehouse, "run_at": arguments.run_at}
     options = {name: value for name, value in given.items() if value is not None}
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
-        raise MissingSetting(f"{arguments.job} does not take {', '.join(sorted(unknown))}")
+    parameters = inspect.signature(job).parameters
+    if unknown := options.keys() - parameters.keys():
+        logger.error("%s does not take %s", arguments.job, ", ".join(sorted(unknown)))
+        return BAD_SETTINGS
+    failed_runs = []
+    if "on_error" in parameters:
+        options["on_error"] = failed_runs.append
     result = job(start_session(), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
         result.show()
-    return OK
+    return RUN_FAILED if failed_runs else OK
 
 
 def _list(_: argparse.Namespace) -> int:
@@ -118,6 +123,6 @@ def main(argv: list[str] | None = None) -> int:
     logging.getLogger("funnelhouse").setLevel(logging.INFO)
     try:
         return arguments.action(arguments)
-    except (DataFault, MissingSetting) as error:
+    except (DataFault, MissingSetting, FileNotFoundError) as error:
         logger.error("%s", error)
         return RUN_FAILED if isinstance(error, DataFault) else BAD_SETTINGS

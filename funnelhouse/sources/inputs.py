@@ -34,10 +34,18 @@ def _format_of(path: str) -> str:
     return FORMAT_BY_SUFFIX.get(os.path.splitext(path.rstrip("/"))[1], "parquet")
 
 
+def _existing(spark: SparkSession, path: str) -> Location:
+    location = Location(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"{path} does not exist")
+    return location
+
+
 def read_files(
     spark: SparkSession, path: str, table: Table, file_format: str | None = None
 ) -> DataFrame:
     """Read a file or folder. Without `file_format`, the path's suffix decides."""
+    _existing(spark, path)
     return configure(spark).read.load(
         path, file_format or _format_of(path), table.schema, **_READ_OPTIONS
     )
@@ -53,11 +61,16 @@ def stream_files(
     """Read a file or folder as a stream, oldest files first."""
     file_format = file_format or _format_of(path)
     options = _READ_OPTIONS | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
-    if Location(spark, path).is_file():
+    if _existing(spark, path).is_file():
         # A file stream takes a folder or a pattern, so name the file by a pattern.
         folder, name = os.path.split(path)
         path = os.path.join(folder, f"{{{name}}}")
-    return configure(spark).readStream.load(path, file_format, table.schema, **options)
+    # A stream that starts on an empty folder cannot see its partitioning, and matches columns by
+    # position. Spark delivers partition columns last, so that is where they must be declared.
+    columns = sorted(table.columns, key=lambda name: name in table.partition_by)
+    schema = ", ".join(f"{name} {table.types[name]}" for name in columns)
+    stream = configure(spark).readStream.load(path, file_format, schema, **options)
+    return stream.select(table.columns)
 
 
 class InputFolder:

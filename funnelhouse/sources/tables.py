@@ -13,11 +13,15 @@ from funnelhouse.functions.casts import MONEY
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns as `name type, ...`, and the columns that identify a row."""
+    """A table's name, its columns as `name type, ...`, and the columns that identify a row.
+
+    An input's files may lie in `column=value` subfolders of the columns `partition_by`.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ("id",)
+    partition_by: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -51,6 +55,7 @@ LANDED_PAGES = Table(
     "run_at timestamp, resource string, scope string, shard bigint, page_no bigint, "
     "body string, error string",
     key=("run_at", "resource", "scope", "shard", "page_no"),
+    partition_by=("run_at", "resource"),
 )
 DEAL_EXPORT = Table(
     "deal_export", "seq bigint, deal_id string, received_at timestamp, payload string", ("seq",)

@@ -8,12 +8,22 @@ from pyspark.errors import StreamingQueryException
 from funnelhouse import jobs
 from funnelhouse.cross_checks import sql_for
 from funnelhouse.sources import tables
+from funnelhouse.sources.inputs import stream_files
 from funnelhouse.sources.seals import SEAL
 from funnelhouse.sources.warehouse import Warehouse
 from funnelhouse.streaming.deals import QUARANTINED_VERSIONS
 from funnelhouse.streaming.follow import Pace
-from funnelhouse.streaming.runs import WAITING_PAGES
-from tests.building import INPUT_TABLES, KNOWN_DIMENSIONS, RUNS, deal, land_file, page, write_file
+from funnelhouse.streaming.runs import WAITING_PAGES, follow_pages
+from tests.building import (
+    INPUT_TABLES,
+    KNOWN_DIMENSIONS,
+    RUNS,
+    deal,
+    frame_of,
+    land_file,
+    page,
+    write_file,
+)
 from tests.comparing import assert_same_rows, assert_same_tables, rows_of, run_sql
 from tests.row_by_row import ModelWarehouse, read_table
 
@@ -106,3 +116,15 @@ def test_a_run_is_loaded_once_and_only_when_all_its_pages_are_there(spark, tmp_p
     model.sync()
     assert_same_tables(warehouse, model)
     assert warehouse.read(WAITING_PAGES).isEmpty()
+
+
+def test_a_partitioned_landing_folder_may_be_empty_when_the_stream_starts(spark, tmp_path):
+    landing, warehouse = tmp_path / "landing", Warehouse(spark, str(tmp_path / "out"))
+    landing.mkdir()
+    stream = stream_files(spark, str(landing), tables.LANDED_PAGES)
+    landed = page("users", [{"id": "u1"}])
+    pages = frame_of(spark, tables.LANDED_PAGES.schema, [tuple(landed.values())])
+    pages.write.parquet(str(landing), mode="append", partitionBy=["run_at", "resource"])
+
+    follow_pages(stream, warehouse, FILE_BY_FILE)
+    assert rows_of(warehouse.read(WAITING_PAGES)) == [landed]
