@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from funnelhouse.crm import deal_fields, run_log
 from funnelhouse.crm.deals import is_unreadable, vet_deals
 from funnelhouse.crm.selection import OVERLAP, fetch_since
-from funnelhouse.functions.fields import Field, text
+from funnelhouse.functions.fields import Field, may_hold_word, text
 from funnelhouse.functions.measures import month_of, seconds_between
 from funnelhouse.operators.lookups import flag_known
 from funnelhouse.operators.ordered import OrderedGroups, max_before
@@ -91,7 +91,7 @@ def _late_won_versions(inputs: InputFolder, source: str, later_than: timedelta)
     """
     is_late = F.col("updated_at") < F.col("received_at") - F.lit(later_than)
     late = versions(
-        inputs.read(tables.DEAL_EXPORT),
+        inputs.read(tables.DEAL_EXPORT).where(may_hold_word("won")),
         status=deal_fields.STATUS,
         updated_at=deal_fields.UPDATED_AT,
     ).where((F.col("status") == "won") & is_late)

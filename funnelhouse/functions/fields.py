@@ -87,6 +87,14 @@ def money_text(*members: str) -> Field:
     return replace(quick, sql=sql)
 
 
+def may_hold_word(word: str) -> Column:
+    """False only for payloads in which no string is this word of letters. Far cheaper than a parse.
+
+    JSON can spell a letter only as itself or with a Unicode escape.
+    """
+    return F.col("payload").contains(f'"{word}"') | F.col("payload").contains("\\u")
+
+
 def read_fields(rows: DataFrame, **fields: Field) -> DataFrame:
     """Add or replace one column per field. Each payload is parsed once, for these fields only."""
     members = {name: "string" for field in fields.values() for name in field.text_members}

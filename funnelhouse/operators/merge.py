@@ -4,9 +4,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.operators.lookups import flag_known
+from funnelhouse.scratch import Scratch
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Of each key, the row with the greatest value in the column `order`.
@@ -46,6 +49,23 @@ def upsert(
     return untouched.unionByName(batch.select(stored.columns))
 
 
+def upsert_predicted(
+    stored: DataFrame, batch: DataFrame, is_expected: Column, scratch: Scratch
+) -> DataFrame:
+    """Upsert by `id` a batch that is too large to broadcast, without shuffling wide stored rows.
+
+    `is_expected` guesses which stored rows the batch replaces. A join of the ids alone finds where
+    the guess is wrong, and only those ids meet the stored rows. Any guess gives the same result,
+    but a good one leaves so few ids that Spark broadcasts them. No id may be null here.
+    """
+    guessed = stored.withColumn("is_expected", is_expected.eqNullSafe(True))
+    checked = flag_known(guessed.select("id", "is_expected"), "id", batch, "is_replaced")
+    surprises = scratch.store(checked.where("is_expected != is_replaced").select("id"))
+    flagged = flag_known(guessed, "id", surprises, "is_surprise")
+    untouched = flagged.where("is_expected = is_surprise").select(stored.columns)
+    return untouched.unionByName(batch.select(stored.columns))
+
+
 def upsert_latest(
     stored: DataFrame, arrivals: DataFrame, key: Sequence[str], order: str
 ) -> DataFrame:

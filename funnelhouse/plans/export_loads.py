@@ -47,7 +47,7 @@ def sync_deals_from_export(
         batch = scratch.store(_selected_raw_deals(export, run))
         counts = batch.agg(count_with_status("won"), count_with_status("ongoing"))
         _, (won, ongoing) = side_by_side(
-            spark, lambda: warehouse.upsert(tables.RAW_DEALS, batch), counts.first
+            spark, lambda: steps.merge_raw_deals(warehouse, batch, scratch), counts.first
         )
     logger.info("run %s selected %d won and %d ongoing deals", run_at.isoformat(), won, ongoing)
     if run.watermark != run_at:

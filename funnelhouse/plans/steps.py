@@ -23,6 +23,9 @@ from funnelhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# About as many ids as Spark broadcasts by itself.
+SMALL_BATCH_ROWS = 250_000
+
 
 def report_listings(warehouse: Warehouse, scan: PageScan) -> None:
     """Write what every listing held or why it failed, and log the sums per run and feed."""
@@ -86,12 +89,24 @@ def load_dimensions(warehouse: Warehouse, scan: PageScan, in_order: Sequence[Dim
         type_dimension(warehouse, dimension)
 
 
+def merge_raw_deals(warehouse: Warehouse, written_batch: DataFrame, scratch: Scratch) -> None:
+    """Upsert a run's raw deals so that the stored payloads are copied but not shuffled."""
+    if written_batch.count() <= SMALL_BATCH_ROWS:
+        warehouse.upsert(tables.RAW_DEALS, written_batch)
+        return
+    # Every run sends all ongoing deals, so it mostly replaces what the run before it loaded.
+    stored = warehouse.read(tables.RAW_DEALS)
+    is_of_last_load = F.col("synced_at") == stored.agg(F.max("synced_at")).scalar()
+    merged = merge.upsert_predicted(stored, written_batch, is_of_last_load, scratch)
+    warehouse.replace(tables.RAW_DEALS, merged)
+
+
 def load_raw_deals(warehouse: Warehouse, scan: PageScan) -> None:
     """Merge the scan's won and ongoing deals into the raw deals."""
     landed = arrivals.deal_arrivals(scan).select("id", "payload", "synced_at", "arrival")
     latest = merge.latest_per_key(landed, ["id"], "arrival").drop("arrival")
-    # Once written, the batch has a known size. If that is small, the stored payloads stay put.
-    warehouse.upsert(tables.RAW_DEALS, scan.scratch.store(arrivals.promote_deal_columns(latest)))
+    batch = scan.scratch.store(arrivals.promote_deal_columns(latest))
+    merge_raw_deals(warehouse, batch, scan.scratch)
 
 
 def vet_raw_deals(store: Store, scratch: Scratch) -> DataFrame:

@@ -96,6 +96,23 @@ def test_hot_keys(spark, folder):
         assert abs(estimate - counts[key]) <= 0.001 * len(export)
 
 
+def test_sketches_hold_their_bounds_with_more_keys_than_they_track(spark, tmp_path):
+    spark.range(200_000, numPartitions=4).selectExpr(
+        "id AS seq",
+        """CASE WHEN id % 100 = 0 THEN 'at the threshold'
+            WHEN id % 100 = 1 AND id < 179000 THEN 'just too rare'
+            ELSE string(id) END AS deal_id""",
+        "timestamp'2025-01-01' AS received_at",
+        """format_string('{"campaign_id": %d, "contact_ids": [%d]}', id % 2, id) AS payload""",
+    ).write.parquet(str(tmp_path / "deal_export.parquet"))
+
+    [hot] = jobs.approx_hot_keys(spark, str(tmp_path)).collect()
+    assert (hot.key_value, hot.row_count) == ("at the threshold", pytest.approx(2_000, abs=200))
+    reach = jobs.approx_campaign_reach(spark, str(tmp_path)).select("campaign_id", "contact_count")
+    expected = {"0": 100_000, "1": 100_000, None: 200_000}
+    assert dict(reach.collect()) == pytest.approx(expected, rel=0.05)
+
+
 def _area_under_curve(rows):
     won = [row["win_probability"] for row in rows if row["label"] == 1]
     lost = [row["win_probability"] for row in rows if row["label"] == 0]

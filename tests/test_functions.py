@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.crm import deal_fields
 from funnelhouse.functions.casts import to_amount, to_flag, to_integer, to_time
-from funnelhouse.functions.fields import elements, first_truthy, read_fields, text
+from funnelhouse.functions.fields import elements, first_truthy, may_hold_word, read_fields, text
 from funnelhouse.functions.json_text import canonical
 from funnelhouse.functions.measures import seconds_between
 from tests.building import at, frame_of
@@ -105,6 +105,12 @@ def test_amounts_never_pass_through_a_double(spark):
     assert read(spark, deal_fields.AMOUNT, cases) == cases
 
 
+def test_the_cheap_word_check_misses_no_spelling(spark):
+    kept, dropped = ['{"a": "won"}', '{"a": "w\\u006fn"}'], ['{"a": "wonder"}', '{"a": "Won"}']
+    payloads = frame_of(spark, "payload string", [(payload,) for payload in kept + dropped])
+    assert [row.payload for row in payloads.where(may_hold_word("won")).collect()] == kept
+
+
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark, data_root):
     raw = spark.read.parquet(str(data_root / "sf0.001" / "raw_deals.parquet")).select("payload")
     rows = read_fields(raw, a=text("a"), b=text("b")).where("a = 'x' AND b != a")

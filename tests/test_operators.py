@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from funnelhouse.operators import merge, ordered
 from funnelhouse.operators.absorption import success_chances
@@ -46,6 +47,19 @@ def test_both_upserts_act_like_updating_a_dict(spark, stored, arrivals):
         assert Counter(map(tuple, merged.collect())) == expected
 
 
+@pytest.mark.parametrize("guess", ["id >= 49990", "true", "false", "boolean(NULL)"])
+def test_a_predicted_upsert_is_right_whatever_the_guess(spark, scratch, set_conf, guess):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "32k"})
+    stored = scratch.store(spark.range(100_000).selectExpr("id", "'old' AS payload"))
+    batch = scratch.store(spark.range(50_000, 120_000).selectExpr("id", "'new' AS payload"))
+    merged = merge.upsert_predicted(stored, batch, F.expr(guess), scratch)
+
+    summary = merged.groupBy("payload").agg(F.count("*"), F.min("id"), F.max("id")).collect()
+    assert sorted(summary) == [("new", 70_000, 50_000, 119_999), ("old", 50_000, 0, 49_999)]
+    is_shuffled = "SortMergeJoin" in merged._jdf.queryExecution().sparkPlan().toString()
+    assert is_shuffled == (guess != "id >= 49990")
+
+
 def test_a_hot_id_is_looked_up_by_many_tasks(spark, scratch, set_conf, like_a_cluster):
     set_conf(
         {
