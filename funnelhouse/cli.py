@@ -57,6 +57,8 @@ def _run(arguments: argparse.Namespace) -> int:
     if unknown := options.keys() - parameters.keys():
         logger.error("%s does not take %s", arguments.job, ", ".join(sorted(unknown)))
         return BAD_SETTINGS
+    if "run_at" in parameters:
+        options.setdefault("run_at", datetime.now(UTC))
     failed_runs = []
     if "on_error" in parameters:
         options["on_error"] = failed_runs.append
@@ -108,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs.__all__, metavar="job")
     run.add_argument("--data", required=True, help="the input folder")
     run.add_argument("--warehouse", help="the warehouse that the job reads and writes")
-    run.add_argument("--run-at", type=_instant, help="the run time, for jobs on an export")
+    run.add_argument("--run-at", type=_instant, help="for jobs that take a run time; default now")
     run.add_argument("--output", help="new folder for the result; without it a few rows are shown")
     run.set_defaults(action=_run)
 

@@ -12,8 +12,8 @@ from funnelhouse.crm import deal_fields
 WON_WINDOW = timedelta(days=366)
 OVERLAP = timedelta(hours=1)
 
-# The run time of jobs on an export that are not told when it was taken. No job reads the clock,
-# so that running it again gives the same rows.
+# The run time of jobs that are not given one. No job reads the clock, so that running it again
+# gives the same rows; the command line passes the current time.
 DEFAULT_RUN_AT = datetime(2025, 7, 1, tzinfo=UTC)
 
 # The fields that the conditions of `Selection` expect as columns.

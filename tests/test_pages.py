@@ -100,6 +100,24 @@ def test_payloads_keep_unknown_members_and_exact_numbers(spark, tmp_path):
     assert all(same_json(parse(row["payload"]), parse(records[row["shard"]])) for row in rows)
 
 
+def test_long_texts_beside_a_wide_number_are_read_whole(spark, tmp_path):
+    notes = json.dumps(['line "1.50"\né ' * 20_000, *range(50_000)])
+    record = f'{{"id": "d1", "notes": {notes}, "status": "ongoing", "amount": 98765432109.876543}}'
+    stored = {"id": "d1", "payload": record.replace("109.876543", "109876543e-6")}
+    inputs = write_inputs(
+        tmp_path,
+        landed_pages=[page("deals", f"[{record}]", scope="ongoing")],
+        raw_deals=[stored],
+        deal_export=[{"seq": 1, "deal_id": "d1", "payload": record}],
+    )
+
+    [scanned] = rows_of(jobs.scan_pages(spark, str(inputs)))
+    assert same_json(parse(scanned["payload"]), parse(record))
+    assert jobs.run_change_counts(spark, str(inputs)).first().unchanged == 1
+    amount = jobs.reconcile_export(spark, str(inputs)).first().export_amount
+    assert amount == parse(record)["amount"]
+
+
 def test_pages_can_land_as_json_lines(spark, tmp_path):
     line = json.dumps(page("users", last("a")), default=lambda time: time.isoformat())
     (tmp_path / "landed_pages.jsonl").write_text(line + "\n")
