@@ -1,5 +1,8 @@
 """Spark session settings."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
@@ -35,6 +38,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, use these values for the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured session. The master and resources come from `spark-submit`."""
     builder = SparkSession.builder.appName("funnelhouse")
