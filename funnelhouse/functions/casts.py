@@ -14,7 +14,7 @@ _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)?"
 _TIME = rf"^\s*{_DATE}(?:[T ]\d\d:\d\d:\d\d(?:[.,]\d+)?{_OFFSET})?\s*\z"
 _TIME_WITHOUT_SECONDS = rf"^\s*({_DATE}[T ]\d\d:\d\d)({_OFFSET})\s*\z"
 _COMPACT_TIME = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?" + rf"{_OFFSET})\z"
-_AMOUNT = r"^\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?0*\d{1,4})?\s*\z"
+_AMOUNT = r"^\s*[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _INTEGER = r"^\s*[+-]?\d+\s*\z"
 
 # The spellings of a boolean, in lower case.
@@ -36,7 +36,15 @@ def to_time(text: str) -> Column:
 
 def to_amount(text: str) -> Column:
     """A decimal number, exponent allowed, rounded half away from zero to six places."""
-    return F.expr(f"try_cast(if({text} RLIKE r'{_AMOUNT}', {text}, NULL) AS {MONEY})")
+    # Spark's cast would work out a huge power of ten, or refuse it even as a factor of zero.
+    exponent = f"try_cast(regexp_extract({text}, '[eE](.*)') AS double)"
+    return F.expr(f"""
+        try_cast(CASE
+            WHEN {text} NOT RLIKE r'{_AMOUNT}' THEN NULL
+            WHEN {text} NOT ILIKE '%e%' THEN {text}
+            WHEN {text} RLIKE '^[^1-9]*[eE]' OR {exponent} < -length({text}) - 7 THEN '0'
+            WHEN {exponent} < length({text}) + 38 THEN {text}
+        END AS {MONEY})""")
 
 
 def to_integer(text: str) -> Column:

@@ -3,6 +3,9 @@
 A field reads as text: a string's content, else its JSON text, so the number 7 and "7" are the
 same id. It is null if it is absent or JSON null, if its parent is no object, or if the payload
 is no JSON object. A path such as `user.id` names a member of a nested object.
+
+Spark respells numbers: 7.0 may come out as 7, and 12345678.50 as 1.23456785E7. The few payloads
+in which a field reads like such a number are parsed again with their fractions in quotes.
 """
 
 from collections.abc import Callable
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions import json_text
 
-_PARSED = "_parsed"
+_PARSED, _EXACT = "_parsed", "_exact"
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'malformed')"
@@ -23,12 +26,17 @@ _STRICT_JSON = (
 # it was read from, so a text of this form gives the same six decimal places as that number.
 _UNHARMED_BY_DOUBLE = r"^-?\d*(\.\d{1,6})?\z"
 
+# How a respelled number reads. A variant also drops a fraction of zero, and a string does not.
+_RESPELLED_STRING = r'^(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity"|0)$'
+_RESPELLED_VARIANT = r'(?m)^(?:-?\d++(?:\.\d++)?(?:E-?\d++)?|"?-?Infinity"?)$'
+
 
 @dataclass(frozen=True)
 class Field:
-    """How one column is read from a payload."""
+    """How one column is read from a payload, and when that needs the second parse."""
 
     sql: str
+    may_be_respelled: str
     text_members: tuple[str, ...] = ()
     variant_members: tuple[str, ...] = ()
     convert: Callable[[str], Column] | None = None
@@ -52,10 +60,26 @@ def _text(path: str) -> str:
     return f"cast({_value(path)} AS string)"
 
 
+def _exact(path: str, kind: str = "string") -> str:
+    return f"try_variant_get({_EXACT}, '$.{path}', '{kind}')"
+
+
+def _first(read: Callable[[str], str], paths: tuple[str, ...]) -> str:
+    return f"coalesce({', '.join(map(read, paths))})"
+
+
+def _exact_if(is_doubtful: str, exact: str, quick: str) -> str:
+    return f"if({_EXACT} IS NOT NULL AND {is_doubtful}, {exact}, {quick})"
+
+
 def text(*paths: str) -> Field:
     """The first of the paths that is not null. The empty string is a value and hides the rest."""
+    quick = _first(_text, paths)
+    are_strings = " AND ".join(f"typeof({_value(path)}) = 'string'" for path in paths)
+    is_doubtful = f"{quick} RLIKE if({are_strings}, r'{_RESPELLED_STRING}', r'{_RESPELLED_VARIANT}')"
     return Field(
-        f"coalesce({', '.join(map(_text, paths))})",
+        _exact_if(is_doubtful, _first(_exact, paths), quick),
+        is_doubtful,
         text_members=tuple(path for path in paths if "." not in path),
         variant_members=tuple(_member(path) for path in paths if "." in path),
     )
@@ -63,28 +87,32 @@ def text(*paths: str) -> Field:
 
 def first_truthy(*paths: str) -> Field:
     """The first of the paths that is truthy, or else the last one as it is."""
-    earlier = [f"if({json_text.is_truthy(_value(p))}, {_text(p)}, NULL)" for p in paths[:-1]]
+
+    def chosen(read: Callable[[str], str]) -> str:
+        earlier = (f"WHEN {json_text.is_truthy(_value(p))} THEN {read(p)}" for p in paths[:-1])
+        return f"CASE {' '.join(earlier)} ELSE {read(paths[-1])} END"
+
+    any_is_doubtful = " OR ".join(f"{_text(path)} RLIKE r'{_RESPELLED_VARIANT}'" for path in paths)
     return Field(
-        f"coalesce({', '.join([*earlier, _text(paths[-1])])})",
+        _exact_if(f"({any_is_doubtful})", chosen(_exact), chosen(_text)),
+        any_is_doubtful,
         variant_members=tuple(map(_member, paths)),
     )
 
 
 def elements(member: str) -> Field:
     """The elements of an array as text. Anything but an array reads as null."""
-    return Field(f"try_cast({_value(member)} AS array<string>)", variant_members=(member,))
+    quick = f"try_cast({_value(member)} AS array<string>)"
+    is_doubtful = rf"array_join({quick}, '\n') RLIKE r'{_RESPELLED_VARIANT}'"
+    sql = _exact_if(is_doubtful, _exact(member, "array<string>"), quick)
+    return Field(sql, is_doubtful, variant_members=(member,))
 
 
 def money_text(*members: str) -> Field:
-    """Like `text`, but a JSON number keeps every digit that matters to an amount.
-
-    The few payloads whose number may have lost digits are parsed again with it in quotes.
-    """
-    quick = text(*members)
-    quoted = json_text.quote_fractions("payload")
-    exact = ", ".join(f"from_json({quoted}, '`{m}` string').`{m}`" for m in members)
-    sql = f"if({quick.sql} NOT RLIKE r'{_UNHARMED_BY_DOUBLE}', coalesce({exact}), {quick.sql})"
-    return replace(quick, sql=sql)
+    """Like `text`, but a number may be respelled if it stays the same amount. That is faster."""
+    quick = _first(_text, members)
+    is_doubtful = f"{quick} NOT RLIKE r'{_UNHARMED_BY_DOUBLE}'"
+    return Field(_exact_if(is_doubtful, _first(_exact, members), quick), is_doubtful, members)
 
 
 def may_hold_word(word: str) -> Column:
@@ -110,5 +138,8 @@ def read_fields(rows: DataFrame, **fields: Field) -> DataFrame:
     parse = f"explode(array(from_json({enclosed}, '{outer_schema}', {_STRICT_JSON})))"
     texts = {name: F.expr(f"if({is_valid}, {field.sql}, NULL)") for name, field in fields.items()}
     typed = {name: field.convert(name) for name, field in fields.items() if field.convert}
+    is_doubtful = " OR ".join(field.may_be_respelled for field in fields.values())
+    reparse = f"try_parse_json({json_text.quote_fractions('payload')})"
     parsed = rows.withColumn(_PARSED, F.expr(parse))
-    return parsed.withColumns(texts).drop(_PARSED).withColumns(typed)
+    parsed = parsed.withColumn(_EXACT, F.expr(f"explode(array(if({is_doubtful}, {reparse}, NULL)))"))
+    return parsed.withColumns(texts).drop(_PARSED, _EXACT).withColumns(typed)

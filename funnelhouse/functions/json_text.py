@@ -2,12 +2,16 @@
 
 Spark reads some numbers through a double. That harms only *wide* numbers, which have an exponent
 or more than 15 digits. Putting those in quotes before parsing keeps their digits. It costs more
-than the parse itself, so it is done only for the few texts that need it.
+than the parse itself, so it is done only for the few texts that need it. Some more numbers, such as
+1.50, keep their value but not their spelling.
 """
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_INTEGER = r"-?\d++(?![.eE])"
+_INTEGER = r"(?!-0)-?\d++(?![.eE])"
+# The fractions that a double prints as they were written.
+_STABLE_FRACTION = r"-?(?!0\.000)\d{1,7}+\.(?:0|\d{0,7}[1-9])(?![\deE])"
+_KEEPS_SPELLING = f"{_INTEGER}|{_STABLE_FRACTION}"
 _NARROW_NUMBER = r"-?[\d.]{1,15}+(?![\d.eE])"
 _MAYBE_WIDE_NUMBER = r"[:,\[]\s*+-?+(?:[\d.]{16}|[\d.]++[eE])"
 
@@ -34,14 +38,29 @@ def may_hold_wide_number(text: str) -> str:
     return f"{text} RLIKE r'{_MAYBE_WIDE_NUMBER}'"
 
 
+def may_hold_unstable_number(text: str) -> str:
+    """True for every JSON object or array with a number that a double would respell."""
+    return rf"{text} RLIKE r'[:,\[]\s*+(?=[\d-])(?!{_KEEPS_SPELLING}){_NUMBER}\s*+[,\]}}]'"
+
+
 def shield_wide_numbers(text: str) -> str:
     """The JSON text with wide numbers turned into marked strings."""
     return _quote_numbers(text, other_than=_NARROW_NUMBER, prefix=_MARK_PATTERN)
 
 
-def restore_wide_numbers(text: str) -> str:
-    """Undo `shield_wide_numbers`."""
-    return f"""regexp_replace({text}, r'"{_MARK_PATTERN}({_NUMBER})"', '$1')"""
+def shield_unstable_numbers(text: str) -> str:
+    """The JSON text with the numbers that a double would respell turned into marked strings.
+
+    A mark that the text has of its own gets an exclamation mark, with which no number starts.
+    """
+    escaped = f"replace({text}, r'{_MARK}', r'{_MARK}!')"
+    return _quote_numbers(escaped, other_than=_KEEPS_SPELLING, prefix=_MARK_PATTERN)
+
+
+def restore_numbers(text: str) -> str:
+    """Undo `shield_unstable_numbers`."""
+    unquoted = f"""regexp_replace({text}, r'"{_MARK_PATTERN}({_NUMBER})"', '$1')"""
+    return f"replace({unquoted}, r'{_MARK}!', r'{_MARK}')"
 
 
 def parse_enclosed(text: str) -> str:

@@ -32,6 +32,7 @@ PAGE_SIZE = 200
 _IS_WHOLE = json_text.is_whole("page")
 _IS_OBJECT = "try_variant_get(page, '$[0]', 'struct<links:variant>') IS NOT NULL"
 _IS_ARRAY = "try_variant_get(page, '$[0]', 'array<struct<id:string>>') IS NOT NULL"
+_ID_WITH_FRACTION = r'"(?:i|\\u0069)(?:d|\\u0064)"\s*+:\s*+(?:-0|-?\d++[.eE])'
 
 
 def _items(element_type: str, page: str = "page") -> str:
@@ -42,6 +43,13 @@ def _items(element_type: str, page: str = "page") -> str:
     )
 
 
+def _ids() -> str:
+    """The records' ids as text. One like 7.0 is read from quotes, or else it would become 7."""
+    quoted = json_text.parse_enclosed(json_text.quote_fractions("body"))
+    exact, quick = _items("struct<id:string>", quoted), _items("struct<id:string>")
+    return f"if(body RLIKE r'{_ID_WITH_FRACTION}', {exact}, {quick}).id"
+
+
 def _payloads() -> str:
     """The records as JSON texts. Copying them from the body is faster than printing variants."""
 
@@ -49,9 +57,9 @@ def _payloads() -> str:
         as_object = f"""if({_IS_OBJECT}, {body}, concat('{{"data":', {body}, '}}'))"""
         return f"coalesce(from_json({as_object}, 'data array<string>').data, array())"
 
-    shielded = copied_from(json_text.shield_wide_numbers("body"))
-    exact = f"transform({shielded}, item -> {json_text.restore_wide_numbers('item')})"
-    return f"if({json_text.may_hold_wide_number('body')}, {exact}, {copied_from('body')})"
+    shielded = copied_from(json_text.shield_unstable_numbers("body"))
+    exact = f"transform({shielded}, item -> {json_text.restore_numbers('item')})"
+    return f"if({json_text.may_hold_unstable_number('body')}, {exact}, {copied_from('body')})"
 
 
 def _fingerprints() -> str:
@@ -80,7 +88,7 @@ def is_listing(resource: str, *scopes: str) -> Column:
 def parse_pages(pages: DataFrame, details: tuple[str, ...] = ()) -> DataFrame:
     """Replace each page's body by its fault, its end flag and arrays about its records."""
     parsed = pages.selectExpr("*", f"explode(array({json_text.parse_enclosed('body')})) AS page")
-    parsed = parsed.selectExpr("*", f"{_items('struct<id:string>')}.id AS id")
+    parsed = parsed.selectExpr("*", f"{_ids()} AS id")
     has_next = json_text.is_truthy("try_variant_get(page, '$[0].links.next')")
     return parsed.selectExpr("*", "size(array_compact(id)) AS record_count").selectExpr(
         *PAGE,

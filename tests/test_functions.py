@@ -35,7 +35,9 @@ AMOUNTS = {
     "0.0000005": Decimal("0.000001"),
     "-0.0000005": Decimal("-0.000001"),
     "1e31": Decimal("1e31"),
-    **dict.fromkeys(["", "1,50", "$ 5", "NaN", "Infinity", "5d", "1e32", "1e-999999999", "١٢"]),
+    **dict.fromkeys(["", "1,50", "$ 5", "NaN", "Infinity", "5d", "1e32", "1e999999999", "١٢"]),
+    **dict.fromkeys(["0e40", "-0.0E99999999999", "1e-10000", "1e-999999999"], Decimal(0)),
+    "1" + "0" * 10_000 + "e-10000": Decimal(1),
 }
 FLAGS = {
     **dict.fromkeys(["true", "T", "tRu", " Yes ", "y", "on", "1", "\ttrue\n"], True),
@@ -88,6 +90,22 @@ def test_first_truthy_passes_over_falsy_values_except_the_last(spark):
     assert read(spark, first_truthy("a", "b"), cases) == cases
 
 
+@pytest.mark.parametrize(
+    "field, form, wrap",
+    [
+        (text("a"), '{{"a": {}}}', str),
+        (text("b", "a.id"), '{{"a": {{"id": {}}}}}', str),
+        (first_truthy("b", "a"), '{{"b": 0.0, "a": {}}}', str),
+        (elements("a"), '{{"a": ["x", {}]}}', lambda number: ["x", number]),
+    ],
+    ids=["flat", "nested", "truthy", "element"],
+)
+def test_a_number_reads_as_it_was_written(spark, field, form, wrap):
+    numbers = ["7", "7.0", "1e3", "12345678.50", "1700000000.50", "-0", "0.00010", "1E400"]
+    cases = {form.format(number): wrap(number) for number in numbers}
+    assert read(spark, field, cases) == cases
+
+
 def test_elements_need_an_array(spark):
     cases = {'{"a": ["x", 7, null]}': ["x", "7", None], '{"a": []}': []}
     cases |= dict.fromkeys(['{"a": "x"}', '{"a": "[1]"}', '{"a": {}}', '{"a": null}', "{}"])

@@ -127,3 +127,12 @@ def test_pages_can_land_as_json_lines(spark, tmp_path):
     (tmp_path / "landed_pages.jsonl").write_text(line[:-20] + "\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         jobs.scan_pages(spark, str(tmp_path))
+
+
+def test_ids_and_payloads_keep_the_spelling_of_numbers(spark, tmp_path):
+    numbers = ["7", "7.0", "1e3", "12345678.50", "0.00010", "-0", "2.5"]
+    records = {number: f'{{"id":{number},"name":{number}}}' for number in numbers}
+    records["marked"] = '{"id":"marked","name":"\\u0000\\u00011","size":1e40}'
+    pages = [page("users", f"[{text}]", shard=n) for n, text in enumerate(records.values())]
+    scanned = rows_of(jobs.scan_pages(spark, str(write_inputs(tmp_path, landed_pages=pages))))
+    assert {row["id"]: row["payload"] for row in scanned} == records
