@@ -18,13 +18,11 @@ from funnelhouse.functions.fields import text
 from funnelhouse.operators.lookups import attach
 from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
-from funnelhouse.sources.export import current_versions, export_rows, prefiltered
+from funnelhouse.sources.export import current_versions, export_rows
 from funnelhouse.sources.inputs import InputFolder
 
 TRAIN_BEFORE = datetime(2025, 1, 1, tzinfo=UTC)
 
-_TRAIT_BUCKETS = 1 << 12
-
 # Every learned effect is damped as if this many further deals had shown no effect.
 _SHRINKAGE = 2.0
 
@@ -33,6 +31,11 @@ def _distinct_ids(array: str) -> str:
     return f"array_distinct(array_compact(coalesce({array}, array())))"
 
 
+def _size_class(array: str) -> str:
+    """Two classes per doubling: small sizes are told apart, and rare large ones are pooled."""
+    return f"round(2 * log2(1 + size({array})))"
+
+
 def _split(target: str, without_target: str, train_before: datetime) -> Column:
     return (
         F.when(F.isnull(target), without_target)
@@ -42,23 +45,27 @@ def _split(target: str, without_target: str, train_before: datetime) -> Column:
 
 
 def deal_win_model(
-    spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    train_before: datetime = TRAIN_BEFORE,
+    trait_buckets: int = 1 << 12,
 ) -> DataFrame:
     """Score every deal's chance of being won, from what was known when it first appeared.
 
     A logistic regression on funnel, source, rating and number of contacts, learned from the won
     and lost deals that appeared before `train_before`. Without any, every chance is one half.
+    The traits' values are hashed to `trait_buckets` weights. Keep that well above the number of
+    funnels and sources, since values that collide share a weight.
     """
     export = InputFolder(spark, data_dir).read(tables.DEAL_EXPORT)
-    first_and_last = export.groupBy("deal_id").agg(F.expr("array(min(seq), max(seq)) AS seqs"))
     versions = export_rows(
-        prefiltered(export, first_and_last.select(F.explode("seqs").alias("seq"))),
+        export,
         status=deal_fields.STATUS,
         funnel=deal_fields.FUNNEL,
         source=deal_fields.SOURCE,
         rating=text("rating"),
         contacts=deal_fields.CONTACTS,
-    ).withColumn("contacts", F.expr(f"least(size({_distinct_ids('contacts')}), 3)"))
+    ).withColumn("contacts", F.expr(_size_class(_distinct_ids("contacts"))))
     names = ("funnel", "source", "rating", "contacts")
     traits = F.array(*(F.concat_ws("=", F.lit(name), name) for name in names))
     deals = Scratch(spark).store(
@@ -70,7 +77,7 @@ def deal_win_model(
         )
         .withColumn("split", _split("label", "open", train_before))
     )
-    hashing = HashingTF(numFeatures=_TRAIT_BUCKETS, inputCol="traits", outputCol="features")
+    hashing = HashingTF(numFeatures=trait_buckets, inputCol="traits", outputCol="features")
     deals = hashing.transform(deals)
 
     train = deals.where("split = 'train'")
@@ -111,7 +118,7 @@ def deal_amount_model(
         current.join(first_seen, "deal_id")
         .withColumn("amount", F.expr("if(amount > 0, amount, NULL)"))
         .withColumn("products", F.expr(_distinct_ids("products")))
-        .withColumn("kind", F.expr("struct(funnel, round(2 * log2(1 + size(products))) AS size)"))
+        .withColumn("kind", F.expr(f"struct(funnel, {_size_class('products')} AS size)"))
         .withColumn("log_amount", F.log("amount"))
         .withColumn("split", _split("amount", "missing", train_before))
     )

@@ -2,25 +2,18 @@
 
 States are eliminated in passes: a move into an eliminated state is replaced by that state's own
 moves. This is exact, and unlike repeated stepping it does not slow down when walks go in circles.
-Once few states are left, their equations are solved directly.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.lookups import attach, keep_unknown, null_unknown
+from funnelhouse.operators.lookups import attach, keep_unknown
 from funnelhouse.scratch import Scratch
 
-# The equations of this many states take 8 MB.
-MAX_DIRECT_STATES = 1_000
-
 _MOVE = ["state", "succeeds", "next_state"]
 
 
-def success_chances(
-    moves: DataFrame, scratch: Scratch, max_direct_states: int = MAX_DIRECT_STATES
-) -> DataFrame:
+def success_chances(moves: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per state with moves: its `id`, their number as `weight`, and its `chance`.
 
     `moves` has `state`, `succeeds` and `next_state`. A move that does not succeed goes on from
@@ -30,13 +23,13 @@ def success_chances(
     onward = moves.withColumn("next_state", F.expr("if(succeeds, NULL, next_state)"))
     flows = observed = scratch.store(onward.groupBy(_MOVE).agg(F.count("*").alias("weight")))
     eliminated = []
-    while _states(flows).count() > max_direct_states:
+    while not flows.isEmpty():
         # Staying in a state changes no chance.
         flows = flows.where("next_state IS DISTINCT FROM state")
         eliminated.append(scratch.store(_exits_of_unlinked_states(flows, len(eliminated), scratch)))
         flows = scratch.store(_bypass(flows, eliminated[-1]))
 
-    chances = _solve(flows)
+    chances = flows.selectExpr("state AS id", "0D AS chance")
     for exits in reversed(eliminated):
         worth = F.expr("least(sum(share * if(succeeds, 1D, coalesce(chance, 0D))), 1D) AS chance")
         ahead = attach(exits, "next_state", chances, chance="chance")
@@ -79,31 +72,3 @@ def _bypass(flows: DataFrame, exits: DataFrame) -> DataFrame:
         "weight * coalesce(share, 1D) AS weight",
     )
     return redirected.groupBy(_MOVE).agg(F.sum("weight").alias("weight"))
-
-
-def _solve(flows: DataFrame) -> DataFrame:
-    """The `id` and `chance` of each state, of which there must be few."""
-    states = _states(flows)
-    cells = null_unknown(flows, "next_state", states).groupBy(_MOVE).sum("weight").collect()
-    index = {state: place for place, state in enumerate(sorted({cell.state for cell in cells}))}
-    totals, successes = np.zeros(len(index)), np.zeros(len(index))
-    between = np.zeros((len(index), len(index)))
-    for state, succeeds, next_state, weight in cells:
-        totals[index[state]] += weight
-        if succeeds:
-            successes[index[state]] += weight
-        elif next_state is not None:
-            between[index[state], index[next_state]] += weight
-
-    # Among the states from which success can be reached, the solution is unique.
-    hopeful = successes > 0
-    while (newly := ~hopeful & (between @ hopeful > 0)).any():
-        hopeful |= newly
-    chances = np.zeros(len(index))
-    equations = (np.diag(totals) - between)[np.ix_(hopeful, hopeful)]
-    chances[hopeful] = np.linalg.solve(equations, successes[hopeful]).clip(0, 1)
-
-    by_state = F.map_from_arrays(
-        F.lit(list(index)).cast("array<string>"), F.lit(chances.tolist()).cast("array<double>")
-    )
-    return states.select("id", by_state[F.col("id")].alias("chance"))

@@ -11,7 +11,6 @@ from funnelhouse.crm import deal_fields, selection
 from funnelhouse.crm.deals import resolve_optional_keys
 from funnelhouse.crm.run_log import WORKER, RunOutcome, read_watermark
 from funnelhouse.crm.selection import DEFAULT_RUN_AT, Selection
-from funnelhouse.functions.fields import read_fields
 from funnelhouse.functions.measures import count_with_status
 from funnelhouse.operators.lookups import attach, flag_known
 from funnelhouse.plans import steps
@@ -19,7 +18,7 @@ from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.plans.export_selections import exported_product_pairs
 from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
-from funnelhouse.sources.export import current_payloads, current_payloads_where
+from funnelhouse.sources.export import current_payloads_where
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
 
 logger = logging.getLogger(__name__)
@@ -27,9 +26,8 @@ logger = logging.getLogger(__name__)
 
 def _selected_raw_deals(export: DataFrame, run: Selection) -> DataFrame:
     """The current versions that the run takes, as rows of the raw deals table."""
-    deals = read_fields(current_payloads(export), **selection.FIELDS | deal_fields.PROMOTED)
-    selected = deals.where(run.takes()).withColumn("synced_at", F.lit(run.run_at))
-    return selected.select(tables.RAW_DEALS.columns)
+    selected = current_payloads_where(export, run.takes(), **selection.FIELDS | deal_fields.PROMOTED)
+    return selected.withColumn("synced_at", F.lit(run.run_at)).select(tables.RAW_DEALS.columns)
 
 
 def sync_deals_from_export(

@@ -23,9 +23,6 @@ from funnelhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# About as many ids as Spark broadcasts by itself.
-SMALL_BATCH_ROWS = 250_000
-
 
 def report_listings(warehouse: Warehouse, scan: PageScan) -> None:
     """Write what every listing held or why it failed, and log the sums per run and feed."""
@@ -91,9 +88,6 @@ def load_dimensions(warehouse: Warehouse, scan: PageScan, in_order: Sequence[Dim
 
 def merge_raw_deals(warehouse: Warehouse, written_batch: DataFrame, scratch: Scratch) -> None:
     """Upsert a run's raw deals so that the stored payloads are copied but not shuffled."""
-    if written_batch.count() <= SMALL_BATCH_ROWS:
-        warehouse.upsert(tables.RAW_DEALS, written_batch)
-        return
     # Every run sends all ongoing deals, so it mostly replaces what the run before it loaded.
     stored = warehouse.read(tables.RAW_DEALS)
     is_of_last_load = F.col("synced_at") == stored.agg(F.max("synced_at")).scalar()

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.fields import Field, read_fields
 from funnelhouse.operators.merge import latest_per_key
 
-# Up to this many rows, the current `seq` values take 64 MB at most and may be broadcast.
-MAX_ROWS_TO_PREFILTER = 8_000_000
-
 
 def export_rows(export: DataFrame, **fields: Field) -> DataFrame:
     """Every row, copies included, with the given fields in place of its payload."""
@@ -29,34 +26,16 @@ def current_seqs(export: DataFrame) -> DataFrame:
     return export.groupBy("deal_id").agg(F.max("seq").alias("seq")).select("seq")
 
 
-def prefiltered(export: DataFrame, needed_seqs: DataFrame) -> DataFrame:
-    """At least the rows with a needed `seq`, so that fewer payloads have to be parsed.
-
-    A large export comes back whole, since filtering it would mean shuffling its payloads.
-    """
-    if export.count() > MAX_ROWS_TO_PREFILTER:
-        return export
-    return export.join(F.broadcast(needed_seqs), "seq", "left_semi")
-
-
 def current_versions(export: DataFrame, **fields: Field) -> DataFrame:
     """One row per deal: its current version, with the given fields in place of its payload."""
-    rows = export_rows(prefiltered(export, current_seqs(export)), **fields)
-    return latest_per_key(rows.drop("received_at"), ["deal_id"], "seq")
-
-
-def current_payloads(export: DataFrame) -> DataFrame:
-    """One row per deal: its current version's `seq` and `payload`, with the deal's id as `id`."""
-    rows = prefiltered(export, current_seqs(export)).selectExpr("deal_id AS id", "seq", "payload")
-    return latest_per_key(rows, ["id"], "seq")
+    return latest_per_key(export_rows(export, **fields).drop("received_at"), ["deal_id"], "seq")
 
 
 def current_payloads_where(export: DataFrame, is_wanted: Column, **fields: Field) -> DataFrame:
-    """Like `current_payloads`, for the deals whose current version meets a condition on fields.
+    """The current versions that meet a condition on fields: `id`, `seq`, `payload` and the fields.
 
-    Other versions are shuffled without their payload, which pays off if they are the majority.
+    Versions that do not meet it are shuffled without their payload.
     """
-    rows = read_fields(prefiltered(export, current_seqs(export)), **fields).select(
-        F.col("deal_id").alias("id"), "seq", F.when(is_wanted, F.col("payload")).alias("payload")
-    )
+    rows = read_fields(export, **fields).withColumn("payload", F.when(is_wanted, F.col("payload")))
+    rows = rows.select(F.col("deal_id").alias("id"), "seq", "payload", *fields)
     return latest_per_key(rows, ["id"], "seq").where("payload IS NOT NULL")

@@ -8,7 +8,6 @@ import pytest
 from funnelhouse import jobs
 from funnelhouse.crm.selection import DEFAULT_RUN_AT
 from funnelhouse.cross_checks import sql_for
-from funnelhouse.plans import steps
 from funnelhouse.sources import tables
 from funnelhouse.sources.warehouse import Warehouse
 from tests import row_by_row
@@ -35,11 +34,6 @@ def test_sync_deals(spark, folder):
     assert_same_rows(merged, model.rows(tables.RAW_DEALS))
 
 
-def test_sync_deals_with_a_batch_too_large_to_broadcast(spark, messy_folder, monkeypatch):
-    monkeypatch.setattr(steps, "SMALL_BATCH_ROWS", 0)
-    test_sync_deals(spark, messy_folder)
-
-
 def _raw_deals_with(folder, versions, synced_at=None):
     rows = ModelWarehouse(folder).tables["raw_deals"]
     for version in versions:

@@ -160,8 +160,7 @@ def test_a_huge_basket_is_not_paired_up(spark, scratch):
     assert tuple(pair) == (5, 9, 2, 2, 2)
 
 
-@pytest.mark.parametrize("max_direct_states", [100, 3, 0], ids=["direct", "mixed", "eliminated"])
-def test_success_chances_follow_loops(spark, scratch, max_direct_states):
+def test_success_chances_follow_loops(spark, scratch):
     moves = [
         *[("a", True, None)] * 60,
         *[("a", False, None)] * 39,
@@ -175,7 +174,7 @@ def test_success_chances_follow_loops(spark, scratch, max_direct_states):
         *[("fork", False, "fork"), ("stuck", False, "stuck")] * 50,
     ]
     frame = frame_of(spark, "state string, succeeds boolean, next_state string", moves)
-    rows = success_chances(frame, scratch, max_direct_states).collect()
+    rows = success_chances(frame, scratch).collect()
 
     a = 0.6 / (1 - 0.01 * 0.1)
     expected = {"a": a, "b": a / 10, "fork": a / 20, "trap": 0, "other trap": 0, "stuck": 0}
