@@ -112,11 +112,13 @@ def vanished_records(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputFolder(spark, data_dir)
     snapshots = F.col("resource").isin(*_SNAPSHOTS) & (F.col("scope") == "all")
     latest = PageScan.of(inputs.read(tables.LANDED_PAGES).where(snapshots)).latest_sound()
-    listed = latest.records(with_copies=True).select("resource", "id").distinct()
-    unlisted = _stored_records(inputs, _SNAPSHOTS).join(listed, ["resource", "id"], "left_anti")
+    listed = latest.records().select("resource", "id").distinct()
+    named = read_fields(_stored_records(inputs, _SNAPSHOTS), name=text("name")).drop("payload")
+    # Spark would push an anti join below the parse, and so shuffle the payloads after all.
+    unlisted = named.join(listed.withColumn("is_listed", F.lit(True)), ["resource", "id"], "left")
     # One row per resource.
     checks = F.broadcast(latest.sound_listings().selectExpr("resource", "run_at AS checked_at"))
-    vanished = read_fields(unlisted.join(checks, "resource"), name=text("name"))
+    vanished = unlisted.where("is_listed IS NULL").join(checks, "resource")
     return vanished.select("resource", "id", "name", "synced_at", "checked_at")
 
 
@@ -130,7 +132,7 @@ def stale_ongoing_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     scan = PageScan.of(feeds)
     ongoing = scan.where(is_listing("deals", "ongoing")).latest_sound()
     won = scan.where(is_listing("deals", "won"))
-    listed = ongoing.records(with_copies=True).unionByName(won.records(with_copies=True))
+    listed = ongoing.records().unionByName(won.records())
     checked_at = ongoing.sound_listings().agg(F.max("run_at")).scalar()
 
     stored = inputs.read(tables.DEALS).where("status = 'ongoing'")

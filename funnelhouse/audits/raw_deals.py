@@ -124,7 +124,7 @@ def _late_members(store: Store, scan: PageScan) -> DataFrame:
     keys = ", ".join(f"'{d.resource}', '{key}'" for key, d in dimensions.BY_OPTIONAL_KEY.items())
     landed = (
         scan.where(F.col("scope") == "all")
-        .records(with_copies=True)
+        .records()
         .selectExpr(f"map({keys})[resource] AS kind", "id")
         .where("kind IS NOT NULL")
         .distinct()

@@ -19,7 +19,7 @@ _PLACE_IN_LISTING = ("shard", "page_no", "pos")
 
 def _arrivals(scan: PageScan, *listing_order: Column | str) -> DataFrame:
     arrival = F.struct("run_at", *listing_order, *_PLACE_IN_LISTING)
-    records = scan.records(with_copies=True)
+    records = scan.records()
     return records.withColumns({"synced_at": F.col("run_at"), "arrival": arrival})
 
 
@@ -38,7 +38,7 @@ def deal_arrivals(scan: PageScan) -> DataFrame:
 
 def listed_funnels(scan: PageScan) -> DataFrame:
     """Each run's funnels as `run_at`, `scope` and `funnel_place`, their last place in its list."""
-    funnels = scan.where(is_listing("pipelines", "all")).records(with_copies=True)
+    funnels = scan.where(is_listing("pipelines", "all")).records()
     last_place = F.max(F.struct(*_PLACE_IN_LISTING)).alias("funnel_place")
     return funnels.groupBy("run_at", F.col("id").alias("scope")).agg(last_place)
 
@@ -61,7 +61,7 @@ def product_listings(scan: PageScan, products: DataFrame) -> PageScan:
 
 def listed_pairs(listings: PageScan) -> DataFrame:
     """The distinct `deal_id`, `product_id` pairs of product listings, with their last run."""
-    records = listings.records(with_copies=True)
+    records = listings.records()
     pairs = records.selectExpr("id AS deal_id", "scope AS product_id", "run_at")
     return pairs.groupBy("deal_id", "product_id").agg(F.max("run_at").alias("synced_at"))
 

@@ -19,6 +19,8 @@ from funnelhouse.sources.pages import (
     request_ends,
 )
 
+_PRODUCT_LOTS = 1024
+
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return InputFolder(spark, data_dir).read(tables.LANDED_PAGES)
@@ -46,7 +48,7 @@ def scan_product_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     scan = PageScan.of(inputs.read(tables.LANDED_PAGES).where(is_listing("deal_products")))
     listings = arrivals.product_listings(scan, dimensions.PRODUCTS.members(inputs))
     return (
-        listings.records(with_copies=True)
+        listings.records()
         .groupBy(F.col("scope").alias("product_id"), F.col("id").alias("deal_id"))
         .agg(F.min("run_at").alias("first_run_at"), F.max("run_at").alias("last_run_at"))
     )
@@ -60,7 +62,7 @@ def union_deal_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("run_at", F.col("id").alias("deal_id"))
         .agg(
             F.max_by("scope", "arrival").alias("scope"),
-            F.countDistinct("arrival").alias("arrival_count"),
+            F.count("*").alias("arrival_count"),
         )
     )
 
@@ -80,7 +82,7 @@ def scan_failed_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages, records and distinct ids that each run received, per resource and deal feed."""
     scan = PageScan.of(_landed(spark, data_dir).where(~F.col("resource").isin(*CHILD_RESOURCES)))
-    records = scan.records(with_copies=True)
+    records = scan.records()
     ids = records.groupBy(LISTING).agg(F.countDistinct("id").alias("id_count"))
     sound = scan.listings().where("failure IS NULL").drop("failure")
     return sound.join(ids, LISTING, "left").fillna(0, ["id_count"])
@@ -97,12 +99,13 @@ def count_children(spark: SparkSession, data_dir: str) -> DataFrame:
     scan = PageScan.of(pages.where(is_child | is_listing("pipelines", "all")))
     runs = pages.select("run_at").distinct()
 
-    # Every run asks for every stored product, so each product gets the short list of run times.
-    run_times = runs.agg(F.collect_list("run_at")).scalar()
+    # Every run asks for every stored product. The two meet lot by lot, so neither is gathered.
+    lots = runs.selectExpr("run_at", f"explode(sequence(0L, {_PRODUCT_LOTS - 1})) AS lot")
     products = (
         dimensions.PRODUCTS.members(inputs)
-        .select("id", run_times.alias("run_times"))
-        .selectExpr("explode(run_times) AS run_at", "'deal_products' AS resource", "id AS scope")
+        .selectExpr("id", f"pmod(xxhash64(id), {_PRODUCT_LOTS}) AS lot")
+        .join(lots, "lot")
+        .selectExpr("run_at", "'deal_products' AS resource", "id AS scope")
     )
     funnels = arrivals.listed_funnels(scan).selectExpr(
         "run_at", "'pipeline_stages' AS resource", "scope"

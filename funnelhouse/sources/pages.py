@@ -6,13 +6,14 @@ strays. A *listing* is all requests of one run, resource and scope. One fault in
 fails the whole listing, because half a list cannot be told from a list that has shrunk.
 
 Bodies are taken apart where they are read. Only page headers are shuffled to find the end of
-each request, and no step gathers a request or a listing in one task.
+each request, and no step gathers a request or a listing in one task. The records then only meet
+the numbers of the few pages that are to be skipped.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.functions import json_text
@@ -21,6 +22,7 @@ from funnelhouse.scratch import Scratch
 LISTING = ["run_at", "resource", "scope"]
 REQUEST = [*LISTING, "shard"]
 PAGE = [*REQUEST, "page_no"]
+_REQUEST_COLUMNS = [*REQUEST, "end_page", "reason", "error", "failure"]
 
 # The resources that are listed once per parent, with the parent's id as their scope.
 CHILD_RESOURCES = ("pipeline_stages", "deal_products")
@@ -128,15 +130,29 @@ def request_ends(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _headers(parsed: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each page's `page_id` and place, with the columns of its request if that is sound."""
+    return parsed.select("page_id", *PAGE).join(requests.where("failure IS NULL"), REQUEST, "left")
+
+
+def _skipped(parsed: DataFrame, requests: DataFrame) -> DataFrame:
+    is_read = F.expr("(page_no BETWEEN 1 AND end_page) IS TRUE")
+    is_first = F.row_number().over(Window.partitionBy(PAGE).orderBy("page_id")) == 1
+    pages = _headers(parsed, requests).withColumns({"is_read": is_read, "is_first": is_first})
+    return pages.where("NOT (is_read AND is_first)").select("page_id")
+
+
 @dataclass(frozen=True)
 class PageScan:
     """The result of `parse_pages` and of `request_ends`, both written to the scratch folder.
 
     Each request also has its listing's first `failure`, which is null if the listing is *sound*.
+    `skipped` has the `page_id` of each page that is not read, or that is a copy of another.
     """
 
     pages: DataFrame
     requests: DataFrame
+    skipped: DataFrame
     details: tuple[str, ...]
     scratch: Scratch
 
@@ -153,15 +169,16 @@ class PageScan:
         A caller that will read the scan piece by piece can have it partitioned accordingly.
         """
         scratch = scratch or Scratch(pages.sparkSession)
-        parsed = scratch.store(parse_pages(pages, details), partition_by)
+        parsed = parse_pages(pages, details).withColumn("page_id", F.monotonically_increasing_id())
+        parsed = scratch.store(parsed, partition_by)
         # Spark would add this filter to one side of the join only, and then compute both sides.
         ends = request_ends(parsed.where(" AND ".join(f"{name} IS NOT NULL" for name in LISTING)))
         fault = "concat_ws(': ', concat(reason, ' at page ', end_page, ' of shard ', shard), error)"
         first_fault = F.expr(f"min_by({fault}, shard) AS failure")
         failures = ends.where("reason IS NOT NULL").groupBy(LISTING).agg(first_fault)
         # Spark can split a listing with very many shards only if both sides are freshly shuffled.
-        requests = ends.join(failures.hint("rebalance"), LISTING, "left")
-        return cls(parsed, scratch.store(requests), details, scratch)
+        requests = scratch.store(ends.join(failures.hint("rebalance"), LISTING, "left"))
+        return cls(parsed, requests, scratch.store(_skipped(parsed, requests)), details, scratch)
 
     def where(self, condition: Column) -> "PageScan":
         """The listings that meet a condition on `run_at`, `resource` and `scope`."""
@@ -170,7 +187,9 @@ class PageScan:
 
     def join(self, other: DataFrame, on: list[str], how: str) -> "PageScan":
         """The listings that a join on listing columns keeps. Added columns reach the records."""
-        return replace(self, requests=self.requests.join(other, on, how))
+        requests = self.requests.join(other, on, how)
+        skipped = self.scratch.store(_skipped(self.pages, requests))
+        return replace(self, requests=requests, skipped=skipped)
 
     def latest_sound(self) -> "PageScan":
         """Of each resource and scope, only the sound listing of the latest run."""
@@ -183,34 +202,23 @@ class PageScan:
     def failed_listings(self) -> DataFrame:
         return self.requests.where("failure IS NOT NULL").select(*LISTING, "failure").distinct()
 
-    def records(self, *, with_copies: bool = False) -> DataFrame:
-        """One row per record of a sound listing: its page, `pos` in the page, `id` and details.
-
-        Callers that reduce records by key anyway can spare a shuffle by asking `with_copies`,
-        which repeats the records of a page that landed twice.
-        """
-        kept = ["id", *self.details]
-        pages = self._pages_read(*kept)
-        if not with_copies:
-            pages = pages.dropDuplicates(PAGE)
-        page_columns = [name for name in pages.columns if name not in kept]
+    def records(self) -> DataFrame:
+        """One row per record of a sound listing: its page, `pos` in the page, `id` and details."""
+        kept, pages = ["id", *self.details], self._pages_read()
+        if added := [name for name in self.requests.columns if name not in _REQUEST_COLUMNS]:
+            headers = _headers(self.pages, self.requests).select("page_id", *added)
+            pages = pages.join(headers, "page_id")
         return (
-            pages.select(*page_columns, F.posexplode(F.arrays_zip(*kept)).alias("pos", "record"))
-            .select(*page_columns, "pos", "record.*")
+            pages.select(*PAGE, *added, F.posexplode(F.arrays_zip(*kept)).alias("pos", "record"))
+            .select(*PAGE, *added, "pos", "record.*")
             .where("id IS NOT NULL")
         )
 
     def listings(self) -> DataFrame:
         """One row per listing: `page_count` and `record_count`, or else its first `failure`."""
-        received = (
-            self._pages_read("record_count")
-            .distinct()
-            .groupBy(LISTING)
-            .agg(F.count("*").alias("page_count"), F.sum("record_count").alias("record_count"))
-        )
+        counts = F.count("*").alias("page_count"), F.sum("record_count").alias("record_count")
+        received = self._pages_read().groupBy(LISTING).agg(*counts)
         return received.unionByName(self.failed_listings(), allowMissingColumns=True)
 
-    def _pages_read(self, *columns: str) -> DataFrame:
-        sound = self.requests.where("failure IS NULL").drop("reason", "error", "failure")
-        pages = self.pages.select(*PAGE, *columns).join(sound, REQUEST)
-        return pages.where("page_no BETWEEN 1 AND end_page").drop("end_page")
+    def _pages_read(self) -> DataFrame:
+        return self.pages.join(self.skipped, "page_id", "left_anti")

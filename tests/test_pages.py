@@ -136,3 +136,19 @@ def test_ids_and_payloads_keep_the_spelling_of_numbers(spark, tmp_path):
     pages = [page("users", f"[{text}]", shard=n) for n, text in enumerate(records.values())]
     scanned = rows_of(jobs.scan_pages(spark, str(write_inputs(tmp_path, landed_pages=pages))))
     assert {row["id"]: row["payload"] for row in scanned} == records
+
+
+def _exchanges_with_payloads(plan) -> list[str]:
+    """The keys of the exchanges in a physical plan that carry a payload."""
+    children = [plan.children().apply(place) for place in range(plan.children().size())]
+    found = [keys for child in children for keys in _exchanges_with_payloads(child)]
+    if plan.nodeName() == "Exchange" and "payload#" in plan.output().toString():
+        found.append(plan.outputPartitioning().toString())
+    return found
+
+
+@pytest.mark.parametrize("job, shuffles", [(jobs.scan_pages, 1), (jobs.vanished_records, 0)])
+def test_payloads_are_never_shuffled_by_request(spark, messy_folder, like_a_cluster, job, shuffles):
+    plan = job(spark, str(messy_folder))._jdf.queryExecution().executedPlan().initialPlan()
+    keys = _exchanges_with_payloads(plan)
+    assert len(keys) == shuffles and all(key.startswith("hashpartitioning(page_id") for key in keys)
