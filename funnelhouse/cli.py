@@ -6,30 +6,47 @@ import logging
 import os
 import signal
 import threading
+from collections import deque
 from datetime import UTC, datetime
+from functools import partial
 
 from funnelhouse import jobs
+from funnelhouse.crm.run_log import WORKER, not_logged
 from funnelhouse.errors import DataFault, MissingSetting
+from funnelhouse.plans.publishing import compact_tables
 from funnelhouse.plans.worker import Worker
 from funnelhouse.session import start_session
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import open_warehouse, read_files, stream_files
-from funnelhouse.sources.seals import complete_runs
+from funnelhouse.sources.seals import first_incomplete_run, implied_seals, is_before, page_headers
+from funnelhouse.streaming.activity import DEAL_EDITS, STATUS_CHANGES
+from funnelhouse.streaming.deals import QUARANTINED_VERSIONS
 from funnelhouse.streaming.follow import EVERY_FIVE_MINUTES, Pace
+from funnelhouse.streaming.landing import Landing
+from funnelhouse.streaming.repair import WAITING_VERSIONS
 from funnelhouse.streaming.runs import follow_pages
 
 logger = logging.getLogger(__name__)
 
 OK, RUN_FAILED, BAD_SETTINGS = 0, 1, 2
 
+# The tables that get one more folder with each run or batch.
+_GROWING_TABLES = (
+    tables.DEAL_PRODUCTS,
+    DEAL_EDITS,
+    STATUS_CHANGES,
+    QUARANTINED_VERSIONS,
+    WAITING_VERSIONS,
+)
+
 
 def _sync(arguments: argparse.Namespace) -> int:
     spark = start_session()
     pages = read_files(spark, arguments.landing, tables.LANDED_PAGES, arguments.format)
-    if arguments.sealed_only:
-        is_complete = complete_runs(pages)
-        pages = pages.where("false" if is_complete is None else is_complete)
     warehouse = open_warehouse(spark, arguments.warehouse, arguments.seed)
+    unlogged = not_logged(page_headers(pages), warehouse.read(tables.SYNC_LOG), WORKER)
+    more_seals = implied_seals(unlogged) if arguments.unsealed else None
+    pages = pages.where(is_before("run_at", first_incomplete_run(unlogged, more_seals)))
     terminated = threading.Event()
     previous_handler = signal.signal(signal.SIGTERM, lambda *_: terminated.set())
     try:
@@ -43,9 +60,24 @@ def _sync(arguments: argparse.Namespace) -> int:
 
 def _follow(arguments: argparse.Namespace) -> int:
     spark = start_session()
-    stream = stream_files(spark, arguments.landing, tables.LANDED_PAGES, arguments.format)
-    pace = Pace(None if arguments.once else arguments.every)
-    follow_pages(stream, open_warehouse(spark, arguments.warehouse, arguments.seed), pace)
+    landed = spark, arguments.landing, tables.LANDED_PAGES, arguments.format
+    warehouse = open_warehouse(spark, arguments.warehouse, arguments.seed)
+    landing = Landing(warehouse, partial(read_files, *landed), is_final=arguments.unsealed)
+    pace, last_failed = Pace(None if arguments.once else arguments.every), deque(maxlen=1)
+    follow_pages(stream_files(*landed), landing, pace, on_error=last_failed.append)
+    return RUN_FAILED if last_failed else OK
+
+
+def _superseded(arguments: argparse.Namespace) -> int:
+    warehouse = open_warehouse(start_session(), arguments.warehouse)
+    for name in warehouse.table_names():
+        for folder in warehouse.superseded_folders(name):
+            print(folder)
+    return OK
+
+
+def _compact(arguments: argparse.Namespace) -> int:
+    compact_tables(open_warehouse(start_session(), arguments.warehouse), _GROWING_TABLES)
     return OK
 
 
@@ -81,12 +113,18 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _add_folder(command: argparse.ArgumentParser, name: str, meaning: str) -> None:
+    variable = f"FUNNELHOUSE_{name.upper()}"
+    preset = os.environ.get(variable)
+    explanation = f"folder of {meaning}; defaults to ${variable}"
+    command.add_argument(f"--{name}", default=preset, required=not preset, help=explanation)
+
+
 def _add_folder_settings(command: argparse.ArgumentParser) -> None:
-    for name, meaning in (("landing", "landed pages"), ("warehouse", "the warehouse")):
-        variable = f"FUNNELHOUSE_{name.upper()}"
-        preset = os.environ.get(variable)
-        explanation = f"folder of {meaning}; defaults to ${variable}"
-        command.add_argument(f"--{name}", default=preset, required=not preset, help=explanation)
+    _add_folder(command, "landing", "landed pages")
+    _add_folder(command, "warehouse", "the warehouse")
+    unsealed = "also load runs without a seal; only safe if each run lands all at once"
+    command.add_argument("--unsealed", action="store_true", help=unsealed)
     command.add_argument("--seed", help="input folder with the stored tables to start from")
     command.add_argument("--format", choices=["parquet", "json"], help="of the landed files")
 
@@ -95,9 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="funnelhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    sync = commands.add_parser("sync", help="load every landed run that is not logged yet")
+    sync = commands.add_parser("sync", help="load every sealed run that is not logged yet")
     _add_folder_settings(sync)
-    sync.add_argument("--sealed-only", action="store_true", help="leave unsealed runs for later")
     sync.set_defaults(action=_sync)
 
     follow = commands.add_parser("follow", help="keep loading runs as they are sealed")
@@ -114,6 +151,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new folder for the result; without it a few rows are shown")
     run.set_defaults(action=_run)
 
+    for name, action, purpose in (
+        ("superseded", _superseded, "list the folders that no current table uses"),
+        ("compact", _compact, "gather each table that is only added to in few folders"),
+    ):
+        upkeep = commands.add_parser(name, help=purpose)
+        _add_folder(upkeep, "warehouse", "the warehouse")
+        upkeep.set_defaults(action=action)
+
     commands.add_parser("list", help="list all jobs").set_defaults(action=_list)
     return parser
 

@@ -10,17 +10,23 @@ from funnelhouse.sources import tables
 from funnelhouse.sources.tables import Store
 
 
-def deal_metrics(deals: DataFrame, store: Store) -> DataFrame:
-    """Deals and their exact amount per funnel, stage, status and month.
-
-    A deal counts in the month in which it closed, or else in which it was created. Names are
-    attached after the aggregation, and a missing one drops nothing.
-    """
-    totals = (
-        deals.withColumn("month", F.coalesce(month_of("won_at"), month_of("created_at")))
-        .groupBy(*tables.DEAL_METRICS.key)
-        .agg(F.count("*").alias("deal_count"), F.sum("amount").alias("total_amount"))
-    )
+def with_month(deals: DataFrame) -> DataFrame:
+    """Add the `month` in which a deal counts: when it closed, or else when it was created."""
+    return deals.withColumn("month", F.coalesce(month_of("won_at"), month_of("created_at")))
+
+
+def group_totals(deals: DataFrame) -> DataFrame:
+    """The number and the exact amount of deals per funnel, stage, status and `month`."""
+    groups = deals.groupBy(*tables.DEAL_METRICS.key)
+    return groups.agg(F.count("*").alias("deal_count"), F.sum("amount").alias("total_amount"))
+
+
+def with_names(totals: DataFrame, store: Store) -> DataFrame:
+    """The totals with the names of their funnel and stage. A missing one drops nothing."""
     totals = attach(totals, "pipeline_id", dimensions.FUNNELS.names(store), pipeline_name="name")
     totals = attach(totals, "stage_id", dimensions.STAGES.names(store), stage_name="name")
     return totals.select(tables.DEAL_METRICS.columns)
+
+
+def deal_metrics(deals: DataFrame, store: Store) -> DataFrame:
+    return with_names(group_totals(with_month(deals)), store)

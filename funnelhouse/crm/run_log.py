@@ -4,6 +4,7 @@ A source's *watermark* is the start of its last good run. A failed run never mov
 next run fetches what the failed one should have.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 WORKER = "worker"
 
+# A long backlog is taken in portions, which bounds the scratch space that scanning it takes.
+RUNS_PER_PORTION = 48
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -61,6 +65,17 @@ def not_logged(rows: DataFrame, log: DataFrame, source: str) -> DataFrame:
     return rows.join(logged.distinct(), "run_at", "left_anti")
 
 
+def unlogged_runs(
+    pages: DataFrame, log: DataFrame, source: str, portion: int = RUNS_PER_PORTION
+) -> Iterator[list[datetime]]:
+    """The runs of `pages` that the source has not logged, oldest first and a portion at a time."""
+    remaining = unlogged = not_logged(pages.select("run_at").distinct(), log, source)
+    while rows := remaining.orderBy("run_at").limit(portion).select(F.unix_micros("run_at")).collect():
+        times = [from_micros(micros) for (micros,) in rows]
+        yield times
+        remaining = unlogged.where((F.col("run_at") > times[-1]) & F.lit(len(times) == portion))
+
+
 def runs(log: DataFrame) -> DataFrame:
     """One row per `source` and `run_at`. A run `is_ok` if any of its log rows says so."""
     by_run = log.groupBy("source", F.col("last_synced_at").alias("run_at"))

@@ -12,8 +12,8 @@ from funnelhouse.crm import deal_fields
 WON_WINDOW = timedelta(days=366)
 OVERLAP = timedelta(hours=1)
 
-# The run time of jobs that are not given one. No job reads the clock, so that running it again
-# gives the same rows; the command line passes the current time.
+# The run time of reports and trials that are not given one, so that repeating them gives the same
+# rows. It never reaches a warehouse that is kept; see `stamp_for`.
 DEFAULT_RUN_AT = datetime(2025, 7, 1, tzinfo=UTC)
 
 # The fields that the conditions of `Selection` expect as columns.
@@ -24,6 +24,11 @@ FIELDS = {
 }
 
 
+def stamp_for(run_at: datetime | None, warehouse_dir: str | None) -> datetime:
+    """The run time of a job that writes: the given one, or else the present unless it is a trial."""
+    return run_at or (DEFAULT_RUN_AT if warehouse_dir is None else datetime.now(UTC))
+
+
 def _whole_seconds_before(time: Column, duration: timedelta) -> Column:
     """The CRM takes its bounds in whole seconds."""
     return F.date_trunc("second", time - F.lit(duration))

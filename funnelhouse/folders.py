@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
 from collections.abc import Iterator
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,8 +26,17 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
+    def read_text(self, relative_path: str) -> str:
+        with closing(self._files.open(self._path.suffix(f"/{relative_path}"))) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file to the folder. Readers see all of it or none."""
+        draft, target = self._path.suffix(f"/{name}.draft"), self._path.suffix(f"/{name}")
+        with closing(self._files.create(draft)) as file:
+            file.write(text.encode())
+        if not self._files.rename(draft, target):
+            raise OSError(f"cannot create {target.toString()}")
 
     def names_descending(self, pattern: str) -> Iterator[str]:
         """The names of the children that match a glob pattern, last in text order first."""
@@ -35,15 +45,28 @@ class Location:
             yield children[index].getPath().getName()
 
 
-class TemporaryFolder(Location):
+class NewFolder(Location):
+    """A folder that this object has made, and that it alone can remove again."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(f"{path} exists already")
+        self.path = path
+        self._files.mkdirs(self._path)
+
+    def remove(self, child: str = "") -> None:
+        """Remove the folder, or only one of its children."""
+        self._files.delete(self._path.suffix(f"/{child}"), True)
+
+
+class TemporaryFolder(NewFolder):
     """A newly made folder under `parent`, which is removed when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/funnelhouse-{uuid4().hex}"
-        super().__init__(spark, self.path)
-        self._files.mkdirs(self._path)
+        super().__init__(spark, f"{parent}/funnelhouse-{uuid4().hex}")
         self._files.deleteOnExit(self._path)
 
     def remove_now(self) -> None:
-        self._files.delete(self._path, True)
+        self.remove()
         self._files.cancelDeleteOnExit(self._path)

@@ -1,4 +1,7 @@
-"""Load deals from an unfiltered change export instead of landed pages."""
+"""Load deals from an unfiltered change export instead of landed pages.
+
+Rows are stamped with `run_at`, which is the present unless it is given or the job is a trial.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -8,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.crm import deal_fields, selection
-from funnelhouse.crm.deals import resolve_optional_keys
+from funnelhouse.crm.arrivals import promote_deal_columns
+from funnelhouse.crm.deals import resolve_optional_keys, vet_deals
 from funnelhouse.crm.run_log import WORKER, RunOutcome, read_watermark
-from funnelhouse.crm.selection import DEFAULT_RUN_AT, Selection
+from funnelhouse.crm.selection import Selection, stamp_for
 from funnelhouse.functions.measures import count_with_status
 from funnelhouse.operators.lookups import attach, flag_known
 from funnelhouse.plans import steps
@@ -34,12 +38,13 @@ def sync_deals_from_export(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    run_at: datetime = DEFAULT_RUN_AT,
+    run_at: datetime | None = None,
     source: str = WORKER,
 ) -> DataFrame:
     """Run one incremental deal load against the export, log it, and return the raw deals."""
     warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
     export = InputFolder(spark, data_dir).read(tables.DEAL_EXPORT)
+    run_at = stamp_for(run_at, warehouse_dir)
     run = Selection(run_at, read_watermark(warehouse.read(tables.SYNC_LOG), source))
     with Scratch(spark) as scratch:
         batch = scratch.store(_selected_raw_deals(export, run))
@@ -48,8 +53,9 @@ def sync_deals_from_export(
             spark, lambda: steps.merge_raw_deals(warehouse, batch, scratch), counts.first
         )
     logger.info("run %s selected %d won and %d ongoing deals", run_at.isoformat(), won, ongoing)
+    steps.create_unwritten_tables(warehouse, [tables.RAW_DEALS])
     if run.watermark != run_at:
-        warehouse.append(tables.SYNC_LOG, RunOutcome(run_at).log_row(spark, source))
+        steps.log_run(warehouse, RunOutcome(run_at), source)
     return warehouse.read(tables.RAW_DEALS)
 
 
@@ -57,7 +63,7 @@ def backfill_from_export(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    run_at: datetime = DEFAULT_RUN_AT,
+    run_at: datetime | None = None,
 ) -> DataFrame:
     """Build the raw deals, the fact and the metrics afresh from the export; return the metrics.
 
@@ -65,7 +71,8 @@ def backfill_from_export(
     """
     warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
     export = InputFolder(spark, data_dir).read(tables.DEAL_EXPORT)
-    warehouse.replace(tables.RAW_DEALS, _selected_raw_deals(export, Selection(run_at)))
+    first_run = Selection(stamp_for(run_at, warehouse_dir))
+    warehouse.replace(tables.RAW_DEALS, _selected_raw_deals(export, first_run))
     with Scratch(spark) as scratch:
         raw = warehouse.read(tables.RAW_DEALS).select("id", "payload")
         good, bad = steps.sort_out_deals(warehouse, raw, scratch)
@@ -83,36 +90,47 @@ def sync_lost_deals(
     data_dir: str,
     warehouse_dir: str | None = None,
     statuses: Sequence[str] = ("lost", "paused"),
+    run_at: datetime | None = None,
 ) -> DataFrame:
-    """Merge the export's lost and paused deals into the fact, so that they stop looking ongoing.
+    """Load the export's lost and paused deals, so that they stop looking ongoing.
 
-    The worker never fetches such deals. Bad ones go to `quarantined_deals` and keep their row.
-    Run this after each load, because that takes the fact back to the raw, still ongoing, records.
-    Returns the whole fact, with each deal's `previous_status` and whether it was `refreshed`.
+    The worker never fetches such deals. They go into the raw deals and, if admitted, into the fact.
+    One with an unreadable value changes neither. It goes to `quarantined_deals`, as does a rejected
+    one. Returns the whole fact, with each deal's `previous_status`, whether it was `refreshed`, and
+    its `raw_status`.
     """
-    warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
+    warehouse, scratch = open_warehouse(spark, warehouse_dir, seed_dir=data_dir), Scratch(spark)
     export = InputFolder(spark, data_dir).read(tables.DEAL_EXPORT)
     has_status = F.col("status").isin(*statuses)
     current = current_payloads_where(export, has_status, status=deal_fields.STATUS)
+    vetted = scratch.store(vet_deals(current, warehouse))
+    readable = vetted.where("unreadable IS NULL").select("id", "payload")
+    stamped = readable.withColumn("synced_at", F.lit(stamp_for(run_at, warehouse_dir)))
+    steps.merge_raw_deals(warehouse, scratch.store(promote_deal_columns(stamped)), scratch)
+
     before = warehouse.read(tables.DEALS)
-    good, bad = steps.sort_out_deals(warehouse, current, Scratch(spark))
+    good = vetted.where("reason IS NULL").select(tables.DEALS.columns)
+    good = scratch.store(resolve_optional_keys(good, warehouse))
     side_by_side(
         spark,
-        lambda: warehouse.upsert(tables.DEALS, resolve_optional_keys(good, warehouse), keys=good),
-        lambda: warehouse.upsert(tables.QUARANTINED_DEALS, bad),
+        lambda: warehouse.upsert(tables.DEALS, good),
+        lambda: warehouse.upsert(tables.QUARANTINED_DEALS, vetted.where("reason IS NOT NULL")),
+        lambda: steps.create_unwritten_tables(warehouse, [tables.RAW_DEALS]),
     )
     fact = attach(warehouse.read(tables.DEALS), "id", before, previous_status="status")
-    return flag_known(fact, "id", good, "refreshed")
+    fact = flag_known(fact, "id", good, "refreshed")
+    return attach(fact, "id", warehouse.read(tables.RAW_DEALS), raw_status="status")
 
 
 def sync_deal_products_from_export(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    run_at: datetime = DEFAULT_RUN_AT,
+    run_at: datetime | None = None,
 ) -> DataFrame:
     """Take the raw deal-product pairs from the export's product arrays, and extend the bridge."""
     warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
     pairs = exported_product_pairs(InputFolder(spark, data_dir).read(tables.DEAL_EXPORT), warehouse)
-    steps.load_deal_products(warehouse, pairs.withColumn("synced_at", F.lit(run_at)))
+    synced_at = F.lit(stamp_for(run_at, warehouse_dir))
+    steps.load_deal_products(warehouse, pairs.withColumn("synced_at", synced_at))
     return warehouse.read(tables.DEAL_PRODUCTS)

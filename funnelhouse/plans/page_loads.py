@@ -49,6 +49,7 @@ def _sync_snapshot(
     load = partial(steps.load_dimensions, in_order=[dimension])
     listings = is_listing(dimension.resource, "all")
     warehouse = _load_and_report(spark, data_dir, warehouse_dir, listings, load)
+    steps.create_unwritten_tables(warehouse, [dimension.raw])
     times = [name for name in ("synced_at", "updated_at") if name in dimension.raw.columns]
     return dimension.normalize(warehouse).select(*dimension.typed.columns, *times)
 
@@ -103,6 +104,7 @@ def sync_funnel_stages(
     listings = is_listing("pipelines", "all") | is_listing("pipeline_stages")
     load = partial(steps.load_dimensions, in_order=[dimensions.FUNNELS, dimensions.STAGES])
     warehouse = _load_and_report(spark, data_dir, warehouse_dir, listings, load)
+    steps.create_unwritten_tables(warehouse, [tables.RAW_FUNNELS, tables.RAW_STAGES])
     return dimensions.STAGES.normalize(warehouse).select(*tables.STAGES.columns, "synced_at")
 
 
@@ -110,6 +112,7 @@ def sync_deals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
     """Merge the landed won and ongoing deals into the raw deals, and return that table."""
     listings = is_listing("deals", *arrivals.DEAL_SCOPES)
     warehouse = _load_and_report(spark, data_dir, warehouse_dir, listings, steps.load_raw_deals)
+    steps.create_unwritten_tables(warehouse, [tables.RAW_DEALS])
     return warehouse.read(tables.RAW_DEALS)
 
 

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.crm import dimensions
-from funnelhouse.crm.arrivals import DEAL_SCOPES
+from funnelhouse.crm.arrivals import DEAL_SCOPES, snapshot_arrivals
+from funnelhouse.crm.dimensions import Dimension
 from funnelhouse.crm.run_log import WORKER, read_watermark
 from funnelhouse.crm.selection import DEFAULT_RUN_AT, Selection
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder
-from funnelhouse.sources.pages import PAGE_SIZE, is_listing
+from funnelhouse.sources.pages import PAGE_SIZE, PageScan, is_listing
+
+
+def _parents(inputs: InputFolder, dimension: Dimension, landed: PageScan) -> DataFrame:
+    discovered = snapshot_arrivals(landed, dimension.resource).select("id")
+    return inputs.read_or_empty(dimension.raw).select("id").union(discovered).distinct()
 
 
 def plan_next_requests(
@@ -19,17 +25,21 @@ def plan_next_requests(
 ) -> DataFrame:
     """One row per listing that the run at `run_at` should land, with the bounds for won deals.
 
-    The listings do not depend on each other, so they can be fetched side by side. A funnel or
-    product that the run itself discovers is in the next run's plan.
+    The listings do not depend on each other, so they can be fetched side by side. A new warehouse
+    gets the nine fixed listings. Ask again once the run's funnels and products have landed: the
+    plan then also has the listings of those that the run has discovered.
     """
     inputs = InputFolder(spark, data_dir)
-    run = Selection(run_at, read_watermark(inputs.read(tables.SYNC_LOG), source))
+    run = Selection(run_at, read_watermark(inputs.read_or_empty(tables.SYNC_LOG), source))
+    is_parent = F.col("resource").isin(dimensions.FUNNELS.resource, dimensions.PRODUCTS.resource)
+    pages = inputs.read_or_empty(tables.LANDED_PAGES)
+    landed = PageScan.of(pages.where(is_parent & (F.col("run_at") == run_at)))
     fixed = [f"('{dimension.resource}', 'all')" for dimension in dimensions.SNAPSHOTS]
     fixed += [f"('deals', '{scope}')" for scope in DEAL_SCOPES]
     listings = (
         spark.sql(f"VALUES {', '.join(fixed)} AS listings(resource, scope)")
-        .union(dimensions.FUNNELS.members(inputs).selectExpr("'pipeline_stages'", "id"))
-        .union(dimensions.PRODUCTS.members(inputs).selectExpr("'deal_products'", "id"))
+        .union(_parents(inputs, dimensions.FUNNELS, landed).selectExpr("'pipeline_stages'", "id"))
+        .union(_parents(inputs, dimensions.PRODUCTS, landed).selectExpr("'deal_products'", "id"))
     )
     is_won_feed = is_listing("deals", "won")
     return listings.select(

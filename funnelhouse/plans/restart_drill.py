@@ -1,16 +1,16 @@
 """Rehearse a restart, to show that a deployment's storage lets the worker resume correctly."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.crm import run_log
 from funnelhouse.crm.run_log import WORKER, RunOutcome
-from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.plans.worker import Worker
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
+from funnelhouse.sources.tables import Table
 from funnelhouse.sources.warehouse import Warehouse
 
 _COUNTED = {
@@ -18,21 +18,19 @@ _COUNTED = {
     "deal_count": tables.DEALS,
     "deal_product_count": tables.DEAL_PRODUCTS,
 }
-_RUN_STATES = tables.SYNC_LOG.with_columns(
-    ", ".join(["watermark timestamp", *(f"{name} bigint" for name in _COUNTED)])
-)
+_STATE_COLUMNS = ", ".join(["watermark timestamp", *(f"{name} bigint" for name in _COUNTED)])
+_RUN_STATES = tables.SYNC_LOG.with_columns(_STATE_COLUMNS)
+_SIZES = Table("drill_sizes", f"last_synced_at timestamp, {_STATE_COLUMNS}", key=("last_synced_at",))
 
 
 def _state_after(warehouse: Warehouse, outcome: RunOutcome) -> DataFrame:
     """One row with the watermark and the table sizes that a run has just left."""
-    watermark, *counts = side_by_side(
-        warehouse.spark,
-        partial(run_log.read_watermark, warehouse.read(tables.SYNC_LOG), WORKER),
-        *(warehouse.read(table).count for table in _COUNTED.values()),
+    watermark = run_log.rows_of(warehouse.read(tables.SYNC_LOG), WORKER).agg(run_log.watermark())
+    return warehouse.spark.range(1, numPartitions=1).select(
+        F.lit(outcome.run_at).alias("last_synced_at"),
+        watermark.scalar().alias("watermark"),
+        *(warehouse.read(t).groupBy().count().scalar().alias(name) for name, t in _COUNTED.items()),
     )
-    state = dict(zip(_COUNTED, counts), last_synced_at=outcome.run_at, watermark=watermark)
-    columns = (F.lit(value).alias(name) for name, value in state.items())
-    return warehouse.spark.range(1, numPartitions=1).select(*columns)
 
 
 def sync_run_restart(
@@ -45,16 +43,16 @@ def sync_run_restart(
     """
     pages = InputFolder(spark, data_dir).read(tables.LANDED_PAGES)
     warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
-    users_at_start = warehouse.current_folders(tables.RAW_USERS.name)
+    users_at_start = warehouse.current_folders(tables.USERS.name)
 
     def first_step_is_written() -> bool:
-        return warehouse.current_folders(tables.RAW_USERS.name) != users_at_start
+        return warehouse.current_folders(tables.USERS.name) != users_at_start
 
     reopen = partial(open_warehouse, spark, warehouse.path, seed_dir=data_dir)
     interrupted = Worker(reopen(), should_stop=first_step_is_written)
-    starts = (interrupted, Worker(reopen()), Worker(reopen()))
-    states = [_state_after(warehouse, run) for start in starts for run in start.sync_each(pages)]
-    if not states:
-        return _RUN_STATES.empty(spark)
+    notes = open_warehouse(spark, None)
+    for start in (interrupted, Worker(reopen()), Worker(reopen())):
+        for outcome in start.sync_each(pages):
+            notes.append(_SIZES, _state_after(warehouse, outcome))
     log = run_log.rows_of(warehouse.read(tables.SYNC_LOG), WORKER)
-    return _RUN_STATES.conform(log.join(reduce(DataFrame.unionByName, states), "last_synced_at"))
+    return _RUN_STATES.conform(log.join(notes.read(_SIZES), "last_synced_at"))

@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import UTC
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from funnelhouse.crm.bridges import contact_pairs
 from funnelhouse.crm.deals import resolve_optional_keys, vet_deals
 from funnelhouse.crm.dimensions import Dimension
 from funnelhouse.crm.metrics import deal_metrics
+from funnelhouse.crm.run_log import RunOutcome
 from funnelhouse.errors import UnreadableValue
 from funnelhouse.operators import merge
 from funnelhouse.operators.lookups import keep_known
@@ -31,68 +34,89 @@ def report_listings(warehouse: Warehouse, scan: PageScan) -> None:
     sums = listings.groupBy(F.col("run_at").cast("string"), feed).agg(
         F.expr("coalesce(sum(record_count), 0)"), F.count("failure")
     )
-    _, feeds = side_by_side(
-        warehouse.spark, lambda: warehouse.patch(tables.LISTING_REPORTS, listings), sums.collect
-    )
-    for *counts, failed in sorted(feeds):
+    warehouse.upsert(tables.LISTING_REPORTS, listings)
+    for *counts, failed in sums.toLocalIterator():
         level = logging.WARNING if failed else logging.INFO
         logger.log(level, "run %s, %s: %d records received, %d failed listings", *counts, failed)
 
 
-def _first_fault(rows: DataFrame, table: Table) -> UnreadableValue | None:
-    faults = rows.where("unreadable IS NOT NULL")
-    count, first = faults.agg(F.count("*"), F.min(F.struct("id", "unreadable"))).first()
-    if not count:
-        return None
-    return UnreadableValue(
-        f"{table.name}: unreadable {first.unreadable} in {first.id} ({count} bad rows)"
-    )
+def log_run(warehouse: Warehouse, outcome: RunOutcome, source: str) -> None:
+    """Add a run to the log. Its month is written anew, so that the log stays in few folders."""
+    row = outcome.log_row(warehouse.spark, source)
+    month = outcome.run_at.astimezone(UTC).strftime("%Y-%m")
+    warehouse.rewrite(tables.SYNC_LOG, {month}, lambda rows: rows.unionByName(row).hint("rebalance"))
 
 
 def require_readable(rows: DataFrame, table: Table) -> None:
     """Raise if the column `unreadable` reports a bad value in any of these rows for the table."""
-    if fault := _first_fault(rows, table):
-        raise fault
-
+    faults = rows.where("unreadable IS NOT NULL")
+    count, first = faults.agg(F.count("*"), F.min(F.struct("id", "unreadable"))).first()
+    if count:
+        raise UnreadableValue(
+            f"{table.name}: unreadable {first.unreadable} in {first.id} ({count} bad rows)"
+        )
 
-def _merged_raw_rows(store: Store, scan: PageScan, dimension: Dimension) -> DataFrame:
-    stored = store.read(dimension.raw)
-    return merge.upsert_latest(stored, dimension.arrivals(scan), dimension.raw.key, "arrival")
 
+def load_raw_dimension(warehouse: Warehouse, scan: PageScan, dimension: Dimension) -> bool:
+    """Merge the scan's records into a dimension's raw table, and say whether there were any.
 
-def foreseen_fault(store: Store, scan: PageScan, dimension: Dimension) -> UnreadableValue | None:
-    """What typing a dimension with a strict column would raise once the scan is loaded into it."""
-    merged = _merged_raw_rows(store, scan, dimension)
-    return _first_fault(dimension.type_rows(merged), dimension.typed)
+    Ids not sent again stay. Without records nothing is written.
+    """
+    arrived = dimension.arrivals(scan)
+    if arrived.isEmpty():
+        return False
+    stored = warehouse.read(dimension.raw)
+    warehouse.replace(dimension.raw, merge.upsert_latest(stored, arrived, ["id"], "arrival"))
+    return True
 
 
-def load_raw_dimension(warehouse: Warehouse, scan: PageScan, dimension: Dimension) -> None:
-    """Merge the scan's records into a dimension's raw table. Ids not sent again stay."""
-    warehouse.replace(dimension.raw, _merged_raw_rows(warehouse, scan, dimension))
+def _readable_rows(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
+    typed = dimension.normalize(warehouse)
+    if dimension.strict:
+        require_readable(typed, dimension.typed)
+    return typed
 
 
 def type_dimension(warehouse: Warehouse, dimension: Dimension) -> None:
     """Rebuild a typed table from all raw rows. An unreadable value raises before it is touched."""
-    typed = dimension.normalize(warehouse)
-    if dimension.strict:
-        require_readable(typed, dimension.typed)
-    warehouse.replace(dimension.typed, typed)
+    warehouse.replace(dimension.typed, _readable_rows(warehouse, dimension))
+
+
+def _has_been_typed(warehouse: Warehouse, dimension: Dimension) -> bool:
+    """A typed table that no run has got to yet is written too, but without its raw table's rows."""
+    if not warehouse.is_written(dimension.typed):
+        return False
+    return not warehouse.read(dimension.typed).isEmpty() or dimension.members(warehouse).isEmpty()
 
 
 def load_dimensions(warehouse: Warehouse, scan: PageScan, in_order: Sequence[Dimension]) -> None:
-    """Load and type one dimension after the other."""
+    """Store the raw rows of dimensions that depend on each other, and then type them in order.
+
+    If nothing arrived, a typed table stays, but a stored unreadable value still raises.
+    """
+    loads = (partial(load_raw_dimension, warehouse, scan, dimension) for dimension in in_order)
+    has_changed = any(side_by_side(warehouse.spark, *loads))
     for dimension in in_order:
-        load_raw_dimension(warehouse, scan, dimension)
-        type_dimension(warehouse, dimension)
+        typed = _readable_rows(warehouse, dimension)
+        if has_changed or not _has_been_typed(warehouse, dimension):
+            warehouse.replace(dimension.typed, typed)
 
 
 def merge_raw_deals(warehouse: Warehouse, written_batch: DataFrame, scratch: Scratch) -> None:
-    """Upsert a run's raw deals so that the stored payloads are copied but not shuffled."""
-    # Every run sends all ongoing deals, so it mostly replaces what the run before it loaded.
-    stored = warehouse.read(tables.RAW_DEALS)
-    is_of_last_load = F.col("synced_at") == stored.agg(F.max("synced_at")).scalar()
-    merged = merge.upsert_predicted(stored, written_batch, is_of_last_load, scratch)
-    warehouse.replace(tables.RAW_DEALS, merged)
+    """Upsert raw deals. Only the touched partitions are copied, and no stored payload is shuffled."""
+    if written_batch.isEmpty():
+        return
+
+    def merged(stored: DataFrame) -> DataFrame:
+        # A batch of ongoing deals has them all, so it mostly replaces those of the load before it.
+        is_ongoing = F.col("status") == "ongoing"
+        is_of_last_load = F.col("synced_at") == stored.agg(F.max("synced_at")).scalar()
+        has_ongoing = written_batch.agg(F.bool_or(is_ongoing)).scalar()
+        is_expected = is_ongoing & is_of_last_load & has_ongoing
+        return merge.upsert_predicted(stored, written_batch, is_expected, scratch)
+
+    parts = warehouse.parts_touched_by(tables.RAW_DEALS, written_batch)
+    warehouse.rewrite(tables.RAW_DEALS, parts, merged)
 
 
 def load_raw_deals(warehouse: Warehouse, scan: PageScan) -> None:
@@ -118,7 +142,8 @@ def update_fact(warehouse: Warehouse, vetted: DataFrame) -> None:
     """Merge the admitted deals into the fact. An unreadable value raises before it is touched."""
     admitted = vetted.where("is_admitted")
     require_readable(admitted, tables.DEALS)
-    warehouse.upsert(tables.DEALS, resolve_optional_keys(admitted, warehouse), keys=admitted)
+    fact, resolved = warehouse.read(tables.DEALS), resolve_optional_keys(admitted, warehouse)
+    warehouse.replace(tables.DEALS, merge.upsert(fact, resolved, ["id"], keys=admitted))
 
 
 def sort_out_deals(
@@ -155,15 +180,15 @@ def load_deal_products(warehouse: Warehouse, pairs: DataFrame) -> None:
     extend_product_bridge(warehouse, warehouse.read(tables.RAW_DEAL_PRODUCTS))
 
 
-def publish_metrics(warehouse: Warehouse, metrics: DataFrame) -> None:
-    """Write the metrics, then point the view `deal_metrics` at them.
+def refresh_metrics(warehouse: Warehouse) -> None:
+    """Recompute the metrics from the whole fact. Readers get the previous ones until that is done."""
+    warehouse.replace(tables.DEAL_METRICS, deal_metrics(warehouse.read(tables.DEALS), warehouse))
+
 
-    Readers keep getting the previous metrics until the new ones are complete.
-    """
-    warehouse.replace(tables.DEAL_METRICS, metrics)
-    warehouse.point_view_at(tables.DEAL_METRICS.name, warehouse.read(tables.DEAL_METRICS))
+def create_unwritten_tables(warehouse: Warehouse, wanted: Sequence[Table]) -> None:
+    """Give these tables their files, also those that no run has got to."""
 
+    def create(table: Table) -> None:
+        warehouse.replace(table, warehouse.read(table))
 
-def refresh_metrics(warehouse: Warehouse) -> None:
-    """Recompute the metrics from the whole fact, and publish them."""
-    publish_metrics(warehouse, deal_metrics(warehouse.read(tables.DEALS), warehouse))
+    side_by_side(warehouse.spark, *(partial(create, each) for each in warehouse.unwritten(wanted)))

@@ -71,9 +71,7 @@ def refresh_view(warehouse: Warehouse, name: str, definition: ViewDefinition) ->
     typed = TypedTables(warehouse)
     rows = typed.sql(definition) if isinstance(definition, str) else definition(typed)
     warehouse.publish(name, rows)
-    published = warehouse.read_published(name)
-    warehouse.point_view_at(name, published)
-    return published
+    return warehouse.read_published(name)
 
 
 def refresh_custom_view(

@@ -31,7 +31,6 @@ from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.pages import CHILD_RESOURCES, PageScan, is_listing
-from funnelhouse.sources.tables import Store
 from funnelhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -54,27 +53,19 @@ def _is_vital() -> Column:
     return reduce(or_, (is_listing(*listing) for listing in _VITAL_LISTINGS))
 
 
-def _foresee(store: Store, scan: PageScan) -> tuple[set[str], DataFault | None]:
-    """The resources that a run gets to load, and the fault that keeps it from the rest, if any.
+def _reached(scan: PageScan) -> tuple[set[str], FailedListing | None]:
+    """The resources that precede the run's first failed listing, and that failure, if any.
 
     Knowing this beforehand lets the loads run side by side, with the result they have in order.
     """
-    failed, bad_users, bad_funnels = side_by_side(
-        scan.pages.sparkSession,
-        scan.where(_is_vital()).failed_listings().collect,
-        partial(steps.foreseen_fault, store, scan, dimensions.USERS),
-        partial(steps.foreseen_fault, store, scan, dimensions.FUNNELS),
-    )
+    failed = scan.where(_is_vital()).failed_listings().collect()
     failures = {(row.resource, row.scope): row.failure for row in failed}
-    unreadable = {"users": bad_users, "pipelines": bad_funnels}
     reached = set()
     for resource, scope in _VITAL_LISTINGS:
         if failure := failures.get((resource, scope)):
             return reached, FailedListing(f"listing {resource} ({scope}) failed: {failure}")
         reached.add(resource)
-        if fault := unreadable.get(resource):
-            return reached, fault
-    return reached | {"pipeline_stages"}, None
+    return reached, None
 
 
 class _Stopped(Exception):
@@ -87,9 +78,6 @@ class Worker:
     `should_stop` is asked between steps. Once it says so, the worker leaves its run unlogged.
     """
 
-    # A long backlog is scanned in portions, which bounds the scratch space that it takes.
-    runs_per_scan = 48
-
     def __init__(
         self,
         warehouse: Warehouse,
@@ -107,24 +95,14 @@ class Worker:
 
     def sync_each(self, pages: DataFrame) -> Iterator[RunOutcome]:
         """Like `sync`, but hand over each outcome as soon as it is logged."""
-        pending = self._pending_runs(pages)
+        log = self._warehouse.read(tables.SYNC_LOG)
+        logger.info("the watermark is %s", run_log.read_watermark(log, self._source))
         try:
-            for start in range(0, len(pending), self.runs_per_scan):
-                yield from self._sync_runs(pages, pending[start : start + self.runs_per_scan])
+            for runs in run_log.unlogged_runs(pages, log, self._source):
+                yield from self._sync_runs(pages, runs)
         except _Stopped:
             logger.warning("stopped inside a run, which the next start will do again")
-        self._create_unwritten_tables()
-
-    def _pending_runs(self, pages: DataFrame) -> list[datetime]:
-        log = self._warehouse.read(tables.SYNC_LOG)
-        unlogged = run_log.not_logged(pages.select("run_at").distinct(), log, self._source)
-        rows, watermark = side_by_side(
-            self._spark,
-            unlogged.select(F.unix_micros("run_at")).collect,
-            partial(run_log.read_watermark, log, self._source),
-        )
-        logger.info("%d run(s) to load; the watermark is %s", len(rows), watermark)
-        return sorted(run_log.from_micros(row[0]) for row in rows)
+        steps.create_unwritten_tables(self._warehouse, tables.CORE_TABLES)
 
     def _sync_runs(self, pages: DataFrame, runs: list[datetime]) -> Iterator[RunOutcome]:
         is_read = _is_vital() | F.col("resource").isin(*CHILD_RESOURCES)
@@ -149,24 +127,27 @@ class Worker:
         except DataFault as fault:
             outcome = RunOutcome(run_at, str(fault))
             logger.error("run %s ended as an error: %s", run_at.isoformat(), fault)
-        self._warehouse.append(tables.SYNC_LOG, outcome.log_row(self._spark, self._source))
+        steps.log_run(self._warehouse, outcome, self._source)
         return outcome
 
     def _write_tables(self, scan: PageScan) -> None:
-        """Do one run's steps in four waves: raw tables, typing, the fact, and what follows it."""
+        """Do one run's steps in four waves: users, the other resources, the fact, and the rest."""
         warehouse = self._warehouse
-        reached, fault = _foresee(warehouse, scan)
-        loaded = [dimension for dimension in dimensions.ALL if dimension.resource in reached]
-        loads = [partial(steps.load_raw_dimension, warehouse, scan, each) for each in loaded]
-        if "deals" in reached:
-            loads.append(partial(steps.load_raw_deals, warehouse, scan))
-        self._wave(*loads)
-
-        typings = [partial(steps.type_dimension, warehouse, each) for each in loaded]
-        if fault:
-            self._wave(*typings)
-            raise fault
-        *_, vetted = self._wave(*typings, partial(steps.vet_raw_deals, warehouse, scan.scratch))
+        reached, failure = _reached(scan)
+        loads = {
+            dimension.resource: partial(steps.load_dimensions, warehouse, scan, [dimension])
+            for dimension in dimensions.SNAPSHOTS
+        }
+        with_stages = [dimensions.FUNNELS, dimensions.STAGES]
+        loads["pipelines"] = partial(steps.load_dimensions, warehouse, scan, with_stages)
+        loads["deals"] = partial(steps.load_raw_deals, warehouse, scan)
+        # Only users and funnels can hold an unreadable value, and those come first and last.
+        for wave in (reached & {"users"}, reached - {"users"}):
+            self._wave(*(loads[resource] for resource in wave))
+        if failure:
+            raise failure
+
+        vetted = steps.vet_raw_deals(warehouse, scan.scratch)
         self._wave(partial(steps.update_fact, warehouse, vetted))
 
         deals_in_fact = keep_known(vetted, "id", warehouse.read(tables.DEALS))
@@ -182,15 +163,6 @@ class Worker:
         self._stop_if_asked()
         return results
 
-    def _create_unwritten_tables(self) -> None:
-        """Give every table its files, also those that no run has got to."""
-
-        def create(table: tables.Table) -> None:
-            self._warehouse.replace(table, self._warehouse.read(table))
-
-        unwritten = self._warehouse.unwritten(tables.CORE_TABLES)
-        side_by_side(self._spark, *(partial(create, table) for table in unwritten))
-
     def _stop_if_asked(self) -> None:
         if self._should_stop():
             raise _Stopped

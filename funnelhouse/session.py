@@ -10,13 +10,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Of two JSON members with one name, the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# These change no result, so a session that has a value of its own keeps it.
+PREFERRED_SETTINGS = {
     # Unlike the default encoding, this one lets filters on times skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A page can exceed 100 KB, so the default of 4096 rows at a time could take 400 MB per task.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Lookups rely on Spark to split the partition of a hot owner, organization or product.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -31,23 +31,30 @@ START_SETTINGS = {
 }
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves unset, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the jobs rely on to a running session."""
+    """Apply the settings that the jobs rely on. They stay, since results are computed lazily."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    prefer(spark, PREFERRED_SETTINGS)
     return spark
 
 
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within a block, use these values for the settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Like `prefer`, but only within a block."""
+    applied = prefer(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 

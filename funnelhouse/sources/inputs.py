@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.folders import Location
 from funnelhouse.scratch import Scratch
-from funnelhouse.session import configure
+from funnelhouse.session import configure, prefer
 from funnelhouse.sources import tables
 from funnelhouse.sources.tables import Table
 from funnelhouse.sources.warehouse import Warehouse
@@ -17,7 +17,11 @@ FORMAT_BY_SUFFIX = {".parquet": "parquet", ".jsonl": "json", ".json": "json"}
 # A damaged line must stop the read. By default it would become a row of nulls.
 _READ_OPTIONS = {"mode": "FAILFAST"}
 
-_FILE_NAMES = {"deals": "stored_deals", "deal_products": "stored_deal_products"}
+_FILE_NAMES = {
+    tables.DEALS.name: "stored_deals",
+    tables.DEAL_PRODUCTS.name: "stored_deal_products",
+    tables.RAW_STAGES.name: "raw_stages",
+}
 RAW_LOOKUPS = Table(
     "raw_lookups",
     "id string, resource string, payload string, synced_at timestamp, updated_at timestamp",
@@ -41,12 +45,19 @@ def _existing(spark: SparkSession, path: str) -> Location:
     return location
 
 
+def _session_for(spark: SparkSession, table: Table) -> SparkSession:
+    if table == tables.LANDED_PAGES:
+        # A page can exceed 100 KB, so the default of 4096 rows at a time could take 400 MB per task.
+        prefer(spark, {"spark.sql.parquet.columnarReaderBatchSize": "512"})
+    return configure(spark)
+
+
 def read_files(
     spark: SparkSession, path: str, table: Table, file_format: str | None = None
 ) -> DataFrame:
     """Read a file or folder. Without `file_format`, the path's suffix decides."""
     _existing(spark, path)
-    return configure(spark).read.load(
+    return _session_for(spark, table).read.load(
         path, file_format or _format_of(path), table.schema, **_READ_OPTIONS
     )
 
@@ -69,7 +80,7 @@ def stream_files(
     # position. Spark delivers partition columns last, so that is where they must be declared.
     columns = sorted(table.columns, key=lambda name: name in table.partition_by)
     schema = ", ".join(f"{name} {table.types[name]}" for name in columns)
-    stream = configure(spark).readStream.load(path, file_format, schema, **options)
+    stream = _session_for(spark, table).readStream.load(path, file_format, schema, **options)
     return stream.select(table.columns)
 
 
@@ -77,9 +88,9 @@ class InputFolder:
     """A read-only folder with one file or subfolder per table, such as `raw_deals.parquet`.
 
     Beside the landed pages and the deal export it holds a dump of an existing warehouse. There
-    the fact and the product bridge are called `stored_deals` and `stored_deal_products`, and
-    the raw funnels, sources and campaigns share the file `raw_lookups`. The folder may also be a
-    warehouse itself, whose tables then take precedence.
+    the fact and the product bridge are called `stored_deals` and `stored_deal_products`, the raw
+    stages `raw_stages`, and the raw funnels, sources and campaigns share the file `raw_lookups`.
+    The folder may also be a warehouse itself, whose tables then take precedence.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -95,6 +106,14 @@ class InputFolder:
             return self.read(RAW_LOOKUPS).where(of_resource).select(table.columns)
         return read_files(self.spark, self._find(table), table)
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """Like `read`, for a folder that may be a warehouse which nothing has been loaded into."""
+        _existing(self.spark, self.path)
+        try:
+            return self.read(table)
+        except FileNotFoundError:
+            return table.empty(self.spark)
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         return stream_files(self.spark, self._find(table), table, files_per_batch=files_per_batch)
 

@@ -2,33 +2,57 @@
 
 A fetcher ends a run by landing a *seal*: one more page, of the resource `seal`, whose body is
 `{"page_count": n}`. The run is complete once that many distinct pages are there, whether the seal
-came before or after them. Runs become complete in order, so a seal also vouches for earlier runs.
+came before or after them. Runs load in order, so all that follow an incomplete run wait with it.
 """
 
+import logging
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.crm.run_log import from_micros
 from funnelhouse.sources.pages import PAGE, is_listing
 
+logger = logging.getLogger(__name__)
+
 SEAL = "seal"
 
 
-def _page_counts(pages: DataFrame) -> DataFrame:
-    distinct_pages = pages.where(~is_listing(SEAL)).select(PAGE).distinct()
-    return distinct_pages.groupBy("run_at").agg(F.count("*").alias("page_count"))
+def page_headers(pages: DataFrame) -> DataFrame:
+    """Each page's place without its body. A seal keeps its `page_count`."""
+    announced = F.expr("from_json(body, 'page_count bigint').page_count")
+    return pages.select(*PAGE, F.when(is_listing(SEAL), announced).alias("page_count"))
+
+
+def _page_counts(headers: DataFrame, name: str) -> DataFrame:
+    distinct_pages = headers.select(PAGE).distinct()
+    return distinct_pages.groupBy("run_at").agg(F.count_if(~is_listing(SEAL)).alias(name))
+
 
+def implied_seals(headers: DataFrame) -> DataFrame:
+    """The `run_at` and `page_count` of runs to which the caller knows that nothing will be added."""
+    return _page_counts(headers, "page_count")
 
-def complete_runs(pages: DataFrame, final_pages: DataFrame | None = None) -> Column | None:
-    """A condition that is true for the pages of complete runs, or None if there is no such run.
 
-    `final_pages` are landed pages to which nothing will be added. Their runs need no seal.
-    """
-    expected = pages.where(is_listing(SEAL)).selectExpr(
-        "run_at", "from_json(body, 'page_count bigint').page_count AS page_count"
+def first_incomplete_run(headers: DataFrame, more_seals: DataFrame | None = None) -> datetime | None:
+    """The oldest run that has no seal, or fewer pages than one of its seals says, if any."""
+    seals = headers.select("run_at", "page_count")
+    runs = (
+        (seals if more_seals is None else seals.unionByName(more_seals))
+        .unionByName(_page_counts(headers, "arrived"), allowMissingColumns=True)
+        .groupBy("run_at")
+        .agg(F.expr("coalesce(max(arrived), 0) >= max(page_count) AS is_complete"))
     )
-    if final_pages is not None:
-        expected = expected.unionByName(_page_counts(final_pages))
-    counts = expected.toDF("run_at", "expected").join(_page_counts(pages), "run_at", "left")
-    complete = counts.where("coalesce(page_count, 0) >= expected")
-    last = complete.agg(F.unix_micros(F.max("run_at"))).first()[0]
-    return None if last is None else F.col("run_at") <= F.timestamp_micros(F.lit(last))
+    incomplete = runs.where("is_complete IS NOT TRUE")
+    micros, count = incomplete.agg(F.unix_micros(F.min("run_at")), F.count("*")).first()
+    if not count:
+        return None
+    first = from_micros(micros)
+    logger.warning("%d run(s) lack pages or a seal; all from %s on wait", count, first.isoformat())
+    return first
+
+
+def is_before(column: str, run_at: datetime | None) -> Column:
+    """Whether a time precedes a result of `first_incomplete_run`."""
+    return F.lit(True) if run_at is None else F.col(column) < run_at

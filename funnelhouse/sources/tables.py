@@ -11,17 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelhouse.functions.casts import MONEY
 
 
+def month_part(time: str) -> str:
+    """A partition per month, so that writes about recent rows leave the older ones alone."""
+    return f"coalesce(date_format({time}, 'yyyy-MM'), 'undated')"
+
+
+def quarter_part(time: str) -> str:
+    """Like `month_part`, for narrow rows that would make too small files by month."""
+    return f"coalesce(date_format({time}, 'yyyy-QQQ'), 'undated')"
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name, its columns as `name type, ...`, and the columns that identify a row.
 
-    An input's files may lie in `column=value` subfolders of the columns `partition_by`.
+    An input's files may lie in `column=value` subfolders of the columns `partition_by`. In the
+    warehouse, the SQL expression `part` names a row's partition, of which there should be few.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ("id",)
     partition_by: tuple[str, ...] = ()
+    part: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -71,10 +83,12 @@ RAW_CAMPAIGNS = Table("raw_campaigns", _RAW)
 RAW_ORGANIZATIONS = Table("raw_organizations", _RAW)
 RAW_CONTACTS = Table("raw_contacts", _RAW)
 RAW_FUNNELS = Table("raw_pipelines", _RAW_DATED)
-RAW_STAGES = Table("raw_stages", f"{_RAW_DATED}, pipeline_id string")
+RAW_STAGES = Table("raw_pipeline_stages", f"{_RAW_DATED}, pipeline_id string")
 RAW_DEALS = Table(
     "raw_deals",
     f"{_RAW_DATED}, status string, pipeline_id string, stage_id string, owner_id string",
+    # Every run sends all ongoing deals again. The others mostly stay as they were last loaded.
+    part=f"if(status = 'ongoing', 'ongoing', {month_part('synced_at')})",
 )
 RAW_DEAL_PRODUCTS = Table(
     "raw_deal_products",
@@ -98,6 +112,7 @@ DEALS = Table(
     f"{_NAMED}, status string, pipeline_id string, stage_id string, owner_id string, "
     f"won_at timestamp, created_at timestamp, updated_at timestamp, amount {MONEY}, "
     "source_id string, campaign_id string, organization_id string",
+    part=quarter_part("created_at"),
 )
 DEAL_PRODUCTS = Table(
     "deal_products", "deal_id string, product_id string", key=("deal_id", "product_id")
@@ -116,12 +131,14 @@ SYNC_LOG = Table(
     "sync_log",
     "source string, last_synced_at timestamp, status string, error_message string",
     key=("source", "last_synced_at", "status"),
+    part=month_part("last_synced_at"),
 )
 LISTING_REPORTS = Table(
     "listing_reports",
     "run_at timestamp, resource string, scope string, page_count bigint, record_count bigint, "
     "failure string",
     key=("run_at", "resource", "scope"),
+    part="date_format(run_at, 'yyyy-MM-dd')",
 )
 QUARANTINED_DEALS = Table(
     "quarantined_deals",

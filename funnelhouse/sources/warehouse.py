@@ -1,30 +1,37 @@
 """Write tables as plain Parquet without ever changing a file that someone may be reading.
 
-Every write goes to a new numbered folder under the table's name, and counts once Spark has put
-its `_SUCCESS` file there:
+Every write goes to a new numbered folder under the table's name. It ends by putting there the
+list of all folders that now make up the table:
 
-    deals/00000007-full      the whole table
-    deals/00000008-patch     rows that replace those with the same key
-    sync_log/00000031-more   further rows
+    users/00000007/                      a table that is written whole
+    raw_deals/00000001/part=2025-03/     a partition that no later write had to touch
+    raw_deals/00000009/part=ongoing/
+    raw_deals/00000009/_FOLDERS          names the two folders above
 
-A table is its newest full folder together with the folders after it. A write that dies half
-way is never seen, and a DataFrame keeps showing the table as it was when it was read. One job
-at a time may write a table.
+The listed folders hold each row once, so any Parquet reader can read them. A write that dies half
+way is never seen, and a DataFrame keeps showing the table as it was when it was read. One job at a
+time may write a table.
 """
 
 import os
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.errors import MissingSetting
-from funnelhouse.folders import Location
+from funnelhouse.folders import Location, NewFolder
 from funnelhouse.operators import merge
 from funnelhouse.session import configure
 from funnelhouse.sources import tables
 from funnelhouse.sources.tables import Store, Table
 
+_LIST = "_FOLDERS"
+_NUMBERED = "[0-9]" * 8
+# The one partition of a table that declares none.
+_WHOLE = ""
+
 # The tables that hold history. Every run derives the others anew.
 _SEEDED = {table.name for table in tables.RAW_TABLES if table != tables.RAW_DEAL_PRODUCTS} | {
     tables.DEALS.name,
@@ -33,6 +40,10 @@ _SEEDED = {table.name for table in tables.RAW_TABLES if table != tables.RAW_DEAL
 }
 
 
+def _part_of(folder: str) -> str:
+    return folder.partition("/part=")[2]
+
+
 class Warehouse:
     """The tables under one folder.
 
@@ -40,99 +51,121 @@ class Warehouse:
     one they start empty.
     """
 
-    # A table is written in full again when it is small, when its patches have reached a share
-    # of its size, or when it is spread over many folders.
-    small_table_bytes = 128 << 20
-    max_patch_share = 0.25
-    max_folders = 100
-
     def __init__(self, spark: SparkSession, path: str, seed: Store | None = None):
         if not path:
             raise MissingSetting("the warehouse folder is not set")
         self.spark = configure(spark)
         self.path = os.fspath(path).rstrip("/")
         self._seed = seed
+        self._own_folders: dict[tuple[str, str], NewFolder] = {}
 
     def is_written(self, table: Table) -> bool:
-        return bool(self.current_folders(table.name))
+        return bool(self._listed(table.name))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it stands now."""
-        folders = self.current_folders(table.name)
-        if not folders:
+    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as it stands now, or at least its rows in the given partitions."""
+        if not (listed := self._listed(table.name)):
             return self._starting_rows(table)
-        reader = self.spark.read.schema(table.schema)
-        if not any(folder.endswith("-patch") for folder in folders):
-            return reader.parquet(*folders)
-        patches = reader.parquet(*folders[1:]).withColumn("file", F.col("_metadata.file_path"))
-        latest = merge.latest_per_key(patches, table.key, "file").drop("file")
-        return merge.upsert(reader.parquet(folders[0]), latest, table.key)
+        folders = [folder for folder in listed if parts is None or _part_of(folder) in parts]
+        if not folders:
+            return table.empty(self.spark)
+        return self.spark.read.schema(table.schema).parquet(*self._paths(table.name, folders))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole table, even if there are none."""
-        self.publish(table.name, table.conform(rows))
-
-    def upsert(self, table: Table, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Insert or replace rows by key and write the merged table. Suits large batches."""
-        self.replace(table, merge.upsert(self.read(table), rows, table.key, keys))
-
-    def patch(self, table: Table, rows: DataFrame) -> None:
-        """Insert or replace rows by key, mostly writing only them. Suits frequent small batches."""
-        if self._is_due_for_rewrite(table):
-            self.upsert(table, rows)
-        else:
-            self._write(table.name, table.conform(rows), "patch")
+        self._write(table.name, table.conform(rows), table.part)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
-        if 0 < len(self.current_folders(table.name)) < self.max_folders:
-            self._write(table.name, table.conform(rows), "more")
-        else:
-            self.replace(table, self.read(table).unionByName(table.conform(rows)))
+        self.rewrite(table, (), lambda stored: stored.unionByName(table.conform(rows)))
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Insert or replace rows by key. They are read several times, so they should be stored."""
+        parts = self.parts_touched_by(table, rows)
+        self.rewrite(table, parts, lambda stored: merge.upsert(stored, rows, table.key))
 
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is new. Doing so twice changes nothing."""
         self.append(table, merge.absent_from(self.read(table), rows, table.key))
 
+    def rewrite(
+        self, table: Table, parts: Collection[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Put `change` of the rows of some partitions in their place. The others are not copied."""
+        kept = [folder for folder in self._listed(table.name) if _part_of(folder) not in parts]
+        self._write(table.name, table.conform(change(self.read(table, parts))), table.part, kept)
+
+    def parts_touched_by(self, table: Table, rows: DataFrame) -> set[str]:
+        """The partitions that these rows belong to, or in which their keys are stored now."""
+        if table.part is None or not self.is_written(table):
+            return {_WHOLE}
+        replaced = merge.touched_by(rows, self.read(table), table.key)
+        parts = replaced.selectExpr(table.part).union(rows.selectExpr(table.part))
+        return {part for (part,) in parts.distinct().collect()}
+
+    def compact(self, table: Table) -> None:
+        """Gather each partition that appends have spread over several folders in one."""
+        spread = Counter(map(_part_of, self._listed(table.name)))
+        if parts := {part for part, folder_count in spread.items() if folder_count > 1}:
+            self.rewrite(table, parts, lambda rows: rows)
+
     def publish(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table of that name, whatever their schema."""
-        self._write(name, rows, "full")
+        self._write(name, rows)
 
     def read_published(self, name: str) -> DataFrame:
-        """A table written by `publish`, with the schema found in its files."""
+        """A written table, with the schema found in its files."""
         return self.spark.read.parquet(*self.current_folders(name))
 
     def point_view_at(self, name: str, rows: DataFrame) -> None:
-        """Let SQL readers find a published table, as read into `rows`, under its name.
+        """Let SQL readers find a written table, as read into `rows`, under its name.
 
-        The view is the session's own. If the setting `spark.funnelhouse.viewDatabase` names a
-        database, there is also one in the catalog, for the readers of other sessions.
+        Every write does this. The view is the session's own. If the setting
+        `spark.funnelhouse.viewDatabase` names a database, there is also one in the catalog, for
+        the readers of other sessions.
         """
         rows.createOrReplaceTempView(name)
         if database := self.spark.conf.get("spark.funnelhouse.viewDatabase", None):
-            [folder] = self.current_folders(name)
-            files = f"parquet.`{Location(self.spark, folder).absolute()}`"
+            files = f"parquet.`{self._location(name).absolute()}/{{{','.join(self._listed(name))}}}`"
             self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT * FROM {files}")
 
     def unwritten(self, wanted: Iterable[Table]) -> list[Table]:
         return [table for table in wanted if not self.is_written(table)]
 
+    def table_names(self) -> list[str]:
+        names = Location(self.spark, self.path).names_descending("[a-zA-Z]*")
+        return sorted(name for name in names if self._listed(name))
+
     def current_folders(self, name: str) -> list[str]:
-        """The folders that make up the table now, oldest first."""
-        location = self._location(name)
-        folders = []
-        for folder in self._folders(location):
-            if location.holds(f"{folder}/_SUCCESS"):
-                folders.insert(0, f"{self.path}/{name}/{folder}")
-                if folder.endswith("-full"):
-                    break
-        return folders
+        """The folders that make up the table now."""
+        return self._paths(name, self._listed(name))
 
     def superseded_folders(self, name: str) -> list[str]:
         """The folders that only earlier readers still use, for a retention policy to expire."""
-        oldest_current = min(self.current_folders(name), default="")
-        paths = (f"{self.path}/{name}/{folder}" for folder in self._folders(self._location(name)))
-        return sorted(path for path in paths if path < oldest_current)
+        location = self._location(name)
+        newest = self._newest_write(location)
+        listed = set(self._listed_by(location, newest))
+        in_use, superseded = {folder.partition("/")[0] for folder in listed}, []
+        for write in (write for write in location.names_descending(_NUMBERED) if write < newest):
+            if write in in_use:
+                parts = self._location(f"{name}/{write}").names_descending("part=*")
+                superseded += {f"{write}/{part}" for part in parts} - listed
+            else:
+                superseded.append(write)
+        return self._paths(name, sorted(superseded))
+
+    def free_superseded(self) -> None:
+        """Remove the superseded folders that this object wrote. Their readers must have finished.
+
+        What earlier processes wrote is never removed, only listed.
+        """
+        for name in {name for name, _ in self._own_folders}:
+            for path in self.superseded_folders(name):
+                write, _, part = path.removeprefix(f"{self.path}/{name}/").partition("/")
+                if own := self._own_folders.get((name, write)):
+                    own.remove(part)
+                    if not part:
+                        del self._own_folders[name, write]
 
     def checkpoint_folder(self, stream_name: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress."""
@@ -148,19 +181,37 @@ class Warehouse:
     def _location(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _paths(self, name: str, folders: Iterable[str]) -> list[str]:
+        return [f"{self.path}/{name}/{folder}" for folder in folders]
+
     @staticmethod
-    def _folders(location: Location) -> Iterator[str]:
-        return location.names_descending("[0-9]*-*")
-
-    def _is_due_for_rewrite(self, table: Table) -> bool:
-        folders = self.current_folders(table.name)
-        if not 0 < len(folders) < self.max_folders:
-            return True
-        full, *patches = (Location(self.spark, folder).size_in_bytes() for folder in folders)
-        return full < self.small_table_bytes or sum(patches) > self.max_patch_share * full
-
-    def _write(self, name: str, rows: DataFrame, kind: str) -> None:
-        newest = next(self._folders(self._location(name)), "0")
-        number = int(newest.partition("-")[0]) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}/{number:08d}-{kind}")
+    def _newest_write(location: Location) -> str:
+        writes = location.names_descending(_NUMBERED)
+        return next((write for write in writes if location.holds(f"{write}/{_LIST}")), "")
+
+    @staticmethod
+    def _listed_by(location: Location, write: str) -> list[str]:
+        return location.read_text(f"{write}/{_LIST}").splitlines() if write else []
+
+    def _listed(self, name: str) -> list[str]:
+        location = self._location(name)
+        return self._listed_by(location, self._newest_write(location))
+
+    def _write(
+        self, name: str, rows: DataFrame, part: str | None = None, kept: Collection[str] = ()
+    ) -> None:
+        write = f"{int(next(self._location(name).names_descending(_NUMBERED), '0')) + 1:08d}"
+        folder = self._own_folders[name, write] = NewFolder(self.spark, f"{self.path}/{name}/{write}")
+        if part is None:
+            rows.write.parquet(folder.path, mode="append")
+            listed = [*kept, write]
+        else:
+            rows.withColumn("part", F.expr(part)).write.parquet(folder.path, "append", ["part"])
+            listed = [*kept, *(f"{write}/{new}" for new in folder.names_descending("part=*"))]
+        if not listed:
+            # Readers of an empty table still need a file with its schema.
+            rows.limit(0).write.parquet(f"{folder.path}/part=none")
+            listed = [f"{write}/part=none"]
+        folder.write_text(_LIST, "".join(f"{each}\n" for each in listed))
+        files = self.spark.read.schema(rows.schema).parquet(*self._paths(name, listed))
+        self.point_view_at(name, files)

@@ -12,9 +12,9 @@ from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.export import versions
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
-from funnelhouse.sources.tables import Table
+from funnelhouse.sources.tables import Table, month_part, quarter_part
 from funnelhouse.sources.warehouse import Warehouse
-from funnelhouse.streaming.follow import UNTIL_USED_UP, Pace, append_once, follow, not_before
+from funnelhouse.streaming.follow import UNTIL_USED_UP, Pace, append_once, follow
 
 STATUS_CHANGES = Table(
     "status_changes",
@@ -22,7 +22,12 @@ STATUS_CHANGES = Table(
     f"amount {MONEY}",
     key=("seq",),
 )
-LAST_STATUSES = Table("last_statuses", "deal_id string, seq bigint, status string", ("deal_id",))
+LAST_STATUSES = Table(
+    "last_statuses",
+    "deal_id string, seq bigint, received_at timestamp, status string",
+    key=("deal_id",),
+    part=quarter_part("received_at"),
+)
 
 DEAL_ACTIVITY = Table(
     "deal_activity",
@@ -34,6 +39,7 @@ DEAL_EDITS = Table(
     "deal_edits",
     "seq bigint, deal_id string, activity_date date, pipeline_id string, is_late boolean",
     key=("seq",),
+    part=month_part("activity_date"),
 )
 
 
@@ -56,7 +62,7 @@ def record_status_changes(warehouse: Warehouse, batch: DataFrame) -> None:
         )
         append_once(warehouse, STATUS_CHANGES, changes, batch=arrived)
         statuses = LAST_STATUSES.conform(ordered.rows)
-        warehouse.patch(LAST_STATUSES, latest_per_key(statuses, ["deal_id"], "seq"))
+        warehouse.upsert(LAST_STATUSES, scratch.store(latest_per_key(statuses, ["deal_id"], "seq")))
 
 
 def count_edits(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -71,9 +77,12 @@ def count_edits(warehouse: Warehouse, batch: DataFrame) -> None:
     with Scratch(warehouse.spark) as scratch:
         edits = scratch.store(DEAL_EDITS.conform(edits))
         append_once(warehouse, DEAL_EDITS, edits, batch=edits)
-        recent = not_before(edits, warehouse.read(DEAL_EDITS), "activity_date")
+        # One row per day of the calendar.
+        month_of_day = dict(edits.selectExpr("activity_date", DEAL_EDITS.part).distinct().collect())
+        of_months = warehouse.read(DEAL_EDITS, set(month_of_day.values()))
+        of_days = of_months.where(F.col("activity_date").isin(list(month_of_day)))
         counts = (
-            touched_by(edits, recent, DEAL_ACTIVITY.key)
+            touched_by(edits, of_days, DEAL_ACTIVITY.key)
             .groupBy(*DEAL_ACTIVITY.key)
             .agg(
                 F.count("*").alias("version_count"),
@@ -81,7 +90,7 @@ def count_edits(warehouse: Warehouse, batch: DataFrame) -> None:
                 F.count_if("is_late").alias("late_count"),
             )
         )
-        warehouse.patch(DEAL_ACTIVITY, counts)
+        warehouse.upsert(DEAL_ACTIVITY, scratch.store(counts))
 
 
 def stream_status_changes(

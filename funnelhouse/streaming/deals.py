@@ -1,8 +1,9 @@
 """Keep deal tables current from the stream of deal versions.
 
-A deal's state never expires, so it lives in the tables and not in Spark's state store. Each row
-keeps the `seq` that it came from, and only a higher one replaces it. That makes repeated rows,
-their order and the split into batches irrelevant.
+A deal's state never expires, so it lives in the tables and not in Spark's state store. Only a
+version with a higher `seq` than the last one taken replaces a deal's row. That makes repeated rows,
+their order and the split into batches irrelevant. For the tables that batch jobs write too, the
+last `seq` is kept in a narrow table of the stream's own.
 """
 
 from functools import partial
@@ -11,49 +12,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.crm.arrivals import promote_deal_columns
 from funnelhouse.crm.deals import resolve_optional_keys, vet_deals
-from funnelhouse.crm.metrics import deal_metrics
+from funnelhouse.crm.metrics import group_totals, with_month, with_names
 from funnelhouse.functions.casts import MONEY
-from funnelhouse.operators.merge import latest_per_key, newer_than
+from funnelhouse.operators.merge import absent_from, latest_per_key, newer_than, touched_by, upsert
 from funnelhouse.plans import steps
 from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
-from funnelhouse.sources.tables import Store, Table
+from funnelhouse.sources.tables import Store, Table, quarter_part
 from funnelhouse.sources.warehouse import Warehouse
 from funnelhouse.streaming.follow import UNTIL_USED_UP, Pace, append_once, follow
 
-STREAMED_RAW_DEALS = tables.RAW_DEALS.with_columns("seq bigint")
-STREAMED_DEALS = tables.DEALS.with_columns("seq bigint")
+_SEQS = "id string, seq bigint, synced_at timestamp"
+RAW_DEAL_SEQS = Table("raw_deal_seqs", _SEQS, part=quarter_part("synced_at"))
+DEAL_SEQS = Table("deal_seqs", _SEQS, part=quarter_part("synced_at"))
 QUARANTINED_VERSIONS = Table(
     "quarantined_versions", "seq bigint, id string, reason string, payload string", key=("seq",)
 )
+_GROUP = "pipeline_id string, stage_id string, status string, month string"
 COUNTED_DEALS = Table(
-    "counted_deals",
-    "id string, seq bigint, pipeline_id string, stage_id string, status string, "
-    f"won_at timestamp, created_at timestamp, amount {MONEY}",
+    "counted_deals", f"id string, seq bigint, {_GROUP}, amount {MONEY}", part="month"
 )
+COUNTED_GROUPS = Table(
+    "counted_groups", f"{_GROUP}, deal_count bigint, total_amount {MONEY}", tables.DEAL_METRICS.key
+)
+
 
+def _keep_newest(warehouse: Warehouse, table: Table, seqs: Table, latest: DataFrame) -> None:
+    """Upsert those of a batch's rows, one per deal, that are newer than the last ones taken.
 
-def _keep_newest(warehouse: Warehouse, table: Table, latest: DataFrame) -> None:
-    """Upsert those of a batch's rows, one per deal, that are newer than the stored ones."""
+    The rows are written before their `seq`, so after a stop between the two they are taken again.
+    """
     with Scratch(warehouse.spark) as scratch:
-        rows = scratch.store(table.conform(latest))
-        # A table that no batch has written yet holds no `seq` to beat.
-        if warehouse.is_written(table):
-            rows = newer_than(warehouse.read(table), rows, table.key, "seq")
-        warehouse.patch(table, rows)
+        rows = scratch.store(latest)
+        if warehouse.is_written(seqs):
+            rows = scratch.store(newer_than(warehouse.read(seqs), rows, ["id"], "seq"))
+        warehouse.upsert(table, rows)
+        warehouse.upsert(seqs, rows)
 
 
 def _records(batch: DataFrame) -> DataFrame:
-    return batch.selectExpr("deal_id AS id", "seq", "payload")
+    return batch.selectExpr("deal_id AS id", "seq", "received_at AS synced_at", "payload")
 
 
 def upsert_raw_versions(warehouse: Warehouse, batch: DataFrame) -> None:
     """Merge a batch of versions into the raw deals."""
-    arrived = batch.withColumnsRenamed({"deal_id": "id", "received_at": "synced_at"})
-    latest = latest_per_key(arrived, ["id"], "seq")
-    _keep_newest(warehouse, STREAMED_RAW_DEALS, promote_deal_columns(latest))
+    latest = latest_per_key(_records(batch), ["id"], "seq")
+    _keep_newest(warehouse, tables.RAW_DEALS, RAW_DEAL_SEQS, promote_deal_columns(latest))
 
 
 def normalize_versions(warehouse: Warehouse, batch: DataFrame, dimensions: Store) -> None:
@@ -64,17 +70,29 @@ def normalize_versions(warehouse: Warehouse, batch: DataFrame, dimensions: Store
         quarantined = QUARANTINED_VERSIONS.conform(bad).distinct()
         side_by_side(
             warehouse.spark,
-            partial(_keep_newest, warehouse, STREAMED_DEALS, latest),
+            partial(_keep_newest, warehouse, tables.DEALS, DEAL_SEQS, latest),
             partial(append_once, warehouse, QUARANTINED_VERSIONS, quarantined, batch=bad),
         )
 
 
 def count_versions(warehouse: Warehouse, batch: DataFrame, dimensions: Store) -> None:
-    """Note where a batch's good versions put their deals, and publish the metrics anew."""
-    good = vet_deals(_records(batch), dimensions).where("reason IS NULL")
-    latest = latest_per_key(COUNTED_DEALS.conform(good), ["id"], "seq")
-    _keep_newest(warehouse, COUNTED_DEALS, latest)
-    steps.publish_metrics(warehouse, deal_metrics(warehouse.read(COUNTED_DEALS), dimensions))
+    """Recount the groups that a batch's good versions move deals out of or into, and publish.
+
+    The groups are written before the deals, so after a stop between the two both are done again.
+    """
+    group = COUNTED_GROUPS.key
+    good = with_month(vet_deals(_records(batch), dimensions).where("reason IS NULL"))
+    with Scratch(warehouse.spark) as scratch:
+        latest = scratch.store(latest_per_key(COUNTED_DEALS.conform(good), ["id"], "seq"))
+        moved = scratch.store(newer_than(warehouse.read(COUNTED_DEALS), latest, ["id"], "seq"))
+        months = warehouse.parts_touched_by(COUNTED_DEALS, moved)
+        stored = warehouse.read(COUNTED_DEALS, months)
+        touched = touched_by(moved, stored, ["id"]).unionByName(moved).select(*group).distinct()
+        recounted = group_totals(touched_by(touched, upsert(stored, moved, ["id"]), group))
+        others = absent_from(touched, warehouse.read(COUNTED_GROUPS), group)
+        warehouse.replace(COUNTED_GROUPS, others.unionByName(recounted))
+        warehouse.rewrite(COUNTED_DEALS, months, lambda deals: upsert(deals, moved, ["id"]))
+    warehouse.replace(tables.DEAL_METRICS, with_names(warehouse.read(COUNTED_GROUPS), dimensions))
 
 
 def stream_upsert_raw_deals(
@@ -97,7 +115,7 @@ def stream_normalize_deals(
     inputs, warehouse = InputFolder(spark, data_dir), open_warehouse(spark, warehouse_dir)
     stream = inputs.stream(tables.DEAL_EXPORT, pace.files_per_batch)
     follow("deals", stream, warehouse, partial(normalize_versions, dimensions=inputs), pace)
-    return warehouse.read(STREAMED_DEALS)
+    return warehouse.read(tables.DEALS).join(warehouse.read(DEAL_SEQS).drop("synced_at"), "id")
 
 
 def stream_deal_metrics(

@@ -1,9 +1,6 @@
-"""Run the worker on a stream of landed pages, and follow the run log.
-
-A run's pages can be spread over any number of batches. They wait in a table until the stream has
-delivered all of them, which `funnelhouse.sources.seals` can tell.
-"""
+"""Run the worker on a stream of landed pages, and follow the run log."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +8,18 @@ from pyspark.sql import functions as F
 
 from funnelhouse.crm import run_log
 from funnelhouse.crm.bridges import deals_with_pair_counts
+from funnelhouse.crm.run_log import RunOutcome
 from funnelhouse.functions.measures import seconds_between
+from funnelhouse.plans import steps
 from funnelhouse.plans.worker import Worker
 from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
-from funnelhouse.sources.seals import complete_runs
 from funnelhouse.sources.tables import Table
 from funnelhouse.sources.warehouse import Warehouse
 from funnelhouse.streaming.follow import UNTIL_USED_UP, Pace, follow
+from funnelhouse.streaming.landing import Landing
 
-WAITING_PAGES = Table("waiting_pages", tables.LANDED_PAGES.schema, tables.LANDED_PAGES.key)
 RUN_WATERMARKS = Table(
     "run_watermarks",
     "source string, last_run_at timestamp, watermark timestamp, is_failing boolean, "
@@ -30,30 +28,31 @@ RUN_WATERMARKS = Table(
 )
 
 
-def load_complete_runs(warehouse: Warehouse, final_pages: DataFrame | None = None) -> None:
-    """Load the runs whose pages have all arrived, and keep only the other pages waiting."""
-    waiting = warehouse.read(WAITING_PAGES)
-    is_complete = complete_runs(waiting, final_pages)
-    if is_complete is not None:
-        Worker(warehouse).sync(waiting.where(is_complete))
-        warehouse.replace(WAITING_PAGES, waiting.where(~is_complete))
+def follow_pages(
+    stream: DataFrame,
+    landing: Landing,
+    pace: Pace,
+    on_error: Callable[[RunOutcome], None] | None = None,
+) -> None:
+    """Keep all warehouse tables current from a stream of pages.
 
+    A run that ends as an error is passed to `on_error`, and does not end the stream.
+    """
+    warehouse = landing.warehouse
 
-def take_in_pages(
-    warehouse: Warehouse, batch: DataFrame, final_pages: DataFrame | None = None
-) -> None:
-    """Add a batch to the waiting pages, and load whichever runs that completes."""
-    warehouse.append(WAITING_PAGES, batch)
-    load_complete_runs(warehouse, final_pages)
+    def load(pages: DataFrame) -> None:
+        for outcome in Worker(warehouse, landing.source).sync_each(pages):
+            if outcome.error is not None and on_error is not None:
+                on_error(outcome)
 
+    def take_in(_: Warehouse, batch: DataFrame) -> None:
+        landing.take_in(batch)
+        landing.load_complete_runs(load)
 
-def follow_pages(
-    stream: DataFrame, warehouse: Warehouse, pace: Pace, final_pages: DataFrame | None = None
-) -> None:
-    """Keep all warehouse tables current from a stream of pages. A failed run does not end it."""
-    if warehouse.is_written(WAITING_PAGES):
-        load_complete_runs(warehouse, final_pages)
-    follow("runs", stream, warehouse, partial(take_in_pages, final_pages=final_pages), pace)
+    if warehouse.is_written(landing.waiting_pages):
+        landing.load_complete_runs(load)
+    follow("runs", stream, warehouse, take_in, pace)
+    steps.create_unwritten_tables(warehouse, tables.CORE_TABLES)
 
 
 def stream_sync_runs(
@@ -62,24 +61,26 @@ def stream_sync_runs(
     warehouse_dir: str | None = None,
     pace: Pace = UNTIL_USED_UP,
     still_landing: bool = False,
+    on_error: Callable[[RunOutcome], None] | None = None,
 ) -> DataFrame:
     """Run the whole worker as a stream, and return the deals fact with pair counts.
 
-    At an interval, or if pages are `still_landing`, only sealed runs are loaded. Otherwise the
-    folder is taken to hold every page of its runs.
+    At an interval, or if pages are `still_landing`, only sealed runs are loaded, and a warning
+    tells of those that wait. Otherwise the folder is taken to hold every page of its runs.
     """
     inputs = InputFolder(spark, data_dir)
     warehouse = open_warehouse(spark, warehouse_dir, seed_dir=data_dir)
-    final_pages = None if still_landing or pace.interval else inputs.read(tables.LANDED_PAGES)
+    read_pages = partial(inputs.read, tables.LANDED_PAGES)
+    landing = Landing(warehouse, read_pages, is_final=not (still_landing or pace.interval))
     stream = inputs.stream(tables.LANDED_PAGES, pace.files_per_batch)
-    follow_pages(stream, warehouse, pace, final_pages)
+    follow_pages(stream, landing, pace, on_error)
     return deals_with_pair_counts(warehouse)
 
 
 def _update_watermarks(warehouse: Warehouse, changed: DataFrame) -> None:
     # The merge reads its batch twice, and a stateful batch should be computed only once.
     with Scratch(warehouse.spark) as scratch:
-        warehouse.patch(RUN_WATERMARKS, scratch.store(changed))
+        warehouse.upsert(RUN_WATERMARKS, scratch.store(changed))
 
 
 def stream_run_watermarks(
