@@ -66,6 +66,7 @@ from funnelhouse.plans.page_loads import (
     sync_sources,
     sync_users,
 )
+from funnelhouse.plans.publishing import publish_warehouse
 from funnelhouse.plans.requests import plan_next_requests
 from funnelhouse.plans.restart_drill import sync_run_restart
 from funnelhouse.plans.scans import (
@@ -80,12 +81,14 @@ from funnelhouse.plans.scans import (
 from funnelhouse.plans.views import refresh_custom_view, refresh_deal_metrics
 from funnelhouse.plans.worker import sync_first_load, sync_run
 from funnelhouse.reports.accounts import account_groups, approx_campaign_reach, job_title_deals
+from funnelhouse.reports.cohorts import deal_cohort_outcomes
 from funnelhouse.reports.deals import (
     approx_amount_quantiles,
     deal_report_wide,
     open_deal_aging,
     source_campaign_rollup,
 )
+from funnelhouse.reports.duplicates import duplicate_organizations
 from funnelhouse.reports.history import (
     deal_stage_history,
     open_deals_month_end,
@@ -104,6 +107,7 @@ from funnelhouse.streaming.deals import (
     stream_normalize_deals,
     stream_upsert_raw_deals,
 )
+from funnelhouse.streaming.repair import stream_late_dimension_repair
 from funnelhouse.streaming.runs import stream_run_watermarks, stream_sync_runs
 
 __all__ = [
@@ -119,10 +123,12 @@ __all__ = [
     "count_loaded_rows",
     "dangling_references",
     "deal_amount_model",
+    "deal_cohort_outcomes",
     "deal_fact_changes",
     "deal_report_wide",
     "deal_stage_history",
     "deal_win_model",
+    "duplicate_organizations",
     "fallback_field_usage",
     "job_title_deals",
     "last_successful_run",
@@ -149,6 +155,7 @@ __all__ = [
     "promote_deal_keys",
     "promoted_key_mismatches",
     "prune_deal_products",
+    "publish_warehouse",
     "reconcile_export",
     "refresh_custom_view",
     "refresh_deal_metrics",
@@ -168,6 +175,7 @@ __all__ = [
     "stale_ongoing_deals",
     "stream_deal_activity",
     "stream_deal_metrics",
+    "stream_late_dimension_repair",
     "stream_normalize_deals",
     "stream_run_watermarks",
     "stream_status_changes",
