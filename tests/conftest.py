@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -67,10 +68,10 @@ def only_scalable_plans(monkeypatch):
 
 
 @pytest.fixture(params=["sample", "messy", "empty"])
-def folder(request, data_root) -> Path:
+def folder(request) -> Path:
     """Input tables of three kinds. The messy ones are planned as they would be on a cluster."""
     if request.param == "sample":
-        return data_root / "sf0.01"
+        return request.getfixturevalue("data_root") / "sf0.01"
     if request.param == "messy":
         request.getfixturevalue("like_a_cluster")
         request.getfixturevalue("only_scalable_plans")

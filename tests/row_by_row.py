@@ -3,6 +3,7 @@
 import json
 import re
 from collections import defaultdict
+from contextlib import suppress
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 from itertools import count
@@ -17,6 +18,16 @@ class RunEnded(Exception):
     pass
 
 
+class WrittenNumber(Decimal):
+    """A JSON number with a fraction or exponent, which prints as it was written."""
+
+    def __init__(self, text: str):
+        self._text = text
+
+    def __str__(self) -> str:
+        return self._text
+
+
 def read_table(folder: Path, name: str) -> list[dict]:
     return pq.read_table(folder / f"{name}.parquet").to_pylist()
 
@@ -24,7 +35,7 @@ def read_table(folder: Path, name: str) -> list[dict]:
 def parse(text):
     """The JSON value with exact numbers, or None if the text is no JSON."""
     try:
-        return json.loads(text, parse_float=Decimal, parse_constant=int)
+        return json.loads(text, parse_float=WrittenNumber, parse_constant=int)
     except (TypeError, ValueError):
         return None
 
@@ -172,6 +183,7 @@ class ModelWarehouse:
         for name in ("users", "products", "organizations", "contacts", "stages", "deals"):
             rows = with_parsed_payloads(read_table(folder, f"raw_{name}"))
             self.tables[f"raw_{name}"] = {row["id"]: row for row in rows}
+        self.tables["raw_pipeline_stages"] = self.tables.pop("raw_stages")
         for row in with_parsed_payloads(read_table(folder, "raw_lookups")):
             self.tables[f"raw_{row['resource']}"][row["id"]] = row
         self.tables["deals"] = {row["id"]: row for row in read_table(folder, "stored_deals")}
@@ -210,15 +222,19 @@ class ModelWarehouse:
                 deal_id = field(record, "id")
                 self.tables["raw_deals"][deal_id] = raw_deal(deal_id, record, run_at)
 
-    def _load_stages(self, run_at) -> None:
+    def _load_funnels_and_stages(self, run_at) -> None:
+        def position(*paths):
+            return lambda record: strictly(position_of, field(record, *paths), 0)
+
         for funnel in self.records(run_at, "pipelines", "all"):
             for stage in self.records(run_at, "pipeline_stages", field(funnel, "id")):
-                self._store("raw_stages", stage, run_at, pipeline_id=field(funnel, "id"))
-        stages = self.tables["raw_stages"].values()
+                self._store("raw_pipeline_stages", stage, run_at, pipeline_id=field(funnel, "id"))
+        self._load_snapshot(run_at, "pipelines", position=position("order"))
+        stages = self.tables["raw_pipeline_stages"].values()
         self._type(
             "pipeline_stages",
             [stage for stage in stages if stage["pipeline_id"] in self.tables["pipelines"]],
-            position=lambda r: strictly(position_of, field(r, "order", "step_id", "index"), 0),
+            position=position("order", "step_id", "index"),
         )
 
     def _fact_row(self, deal_id, record):
@@ -282,16 +298,12 @@ class ModelWarehouse:
         def is_active(record):
             return strictly(flag_of, field(record, "active", "is_active"), True)
 
-        def position(record):
-            return strictly(position_of, field(record, "order"), 0)
-
         self._load_snapshot(run_at, "users", is_active=is_active)
         for resource in ("products", "sources", "campaigns", "organizations"):
             self._load_snapshot(run_at, resource)
         self._load_snapshot(run_at, "contacts", job_title=lambda r: field(r, "job_title") or None)
         self.load_deals(run_at)
-        self._load_snapshot(run_at, "pipelines", position=position)
-        self._load_stages(run_at)
+        self._load_funnels_and_stages(run_at)
         raw_deals = self.tables["raw_deals"].values()
         rows = [self._fact_row(row["id"], row["payload"]) for row in raw_deals]
         self.tables["deals"].update((row["id"], row) for row in rows if row)
@@ -328,3 +340,70 @@ class ModelWarehouse:
             for deal_id, _ in self.tables[f"deal_{kind}s"]:
                 counts[deal_id][f"{kind}_count"] += 1
         return [row | counts[deal_id] for deal_id, row in self.tables["deals"].items()]
+
+    def merge_dimensions(self, run_at) -> None:
+        """Take a run's sound listings of what deals refer to, whatever values they hold."""
+        for resource in ("users", "sources", "campaigns", "organizations", "pipelines"):
+            with suppress(RunEnded):
+                self._load_snapshot(run_at, resource)
+        with suppress(RunEnded):
+            self._load_funnels_and_stages(run_at)
+        stages = self.tables["raw_pipeline_stages"].values()
+        self._type("pipeline_stages", [s for s in stages if s["pipeline_id"] in self.tables["pipelines"]])
+
+
+def repaired_deals(folder: Path) -> list[dict]:
+    """Play runs and versions in the order of time, trying all waiting versions after each run."""
+    model, waiting, good = ModelWarehouse(folder), [], []
+    model.merge_dimensions(None)
+
+    def admit(version, released_at) -> bool:
+        with suppress(RunEnded):
+            if row := model._fact_row(version["deal_id"], version["payload"]):
+                good.append((version, row | {"seq": version["seq"], "released_at": released_at}))
+                return True
+        return False
+
+    versions = with_parsed_payloads(read_table(folder, "deal_export"))
+    events = [(run_at, None) for run_at in model.run_times] + [(v["received_at"], v) for v in versions]
+    for time, version in sorted(events, key=lambda event: event[0]):
+        if version is None:
+            model.merge_dimensions(time)
+            waiting = [each for each in waiting if not admit(each, time)]
+        elif not admit(version, None):
+            waiting.append(version)
+
+    references = {
+        "owner_id": ("users", "owner_id", "user_id", "user.id", "owner.id"),
+        **{f"{kind}_id": (f"{kind}s", f"{kind}_id") for kind in ("source", "campaign", "organization")},
+    }
+    fact = {}
+    for version, row in sorted(good, key=lambda pair: pair[0]["seq"]):
+        for column, (table, *paths) in references.items():
+            named = field(version["payload"], *paths)
+            row[column] = named if named in model.tables[table] else None
+        fact[row["id"]] = row
+    return list(fact.values())
+
+
+def _edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, letter in enumerate(a, 1):
+        above, row = row, [i]
+        for j, other in enumerate(b):
+            row.append(min(row[j] + 1, above[j + 1] + 1, above[j] + (letter != other)))
+    return row[-1]
+
+
+def duplicate_organizations(folder: Path, max_distance: int) -> list[dict]:
+    rows = with_parsed_payloads(read_table(folder, "raw_organizations"))
+    names = {row["id"]: field(row["payload"], "name") for row in rows}
+    plain = {i: re.sub("[ \t\n\r]+", " ", (n or "").lower()).strip(" ") for i, n in names.items()}
+    results = []
+    for own_id, name in names.items():
+        others = (i for i in plain if i != own_id and plain[i] and plain[own_id])
+        distances = ((_edit_distance(plain[own_id], plain[i]), i) for i in others)
+        matches = [match for match in distances if match[0] <= max_distance]
+        best = dict(zip(("distance", "best_match_id"), min(matches, default=(None, None))))
+        results.append({"organization_id": own_id, "name": name, "match_count": len(matches)} | best)
+    return results

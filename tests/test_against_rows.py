@@ -112,8 +112,7 @@ def check_stream_sync_runs(spark, folder, warehouse_dir):
     model.sync()
     deals = jobs.stream_sync_runs(spark, str(folder), warehouse_dir)
     assert_same_rows(rows_of(deals), model.deals_with_pair_counts())
-    if model.run_times:
-        assert_same_tables(Warehouse(spark, warehouse_dir), model)
+    assert_same_tables(Warehouse(spark, warehouse_dir), model)
 
 
 WHOLE_LOADS = {
@@ -142,3 +141,13 @@ def test_stage_win_probability(spark, folder):
     rows = rows_of(jobs.stage_win_probability(spark, str(folder)))
     assert {row["stage_id"]: row["win_probability"] for row in rows} == pytest.approx(chances)
     assert sum(row["move_count"] for row in rows) == sum(flow["move_count"] for flow in flows)
+
+
+def test_stream_late_dimension_repair(spark, folder):
+    fact = jobs.stream_late_dimension_repair(spark, str(folder))
+    assert_same_rows(rows_of(fact), row_by_row.repaired_deals(folder))
+
+
+def test_duplicate_organizations(spark, folder):
+    expected = row_by_row.duplicate_organizations(folder, max_distance=2)
+    assert_same_rows(rows_of(jobs.duplicate_organizations(spark, str(folder))), expected)

@@ -32,14 +32,18 @@ def test_the_exit_code_tells_of_a_failed_run(spark, monkeypatch, capsys, tmp_pat
     assert main(["sync", "--landing", landing]) == OK
 
 
-@pytest.mark.parametrize(
-    "command, exit_code", [(["follow", "--once"], OK), (["sync", "--sealed-only"], RUN_FAILED)]
-)
-def test_a_run_without_a_seal_can_be_left_for_later(spark, tmp_path, landing, command, exit_code):
-    land_file(tmp_path, "landed_pages", [page("users", [], run_at=RUNS[1])])
+@pytest.mark.parametrize("command", [["follow", "--once"], ["sync"]])
+def test_a_run_without_a_seal_is_left_for_later(spark, capsys, tmp_path, landing, command):
+    land_file(tmp_path, "landed_pages", [page("users", None, run_at=RUNS[1])])
     warehouse = Warehouse(spark, str(tmp_path / "out"))
-    assert main([*command, "--landing", landing, "--warehouse", warehouse.path]) == exit_code
-    assert warehouse.read(tables.SYNC_LOG).count() == 1
+    for run_count, options in enumerate(([], ["--unsealed"]), 1):
+        folders = "--landing", landing, "--warehouse", warehouse.path
+        assert main([*command, *options, *folders]) == RUN_FAILED
+        assert warehouse.read(tables.SYNC_LOG).count() == run_count
+
+    assert main(["compact", "--warehouse", warehouse.path]) == OK
+    assert main(["superseded", "--warehouse", warehouse.path]) == OK
+    assert f"{warehouse.path}/sync_log/00000001" in capsys.readouterr().out.splitlines()
 
 
 def test_any_job_can_be_listed_and_run(spark, capsys, messy_folder, tmp_path):

@@ -224,3 +224,19 @@ def test_recommendations_beat_the_best_sellers_on_later_deals(spark, data_root):
     )
     rows = rows_of(jobs.product_recommendations(spark, str(data_root / "sf0.1")))
     assert sum(row["product_id"] in later[row["organization_id"]] for row in rows) >= 1.5 * baseline
+
+
+def test_amount_model_learns_nothing_from_test_deals(spark, tmp_path):
+    def estimates(name, later_amount):
+        versions = [
+            version(1, deal("early", amount=100, product_ids=["p1"]), at("2024-12-31 23:59:59")),
+            version(2, deal("early", amount=400, product_ids=["p1"]), at("2025-03-01")),
+            version(3, deal("unpriced", amount=0), at("2024-06-01")),
+            version(4, deal("later", amount=later_amount, product_ids=["p1"]), at("2025-01-01")),
+        ]
+        folder = str(write_inputs(tmp_path / name, deal_export=versions))
+        rows = rows_of(jobs.deal_amount_model(spark, folder))
+        return {row["deal_id"]: (row["split"], round(row["predicted_amount"])) for row in rows}
+
+    expected = {"early": ("train", 400), "unpriced": ("missing", 400), "later": ("test", 400)}
+    assert estimates("cheap", 1) == estimates("dear", 10**9) == expected

@@ -1,10 +1,12 @@
 """Selecting and loading deals from the change export."""
 
+from datetime import UTC, datetime
+
 from funnelhouse import jobs
 from funnelhouse.crm.selection import DEFAULT_RUN_AT
 from funnelhouse.sources import tables
 from funnelhouse.sources.warehouse import Warehouse
-from tests.building import at, deal, log_row, version, write_inputs
+from tests.building import KNOWN_DIMENSIONS, at, deal, log_row, raw, version, write_inputs
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -34,7 +36,7 @@ def test_bounds_are_inclusive_and_in_whole_seconds(spark, tmp_path):
 
 def test_repeating_an_incremental_load_changes_nothing(spark, messy_folder, tmp_path):
     first, second = (
-        rows_of(jobs.sync_deals_from_export(spark, str(messy_folder), str(tmp_path)))
+        rows_of(jobs.sync_deals_from_export(spark, str(messy_folder), str(tmp_path), DEFAULT_RUN_AT))
         for _ in range(2)
     )
     assert_same_rows(first, second)
@@ -43,7 +45,8 @@ def test_repeating_an_incremental_load_changes_nothing(spark, messy_folder, tmp_
 
 
 def test_a_backfill_counts_or_quarantines_every_selected_deal(spark, data_root, tmp_path):
-    metrics = rows_of(jobs.backfill_from_export(spark, str(data_root / "sf0.01"), str(tmp_path)))
+    folder = str(data_root / "sf0.01")
+    metrics = rows_of(jobs.backfill_from_export(spark, folder, str(tmp_path), DEFAULT_RUN_AT))
     warehouse = Warehouse(spark, str(tmp_path))
     raw, fact, aside = (
         rows_of(warehouse.read(table))
@@ -53,3 +56,28 @@ def test_a_backfill_counts_or_quarantines_every_selected_deal(spark, data_root,
     assert sum(row["deal_count"] for row in metrics) == len(fact)
     assert {row["synced_at"] for row in raw} == {DEFAULT_RUN_AT}
     assert aside and all(row["reason"] and row["payload"] for row in aside)
+
+
+def test_lost_deals_stay_lost_and_a_kept_warehouse_gets_the_present_time(spark, tmp_path):
+    lost = [
+        deal("lost", status="lost"),
+        deal("rejected", status="paused", stage_id="ghost"),
+        deal("unreadable", status="lost", amount="1,50"),
+    ]
+    stored = [raw(deal(record["id"]), status="ongoing") for record in lost]
+    versions = [version(seq, record) for seq, record in enumerate(lost)]
+    folder = write_inputs(tmp_path / "in", deal_export=versions, raw_deals=stored, **KNOWN_DIMENSIONS)
+    warehouse, start = Warehouse(spark, str(tmp_path / "out")), datetime.now(UTC)
+    jobs.normalize_deals(spark, str(folder), warehouse.path)
+    fact = jobs.sync_lost_deals(spark, str(folder), warehouse.path)
+
+    assert sorted(fact.select("id", "status", "refreshed", "raw_status").collect()) == [
+        ("lost", "lost", True, "lost"),
+        ("rejected", "ongoing", False, "paused"),
+        ("unreadable", "ongoing", False, "ongoing"),
+    ]
+    again = jobs.normalize_deals(spark, str(folder), warehouse.path)
+    assert_same_rows(rows_of(again), rows_of(fact.select(again.columns)))
+    aside = rows_of(warehouse.read(tables.QUARANTINED_DEALS))
+    assert {row["reason"] for row in aside} == {"unknown_stage", "unreadable_amount"}
+    assert max(row["synced_at"] for row in rows_of(warehouse.read(tables.RAW_DEALS))) >= start

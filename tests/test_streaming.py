@@ -1,5 +1,7 @@
 """Streams end the same however their input is cut, repeated, stopped or replayed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -13,7 +15,9 @@ from funnelhouse.sources.seals import SEAL
 from funnelhouse.sources.warehouse import Warehouse
 from funnelhouse.streaming.deals import QUARANTINED_VERSIONS
 from funnelhouse.streaming.follow import Pace
-from funnelhouse.streaming.runs import WAITING_PAGES, follow_pages
+from funnelhouse.streaming.landing import Landing
+from funnelhouse.streaming.repair import WAITING_VERSIONS
+from funnelhouse.streaming.runs import follow_pages
 from tests.building import (
     INPUT_TABLES,
     KNOWN_DIMENSIONS,
@@ -22,10 +26,11 @@ from tests.building import (
     frame_of,
     land_file,
     page,
+    version,
     write_file,
 )
 from tests.comparing import assert_same_rows, assert_same_tables, rows_of, run_sql
-from tests.row_by_row import ModelWarehouse, read_table
+from tests.row_by_row import ModelWarehouse, read_table, repaired_deals
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -35,13 +40,6 @@ def write_all_but(streamed: str, folder, rows_by_name: dict) -> None:
         write_file(folder / f"{name}.parquet", name, rows_by_name.get(name, []))
 
 
-@pytest.fixture
-def large_tables(monkeypatch):
-    """Treat every table as too large to be rewritten with each batch."""
-    monkeypatch.setattr(Warehouse, "small_table_bytes", 0)
-    monkeypatch.setattr(Warehouse, "max_patch_share", 100)
-
-
 def crash_after_writes(patched, count: int) -> None:
     write, done = Warehouse._write, []
 
@@ -67,7 +65,7 @@ def crash_after_writes(patched, count: int) -> None:
     ],
 )
 def test_batches_restarts_and_a_replay_change_nothing(
-    spark, messy_folder, tmp_path, monkeypatch, large_tables, name, streamed, writes_before_crash
+    spark, messy_folder, tmp_path, monkeypatch, name, streamed, writes_before_crash
 ):
     job, folder, warehouse_dir = getattr(jobs, name), tmp_path / "in", str(tmp_path / "out")
     inputs = {table: read_table(messy_folder, table) for table in INPUT_TABLES}
@@ -115,7 +113,7 @@ def test_a_run_is_loaded_once_and_only_when_all_its_pages_are_there(spark, tmp_p
     model = ModelWarehouse(folder)
     model.sync()
     assert_same_tables(warehouse, model)
-    assert warehouse.read(WAITING_PAGES).isEmpty()
+    assert warehouse.read_published("worker_waiting_pages").isEmpty()
 
 
 def test_a_partitioned_landing_folder_may_be_empty_when_the_stream_starts(spark, tmp_path):
@@ -126,5 +124,104 @@ def test_a_partitioned_landing_folder_may_be_empty_when_the_stream_starts(spark,
     pages = frame_of(spark, tables.LANDED_PAGES.schema, [tuple(landed.values())])
     pages.write.parquet(str(landing), mode="append", partitionBy=["run_at", "resource"])
 
-    follow_pages(stream, warehouse, FILE_BY_FILE)
-    assert rows_of(warehouse.read(WAITING_PAGES)) == [landed]
+    follow_pages(stream, Landing(warehouse, lambda: pages), FILE_BY_FILE)
+    header = {name: landed.get(name) for name in (*tables.LANDED_PAGES.key, "page_count")}
+    assert rows_of(warehouse.read_published("worker_waiting_pages")) == [header]
+
+
+def test_a_run_whose_last_pages_land_after_the_next_run_is_loaded_whole(spark, tmp_path):
+    folder, warehouse = tmp_path / "in", Warehouse(spark, str(tmp_path / "out"))
+    write_all_but("landed_pages", folder, KNOWN_DIMENSIONS)
+    land_file(folder, "landed_pages", [page("users", [{"id": "u2"}])])
+    land_file(folder, "landed_pages", [page("users", None, run_at=RUNS[1])])
+    land_file(folder, "landed_pages", [page("deals", [deal("d1", status="won")], scope="won")])
+    fact = jobs.stream_sync_runs(spark, str(folder), warehouse.path, FILE_BY_FILE)
+
+    model = ModelWarehouse(folder)
+    model.sync()
+    assert fact.count() == 1
+    assert_same_tables(warehouse, model)
+
+
+def test_at_an_interval_a_run_is_reported_until_its_seal_lands(spark, tmp_path, caplog):
+    def wait_until(is_reached):
+        deadline = time.monotonic() + 120
+        while not is_reached():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    folder, failed = tmp_path / "in", []
+    write_all_but("landed_pages", folder, {})
+    land_file(folder, "landed_pages", [page("users", None, error="status 502")])
+    write_file(tmp_path / "seal.parquet", "landed_pages", [page(SEAL, {"page_count": 1})])
+    with ThreadPoolExecutor() as pool:
+        options = {"pace": Pace("1 second"), "on_error": failed.append}
+        running = pool.submit(jobs.stream_sync_runs, spark, str(folder), **options)
+        try:
+            wait_until(lambda: "1 run(s) lack pages or a seal" in caplog.text)
+            assert not failed
+            (folder / "landed_pages.parquet" / "seal.parquet").hardlink_to(tmp_path / "seal.parquet")
+            wait_until(lambda: failed)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert [outcome.run_at for outcome in failed] == RUNS[:1]
+
+
+def test_a_batch_job_between_two_batches_does_not_let_an_older_version_win(spark, tmp_path):
+    folder, warehouse_dir = tmp_path / "in", str(tmp_path / "out")
+    write_all_but("deal_export", folder, KNOWN_DIMENSIONS)
+    land_file(folder, "deal_export", [version(9, deal("d1", status="won"))])
+    jobs.stream_upsert_raw_deals(spark, str(folder), warehouse_dir)
+    jobs.promote_deal_keys(spark, str(folder), warehouse_dir)
+    land_file(folder, "deal_export", [version(3, deal("d1"))])
+    [row] = jobs.stream_upsert_raw_deals(spark, str(folder), warehouse_dir).collect()
+    assert row.status == "won"
+
+
+def test_a_small_batch_recounts_only_its_own_months(spark, tmp_path):
+    folder, warehouse = tmp_path / "in", Warehouse(spark, str(tmp_path / "out"))
+    write_all_but("deal_export", folder, KNOWN_DIMENSIONS)
+    first = [version(1, deal("stays", created_at="2023-05-01")), version(2, deal("moves"))]
+    land_file(folder, "deal_export", first)
+    land_file(folder, "deal_export", [version(3, deal("moves", status="won", closed_at="2024-06-01"))])
+    metrics = rows_of(jobs.stream_deal_metrics(spark, str(folder), warehouse.path, FILE_BY_FILE))
+
+    assert {row["month"]: row["status"] for row in metrics} == {"2023-05": "ongoing", "2024-06": "won"}
+    folders = [path.split("/counted_deals/")[1] for path in warehouse.current_folders("counted_deals")]
+    assert folders == ["00000001/part=2023-05", "00000002/part=2024-06"]
+
+
+def test_versions_are_released_and_keys_healed_across_a_crash(spark, tmp_path, monkeypatch):
+    def run(number, funnel, **more):
+        stages = page("pipeline_stages", [{"id": "late"}], funnel, RUNS[number])
+        listings = {"pipelines": [{"id": funnel}]} | more
+        return [stages, *(page(name, rows, run_at=RUNS[number]) for name, rows in listings.items())]
+
+    def fact():
+        return rows_of(jobs.stream_late_dimension_repair(spark, str(folder), warehouse.path, FILE_BY_FILE))
+
+    folder, warehouse = tmp_path / "in", Warehouse(spark, str(tmp_path / "out"))
+    for name in INPUT_TABLES.keys() - {"deal_export", "landed_pages"}:
+        write_file(folder / f"{name}.parquet", name, KNOWN_DIMENSIONS.get(name, []))
+    early = [deal("waits", stage_id="late"), deal("heals", owner_id="u2"), deal("bad", amount="x")]
+    land_file(folder, "deal_export", [version(seq, record) for seq, record in enumerate(early)] * 2)
+    land_file(folder, "landed_pages", [])
+    assert [(row["id"], row["owner_id"]) for row in fact()] == [("heals", None)]
+
+    stages, *rest = run(0, "pl1", users=[{"id": "u2"}])
+    land_file(folder, "landed_pages", [stages])
+    land_file(folder, "landed_pages", rest + run(1, "pl2"))
+    on_time, too_late = (deal(name, stage_id="late") for name in ("on time", "after the move"))
+    land_file(folder, "deal_export", [version(3, on_time, RUNS[0]), version(4, too_late, RUNS[1])])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up"):
+        crash_after_writes(patched, 8)
+        fact()
+
+    rows = fact()
+    assert_same_rows(rows, repaired_deals(folder))
+    outcomes = {row["id"]: (row["owner_id"], row["released_at"]) for row in rows}
+    assert outcomes == {"waits": (None, RUNS[0]), "heals": ("u2", None), "on time": (None, None)}
+    waiting = sorted((row["id"], row["reason"]) for row in rows_of(warehouse.read(WAITING_VERSIONS)))
+    assert waiting == [("after the move", "stage_mismatch"), ("bad", "unreadable_amount")]

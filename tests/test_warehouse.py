@@ -1,6 +1,6 @@
 """Writing tables, publishing views and using scratch space."""
 
-from pathlib import Path
+from collections import Counter
 from random import Random
 from types import SimpleNamespace
 
@@ -15,6 +15,7 @@ from funnelhouse.sources.warehouse import Warehouse
 from tests.building import frame_of
 
 THINGS = Table("things", "id string, value bigint")
+THINGS_BY_TENS = Table("things", THINGS.schema, part="string(value div 10)")
 
 
 @pytest.fixture
@@ -26,8 +27,8 @@ def things(spark, values: dict):
     return frame_of(spark, THINGS.schema, list(values.items()))
 
 
-def kinds_of_folders(warehouse):
-    return [folder.rpartition("-")[2] for folder in warehouse.current_folders(THINGS.name)]
+def folder_names(warehouse, paths):
+    return sorted(path.removeprefix(f"{warehouse.path}/things/") for path in paths)
 
 
 def test_an_unwritten_table_is_empty_with_its_schema(warehouse):
@@ -42,12 +43,12 @@ def test_a_reader_keeps_the_rows_it_started_with(spark, warehouse):
 
     assert dict(earlier.collect()) == {"a": 1, "b": 2}
     assert dict(warehouse.read(THINGS).collect()) == {"a": 1, "b": None, "c": 3}
-    assert [Path(path).name for path in warehouse.superseded_folders("things")] == ["00000001-full"]
+    assert folder_names(warehouse, warehouse.superseded_folders("things")) == ["00000001"]
 
 
 def test_a_write_that_died_half_way_is_never_seen(spark, warehouse, tmp_path):
     warehouse.replace(THINGS, things(spark, {"a": 1}))
-    unfinished = tmp_path / "things" / "00000002-full"
+    unfinished = tmp_path / "things" / "00000002"
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_text("made-up half of a file")
 
@@ -56,24 +57,45 @@ def test_a_write_that_died_half_way_is_never_seen(spark, warehouse, tmp_path):
     assert dict(warehouse.read(THINGS).collect()) == {"a": 1, "b": 2}
 
 
-def test_patches_read_like_upserts_and_are_folded_in_from_time_to_time(spark, warehouse):
-    warehouse.small_table_bytes, warehouse.max_patch_share, warehouse.max_folders = 0, 100, 4
-    random, expected, layouts = Random(1), {}, []
-    for step in range(6):
-        batch = dict.fromkeys(random.sample([*"abcde", None], 3), step)
-        warehouse.patch(THINGS, things(spark, batch))
+def test_every_way_to_read_an_upserted_table_gives_one_row_per_key(spark, warehouse, set_conf):
+    spark.sql("CREATE DATABASE IF NOT EXISTS derived")
+    set_conf({"spark.funnelhouse.viewDatabase": "derived"})
+    random, expected = Random(1), {}
+    for _ in range(4):
+        batch = {key: random.randrange(40) for key in random.sample([*"abcde", None], 3)}
+        warehouse.upsert(THINGS_BY_TENS, things(spark, batch))
         expected |= batch
-        rows = warehouse.read(THINGS).collect()
-        assert len(rows) == len(expected) and dict(rows) == expected
-        layouts.append(kinds_of_folders(warehouse))
-    assert layouts[3:] == [["full", "patch", "patch", "patch"], ["full"], ["full", "patch"]]
+    for rows in (
+        warehouse.read(THINGS_BY_TENS),
+        warehouse.read_published("things"),
+        spark.table("things"),
+        spark.newSession().table("derived.things"),
+    ):
+        assert Counter(map(tuple, rows.collect())) == Counter(expected.items())
+
+
+def test_untouched_partitions_stay_and_only_own_copies_are_freed(spark, warehouse):
+    Warehouse(spark, warehouse.path).replace(THINGS_BY_TENS, things(spark, {"a": 1, "b": 11}))
+    warehouse.upsert(THINGS_BY_TENS, things(spark, {"b": 21, "c": 31}))
+    warehouse.upsert(THINGS_BY_TENS, things(spark, {"b": 22}))
+    warehouse.upsert(THINGS_BY_TENS, things(spark, {"b": 23}))
+    current = ["00000001/part=0", "00000002/part=3", "00000004/part=2"]
+    superseded = ["00000001/part=1", "00000002/part=2", "00000003"]
+    assert folder_names(warehouse, warehouse.current_folders("things")) == current
+    assert folder_names(warehouse, warehouse.superseded_folders("things")) == superseded
+
+    warehouse.free_superseded()
+    assert folder_names(warehouse, warehouse.superseded_folders("things")) == superseded[:1]
+    assert dict(warehouse.read(THINGS_BY_TENS).collect()) == {"a": 1, "b": 23, "c": 31}
 
 
 def test_inserting_absent_rows_leaves_stored_ones_alone(spark, warehouse):
     for batch in ({"a": 1}, {"a": 2, "b": 2}, {"b": 3}):
         warehouse.insert_absent(THINGS, things(spark, batch))
+    assert len(warehouse.current_folders("things")) == 3
+    warehouse.compact(THINGS)
+    assert len(warehouse.current_folders("things")) == 1
     assert sorted(map(tuple, warehouse.read(THINGS).collect())) == [("a", 1), ("b", 2)]
-    assert kinds_of_folders(warehouse) == ["full", "more", "more"]
 
 
 def test_metrics_are_published_under_a_stable_name(spark, messy_folder):
@@ -132,3 +154,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session("local[2]"))
     with pytest.raises(MissingSetting):
         shared_folder(session("yarn"))
+
+
+def test_a_session_keeps_its_own_tuning(spark, messy_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    jobs.last_successful_run(session, str(messy_folder))
+    assert session.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+    assert session.conf.get("spark.sql.parquet.columnarReaderBatchSize", None) is None

@@ -2,11 +2,13 @@
 
 import pytest
 
+from funnelhouse import jobs
+from funnelhouse.crm import run_log
 from funnelhouse.plans import steps
 from funnelhouse.plans.worker import Worker
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
-from tests.building import KNOWN_DIMENSIONS, RUNS, at, deal, page, write_inputs
+from tests.building import KNOWN_DIMENSIONS, RUNS, at, deal, log_row, page, write_file, write_inputs
 from tests.comparing import assert_same_tables, rows_of
 from tests.row_by_row import ModelWarehouse
 
@@ -46,21 +48,26 @@ STORY = [
         deal_products__p1=[],
         deal_products__p2=None,
     ),
-    *run_of(RUNS[2], deals__won=[deal("unreadable", amount="1,50")]),
+    *run_of(RUNS[2], deals__won=[deal("unreadable", status="won", amount="1,50")]),
     *run_of(RUNS[3], sources=[{"id": "s1"}], campaigns=None, contacts=[{"id": "never"}]),
 ]
 
 
 @pytest.fixture(scope="module")
-def after(spark, tmp_path_factory):
-    """The rows of a table after the run of the given number."""
+def states(spark, tmp_path_factory):
+    """All tables after each run."""
     folder = tmp_path_factory.mktemp("story")
     folder = str(write_inputs(folder, landed_pages=STORY, **KNOWN_DIMENSIONS))
     warehouse = open_warehouse(spark, None, seed_dir=folder)
-    states = [
+    return [
         {table: warehouse.read(table) for table in (*tables.CORE_TABLES, tables.LISTING_REPORTS)}
         for _ in Worker(warehouse).sync_each(InputFolder(spark, folder).read(tables.LANDED_PAGES))
     ]
+
+
+@pytest.fixture
+def after(states):
+    """The rows of a table after the run of the given number."""
     return lambda run, table: rows_of(states[run][table])
 
 
@@ -115,6 +122,48 @@ def test_each_run_is_logged_once_with_its_cause(after):
     assert "1,50" in log[2]["error_message"] and "campaigns" in log[3]["error_message"]
 
 
+def test_a_run_writes_only_what_it_changes(states):
+    def files(run, table):
+        return set(states[run][table].inputFiles())
+
+    for table in (tables.RAW_CONTACTS, tables.CONTACTS, tables.RAW_USERS, tables.STAGES):
+        assert files(1, table) == files(2, table)
+    assert files(1, tables.RAW_DEALS) < files(2, tables.RAW_DEALS)
+
+
+def test_a_published_warehouse_has_one_named_copy_of_each_table(spark, tmp_path):
+    folder = write_inputs(tmp_path / "in", landed_pages=STORY, **KNOWN_DIMENSIONS)
+    warehouse, model = open_warehouse(spark, str(tmp_path / "out")), ModelWarehouse(folder)
+    summary = rows_of(jobs.publish_warehouse(spark, str(folder), warehouse.path))
+    log_rows = len(model.sync())
+
+    assert_same_tables(warehouse, model)
+    assert {row["table_name"] for row in summary} == {*warehouse.table_names()} - {"listing_reports"}
+    for name, row_count, newest in (row.values() for row in summary):
+        times = [row["synced_at"] for row in model.tables[name].values() if name.startswith("raw_")]
+        assert row_count == (log_rows if name == "sync_log" else len(model.tables[name]))
+        assert newest == max(times, default=None) and not warehouse.superseded_folders(name)
+
+
+def test_a_backlog_is_read_in_portions_without_losing_a_run(spark, tmp_path):
+    pages = [page("users", [], run_at=run_at) for run_at in RUNS]
+    inputs = InputFolder(spark, write_inputs(tmp_path, landed_pages=pages, sync_log=[log_row(RUNS[0])]))
+    pages, log = inputs.read(tables.LANDED_PAGES), inputs.read(tables.SYNC_LOG)
+    assert list(run_log.unlogged_runs(pages, log, "worker", 3)) == [RUNS[1:4], RUNS[4:7], RUNS[7:]]
+
+
+def test_a_new_warehouse_plans_the_fixed_listings_and_then_what_the_run_finds(spark, tmp_path):
+    def planned():
+        plan = jobs.plan_next_requests(spark, str(tmp_path), RUNS[0])
+        return {(row["resource"], row["scope"], row["updated_since"]) for row in rows_of(plan)}
+
+    fixed = planned()
+    assert len(fixed) == 9 and ("deals", "won", None) in fixed
+    landed = run_of(RUNS[0], pipelines=[{"id": "pl9"}], products=[{"id": "p9"}])
+    write_file(tmp_path / "landed_pages.parquet", "landed_pages", landed)
+    assert planned() - fixed == {("pipeline_stages", "pl9", None), ("deal_products", "p9", None)}
+
+
 def test_each_kind_of_fault_ends_its_run_at_the_right_step(spark, tmp_path):
     def run(number, **changes):
         listings = {
