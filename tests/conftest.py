@@ -113,8 +113,8 @@ def finished_checks() -> dict:
 
 
 @pytest.fixture
-def with_its_siblings(request, folder, finished_checks):
-    """Call `check(name)` for a test that is parametrized by `name` and `folder`.
+def with_its_siblings(request, finished_checks):
+    """Call `check(name)` for a test that is parametrized by `name`, and perhaps by `folder`.
 
     Small jobs mostly wait for planning, so the first such test of a folder runs the checks of all
     selected names side by side. Each test still reports only its own outcome.
