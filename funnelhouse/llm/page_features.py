@@ -62,8 +62,10 @@ class _Shape:
     def of_children(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.parents + 1, values, len(values) + 1)[1:]
 
-    def first_in_page(self, is_marked: np.ndarray) -> np.ndarray:
-        return is_marked & (self.so_far(is_marked) == 1)
+    def best_in_page(self, scores: np.ndarray) -> np.ndarray:
+        """The first node of each page with the page's highest score, if that is above 0."""
+        is_best = (scores > 0) & (scores == self.page_maximum(scores))
+        return is_best & (self.so_far(is_best) == 1)
 
     def so_far(self, values: np.ndarray) -> np.ndarray:
         """The sum over each node and those before it in its page."""
@@ -76,7 +78,7 @@ class _Shape:
     def relative_to(self, is_landmark: np.ndarray) -> list[np.ndarray]:
         """Whether a node is its page's landmark, or lies around, within, beside, before or after it."""
         holds, is_within = self.in_subtree(is_landmark) > 0, self.on_path(is_landmark) > 0
-        is_apart, has_passed = ~holds & ~is_within, self.so_far(is_landmark) > 0
+        is_apart, has_passed = holds[self.roots] & ~holds & ~is_within, self.so_far(is_landmark) > 0
         is_beside = is_apart & (self.of_children(is_landmark)[self.parent_or_self] > 0)
         is_child = is_landmark[self.parent_or_self] & ~is_landmark
         around = [holds & ~is_landmark, is_within & ~is_landmark, is_child, is_beside]
@@ -98,21 +100,27 @@ def describe(forest: Forest) -> Trees:
     chars, runs = shape.in_subtree(own_chars), shape.in_subtree(is_text)
     link_chars = shape.in_subtree(np.array(forest.link_chars))
     prose = chars - link_chars
-    is_marked_aside = (hints > 1) | np.isin(groups, [_GROUP_OF["nav"], _GROUP_OF["button"]])
+    is_main, is_any_article = groups == _GROUP_OF["main"], groups == _GROUP_OF["article"]
+    is_site_header = (groups == _GROUP_OF["header"]) & (shape.on_path(is_main | is_any_article) == 0)
+    is_marked_aside = (hints > 1) | is_site_header
+    is_marked_aside |= np.isin(groups, [_GROUP_OF["nav"], _GROUP_OF["button"]])
     is_aside = shape.on_path(is_marked_aside) > 0
 
     # The core is the element whose own paragraphs hold the most prose that is not set aside.
-    is_paragraph = (runs == 1) & (groups != _GROUP_OF["#page"])
-    paragraph_prose = shape.of_children(prose * is_paragraph) * ~(is_paragraph & (groups <= _GROUP_OF["h2"]))
-    weight = paragraph_prose * np.where(is_aside, 0.05, 1)
-    is_core = shape.first_in_page(weight == shape.page_maximum(weight))
+    is_paragraph = runs == 1
+    is_container = ~(is_paragraph & (groups <= _GROUP_OF["h2"]))
+    paragraph_prose = shape.of_children(prose * is_paragraph) * is_container
+    is_core = shape.best_in_page(paragraph_prose * np.where(is_aside, 0.05, 1))
     # The story is the smallest element that holds the headline and some prose.
-    is_title = shape.first_in_page(is_headline & (prose > 0) & ~is_aside)
-    title_chars = shape.page_maximum(chars * is_title)
-    holds_story = (shape.in_subtree(is_title) > 0) & (prose > title_chars + 40)
+    is_title = shape.best_in_page(is_headline & (prose > 0) & ~is_aside)
+    holds_title = shape.in_subtree(is_title) > 0
+    holds_story = holds_title & (prose > shape.page_maximum(chars * is_title))
     is_story = holds_story & (shape.of_children(holds_story) == 0)
-    is_article = shape.first_in_page((groups == _GROUP_OF["article"]) & ~is_aside)
-    has_article = shape.page_maximum(is_article)
+    # Teasers and comments can be article elements too, but they come in rows and lack the headline.
+    is_in_row = shape.of_children(is_any_article)[shape.parent_or_self] > 1
+    standing = np.where(holds_title, 100, np.where(is_in_row, 0.1, 1))
+    is_article = shape.best_in_page(is_any_article * ~is_aside * prose * standing)
+    landmarks = is_core, is_story, is_article, shape.best_in_page(is_main)
 
     columns = [
         *(groups == group for group in range(len(_TAG_GROUPS) + 1)),
@@ -132,9 +140,9 @@ def describe(forest: Forest) -> Trees:
         shape.in_subtree(is_stock) / np.maximum(runs, 1),
         shape.in_subtree(groups == _GROUP_OF["button"]) / np.maximum(runs, 1) > 0.2,
         shape.in_subtree(is_headline) > 0,
-        *shape.relative_to(is_core),
-        *(mark & shape.page_maximum(is_story) for mark in shape.relative_to(is_story)),
-        *(mark & has_article for mark in shape.relative_to(is_article)),
+        # Some pages are one large form.
+        shape.on_path((groups == _GROUP_OF["form"]) & (shape.in_subtree(is_core) == 0)) > 0,
+        *(mark for landmark in landmarks for mark in shape.relative_to(landmark)),
     ]
     edge_types = np.digitize(groups, [_GROUP_OF["p"], _GROUP_OF["#page"]])
     return Trees(shape.parents, shape.levels, np.array(columns, float).T, edge_types)

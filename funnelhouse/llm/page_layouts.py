@@ -115,6 +115,11 @@ class _Layout:
         inner = title + self._several(1, 6, comment) + self._maybe(0.3, self._form)
         return self._aside("section", "comment", inner, style)
 
+    def _teasers(self) -> str:
+        tag = self._random.choice(("article", "div"))
+        row = self._several(1, 5, lambda: f"<{tag}><h3>{self._link(8)}</h3>{self._blurb()}</{tag}>")
+        return self._aside("section", "side", row, self._random.choice(_STYLES))
+
     def _paragraph(self) -> str:
         return f"<{self._paragraph_tag}>{self._prose()}</{self._paragraph_tag}>"
 
@@ -150,6 +155,8 @@ class _Layout:
         body = self._paragraph() + self._several(0, self._random.choice((1, 5, 12)), self._block)
         if self._chance(0.05):
             body = f"<p>{self._prose(6)}</p>" * 20
+        elif self._chance(0.08):
+            body = self._several(1, 8, lambda: self._prose() + "<br>")
         if self._chance(0.3):
             body = self._part("div", "content", body)
         for ending in (self._footer, self._comments):
@@ -157,18 +164,28 @@ class _Layout:
                 body += ending(self._random.choice(_STYLES[:2]))
         if self._chance(0.1):
             return title + self._part("article", "content", body, CONTENT_LABEL)
-        return self._part("article", "content", title + body, CONTENT_LABEL)
+        if self._chance(0.08):
+            return title + self._several(1, 8, lambda: f"<p {label}>{self._prose()}</p>")
+        tag = self._random.choices(("article", "main", "div"), (75, 15, 10))[0]
+        article = self._part(tag, "content", title + body, CONTENT_LABEL)
+        if self._chance(0.15) and article.startswith("<div class"):
+            rest = self._several(1, 6, self._paragraph)
+            article += self._advert("classes")
+            article += self._part("div", "content", rest, CONTENT_LABEL, "classes")
+        return article
 
     def page(self) -> str:
         middle = self._maybe(0.2, self._menu) + self._maybe(0.3, self._advert)
-        middle += self._maybe(0.95, self._article)
-        for probability, part in ((0.2, self._sharing), (0.2, self._advert), (0.4, self._comments)):
-            middle += self._maybe(probability, part)
-        if self._chance(0.5):
+        middle += self._maybe(0.1, self._teasers) + self._maybe(0.96, self._article)
+        for part in (self._sharing, self._advert, self._teasers):
+            middle += self._maybe(0.2, part)
+        middle += self._maybe(0.4, self._comments)
+        if self._chance(0.5) and "<main" not in middle:
             middle = self._part("main", "content", middle)
         columns = [self._maybe(0.2, self._sidebar), middle, self._maybe(0.45, self._sidebar)]
         if self._chance(0.1):
-            middle = f"<table><tr>{''.join(f'<td>{c}</td>' for c in columns if c)}</tr></table>"
+            cells = "".join(f"<td>{column or self._blurb()}</td>" for column in columns)
+            middle = f"<table><tr><td>{self._links()}<tr>{cells}<tr><td>{self._blurb('© ')}</table>"
         else:
             # A wrapper may be named after a part that it makes room for.
             name = ' class="has-sidebar"' * self._chance(0.1)
@@ -178,7 +195,8 @@ class _Layout:
         bottom = self._maybe(0.2, self._form) + self._maybe(0.85, self._footer)
         body = top + self._maybe(0.4, self._menu) + middle + bottom + self._maybe(0.1, self._notice)
         if self._chance(0.04):
-            return f'<p {LABEL_ATTRIBUTE}="{CONTENT_LABEL}">{self._prose()}</p>' * 2
+            bare = self._several(1, 4, self._random.choice((self._prose, self._paragraph)))
+            return f'<body {LABEL_ATTRIBUTE}="{CONTENT_LABEL}">{bare}'
         wrapper = self._random.choices(("body", "div", "form"), (70, 26, 4))[0]
         return f"<{wrapper}>{body}</{wrapper}>"
 

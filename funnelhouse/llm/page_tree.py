@@ -124,11 +124,14 @@ class Forest:
             self._run_link_chars += len(characters)
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        if tag in _VOID or tag in _OUTERMOST:
+        if tag in _VOID:
             if tag in ("br", "hr"):
                 self._run.append(" ")
             return
         hints, label = _read_attributes(attributes) if attributes else (0, None)
+        if tag in _OUTERMOST:
+            self.labels[self._open[0]] = label
+            return
         if tag == "a":
             self._link_depth = len(self._open)
         # An inline element is a node only if it hints at being something else than content.

@@ -31,6 +31,10 @@ PAGES = {
     <p>{ONE}</p><h2>More</h2><p>{TWO}</p><ul><li>First point.<li>Second point.</ul><p>{THREE}</p></div>
     <div class="x4"><h3>Elsewhere</h3><ul>{MENU}</ul></div></div><div class="x5">&copy; Nobody</div>
     """: f"Plain boxes {ONE} More {TWO} First point. Second point. {THREE}",
+    f"""<header><h1>Site</h1></header><div><article><a href="/">Teaser</a><p>Read on.</p></article>
+    <article><a href="/">Teaser</a><p>And on.</p></article></div><main><h2>Title</h2><p>{ONE}</p>
+    <form><p>Leave us your address.</p><input></form><p>{TWO}</p></main>""": f"Title {ONE} {TWO}",
+    f"Nothing but text: {ONE}": f"Nothing but text: {ONE}",
     "<article>" + f"<p>{ONE}" * 3000: " ".join([ONE] * 3000),
     "<div>" * 3000 + f"<article><p>{ONE}<p>1 < 2 {TWO}<a href='": f"{ONE} 1 < 2 {TWO}",
 }
