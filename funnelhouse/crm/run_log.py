@@ -69,11 +69,13 @@ def unlogged_runs(
     pages: DataFrame, log: DataFrame, source: str, portion: int = RUNS_PER_PORTION
 ) -> Iterator[list[datetime]]:
     """The runs of `pages` that the source has not logged, oldest first and a portion at a time."""
-    remaining = unlogged = not_logged(pages.select("run_at").distinct(), log, source)
-    while rows := remaining.orderBy("run_at").limit(portion).select(F.unix_micros("run_at")).collect():
-        times = [from_micros(micros) for (micros,) in rows]
-        yield times
-        remaining = unlogged.where((F.col("run_at") > times[-1]) & F.lit(len(times) == portion))
+    unlogged = not_logged(pages.select("run_at").distinct(), log, source)
+    remaining = unlogged = unlogged.select(F.unix_micros("run_at").alias("micros"))
+    while rows := remaining.orderBy("micros").take(portion):
+        yield [from_micros(row.micros) for row in rows]
+        if len(rows) < portion:
+            break
+        remaining = unlogged.where(F.col("micros") > rows[-1].micros)
 
 
 def runs(log: DataFrame) -> DataFrame:

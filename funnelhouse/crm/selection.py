@@ -25,7 +25,7 @@ FIELDS = {
 
 
 def stamp_for(run_at: datetime | None, warehouse_dir: str | None) -> datetime:
-    """The run time of a job that writes: the given one, or else the present unless it is a trial."""
+    """The run time of a job that writes: the given one, or the present unless it is a trial."""
     return run_at or (DEFAULT_RUN_AT if warehouse_dir is None else datetime.now(UTC))
 
 

@@ -76,7 +76,8 @@ def text(*paths: str) -> Field:
     """The first of the paths that is not null. The empty string is a value and hides the rest."""
     quick = _first(_text, paths)
     are_strings = " AND ".join(f"typeof({_value(path)}) = 'string'" for path in paths)
-    is_doubtful = f"{quick} RLIKE if({are_strings}, r'{_RESPELLED_STRING}', r'{_RESPELLED_VARIANT}')"
+    pattern = f"if({are_strings}, r'{_RESPELLED_STRING}', r'{_RESPELLED_VARIANT}')"
+    is_doubtful = f"{quick} RLIKE {pattern}"
     return Field(
         _exact_if(is_doubtful, _first(_exact, paths), quick),
         is_doubtful,
@@ -141,5 +142,7 @@ def read_fields(rows: DataFrame, **fields: Field) -> DataFrame:
     is_doubtful = " OR ".join(field.may_be_respelled for field in fields.values())
     reparse = f"try_parse_json({json_text.quote_fractions('payload')})"
     parsed = rows.withColumn(_PARSED, F.expr(parse))
-    parsed = parsed.withColumn(_EXACT, F.expr(f"explode(array(if({is_doubtful}, {reparse}, NULL)))"))
+    parsed = parsed.withColumn(
+        _EXACT, F.expr(f"explode(array(if({is_doubtful}, {reparse}, NULL)))")
+    )
     return parsed.withColumns(texts).drop(_PARSED, _EXACT).withColumns(typed)

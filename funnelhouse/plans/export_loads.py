@@ -30,7 +30,9 @@ logger = logging.getLogger(__name__)
 
 def _selected_raw_deals(export: DataFrame, run: Selection) -> DataFrame:
     """The current versions that the run takes, as rows of the raw deals table."""
-    selected = current_payloads_where(export, run.takes(), **selection.FIELDS | deal_fields.PROMOTED)
+    selected = current_payloads_where(
+        export, run.takes(), **selection.FIELDS | deal_fields.PROMOTED
+    )
     return selected.withColumn("synced_at", F.lit(run.run_at)).select(tables.RAW_DEALS.columns)
 
 

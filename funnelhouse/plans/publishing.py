@@ -40,7 +40,9 @@ def publish_warehouse(
     def summary(table: Table) -> DataFrame:
         newest = "max(synced_at)" if table in tables.RAW_TABLES else "timestamp(NULL)"
         return spark.table(table.name).selectExpr(
-            f"'{table.name}' AS table_name", "count(*) AS row_count", f"{newest} AS newest_synced_at"
+            f"'{table.name}' AS table_name",
+            "count(*) AS row_count",
+            f"{newest} AS newest_synced_at",
         )
 
     return reduce(DataFrame.unionByName, map(summary, tables.CORE_TABLES))

@@ -20,7 +20,9 @@ _COUNTED = {
 }
 _STATE_COLUMNS = ", ".join(["watermark timestamp", *(f"{name} bigint" for name in _COUNTED)])
 _RUN_STATES = tables.SYNC_LOG.with_columns(_STATE_COLUMNS)
-_SIZES = Table("drill_sizes", f"last_synced_at timestamp, {_STATE_COLUMNS}", key=("last_synced_at",))
+_SIZES = Table(
+    "drill_sizes", f"last_synced_at timestamp, {_STATE_COLUMNS}", key=("last_synced_at",)
+)
 
 
 def _state_after(warehouse: Warehouse, outcome: RunOutcome) -> DataFrame:

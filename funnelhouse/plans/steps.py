@@ -44,7 +44,9 @@ def log_run(warehouse: Warehouse, outcome: RunOutcome, source: str) -> None:
     """Add a run to the log. Its month is written anew, so that the log stays in few folders."""
     row = outcome.log_row(warehouse.spark, source)
     month = outcome.run_at.astimezone(UTC).strftime("%Y-%m")
-    warehouse.rewrite(tables.SYNC_LOG, {month}, lambda rows: rows.unionByName(row).hint("rebalance"))
+    warehouse.rewrite(
+        tables.SYNC_LOG, {month}, lambda rows: rows.unionByName(row).hint("rebalance")
+    )
 
 
 def require_readable(rows: DataFrame, table: Table) -> None:
@@ -103,7 +105,7 @@ def load_dimensions(warehouse: Warehouse, scan: PageScan, in_order: Sequence[Dim
 
 
 def merge_raw_deals(warehouse: Warehouse, written_batch: DataFrame, scratch: Scratch) -> None:
-    """Upsert raw deals. Only the touched partitions are copied, and no stored payload is shuffled."""
+    """Upsert raw deals. Only touched partitions are copied, and no stored payload is shuffled."""
     if written_batch.isEmpty():
         return
 
@@ -181,7 +183,7 @@ def load_deal_products(warehouse: Warehouse, pairs: DataFrame) -> None:
 
 
 def refresh_metrics(warehouse: Warehouse) -> None:
-    """Recompute the metrics from the whole fact. Readers get the previous ones until that is done."""
+    """Recompute the metrics from the whole fact. Until then, readers get the previous ones."""
     warehouse.replace(tables.DEAL_METRICS, deal_metrics(warehouse.read(tables.DEALS), warehouse))
 
 

@@ -28,7 +28,7 @@ def deal_cohort_outcomes(
     run_at: datetime = DEFAULT_RUN_AT,
     horizons: Sequence[int] = (30, 90, 180, 366),
 ) -> DataFrame:
-    """How many of each funnel's deals of a month were won or lost within so many days, and how fast.
+    """How many of a funnel's deals of a month were won or lost within so many days, and how fast.
 
     A deal counts for a horizon only if it is at least that old at `run_at`, so that a young cohort
     does not look worse than an old one. A closing time before the creation counts as none.
@@ -40,7 +40,9 @@ def deal_cohort_outcomes(
         created_at=deal_fields.CREATED_AT,
         closed_at=deal_fields.CLOSED_AT,
     ).withColumn("horizon_days", F.explode(F.lit(sorted(set(horizons)))))
-    horizon, cycle = F.col("horizon_days") * _MICROS_PER_DAY, micros_between("created_at", "closed_at")
+    horizon = F.col("horizon_days") * _MICROS_PER_DAY
+    cycle = micros_between("created_at", "closed_at")
+    days_to_win = F.when(F.col("status") == "won", cycle / _MICROS_PER_DAY)
     return (
         deals.where(F.unix_micros("created_at") + horizon <= F.unix_micros(F.lit(run_at)))
         .withColumn("status", F.when(cycle.between(0, horizon), F.col("status")))
@@ -50,6 +52,6 @@ def deal_cohort_outcomes(
             count_with_status("won"),
             count_with_status("lost"),
             F.expr("count_if(status = 'won') / count(*) AS win_rate"),
-            F.avg(F.when(F.col("status") == "won", cycle / _MICROS_PER_DAY)).alias("mean_days_to_win"),
+            F.avg(days_to_win).alias("mean_days_to_win"),
         )
     )

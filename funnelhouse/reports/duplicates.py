@@ -30,7 +30,9 @@ def duplicate_organizations(spark: SparkSession, data_dir: str, max_distance: in
     links = close_pairs(groups, max_distance)
     links = links.selectExpr("stack(2, a, b, b, a) AS (id, other)", "distance")
     neighbours = attach(links, "other", groups, members="members").groupBy("id")
-    neighbours = neighbours.agg(F.expr("sum(members) AS near"), F.expr("min((distance, other)) AS best"))
+    neighbours = neighbours.agg(
+        F.expr("sum(members) AS near"), F.expr("min((distance, other)) AS best")
+    )
     seconds = members.where("id != first_id").groupBy("first_id").agg(F.min("id"))
 
     rows = attach(members, "first_id", scratch.store(neighbours), near="near", best="best")

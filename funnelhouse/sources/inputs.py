@@ -47,7 +47,7 @@ def _existing(spark: SparkSession, path: str) -> Location:
 
 def _session_for(spark: SparkSession, table: Table) -> SparkSession:
     if table == tables.LANDED_PAGES:
-        # A page can exceed 100 KB, so the default of 4096 rows at a time could take 400 MB per task.
+        # A page can exceed 100 KB, so the default batch of 4096 rows could take 400 MB per task.
         prefer(spark, {"spark.sql.parquet.columnarReaderBatchSize": "512"})
     return configure(spark)
 

@@ -31,11 +31,13 @@ def _page_counts(headers: DataFrame, name: str) -> DataFrame:
 
 
 def implied_seals(headers: DataFrame) -> DataFrame:
-    """The `run_at` and `page_count` of runs to which the caller knows that nothing will be added."""
+    """The `run_at` and `page_count` of runs to which, as the caller knows, nothing is added."""
     return _page_counts(headers, "page_count")
 
 
-def first_incomplete_run(headers: DataFrame, more_seals: DataFrame | None = None) -> datetime | None:
+def first_incomplete_run(
+    headers: DataFrame, more_seals: DataFrame | None = None
+) -> datetime | None:
     """The oldest run that has no seal, or fewer pages than one of its seals says, if any."""
     seals = headers.select("run_at", "page_count")
     runs = (

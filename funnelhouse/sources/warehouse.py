@@ -126,7 +126,8 @@ class Warehouse:
         """
         rows.createOrReplaceTempView(name)
         if database := self.spark.conf.get("spark.funnelhouse.viewDatabase", None):
-            files = f"parquet.`{self._location(name).absolute()}/{{{','.join(self._listed(name))}}}`"
+            any_listed = "{" + ",".join(self._listed(name)) + "}"
+            files = f"parquet.`{self._location(name).absolute()}/{any_listed}`"
             self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT * FROM {files}")
 
     def unwritten(self, wanted: Iterable[Table]) -> list[Table]:
@@ -201,7 +202,9 @@ class Warehouse:
         self, name: str, rows: DataFrame, part: str | None = None, kept: Collection[str] = ()
     ) -> None:
         write = f"{int(next(self._location(name).names_descending(_NUMBERED), '0')) + 1:08d}"
-        folder = self._own_folders[name, write] = NewFolder(self.spark, f"{self.path}/{name}/{write}")
+        folder = self._own_folders[name, write] = NewFolder(
+            self.spark, f"{self.path}/{name}/{write}"
+        )
         if part is None:
             rows.write.parquet(folder.path, mode="append")
             listed = [*kept, write]

@@ -43,7 +43,7 @@ class Landing:
         self.warehouse.append(self.waiting_pages, page_headers(pages))
 
     def load_complete_runs(self, load: Callable[[DataFrame], object]) -> datetime | None:
-        """Pass the pages of the complete runs to `load`, and return the first run that must wait."""
+        """Pass the pages of complete runs to `load`, and return the first run that must wait."""
         log = self.warehouse.read(tables.SYNC_LOG)
         waiting = run_log.not_logged(self.warehouse.read(self.waiting_pages), log, self.source)
         more_seals = None

@@ -349,7 +349,9 @@ class ModelWarehouse:
         with suppress(RunEnded):
             self._load_funnels_and_stages(run_at)
         stages = self.tables["raw_pipeline_stages"].values()
-        self._type("pipeline_stages", [s for s in stages if s["pipeline_id"] in self.tables["pipelines"]])
+        self._type(
+            "pipeline_stages", [s for s in stages if s["pipeline_id"] in self.tables["pipelines"]]
+        )
 
 
 def repaired_deals(folder: Path) -> list[dict]:
@@ -365,7 +367,9 @@ def repaired_deals(folder: Path) -> list[dict]:
         return False
 
     versions = with_parsed_payloads(read_table(folder, "deal_export"))
-    events = [(run_at, None) for run_at in model.run_times] + [(v["received_at"], v) for v in versions]
+    events = [(run_at, None) for run_at in model.run_times] + [
+        (v["received_at"], v) for v in versions
+    ]
     for time, version in sorted(events, key=lambda event: event[0]):
         if version is None:
             model.merge_dimensions(time)
@@ -375,7 +379,10 @@ def repaired_deals(folder: Path) -> list[dict]:
 
     references = {
         "owner_id": ("users", "owner_id", "user_id", "user.id", "owner.id"),
-        **{f"{kind}_id": (f"{kind}s", f"{kind}_id") for kind in ("source", "campaign", "organization")},
+        **{
+            f"{kind}_id": (f"{kind}s", f"{kind}_id")
+            for kind in ("source", "campaign", "organization")
+        },
     }
     fact = {}
     for version, row in sorted(good, key=lambda pair: pair[0]["seq"]):
@@ -405,5 +412,7 @@ def duplicate_organizations(folder: Path, max_distance: int) -> list[dict]:
         distances = ((_edit_distance(plain[own_id], plain[i]), i) for i in others)
         matches = [match for match in distances if match[0] <= max_distance]
         best = dict(zip(("distance", "best_match_id"), min(matches, default=(None, None))))
-        results.append({"organization_id": own_id, "name": name, "match_count": len(matches)} | best)
+        results.append(
+            {"organization_id": own_id, "name": name, "match_count": len(matches)} | best
+        )
     return results

@@ -17,8 +17,11 @@ def test_matches_of_edited_names_of_any_length(spark, tmp_path, max_distance):
     for _ in range(120):
         name = random.choice(names)
         place = random.randint(0, len(name))
-        names.append(name[:place] + random.choice(["", "c", "É", "\t"]) + name[place + random.randint(0, 1) :])
-    stored = [raw({"id": f"o{n}", "name": name}) for n, name in enumerate([*names, None, None, " "])]
+        rest = name[place + random.randint(0, 1) :]
+        names.append(name[:place] + random.choice(["", "c", "É", "\t"]) + rest)
+    stored = [
+        raw({"id": f"o{n}", "name": name}) for n, name in enumerate([*names, None, None, " "])
+    ]
     folder = write_inputs(tmp_path, raw_organizations=stored)
     found = rows_of(jobs.duplicate_organizations(spark, str(folder), max_distance))
     assert_same_rows(found, row_by_row.duplicate_organizations(folder, max_distance))

@@ -59,7 +59,9 @@ def snapshot(resource: str, table: str) -> Example:
     """The last arrival wins, a failed listing loads nothing, and 7.0 is another id than 7."""
     stored = [raw({"id": each, "name": "stored"}, resource=resource) for each in ("stays", "7")]
     pages = [
-        page(resource, '[{"id": 7, "name": "a"}, {"id": 7, "name": ""}, {"id": 7.0, "name": 1.50}]'),
+        page(
+            resource, '[{"id": 7, "name": "a"}, {"id": 7, "name": ""}, {"id": 7.0, "name": 1.50}]'
+        ),
         page(resource, [{"id": "stays", "name": "never"}], run_at=SECOND),
         page(resource, None, run_at=SECOND, shard=1),
     ]
@@ -345,14 +347,20 @@ EXAMPLES = {
         [("at the bound", 10)],
     ),
     "fallback_field_usage": Example(
-        {"deal_export": export(deal("d", stage_id=ABSENT, user={"id": 1}, total_price="", amount=1))},
+        {
+            "deal_export": export(
+                deal("d1", stage_id=ABSENT, user={"id": 1}, total_price="", amount=1)
+            )
+        },
         "target field empty_count hidden_count",
         [("pipeline_id", "pipeline_id", 0, 0), ("stage_id", "none", 0, 0), ("won_at", "none", 0, 0)]
         + [("owner_id", "user.id", 0, 0), ("amount", "total_price", 1, 1)],
     ),
     "unreadable_deal_values": Example(
         {
-            "deal_export": export(deal("d1", amount="1,50"), deal("d2", total_price="0e40", amount="x"))
+            "deal_export": export(
+                deal("d1", amount="1,50"), deal("d2", total_price="0e40", amount="x")
+            )
             + [version(3, deal("d3")) | {"payload": '{"win_time": 1700000000.50}'}]
         },
         "seq column_name bad_value would_fail",

@@ -36,7 +36,9 @@ def test_bounds_are_inclusive_and_in_whole_seconds(spark, tmp_path):
 
 def test_repeating_an_incremental_load_changes_nothing(spark, messy_folder, tmp_path):
     first, second = (
-        rows_of(jobs.sync_deals_from_export(spark, str(messy_folder), str(tmp_path), DEFAULT_RUN_AT))
+        rows_of(
+            jobs.sync_deals_from_export(spark, str(messy_folder), str(tmp_path), DEFAULT_RUN_AT)
+        )
         for _ in range(2)
     )
     assert_same_rows(first, second)
@@ -66,7 +68,9 @@ def test_lost_deals_stay_lost_and_a_kept_warehouse_gets_the_present_time(spark,
     ]
     stored = [raw(deal(record["id"]), status="ongoing") for record in lost]
     versions = [version(seq, record) for seq, record in enumerate(lost)]
-    folder = write_inputs(tmp_path / "in", deal_export=versions, raw_deals=stored, **KNOWN_DIMENSIONS)
+    folder = write_inputs(
+        tmp_path / "in", deal_export=versions, raw_deals=stored, **KNOWN_DIMENSIONS
+    )
     warehouse, start = Warehouse(spark, str(tmp_path / "out")), datetime.now(UTC)
     jobs.normalize_deals(spark, str(folder), warehouse.path)
     fact = jobs.sync_lost_deals(spark, str(folder), warehouse.path)

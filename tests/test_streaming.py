@@ -160,7 +160,7 @@ def test_at_an_interval_a_run_is_reported_until_its_seal_lands(spark, tmp_path,
         try:
             wait_until(lambda: "1 run(s) lack pages or a seal" in caplog.text)
             assert not failed
-            (folder / "landed_pages.parquet" / "seal.parquet").hardlink_to(tmp_path / "seal.parquet")
+            (folder / "landed_pages.parquet/seal.parquet").hardlink_to(tmp_path / "seal.parquet")
             wait_until(lambda: failed)
             spark.streams.active[0].processAllAvailable()
         finally:
@@ -185,11 +185,17 @@ def test_a_small_batch_recounts_only_its_own_months(spark, tmp_path):
     write_all_but("deal_export", folder, KNOWN_DIMENSIONS)
     first = [version(1, deal("stays", created_at="2023-05-01")), version(2, deal("moves"))]
     land_file(folder, "deal_export", first)
-    land_file(folder, "deal_export", [version(3, deal("moves", status="won", closed_at="2024-06-01"))])
+    land_file(
+        folder, "deal_export", [version(3, deal("moves", status="won", closed_at="2024-06-01"))]
+    )
     metrics = rows_of(jobs.stream_deal_metrics(spark, str(folder), warehouse.path, FILE_BY_FILE))
 
-    assert {row["month"]: row["status"] for row in metrics} == {"2023-05": "ongoing", "2024-06": "won"}
-    folders = [path.split("/counted_deals/")[1] for path in warehouse.current_folders("counted_deals")]
+    assert {row["month"]: row["status"] for row in metrics} == {
+        "2023-05": "ongoing", "2024-06": "won"
+    }
+    folders = [
+        path.split("/counted_deals/")[1] for path in warehouse.current_folders("counted_deals")
+    ]
     assert folders == ["00000001/part=2023-05", "00000002/part=2024-06"]
 
 
@@ -200,7 +206,9 @@ def test_versions_are_released_and_keys_healed_across_a_crash(spark, tmp_path, m
         return [stages, *(page(name, rows, run_at=RUNS[number]) for name, rows in listings.items())]
 
     def fact():
-        return rows_of(jobs.stream_late_dimension_repair(spark, str(folder), warehouse.path, FILE_BY_FILE))
+        return rows_of(
+            jobs.stream_late_dimension_repair(spark, str(folder), warehouse.path, FILE_BY_FILE)
+        )
 
     folder, warehouse = tmp_path / "in", Warehouse(spark, str(tmp_path / "out"))
     for name in INPUT_TABLES.keys() - {"deal_export", "landed_pages"}:
@@ -223,5 +231,7 @@ def test_versions_are_released_and_keys_healed_across_a_crash(spark, tmp_path, m
     assert_same_rows(rows, repaired_deals(folder))
     outcomes = {row["id"]: (row["owner_id"], row["released_at"]) for row in rows}
     assert outcomes == {"waits": (None, RUNS[0]), "heals": ("u2", None), "on time": (None, None)}
-    waiting = sorted((row["id"], row["reason"]) for row in rows_of(warehouse.read(WAITING_VERSIONS)))
+    waiting = sorted(
+        (row["id"], row["reason"]) for row in rows_of(warehouse.read(WAITING_VERSIONS))
+    )
     assert waiting == [("after the move", "stage_mismatch"), ("bad", "unreadable_amount")]
