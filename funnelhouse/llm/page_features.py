@@ -76,7 +76,7 @@ class _Shape:
         return np.maximum.reduceat(values, self.levels[0])[self.pages]
 
     def relative_to(self, is_landmark: np.ndarray) -> list[np.ndarray]:
-        """Whether a node is its page's landmark, or lies around, within, beside, before or after it."""
+        """Where each node lies: at, around, within, beside, before or after its page's landmark."""
         holds, is_within = self.in_subtree(is_landmark) > 0, self.on_path(is_landmark) > 0
         is_apart, has_passed = holds[self.roots] & ~holds & ~is_within, self.so_far(is_landmark) > 0
         is_beside = is_apart & (self.of_children(is_landmark)[self.parent_or_self] > 0)
@@ -101,7 +101,9 @@ def describe(forest: Forest) -> Trees:
     link_chars = shape.in_subtree(np.array(forest.link_chars))
     prose = chars - link_chars
     is_main, is_any_article = groups == _GROUP_OF["main"], groups == _GROUP_OF["article"]
-    is_site_header = (groups == _GROUP_OF["header"]) & (shape.on_path(is_main | is_any_article) == 0)
+    is_site_header = (groups == _GROUP_OF["header"]) & (
+        shape.on_path(is_main | is_any_article) == 0
+    )
     is_marked_aside = (hints > 1) | is_site_header
     is_marked_aside |= np.isin(groups, [_GROUP_OF["nav"], _GROUP_OF["button"]])
     is_aside = shape.on_path(is_marked_aside) > 0

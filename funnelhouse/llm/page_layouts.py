@@ -132,14 +132,15 @@ class _Layout:
             style = self._random.choice(_STYLES[:2])
             return self._random.choice((*intruders, self._form, self._sharing))(style)
         row = f"<tr>{self._several(2, 3, lambda: f'<td>{self._words(1, 4)}</td>')}</tr>"
+        heading = f"<h2>{self._words(1, 9)}</h2>"
         blocks = (
-            f"<h2>{self._words(1, 9)}</h2>",
+            heading,
             f"<ul>{self._several(2, 4, lambda: f'<li>{self._prose(30)}</li>')}</ul>",
             f"<blockquote>{self._blurb()}</blockquote>",
             f"<pre>{self._words(3, 40)}</pre>",
             f"<figure><img><figcaption>{self._prose(20)}</figcaption></figure>",
             f"<table>{row * 2}</table>",
-            f"<section><h2>{self._words(1, 8)}</h2>{self._several(1, 4, self._paragraph)}</section>",
+            f"<section>{heading}{self._several(1, 4, self._paragraph)}</section>",
             f"<div>{self._several(1, 3, self._paragraph)}</div>",
             self._prose(),
             self._sharing("plain"),

@@ -59,7 +59,10 @@ BASE: dict[str, tuple[str, Callable[[Column], Column]]] = {
 
 # Per kind, in the order in which they are tried at one place.
 PROPOSALS = {
-    "email": r"[\w.+-]{1,64}+ ?[\[(](?:at|AT)[\])] ?[\w-]{1,63}+(?:(?:\.| ?[\[(](?:dot|DOT)[\])] ?)\w{1,63}+){1,4}",
+    "email": (
+        r"[\w.+-]{1,64}+ ?[\[(](?:at|AT)[\])] ?"
+        r"[\w-]{1,63}+(?:(?:\.| ?[\[(](?:dot|DOT)[\])] ?)\w{1,63}+){1,4}"
+    ),
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
     "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "birth_date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}",
@@ -108,7 +111,9 @@ def _base_spans(text: Column, kind: str) -> Column:
 
 
 def _proposed_kind(value: Column) -> Column:
-    fitting = (F.when(value.rlike(f"^(?:{p})$"), KINDS.index(kind)) for kind, p in PROPOSALS.items())
+    fitting = (
+        F.when(value.rlike(f"^(?:{p})$"), KINDS.index(kind)) for kind, p in PROPOSALS.items()
+    )
     return F.coalesce(*fitting)
 
 

@@ -80,7 +80,9 @@ def _redacted(text: Column, spans: Column) -> Column:
     def rewrite(pieces: Column, reach: Column) -> Column:
         def between(start: Column, stop: Column) -> Column:
             first, last = (F.floor(place / _PIECE_CHARS).cast("int") for place in (start, stop))
-            around = F.array_join(F.transform(F.sequence(first, last), lambda i: F.get(pieces, i)), "")
+            around = F.array_join(
+                F.transform(F.sequence(first, last), lambda i: F.get(pieces, i)), ""
+            )
             return F.substring(around, start % _PIECE_CHARS + 1, stop - start)
 
         def up_to(span: Column, i: Column) -> Column:

@@ -18,8 +18,8 @@ _WELL_FORMED = {
 _PLACEHOLDER = r"(?i)x{6}|^(?:0\W?){6}|123\W?45\W?678|^127\.0\.0\.1$|^no-?reply@|your[_-]"
 
 # Common given names and surnames in English, French, German and Spanish.
-_GIVEN_NAMES = """Alice Ana Andreas Anna Anne Antonio Barbara Bob Carlos Carmen Charles Claire Daniel
-David Elena Elizabeth Emily Emma François Hans Isabel Jacques James Jane Javier Jean Jennifer
+_GIVEN_NAMES = """Alice Ana Andreas Anna Anne Antonio Barbara Bob Carlos Carmen Charles Claire
+Daniel David Elena Elizabeth Emily Emma François Hans Isabel Jacques James Jane Javier Jean Jennifer
 Jessica John José Joseph Juan Julia Jürgen Karen Klaus Laura Linda Lucía Luis Manuel Maria María
 Marie Mark Mary Matthew Michael Michel Monika Nathalie Patricia Paul Peter Pierre Richard Robert
 Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang""".split()
@@ -38,8 +38,8 @@ _KNOWN_TERMS = {
     "secret": r"^(?:AIza|AKIA|ASIA|gh[opsu]_|glpat-|sk[_-]|xox[abp]-)",
 }
 # Words that make a capitalised phrase the name of a thing.
-_COMMON_NOUNS = """Agreement Airport Bank Church City College Commons Company Foundation Hospital Inc
-Institute License Museum Park Public School Software Station University Version""".split()
+_COMMON_NOUNS = """Agreement Airport Bank Church City College Commons Company Foundation Hospital
+Inc Institute License Museum Park Public School Software Station University Version""".split()
 
 # Words that announce a kind, shortly before it.
 _CUES = {
@@ -55,7 +55,7 @@ _CUES = {
     "secret": "api_?key|bearer|key|passwd|password|pwd|secret|token",
 }
 # Words that announce a number or name of a thing.
-_IMPERSONAL_CUES = "build|checksum|commit|invoice|isbn|md5|model|order|release|sha[0-9]*|sku|version"
+_THING_CUES = "build|checksum|commit|invoice|isbn|md5|model|order|release|sha[0-9]*|sku|version"
 
 
 def _vote(is_for: Column | bool = False, is_against: Column | bool = False) -> Column:
@@ -115,7 +115,7 @@ def _cue(span: Column) -> Column:
 
 def _impersonal_cue(span: Column) -> Column:
     after_article = _is_kind(span, "person") & span["before"].rlike(r"(?i)\bthe $")
-    return _vote(is_against=after_article | span["before"].rlike(_announced_by(_IMPERSONAL_CUES)))
+    return _vote(is_against=after_article | span["before"].rlike(_announced_by(_THING_CUES)))
 
 
 LABELERS: dict[str, Callable[[Column], Column]] = {

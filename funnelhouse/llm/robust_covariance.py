@@ -90,7 +90,9 @@ def _estimates(moments: DataFrame, size: int, share: float) -> DataFrame:
     # The inner share of a normal distribution varies less than the whole, by this factor.
     consistency = share / chi_square_cdf(chi_square_quantile(share, size), size + 2)
     rows = (
-        ", ".join(f"{consistency}D * (m{i}_{j} - m{i} * m{j}) + {int(i == j)}" for j in range(i + 1))
+        ", ".join(
+            f"{consistency}D * (m{i}_{j} - m{i} * m{j}) + {int(i == j)}" for j in range(i + 1)
+        )
         for i in range(size)
     )
     covariance = f"array({', '.join(f'array({row})' for row in rows)})"

@@ -22,6 +22,7 @@ from funnelhouse.scratch import Scratch
 _LONG = np.iinfo(np.int64)
 # How many components of forward indexes are scored in one step, over all queries.
 _STEP_COMPONENTS = 1 << 20
+_STRETCHES_PER_LOT = 64
 
 
 def quantize_vector(vector: Column, scale: int = 1024) -> Column:
@@ -113,7 +114,9 @@ def _in_lots(rows: DataFrame, size: int, name: str, scratch: Scratch) -> tuple[D
     numbered = store(usable.withColumn("row", F.monotonically_increasing_id()), scratch)
     lots = F.lit(numbered.count() // size + 1).cast("long")
     all_lots = F.explode(F.sequence(F.lit(0), lots - 1))
-    return numbered.withColumn(name, F.pmod(F.xxhash64("row"), lots)), all_lots
+    # Neighbouring rows stay together, since blocks of like vectors have the tighter bounds.
+    stretch = F.expr(f"row div {max(size // _STRETCHES_PER_LOT, 1)}")
+    return numbered.withColumn(name, F.pmod(F.xxhash64(stretch), lots)), all_lots
 
 
 def top_k(

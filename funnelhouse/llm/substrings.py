@@ -42,7 +42,9 @@ _FINDINGS = "doc_id long, content long, start long, stop long, new_window binary
 def _as_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     fields = [field.split() for field in schema.split(", ")]
     types = {"long": pa.int64(), "binary": pa.binary()}
-    columns = (pa.array([row[i] for row in rows], types[kind]) for i, (_, kind) in enumerate(fields))
+    columns = (
+        pa.array([row[i] for row in rows], types[kind]) for i, (_, kind) in enumerate(fields)
+    )
     return pa.record_batch(list(columns), [name for name, _ in fields])
 
 
@@ -167,7 +169,9 @@ def _match(stretches: DataFrame, window: int) -> DataFrame:
 
     key = [*_SHARD, "slice"]
     ordered = stretches.repartition(*key).sortWithinPartitions(*key, "doc_id")
-    return map_batches(ordered.select(*key, "doc_id", "content", "start", "words"), match, _FINDINGS)
+    return map_batches(
+        ordered.select(*key, "doc_id", "content", "start", "words"), match, _FINDINGS
+    )
 
 
 def _repeated_spans(texts: DataFrame, window: int, shard_words: int) -> DataFrame:

@@ -28,11 +28,13 @@ def lower_words_of(text: str | None) -> list[str]:
 def prose(seed: int, word_count: int) -> str:
     random = Random(seed)
     words = ("".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(word_count))
-    return "".join(word + random.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0] for word in words)
+    return "".join(
+        word + random.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0] for word in words
+    )
 
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:
-    """Null, empty, blank, foreign and very long texts, a repeated row, and a null and a shared id."""
+    """Null, empty, blank, foreign and very long texts, a repeated row, null and shared ids."""
     texts = [None, "", " \t\r\n\v\f", "ÉA b C\x1fd \U0001f600 漢字 \x00", prose(7001, 30_000)]
     rows = [(first_id + place, text) for place, text in enumerate(texts)]
     twice = [(first_id + 10, prose(7002, 40))] * 2

@@ -6,7 +6,12 @@ from itertools import product
 import numpy as np
 import pytest
 
-from funnelhouse.llm.main_text import CONTENT, default_page_model, extract_main_text, train_page_model
+from funnelhouse.llm.main_text import (
+    CONTENT,
+    default_page_model,
+    extract_main_text,
+    train_page_model,
+)
 from funnelhouse.llm.page_features import describe
 from funnelhouse.llm.page_layouts import CONTENT_LABEL, labelled_layouts
 from funnelhouse.llm.page_tree import Forest
@@ -26,9 +31,11 @@ PAGES = {
     <p title="a > b">Un<b>bro</b>ken &lt;b&gt;\n\t caf&eacute;&#x21;<br>Next line</p><p>{TWO}</p>
     </article><section class="comments"><p>{ASIDE}</p><p>{ASIDE}</p><p>{ASIDE}</p></section></main>
     <aside><p>{ASIDE}</p></aside><form><label>Your mail</label><input><button>Go</button></form>
-    <footer>All rights reserved.</footer>""": f"Fish & chips {ONE} Unbroken <b> café! Next line {TWO}",
+    <footer>All rights reserved.</footer>
+    """: f"Fish & chips {ONE} Unbroken <b> café! Next line {TWO}",
     f"""<div class="x1"><ul>{MENU}</ul></div><div class="x2"><div class="x3"><h1>Plain boxes</h1>
-    <p>{ONE}</p><h2>More</h2><p>{TWO}</p><ul><li>First point.<li>Second point.</ul><p>{THREE}</p></div>
+    <p>{ONE}</p><h2>More</h2><p>{TWO}</p>
+    <ul><li>First point.<li>Second point.</ul><p>{THREE}</p></div>
     <div class="x4"><h3>Elsewhere</h3><ul>{MENU}</ul></div></div><div class="x5">&copy; Nobody</div>
     """: f"Plain boxes {ONE} More {TWO} First point. Second point. {THREE}",
     f"""<header><h1>Site</h1></header><div><article><a href="/">Teaser</a><p>Read on.</p></article>
@@ -70,7 +77,9 @@ def test_hand_written_pages_give_their_articles(spark):
     rows = [(i, f"https://example.org/{i}", html) for i, html in enumerate(PAGES)]
     rows += [rows[3], (None, None, rows[4][2])]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    texts = tuples_of(extract_main_text(pages.selectExpr("*", "1 AS text")), "page_id", "url", "text")
+    texts = tuples_of(
+        extract_main_text(pages.selectExpr("*", "1 AS text")), "page_id", "url", "text"
+    )
     assert Counter(texts) == Counter((page_id, url, PAGES[html]) for page_id, url, html in rows)
     assert extract_main_text(pages.limit(0)).count() == 0
 

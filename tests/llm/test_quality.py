@@ -11,7 +11,7 @@ from tests.llm.corpus import documents_of, odd_rows, prose, tuples_of, words_of
 
 pytestmark = pytest.mark.usefixtures("only_scalable_plans")
 
-BASE = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def _base_rules(doc_id: int, text: str | None) -> tuple:
@@ -19,10 +19,13 @@ def _base_rules(doc_id: int, text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     counts = Counter(windows)
-    repeats = len({i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(8)})
+    repeats = len(
+        {i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(8)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     fails = len(words) < 20 or 100 * repeats > 30 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len({*lines}), repeats, fails
+    dup_lines = len(lines) - len(set(lines))
+    return doc_id, len(words), len("".join(words)), symbols, dup_lines, repeats, fails
 
 
 def test_chi_square_quantiles_match_the_tables():
@@ -46,7 +49,9 @@ def test_a_far_cluster_does_not_move_an_estimate(spark):
 
 
 def test_base_rules_equal_brute_force(spark):
-    random, parts = Random(3), ["a", "a", "a", "b#", "<é>", " ", " ", " ", "\n", "\t", " \n", "\r\n"]
+    random, parts = Random(3), [
+        "a", "a", "a", "b#", "<é>", " ", " ", " ", "\n", "\t", " \n", "\r\n"
+    ]
     rows = [(i, "".join(random.choices(parts, k=random.randint(0, 300)))) for i in range(150)]
     rows += [(200 + n, " ".join(random.choices("aab", k=n))) for n in range(60)] + odd_rows()
     verdicts = tuples_of(judge_documents(documents_of(spark, rows), min_peers=999), *BASE, "kept")

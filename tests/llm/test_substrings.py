@@ -39,7 +39,9 @@ def _overlapping_rows() -> list[tuple]:
         for _ in range(random.randint(0, 3)):
             words.insert(random.randrange(len(words)), random.choice(("x", "y")))
         texts.append(words[random.randint(0, 5) :] + random.choice(texts)[: random.randint(0, 15)])
-    texts += [random.choices("ab", k=9) + texts[0][:30] + random.choices("ab", k=9) for _ in range(60)]
+    texts += [
+        random.choices("ab", k=9) + texts[0][:30] + random.choices("ab", k=9) for _ in range(60)
+    ]
     texts += [random.choices("abc", [9, 2, 1], k=random.randint(0, 60)) for _ in range(20)]
     ids = random.sample(range(1, 5000), len(texts))
     return [(doc_id, random.choice((" ", "\n ")).join(words)) for doc_id, words in zip(ids, texts)]

@@ -51,7 +51,8 @@ def test_ids_equal_the_tokenizers_own_around_any_white_space(spark):
     parts = [" "] * 9 + [*"ab.,'!1\n\t\r\x1c\x85\xa0 ᠎    　à漢😀"]
     parts += ["the", "'s", "'ll", "...", "<|endoftext|>"]
     rows = [(i, "".join(random.choices(parts, k=random.randint(0, 25)))) for i in range(8000)]
-    assert Counter(tuples_of(tokenize(documents_of(spark, rows)), "doc_id", "ids")) == _encoded(rows)
+    tokenized = tokenize(documents_of(spark, rows))
+    assert Counter(tuples_of(tokenized, "doc_id", "ids")) == _encoded(rows)
 
 
 def test_another_kind_of_tokenizer_is_refused(spark):
@@ -64,13 +65,17 @@ def test_files_give_back_all_documents_in_id_order(spark, tmp_path, like_a_clust
     rows += odd_rows()
     write_token_files(documents_of(spark, rows), str(tmp_path), block_tokens=2000)
     read = read_token_files(spark, str(tmp_path))
-    starts, lengths, doc_ids, ids = zip(*sorted(tuples_of(read, "start", "length", "doc_id", "ids")))
+    starts, lengths, doc_ids, ids = zip(
+        *sorted(tuples_of(read, "start", "length", "doc_id", "ids"))
+    )
     assert Counter(zip(doc_ids, ids)) == _encoded(rows)
     assert list(starts) == [0, *accumulate(lengths[:-1])]
     assert list(doc_ids) == [*sorted(row[0] for row in rows if row[0] is not None), None, None]
 
     files = sorted((tmp_path / "blocks").glob("*.parquet"))
-    in_files = [i for file in files for block in pq.read_table(file)["doc_ids"] for i in block.as_py()]
+    in_files = [
+        i for file in files for block in pq.read_table(file)["doc_ids"] for i in block.as_py()
+    ]
     assert len(files) > 1 and in_files == list(doc_ids)
 
 
