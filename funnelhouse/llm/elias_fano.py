@@ -46,18 +46,28 @@ class EliasFano:
         return (self._low_words[bits >> 3] >> (bits & 7)) & ((1 << self._low_bits) - 1)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return (self._high_part[places].astype(np.int64) << self._low_bits) | self._low_part(places)
+        high = self._high_part.take(places).astype(np.int64)
+        return (high << self._low_bits) | self._low_part(places)
 
-    def successor(self, targets: np.ndarray) -> np.ndarray:
-        """The place of the first value that is at least each target, or the length if none is."""
+    def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the first value that is at least each target, and whether it is the target.
+
+        Where there is no such value, the place is the length of the sequence.
+        """
         high, low = targets >> self._low_bits, targets & ((1 << self._low_bits) - 1)
-        first = self._before_high.take(high, mode="clip").astype(np.int64)
-        stop = self._before_high.take(high + 1, mode="clip").astype(np.int64)
-        searching = np.flatnonzero(first < stop)
-        while len(searching):
-            middle = (first[searching] + stop[searching]) >> 1
-            is_below = self._low_part(middle) < low[searching]
-            first[searching[is_below]] = middle[is_below] + 1
-            stop[searching[~is_below]] = middle[~is_below]
-            searching = searching[first[searching] < stop[searching]]
-        return first
+        places = self._before_high.take(high, mode="clip").astype(np.int64)
+        stops = self._before_high.take(high + 1, mode="clip")
+        is_equal = np.zeros(len(targets), bool)
+        # A binary search among the few values with the target's high part.
+        open_ones = np.flatnonzero(places < stops)
+        first, stop, low = places.take(open_ones), stops.take(open_ones), low.take(open_ones)
+        while len(open_ones):
+            middle = (first + stop) >> 1
+            found = self._low_part(middle)
+            is_equal[open_ones.compress(found == low)] = True
+            is_below = found < low
+            first = places[open_ones] = first + is_below * (middle + 1 - first)
+            stop = middle + is_below * (stop - middle)
+            going_on = np.flatnonzero(first < stop)
+            open_ones, first, stop, low = (x.take(going_on) for x in (open_ones, first, stop, low))
+        return places, is_equal

@@ -66,7 +66,7 @@ def _columns_of(rows: DataFrame) -> list[np.ndarray]:
 def _training_trigrams(chunk: pa.RecordBatch) -> np.ndarray:
     lengths = per_document(chunk, "lengths")
     trains = np.repeat(~per_document(chunk, "held_out"), lengths)
-    return trigrams_around(token_ids(chunk), lengths)[:, trains]
+    return trigrams_around(token_ids(chunk), lengths).compress(trains, axis=1)
 
 
 def _parcels(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
@@ -81,7 +81,7 @@ def _pack_trigrams(trigrams: np.ndarray, sharding: Sharding) -> np.ndarray:
 
 
 def _unpack_trigrams(data: np.ndarray, sharding: Sharding) -> np.ndarray:
-    return unpack_numbers(data, bytes_for(sharding.words.unknown_id)).reshape(-1, 3).T
+    return unpack_numbers(data, bytes_for(sharding.words.unknown_id), fields=3)
 
 
 def _plan_shards(encoded: DataFrame, words: WordCounts, shard_tokens: int) -> Sharding:
@@ -102,7 +102,8 @@ def _plan_shards(encoded: DataFrame, words: WordCounts, shard_tokens: int) -> Sh
 def _build_tries(encoded: DataFrame, sharding: Sharding, smoothing: Smoothing) -> DataFrame:
     def send_counts(batches: Batches) -> Batches:
         for chunk in _rows_of(batches):
-            trigrams, shards, places = distinct_by_shard(_training_trigrams(chunk), sharding)
+            trigrams = _training_trigrams(chunk)
+            trigrams, shards, places = distinct_by_shard(trigrams, sharding.shards_of(trigrams))
             counts = np.bincount(places).astype("<u4")
             yield _parcels(shards, trigrams=_pack_trigrams(trigrams, sharding), counts=counts)
 
@@ -120,8 +121,9 @@ def _build_tries(encoded: DataFrame, sharding: Sharding, smoothing: Smoothing) -
 
 def _sum_scores(chunk: pa.Table, answers: pa.Table, sharding: Sharding) -> pa.Table:
     ids, lengths, words = token_ids(chunk), per_document(chunk, "lengths"), sharding.words
-    _, _, places = distinct_by_shard(trigrams_around(ids, lengths), sharding)
-    codes = bytes_of(answers.sort_by("shard")["codes"])[0].reshape(-1, 4)[places]
+    trigrams = trigrams_around(ids, lengths)
+    _, _, places = distinct_by_shard(trigrams, sharding.shards_of(trigrams))
+    codes = bytes_of(answers.sort_by("shard")["codes"])[0].reshape(-1, 4).take(places, axis=0)
     firsts, counts = offsets_of(lengths)[:-1], words.of_ids(ids)
 
     added = _ADDED_TO_WORD_COUNTS
@@ -131,6 +133,8 @@ def _sum_scores(chunk: pa.Table, answers: pa.Table, sharding: Sharding) -> pa.Ta
     before = np.roll(codes, 1, axis=0)
     after_two = dequantize(before[:, 3]) + dequantize(before[:, 2]) * after_one
     after_two[firsts] = after_one[firsts]
+    # Quantizing can lift an almost certain token just above 1.
+    after_two = after_two.clip(max=1)
     return pa.table(
         {
             "doc_id": chunk["doc_ids"][0].values,
@@ -139,7 +143,7 @@ def _sum_scores(chunk: pa.Table, answers: pa.Table, sharding: Sharding) -> pa.Ta
             "n_known": np.add.reduceat(counts > 0, firsts, dtype=np.int64),
             "train_tokens": np.full(len(lengths), words.total),
             "base_score": np.add.reduceat(np.log10(of_word), firsts),
-            "score": np.add.reduceat(np.log10(after_two.clip(max=1)), firsts),
+            "score": np.add.reduceat(np.log10(after_two), firsts),
         }
     )
 
@@ -171,7 +175,9 @@ class LanguageModel(NamedTuple):
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         vocabulary, tries = (spark.read.parquet(f"{folder}/{t}") for t in ("vocabulary", "tries"))
         shard_count, limit, *pairs, codes = spark.read.parquet(f"{folder}/sharding").first()
-        sharding = Sharding(WordCounts.of(vocabulary), shard_count, limit, *np.array(pairs, np.int64))
+        sharding = Sharding(
+            WordCounts.of(vocabulary), shard_count, limit, *np.array(pairs, np.int64)
+        )
         return cls(vocabulary, tries, sharding, np.frombuffer(codes, np.uint8).reshape(-1, 2))
 
 
@@ -182,8 +188,9 @@ def _ask_wave(model: LanguageModel, encoded: DataFrame, wave: int, waves: int) -
     def send_questions(batches: Batches) -> Batches:
         for chunk in _rows_of(batches):
             trigrams = trigrams_around(token_ids(chunk), per_document(chunk, "lengths"))
-            trigrams = trigrams[:, sharding.shards_of(trigrams) % waves == wave]
-            trigrams, shards, _ = distinct_by_shard(trigrams, sharding)
+            shards = sharding.shards_of(trigrams)
+            due = np.flatnonzero(shards % waves == wave)
+            trigrams, shards, _ = distinct_by_shard(trigrams.take(due, axis=1), shards.take(due))
             parcels = _parcels(shards, trigrams=_pack_trigrams(trigrams, sharding))
             yield parcels.append_column("chunk", pa.repeat(chunk["chunk"][0], len(parcels)))
 
@@ -214,7 +221,7 @@ def _train(
     """The model, and all documents as encoded chunks."""
     with Scratch(documents.sparkSession) as scratch:
         chunks = in_chunks(documents, held_out, sizes.chunk_bytes, scratch)
-        vocabulary = store(build_vocabulary(chunks, scratch))
+        vocabulary = build_vocabulary(chunks)
         words = WordCounts.of(vocabulary)
         encoded = store(encode_chunks(chunks, vocabulary, words.unknown_id))
     sharding = _plan_shards(encoded, words, sizes.shard_tokens)

@@ -10,11 +10,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from funnelhouse.llm.batches import scramble
+from funnelhouse.llm.batches import run_starts, scramble
 from funnelhouse.llm.ngram_trie import ABSENT, Level, Trie, build_image, quantize
 from funnelhouse.llm.vocabulary import WordCounts
 
 _PARTS_PER_LIMIT = 8
+# So few that the arrays of a search stay in the processor's cache.
+_QUESTIONS_AT_ONCE = 1 << 14
+# Per depth, the probabilities of a node that is not there: no share, and a full back-off.
+_IF_ABSENT = [[1.0], [0.0, 1.0], [0.0]]
 
 
 class Smoothing(NamedTuple):
@@ -85,40 +89,60 @@ def trigrams_around(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     The end of a text stands for the start of one too. Nothing is predicted from what precedes
     an end, so there the end is just repeated.
     """
-    trigrams = np.array([np.roll(ids, 1), ids, np.roll(ids, -1)])
+    trigrams = np.full((3, len(ids)), ids[-1])
+    trigrams[0, 1:], trigrams[1], trigrams[2, :-1] = ids[:-1], ids, ids[1:]
     trigrams[2, np.cumsum(lengths) - 1] = ids[-1]
     return trigrams
 
 
-def trie_levels(trigrams: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """The parents and words of the nodes of each depth, and each trigram's leaf."""
-    span = trigrams.max(initial=0) + 1
-    levels, nodes = [], 0
-    for words in trigrams:
-        keys, nodes = np.unique(nodes * span + words, return_inverse=True)
-        levels.append(np.divmod(keys, span))
-    return levels, nodes
+def _ascending(trigrams: np.ndarray) -> np.ndarray:
+    """The order of `np.lexsort`. Sorting ids with their place in the low bits is much faster."""
+    order = places = np.arange(trigrams.shape[1])
+    place_bits = len(places).bit_length()
+    for words in trigrams[::-1]:
+        keys = words.take(order)
+        keys <<= place_bits
+        keys |= places
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        order = order.take(keys)
+    return order
+
+
+def _numbered_runs(starts: np.ndarray, length: int) -> np.ndarray:
+    return np.repeat(np.arange(len(starts)), np.diff(starts, append=length))
 
 
 def distinct_by_shard(
-    trigrams: np.ndarray, sharding: Sharding
+    trigrams: np.ndarray, shards: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct trigrams by shard and then by ids, their shards, and each trigram's place."""
-    ((_, firsts), (of_pair, seconds), (of_leaf, thirds)), leaves = trie_levels(trigrams)
-    distinct = np.array([firsts[of_pair][of_leaf], seconds[of_leaf], thirds])
-    shards = sharding.shards_of(distinct)
-    order = np.argsort(shards, kind="stable")
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
-    return distinct[:, order], shards[order], places[leaves]
+    order = _ascending(trigrams)
+    order = order.take(np.argsort(shards.take(order), kind="stable"))
+    ordered = trigrams.take(order, axis=1)
+    starts, places = run_starts(*ordered), np.empty_like(order)
+    places[order] = _numbered_runs(starts, len(order))
+    return ordered.take(starts, axis=1), shards.take(order.take(starts)), places
+
+
+def _prefix_tree(trigrams: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Each depth's parents and words, and the leaves. Neighbours with one prefix share a node."""
+    levels, nodes = [], np.zeros(trigrams.shape[1], np.int64)
+    for words in trigrams:
+        starts = run_starts(nodes, words)
+        levels.append((nodes.take(starts), words.take(starts)))
+        nodes = _numbered_runs(starts, len(words))
+    return levels, nodes
 
 
 def build_shard(
     trigrams: np.ndarray, counts: np.ndarray, sharding: Sharding, smoothing: Smoothing
 ) -> tuple[bytes, np.ndarray, np.ndarray]:
     """The image of a shard's trie, and the slots and numbers of children of its split contexts."""
-    ((roots, firsts), (of_pair, seconds), (of_leaf, thirds)), leaves = trie_levels(trigrams)
-    first_counts, leaf_counts = sharding.words.of_ids(firsts), np.bincount(leaves, counts)
+    order = _ascending(trigrams)
+    levels, leaves = _prefix_tree(trigrams.take(order, axis=1))
+    (roots, firsts), (of_pair, seconds), (of_leaf, thirds) = levels
+    first_counts, leaf_counts = sharding.words.of_ids(firsts), np.bincount(leaves, counts[order])
     pair_counts, pair_children = np.bincount(of_leaf, leaf_counts), np.bincount(of_leaf)
     pair_slots = sharding.slots_of_pairs(firsts[of_pair], seconds)
     is_split_pair, is_split_word = pair_slots != ABSENT, firsts < sharding.split_words
@@ -140,13 +164,15 @@ def build_shard(
         ]
     )
     slots = np.concatenate((firsts[is_split_word], pair_slots[is_split_pair]))
-    return image, slots, np.concatenate((first_children[is_split_word], pair_children[is_split_pair]))
+    return image, slots, np.concatenate(
+        (first_children[is_split_word], pair_children[is_split_pair])
+    )
 
 
 def split_codes(
     slots: np.ndarray, children: np.ndarray, sharding: Sharding, smoothing: Smoothing
 ) -> np.ndarray:
-    """Per slot, the quantized share (of a pair) and back-off weight, from what all shards report."""
+    """Per slot, the quantized share (of a pair) and back-off weight, from all shards' reports."""
     totals = sharding.split_totals
     parents = sharding.pair_keys // max(sharding.split_words, 1)
     children = np.bincount(slots, children, len(totals)) + np.bincount(parents, None, len(totals))
@@ -155,19 +181,23 @@ def split_codes(
     return quantize(np.transpose([shares, smoothing.backoff(children, totals)]))
 
 
+def _walk(trie: Trie, trigrams: np.ndarray) -> np.ndarray:
+    levels, leaves = _prefix_tree(trigrams)
+    nodes, codes = np.zeros(1, np.int64), np.zeros((1, 0), np.uint8)
+    for depth, (parents, words) in enumerate(levels):
+        nodes, found = trie.descend(depth, nodes.take(parents), words, _IF_ABSENT[depth])
+        codes = np.hstack((codes.take(parents, axis=0), found))
+    return codes.take(leaves, axis=0)
+
+
 def ask_shard(
     trie: Trie | None, trigrams: np.ndarray, sharding: Sharding, codes_by_slot: np.ndarray
 ) -> np.ndarray:
-    """Four codes per trigram a b c: back-off of a, share of a b, back-off of a b, share of a b c."""
-    if_absent = [[1.0], [0.0, 1.0], [0.0]]
-    if trie is None:
-        answers = np.tile(quantize(np.concatenate(if_absent)), (trigrams.shape[1], 1))
-    else:
-        nodes, codes = np.zeros(trigrams.shape[1], np.int64), []
-        for depth, words in enumerate(trigrams):
-            nodes, found = trie.descend(depth, nodes, words, if_absent[depth])
-            codes.append(found)
-        answers = np.hstack(codes)
+    """Four codes per trigram a b c: back-off of a, share and back-off of a b, share of a b c."""
+    answers = np.tile(quantize(np.concatenate(_IF_ABSENT)), (trigrams.shape[1], 1))
+    for start in range(0, len(answers) if trie else 0, _QUESTIONS_AT_ONCE):
+        some = slice(start, start + _QUESTIONS_AT_ONCE)
+        answers[some] = _walk(trie, trigrams[:, some])
     split = np.flatnonzero(trigrams[0] < sharding.split_words)
     answers[split, 0] = codes_by_slot[trigrams[0, split], 1]
     slots = sharding.slots_of_pairs(*trigrams[:2, split])

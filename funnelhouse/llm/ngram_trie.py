@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from funnelhouse.llm.batches import offsets_of
+from funnelhouse.llm.batches import offsets_of, run_starts
 from funnelhouse.llm.elias_fano import EliasFano, encode_sequence
 
 ABSENT = -1
@@ -32,7 +32,7 @@ def quantize(probabilities: np.ndarray) -> np.ndarray:
 
 
 def dequantize(codes: np.ndarray) -> np.ndarray:
-    return _PROBABILITY[codes]
+    return _PROBABILITY.take(codes)
 
 
 class Level(NamedTuple):
@@ -62,7 +62,10 @@ class Trie:
     def __init__(self, image: mmap.mmap):
         data = np.frombuffer(image, np.uint8)
         borders = data[: data[:8].view("<i8")[0]].view("<i8")
-        self._levels = list(batched((data[a:b] for a, b in pairwise(borders)), 3))
+        self._levels = [
+            (EliasFano(pointers), EliasFano(words), values)
+            for pointers, words, values in batched((data[a:b] for a, b in pairwise(borders)), 3)
+        ]
 
     @classmethod
     def of_bytes(cls, image: bytes) -> "Trie":
@@ -74,17 +77,16 @@ class Trie:
     def descend(
         self, depth: int, parents: np.ndarray, words: np.ndarray, if_absent: Sequence[float]
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The child with the given word of each node of a depth, and its quantized probabilities."""
+        """For nodes of one depth, the child with the given word and its quantized probabilities."""
         pointers, sequence, values = self._levels[depth]
-        pointers, sequence = EliasFano(pointers), EliasFano(sequence)
-        asked = np.flatnonzero(parents != ABSENT)
-        first, stop = pointers[parents[asked]], pointers[parents[asked] + 1]
-        targets = np.where(first > 0, sequence[np.maximum(first - 1, 0)], 0) + words[asked] + 1
-        places = np.minimum(sequence.successor(targets), stop - 1)
-        is_found = sequence[places] == targets
-
-        nodes = np.full(len(parents), ABSENT)
-        nodes[asked[is_found]] = places[is_found]
-        codes = np.tile(quantize(np.array(if_absent)), (len(parents), 1))
-        codes[asked[is_found]] = values.reshape(len(sequence), -1)[places[is_found]]
-        return nodes, codes
+        # Neighbouring questions often share their parent, whose range is then read only once.
+        runs = run_starts(parents)
+        repeats, known = np.diff(runs, append=len(parents)), np.maximum(parents[runs], 0)
+        first, stop = pointers[known], pointers[known + 1] * (parents[runs] != ABSENT)
+        bases = sequence[np.maximum(first - 1, 0)] * (first > 0)
+
+        places, is_equal = sequence.successor(np.repeat(bases, repeats) + words + 1)
+        missing = np.flatnonzero(~is_equal | (places >= np.repeat(stop, repeats)))
+        codes = values.reshape(len(sequence), -1).take(places, axis=0, mode="clip")
+        places[missing], codes[missing] = ABSENT, quantize(np.array(if_absent))
+        return places, codes

@@ -27,10 +27,12 @@ def pack_numbers(numbers: np.ndarray, width: int) -> np.ndarray:
     return np.ascontiguousarray(numbers, "<i8")[..., None].view(np.uint8)[..., :width]
 
 
-def unpack_numbers(data: np.ndarray, width: int) -> np.ndarray:
-    widened = np.zeros((data.size // width, 8), np.uint8)
-    widened[:, :width] = data.reshape(-1, width)
-    return widened.view("<i8").ravel()
+def unpack_numbers(data: np.ndarray, width: int, fields: int = 1) -> np.ndarray:
+    """One row per field of packed records. Each number is read as 8 bytes and cut to its width."""
+    padded = np.append(data, np.zeros(8 * fields, np.uint8))
+    shape, strides = (fields, len(data) // (width * fields)), (width, width * fields)
+    overlong = np.ndarray(shape, "<i8", padded, strides=strides)
+    return np.bitwise_and(overlong, (1 << 8 * width) - 1, order="C")
 
 
 def bytes_for(largest: int) -> int:
@@ -40,7 +42,7 @@ def bytes_for(largest: int) -> int:
 def token_ids(chunk: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The numbers in the `tokens` of a chunk, which is given as one row."""
     data = np.frombuffer(chunk["tokens"][0].as_buffer(), np.uint8)
-    return unpack_numbers(data, len(data) // per_document(chunk, "lengths").sum())
+    return unpack_numbers(data, len(data) // int(per_document(chunk, "lengths").sum()))[0]
 
 
 def per_document(chunk: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
@@ -88,8 +90,10 @@ class WordCounts(NamedTuple):
         return int(self.stops[self.counts > count].max(initial=0))
 
 
-def in_chunks(documents: DataFrame, held_out: Column, chunk_bytes: int, scratch: Scratch) -> DataFrame:
-    """Per `chunk`: its documents, their `tokens`, the distinct `words` and their training `counts`."""
+def in_chunks(
+    documents: DataFrame, held_out: Column, chunk_bytes: int, scratch: Scratch
+) -> DataFrame:
+    """Per `chunk`: its documents' `tokens`, the distinct `words` and their training `counts`."""
 
     def gather(batches: Batches) -> Batches:
         for batch in regroup(batches, "text", chunk_bytes):
@@ -118,7 +122,7 @@ def in_chunks(documents: DataFrame, held_out: Column, chunk_bytes: int, scratch:
     return store(chunks.withColumn("chunk", F.monotonically_increasing_id()), scratch)
 
 
-def build_vocabulary(chunks: DataFrame, scratch: Scratch) -> DataFrame:
+def build_vocabulary(chunks: DataFrame) -> DataFrame:
     """Each training `word` with its `count`, and its rank by falling count as `id`."""
     counts = (
         chunks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)")
@@ -126,8 +130,10 @@ def build_vocabulary(chunks: DataFrame, scratch: Scratch) -> DataFrame:
         .groupBy("word")
         .agg((-F.sum("count")).alias("rarity"))
     )
-    ordered = OrderedGroups.of(store(counts, scratch), [], ["rarity", "word"], scratch)
-    return ordered.with_running(id=count_before()).rows.selectExpr("word", "id", "-rarity AS count")
+    with Scratch(chunks.sparkSession) as scratch:
+        ordered = OrderedGroups.of(store(counts, scratch), [], ["rarity", "word"], scratch)
+        ranked = ordered.with_running(id=count_before()).rows
+        return store(ranked.selectExpr("word", "id", "-rarity AS count"))
 
 
 def encode_chunks(chunks: DataFrame, vocabulary: DataFrame, unknown_id: int) -> DataFrame:

@@ -44,7 +44,7 @@ def _by_brute_force(training: list[tuple], scored: list[tuple]) -> list[tuple]:
                     children, whole = following[context], totals[context] + prior
                     backoff = stored((prior + discount * len(children)) / whole)
                     chance = stored(max(children[token] - discount, 0) / whole) + backoff * chance
-            score += math.log10(chance)
+            score += math.log10(min(chance, 1))
         results.append((doc_id, len(events(text)), known, totals.get((), 0), base_score, score))
     return results
 
@@ -64,7 +64,9 @@ def _rows() -> list[tuple]:
     random = Random(1)
     phrases = ["The", "of the", *(f"w{number}" for number in range(300))]
     weights = [150, 100, *(30 / rank for rank in range(1, 301))]
-    texts = (" ".join(random.choices(phrases, weights, k=random.randint(0, 80))) for _ in range(300))
+    texts = (
+        " ".join(random.choices(phrases, weights, k=random.randint(0, 80))) for _ in range(300)
+    )
     return [*enumerate(texts, 1), *odd_rows()]
 
 
@@ -74,7 +76,9 @@ def test_elias_fano_reads_values_and_successors(values, targets):
     targets = np.concatenate((np.array(targets, np.int64), values, values + 1))
     sequence = EliasFano(np.frombuffer(encode_sequence(values), np.uint8))
     assert sequence[np.arange(len(values))].tolist() == values.tolist()
-    assert sequence.successor(targets).tolist() == np.searchsorted(values, targets).tolist()
+    places, is_equal = sequence.successor(targets)
+    assert places.tolist() == np.searchsorted(values, targets).tolist()
+    assert is_equal.tolist() == np.isin(targets, values).tolist()
 
 
 def test_a_trie_is_read_from_a_mapped_file(tmp_path):
