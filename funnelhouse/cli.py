@@ -63,7 +63,8 @@ def _follow(arguments: argparse.Namespace) -> int:
     landed = spark, arguments.landing, tables.LANDED_PAGES, arguments.format
     warehouse = open_warehouse(spark, arguments.warehouse, arguments.seed)
     landing = Landing(warehouse, partial(read_files, *landed), is_final=arguments.unsealed)
-    pace, last_failed = Pace(None if arguments.once else arguments.every), deque(maxlen=1)
+    pace = Pace(None if arguments.once else arguments.every, frees_copies=arguments.free)
+    last_failed = deque(maxlen=1)
     follow_pages(stream_files(*landed), landing, pace, on_error=last_failed.append)
     return RUN_FAILED if last_failed else OK
 
@@ -141,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_folder_settings(follow)
     follow.add_argument("--every", default=EVERY_FIVE_MINUTES.interval, help="time between looks")
     follow.add_argument("--once", action="store_true", help="end when the landed input is used up")
+    follow.add_argument("--free", action="store_true", help="remove own outdated copies each look")
     follow.set_defaults(action=_follow)
 
     run = commands.add_parser("run", help="run one job on an input folder")

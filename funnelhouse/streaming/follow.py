@@ -20,11 +20,14 @@ class Pace:
     """How a stream takes its input.
 
     With an `interval` such as "5 minutes" it runs until it is stopped, and without one until the
-    input is used up. `files_per_batch` spreads a backlog over several batches.
+    input is used up. `files_per_batch` spreads a backlog over several batches. If it
+    `frees_copies`, each batch first removes the copies that the batches before it have superseded,
+    so a reader must be done within one interval.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    frees_copies: bool = False
 
 
 UNTIL_USED_UP = Pace()
@@ -39,9 +42,15 @@ def follow(
     pace: Pace,
 ) -> None:
     """Pass each batch to the handler, from where the stream of this name last stopped."""
+
+    def handle(batch: DataFrame, _: int) -> None:
+        if pace.frees_copies:
+            warehouse.free_superseded()
+        handle_batch(warehouse, batch)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: handle_batch(warehouse, batch))
+        stream.writeStream.foreachBatch(handle)
         .outputMode("update")
         .option("checkpointLocation", warehouse.checkpoint_folder(name))
         .trigger(**trigger)

@@ -52,10 +52,7 @@ class Landing:
         first_waiting = first_incomplete_run(waiting, more_seals)
 
         is_complete = is_before("run_at", first_waiting)
-        ends = (F.unix_micros(end("run_at")) for end in (F.min, F.max))
-        first, last = waiting.where(is_complete).agg(*ends).first()
-        if first is not None:
-            is_due = F.col("run_at").between(run_log.from_micros(first), run_log.from_micros(last))
-            load(self.read_pages().where(is_due))
-            self.warehouse.replace(self.waiting_pages, waiting.where(~is_complete))
+        for runs in run_log.unlogged_runs(waiting.where(is_complete), log, self.source):
+            load(self.read_pages().where(F.col("run_at").isin(runs)))
+            self.warehouse.replace(self.waiting_pages, waiting.where(F.col("run_at") > runs[-1]))
         return first_waiting

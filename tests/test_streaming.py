@@ -32,7 +32,7 @@ from tests.building import (
 from tests.comparing import assert_same_rows, assert_same_tables, rows_of, run_sql
 from tests.row_by_row import ModelWarehouse, read_table, repaired_deals
 
-FILE_BY_FILE = Pace(files_per_batch=1)
+FILE_BY_FILE = Pace(files_per_batch=1, frees_copies=True)
 
 
 def write_all_but(streamed: str, folder, rows_by_name: dict) -> None:
