@@ -9,6 +9,8 @@ files on any file system, and split them among readers.
     frequencies/  `token` and `frequency`: the table that all blocks share. It is written last
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from funnelhouse.llm.batches import binary_array, bytes_of, offsets_of, regroup
 from funnelhouse.llm.rans import Block, Coder, normalize_counts
 from funnelhouse.llm.runtime import Batches, map_batches, store, write_table
-from funnelhouse.llm.tokenizing import ID_TYPE, tokenize
+from funnelhouse.llm.tokenizing import narrowest_id_type, tokenize
 from funnelhouse.operators.ordered import OrderedGroups, sum_before
 from funnelhouse.scratch import Scratch
 
@@ -37,17 +39,17 @@ def _by_token(rows: DataFrame) -> np.ndarray:
     return dense
 
 
-def _count_tokens(batches: Batches) -> Batches:
+def _count_tokens(batches: Batches, id_type: np.dtype) -> Batches:
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        more = np.bincount(bytes_of(batch["ids"])[0].view(ID_TYPE), minlength=len(counts))
+        more = np.bincount(bytes_of(batch["ids"])[0].view(id_type), minlength=len(counts))
         more[: len(counts)] += counts
         counts = more
     yield pa.record_batch({"token": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
 def _in_order_with_starts(tokenized: DataFrame, scratch: Scratch) -> DataFrame:
-    """The starts are summed up without the ids, and meet them in the one shuffle that sorts both."""
+    """The starts are summed without the ids, and meet them in the one shuffle that sorts both."""
     ordered = OrderedGroups.of(tokenized.select(*_ORDER, "length"), [], _ORDER, scratch)
     starts = store(ordered.with_running(start=sum_before("length")).rows.drop("length"), scratch)
     ascending = list(map(F.asc_nulls_last, _ORDER))
@@ -73,25 +75,26 @@ def write_token_files(
     `doc_id` are all written, ordered by a hash of their ids, and a null `doc_id` comes last.
     No documents give a folder without blocks.
     """
-    spark = documents.sparkSession
+    spark, id_type = documents.sparkSession, narrowest_id_type(tokenizer_file)
     with Scratch(spark) as scratch:
-        tokenized = tokenize(documents, tokenizer_file).withColumns(
+        tokenized = tokenize(documents, tokenizer_file, id_type=id_type).withColumns(
             {"content": F.xxhash64("ids"), "arrival": F.monotonically_increasing_id()}
         )
         tokenized = store(tokenized, scratch)
-        counts = map_batches(tokenized.select("ids"), _count_tokens, "token long, count long")
+        count = partial(_count_tokens, id_type=id_type)
+        counts = map_batches(tokenized.select("ids"), count, "token long, count long")
         frequencies = normalize_counts(_by_token(counts.groupBy("token").sum("count")))
 
         def encode(batches: Batches) -> Batches:
             coder = Coder(frequencies)
-            for batch in regroup(batches, "ids", block_tokens * ID_TYPE.itemsize):
+            for batch in regroup(batches, "ids", block_tokens * id_type.itemsize):
                 data, offsets = bytes_of(batch["ids"])
                 header = {
                     "start": batch["start"][:1],
                     "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                    "lengths": [np.diff(offsets) // ID_TYPE.itemsize],
+                    "lengths": [np.diff(offsets) // id_type.itemsize],
                 }
-                block = coder.encode(data.view(ID_TYPE))
+                block = coder.encode(data.view(id_type))
                 yield pa.record_batch(header | {k: [v] for k, v in block._asdict().items()})
 
         ordered = _in_order_with_starts(tokenized, scratch).select("doc_id", "start", "ids")

@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -17,7 +18,7 @@ END_ID = 0
 ID_TYPE = np.dtype("<u4")
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _BATCH_BYTES = 2 << 20
-_REMEMBERED_FRAGMENTS = 600_000
+_REMEMBERED_FRAGMENTS = 1_000_000
 _REMEMBERED_IDS = 8_000_000
 _FRAGMENTS_PER_CALL = 128
 
@@ -44,7 +45,7 @@ def _fragment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _read_definition(path: str | None) -> str:
+def _read_tokenizer(path: str | None) -> Tokenizer:
     if path is None:
         if "TOKENIZER_DIR" not in os.environ:
             raise MissingSetting("name a tokenizer file, or set TOKENIZER_DIR")
@@ -60,14 +61,20 @@ def _read_definition(path: str | None) -> str:
         raise ValueError(f"{path} is no plain byte-level BPE tokenizer")
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer.to_str()
+    return tokenizer
+
+
+def narrowest_id_type(tokenizer_file: str | None = None) -> np.dtype:
+    """The smallest unsigned integers that hold all ids of a tokenizer."""
+    largest = max(_read_tokenizer(tokenizer_file).get_vocab().values())
+    return np.min_scalar_type(largest).newbyteorder("<")
 
 
 class _Encoder:
     """Gives the tokenizer's own ids, but asks it only once for a fragment that recurs."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, id_type: np.dtype):
+        self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
         vocabulary = self._tokenizer.get_vocab()
         # A byte-level token is spelled with one character per byte.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -75,8 +82,8 @@ class _Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
-        self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+        self._known = pa.array([], pa.binary())
+        self._ids, self._offsets = np.empty(0, self._id_type), np.zeros(1, np.int64)
 
     def _learn(self, fragments: pa.Array) -> None:
         """Encode new fragments, many in one string wherever a safe cut lies between them."""
@@ -88,35 +95,44 @@ class _Encoder:
         ids = []
         for string in strings.cast(pa.string()).to_pylist():
             ids += self._tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
-        ids = np.array(ids, ID_TYPE)
+        ids = np.array(ids, self._id_type)
         stops = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
         self._offsets = np.concatenate((self._offsets, len(self._ids) + stops))
         self._ids = np.concatenate((self._ids, ids))
+        self._known = pa.concat_arrays([self._known, fragments])
+
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """The places of distinct fragments among the known ones, after learning the new ones."""
+        # The hash table is built of the second argument, which is the smaller one this way round.
+        matches = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(self._known) + np.arange(len(new))
+            self._learn(distinct.take(new))
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset in them."""
-        if len(self._places) > _REMEMBERED_FRAGMENTS or len(self._ids) > _REMEMBERED_IDS:
+        if len(self._known) > _REMEMBERED_FRAGMENTS or len(self._ids) > _REMEMBERED_IDS:
             self._forget()
         data, text_offsets = bytes_of(texts)
         cuts = _fragment_offsets(data, text_offsets)
         fragments = binary_array(data, cuts).dictionary_encode()
-
-        known, known_before = self._places, len(self._places)
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False)
-        places = np.array([known.setdefault(one, len(known)) for one in distinct], np.int64)
-        if len(known) > known_before:
-            self._learn(fragments.dictionary.filter(places >= known_before))
-
+        places = self._places_of(fragments.dictionary)
         starts, indices = self._offsets[places], fragments.indices.to_numpy()
-        lengths = (self._offsets[places + 1] - starts)[indices]
-        ids = self._ids[ranges(starts[indices], lengths)]
+        lengths = (self._offsets[places + 1] - starts).take(indices)
+        ids = self._ids.take(ranges(starts.take(indices), lengths))
         return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
 
 def tokenize(
-    documents: DataFrame, tokenizer_file: str | None = None, piece_tokens: int | None = None
+    documents: DataFrame,
+    tokenizer_file: str | None = None,
+    piece_tokens: int | None = None,
+    id_type: np.dtype = ID_TYPE,
 ) -> DataFrame:
-    """Per row: `doc_id`, `length` and `ids`, as little-endian unsigned 32-bit integers.
+    """Per row: `doc_id`, `length` and `ids`, by default as little-endian unsigned 32-bit integers.
 
     The ids end with `END_ID`, which is all that a null or empty text gets. With `piece_tokens`, a
     longer document is cut into pieces of that length, of which the first may be shorter. `piece`
@@ -126,13 +142,14 @@ def tokenize(
     vocabulary in the folder that the environment variable TOKENIZER_DIR names.
     """
     # The size of a tokenizer does not depend on the corpus.
-    definition = documents.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_file))
+    context = documents.sparkSession.sparkContext
+    definition = context.broadcast(_read_tokenizer(tokenizer_file).to_str())
 
     def encode(batches: Batches) -> Batches:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for batch in regroup(batches, "text", _BATCH_BYTES):
-            encoder = encoder or _Encoder(definition.value)
+            encoder = encoder or _Encoder(definition.value, id_type)
             ids, offsets = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], END_ID), np.diff(offsets) + 1
             limit = piece_tokens or sizes.max()
