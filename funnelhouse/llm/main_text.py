@@ -22,7 +22,7 @@ from funnelhouse.llm.tree_model import TreeModel, fit_tree_model
 
 _STATES = BOILERPLATE, WRAPPER, CONTENT = range(3)
 _BATCH_BYTES = 1 << 20
-_DEFAULT_LAYOUTS = 800
+_DEFAULT_LAYOUTS = 1200
 
 
 def _true_states(forest: Forest) -> np.ndarray:
@@ -40,7 +40,7 @@ def _true_states(forest: Forest) -> np.ndarray:
 def _fit(labelled_pages: list[str]) -> TreeModel:
     forest = Forest(labelled_pages)
     trees, states = describe(forest), _true_states(forest)
-    return fit_tree_model(trees, states, len(_STATES), EDGE_TYPES, ridge=0.5, steps=120)
+    return fit_tree_model(trees, states, len(_STATES), EDGE_TYPES, ridge=1.0, steps=150)
 
 
 def train_page_model(labelled_pages: DataFrame, max_pages: int = 2000) -> TreeModel:

@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 
-from funnelhouse.llm.page_tree import HINTS, TEXT, Forest
+from funnelhouse.llm.page_tree import HINT_BITS, HINTS, TEXT, Forest
 from funnelhouse.llm.tree_model import Trees, levels_of
 
 # Element names that count alike. All others form one more group.
@@ -37,6 +37,10 @@ _STOCK_PHRASE = re.compile(
 )
 
 
+def _is_stock_phrase(text: str) -> bool:
+    return 0 < len(text) < _SHORT_TEXT and bool(_STOCK_PHRASE.search(text.lower()))
+
+
 class _Shape:
     """Sums and marks that follow the edges of a forest."""
 
@@ -52,12 +56,15 @@ class _Shape:
             np.add.at(sums, self.parents[nodes], sums[nodes])
         return sums
 
-    def on_path(self, values: np.ndarray) -> np.ndarray:
-        """Each node's value plus those of its ancestors."""
-        sums = values.astype(float)
+    def holds(self, is_marked: np.ndarray) -> np.ndarray:
+        return self.in_subtree(is_marked) > 0
+
+    def lies_in(self, is_marked: np.ndarray) -> np.ndarray:
+        """Whether each node or one of its ancestors is marked."""
+        is_within = is_marked.copy()
         for nodes in self.levels[1:]:
-            sums[nodes] += sums[self.parents[nodes]]
-        return sums
+            is_within[nodes] |= is_within[self.parents[nodes]]
+        return is_within
 
     def of_children(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.parents + 1, values, len(values) + 1)[1:]
@@ -77,7 +84,7 @@ class _Shape:
 
     def relative_to(self, is_landmark: np.ndarray) -> list[np.ndarray]:
         """Where each node lies: at, around, within, beside, before or after its page's landmark."""
-        holds, is_within = self.in_subtree(is_landmark) > 0, self.on_path(is_landmark) > 0
+        holds, is_within = self.holds(is_landmark), self.lies_in(is_landmark)
         is_apart, has_passed = holds[self.roots] & ~holds & ~is_within, self.so_far(is_landmark) > 0
         is_beside = is_apart & (self.of_children(is_landmark)[self.parent_or_self] > 0)
         is_child = is_landmark[self.parent_or_self] & ~is_landmark
@@ -85,66 +92,108 @@ class _Shape:
         return [is_landmark, *around, is_apart & ~has_passed, is_apart & has_passed]
 
 
+class _Nodes(_Shape):
+    """The features of a forest's nodes, by the kind of evidence that they give."""
+
+    def __init__(self, forest: Forest):
+        super().__init__(np.array(forest.parents), levels_of(np.array(forest.depths)))
+        self.groups = np.array([_GROUP_OF.get(tag, len(_TAG_GROUPS)) for tag in forest.tags])
+        self._hints, self._texts = np.array(forest.hints), forest.texts
+        self._runs = self.in_subtree(self._are(TEXT))
+        self._chars = self.in_subtree(np.array(list(map(len, forest.texts))))
+        self._prose = self._chars - self.in_subtree(np.array(forest.link_chars))
+        self._is_marked, self._is_aside = self._asides()
+        self._is_core = self._core()
+
+    def _are(self, *tags: str) -> np.ndarray:
+        return np.isin(self.groups, [_GROUP_OF[tag] for tag in tags])
+
+    def _asides(self) -> tuple[np.ndarray, np.ndarray]:
+        """The elements whose markup says that they are no content, and all that lies in such."""
+        is_most_of_page = self._prose > 0.5 * self._prose[self.roots]
+        is_marked = (self._hints > HINT_BITS["content"]) | self._are("nav", "button")
+        is_marked |= self._are("header") & ~self.lies_in(self._are("main", "article"))
+        # Some pages are one large form.
+        is_marked |= self._are("form") & ~is_most_of_page
+        # A wrapper may be named after a part that it makes room for, as in "sidebar-left".
+        is_wrapper = is_most_of_page & self.holds(self._are("h1", "main"))
+        return is_marked, self.lies_in(is_marked & ~is_wrapper)
+
+    def _core(self) -> np.ndarray:
+        """The element whose own paragraphs hold the most prose that is not set aside."""
+        is_paragraph = self._runs == 1
+        is_container = ~(is_paragraph & self._are(TEXT, "p", "h1", "h2"))
+        own_prose = self.of_children(self._prose * is_paragraph) * is_container
+        return self.best_in_page(own_prose * np.where(self._is_aside, 0.05, 1))
+
+    def by_markup(self) -> list[np.ndarray]:
+        is_vital = self.holds(self._are("h1") | self._is_core)
+        return [
+            *(self.groups == group for group in range(len(_TAG_GROUPS) + 1)),
+            *(self._hints >> bit & 1 for bit in range(len(HINTS) + 1)),
+            self._is_marked,
+            self._is_aside,
+            self.lies_in(self._is_marked & ~is_vital),
+            self.lies_in(self._are("form") & ~is_vital),
+            self.lies_in((self._hints & HINT_BITS["comment"] > 0) & ~self.holds(self._are("h1"))),
+            self.holds(self._are("h1")),
+        ]
+
+    def by_text(self) -> list[np.ndarray]:
+        def per_run(values: list | np.ndarray) -> np.ndarray:
+            return self.in_subtree(np.asarray(values)) / np.maximum(runs, 1)
+
+        chars, prose, runs = self._chars, self._prose, self._runs
+        # Comments and teasers come as rows of boxes with a few runs of text each.
+        boxes, children = self.of_children((runs > 1) & (runs < 5)), self.of_children(runs > 0)
+        return [
+            chars == 0,
+            # Sizes level off, so that a huge page looks like a large one.
+            np.log1p(chars.clip(max=2000)) / 4,
+            np.log1p((prose / np.maximum(runs, 1)).clip(20, 400)) / 4,
+            np.log1p(runs.clip(max=12)) / 2,
+            (chars - prose) / np.maximum(chars, 1),
+            prose < 0.3 * chars,
+            prose / np.maximum(prose[self.roots], 1),
+            prose / np.maximum(prose[self.parent_or_self], 1),
+            per_run([text.endswith(_SENTENCE_ENDS) for text in self._texts]),
+            per_run(list(map(_is_stock_phrase, self._texts))),
+            per_run(self._are("button")) > 0.2,
+            boxes / np.maximum(children, 1),
+            self.lies_in((boxes > 1) & (2 * boxes > children) & ~self.holds(self._is_core)),
+        ]
+
+    def by_place(self) -> list[np.ndarray]:
+        # The story is the smallest element that holds the first top heading and more prose.
+        is_heading = (2 * self._are("h1") + self._are("h2")) * (self._prose > 0)
+        is_title = self.best_in_page(is_heading * ~self._is_aside)
+        has_h1 = self.page_maximum(is_title & self._are("h1"))
+        has_more = self._prose > self.page_maximum(self._chars * is_title)
+        holds_story = self.holds(is_title) & has_more
+        is_story = holds_story & (self.of_children(holds_story) == 0)
+        # Teasers and comments can be article elements too, but come in rows and lack the headline.
+        is_in_row = self.of_children(self._are("article"))[self.parent_or_self] > 1
+        standing = np.where(self.holds(is_title) & has_h1, 100, np.where(is_in_row, 0.1, 1))
+        is_article = self._are("article") & ~self._is_aside
+        landmarks = (
+            self._is_core,
+            is_story & has_h1,
+            is_story & ~has_h1,
+            self.best_in_page(is_article * self._prose * standing),
+            self.best_in_page(self._are("main")),
+        )
+        runs_before = self.so_far(self._are(TEXT)) - self._are(TEXT)
+        is_part = ~self._are(TEXT, "p") & (self._runs > 0) & (self._runs < self._runs[self.roots])
+        return [
+            *(mark for landmark in landmarks for mark in self.relative_to(landmark)),
+            is_part & (runs_before == 0),
+            is_part & (runs_before + self._runs == self._runs[self.roots]),
+        ]
+
+
 def describe(forest: Forest) -> Trees:
     """The features of all nodes. Those of one page do not depend on the other pages."""
-    shape = _Shape(np.array(forest.parents), levels_of(np.array(forest.depths)))
-    groups = np.array([_GROUP_OF.get(tag, len(_TAG_GROUPS)) for tag in forest.tags])
-    hints = np.array(forest.hints)
-    is_text, is_headline = groups == _GROUP_OF[TEXT], groups == _GROUP_OF["h1"]
-    own_chars = np.array(list(map(len, forest.texts)))
-    ends_sentence = np.array([text.endswith(_SENTENCE_ENDS) for text in forest.texts])
-    is_stock = np.array(
-        [0 < len(t) < _SHORT_TEXT and bool(_STOCK_PHRASE.search(t.lower())) for t in forest.texts]
-    )
-
-    chars, runs = shape.in_subtree(own_chars), shape.in_subtree(is_text)
-    link_chars = shape.in_subtree(np.array(forest.link_chars))
-    prose = chars - link_chars
-    is_main, is_any_article = groups == _GROUP_OF["main"], groups == _GROUP_OF["article"]
-    is_site_header = (groups == _GROUP_OF["header"]) & (
-        shape.on_path(is_main | is_any_article) == 0
-    )
-    is_marked_aside = (hints > 1) | is_site_header
-    is_marked_aside |= np.isin(groups, [_GROUP_OF["nav"], _GROUP_OF["button"]])
-    is_aside = shape.on_path(is_marked_aside) > 0
-
-    # The core is the element whose own paragraphs hold the most prose that is not set aside.
-    is_paragraph = runs == 1
-    is_container = ~(is_paragraph & (groups <= _GROUP_OF["h2"]))
-    paragraph_prose = shape.of_children(prose * is_paragraph) * is_container
-    is_core = shape.best_in_page(paragraph_prose * np.where(is_aside, 0.05, 1))
-    # The story is the smallest element that holds the headline and some prose.
-    is_title = shape.best_in_page(is_headline & (prose > 0) & ~is_aside)
-    holds_title = shape.in_subtree(is_title) > 0
-    holds_story = holds_title & (prose > shape.page_maximum(chars * is_title))
-    is_story = holds_story & (shape.of_children(holds_story) == 0)
-    # Teasers and comments can be article elements too, but they come in rows and lack the headline.
-    is_in_row = shape.of_children(is_any_article)[shape.parent_or_self] > 1
-    standing = np.where(holds_title, 100, np.where(is_in_row, 0.1, 1))
-    is_article = shape.best_in_page(is_any_article * ~is_aside * prose * standing)
-    landmarks = is_core, is_story, is_article, shape.best_in_page(is_main)
-
-    columns = [
-        *(groups == group for group in range(len(_TAG_GROUPS) + 1)),
-        *(hints >> bit & 1 for bit in range(len(HINTS) + 1)),
-        is_marked_aside,
-        is_aside,
-        chars == 0,
-        # Sizes level off, so that a huge page looks like a large one.
-        np.log1p(chars.clip(max=2000)) / 4,
-        np.log1p((prose / np.maximum(runs, 1)).clip(20, 400)) / 4,
-        np.log1p(runs.clip(max=12)) / 2,
-        link_chars / np.maximum(chars, 1),
-        link_chars > 0.7 * chars,
-        prose / np.maximum(prose[shape.roots], 1),
-        prose / np.maximum(prose[shape.parent_or_self], 1),
-        shape.in_subtree(ends_sentence) / np.maximum(runs, 1),
-        shape.in_subtree(is_stock) / np.maximum(runs, 1),
-        shape.in_subtree(groups == _GROUP_OF["button"]) / np.maximum(runs, 1) > 0.2,
-        shape.in_subtree(is_headline) > 0,
-        # Some pages are one large form.
-        shape.on_path((groups == _GROUP_OF["form"]) & (shape.in_subtree(is_core) == 0)) > 0,
-        *(mark for landmark in landmarks for mark in shape.relative_to(landmark)),
-    ]
-    edge_types = np.digitize(groups, [_GROUP_OF["p"], _GROUP_OF["#page"]])
-    return Trees(shape.parents, shape.levels, np.array(columns, float).T, edge_types)
+    nodes = _Nodes(forest)
+    features = np.array(nodes.by_markup() + nodes.by_text() + nodes.by_place(), float).T
+    edge_types = np.digitize(nodes.groups, [_GROUP_OF["p"], _GROUP_OF["#page"]])
+    return Trees(nodes.parents, nodes.levels, features, edge_types)

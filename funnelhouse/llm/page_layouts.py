@@ -70,7 +70,7 @@ class _Layout:
         return self._aside("header", "frame", f"<{tag}>{name}</{tag}>{rest}")
 
     def _footer(self, style: str = "") -> str:
-        inner = self._blurb("© ") + self._maybe(0.5, self._links)
+        inner = self._blurb("© ") + self._maybe(0.3, self._links)
         return self._aside("footer", "frame", inner, style)
 
     def _notice(self, style: str = "") -> str:
@@ -148,7 +148,7 @@ class _Layout:
         return self._random.choice(blocks)
 
     def _article(self) -> str:
-        tag = "h1" if self._chance(0.85) else "h2"
+        tag = "h1" if self._chance(0.8) else self._random.choice(("h2", "h2", "div"))
         label = f'{LABEL_ATTRIBUTE}="{CONTENT_LABEL}"'
         title = self._maybe(0.9, lambda: f"<{tag} {label}>{self._words(1, 14)}</{tag}>")
         if title and self._chance(0.15):
@@ -189,7 +189,7 @@ class _Layout:
             middle = f"<table><tr><td>{self._links()}<tr>{cells}<tr><td>{self._blurb('© ')}</table>"
         else:
             # A wrapper may be named after a part that it makes room for.
-            name = ' class="has-sidebar"' * self._chance(0.1)
+            name = ' class="sidebar-left"' * self._chance(0.1)
             middle = "".join(columns)
             middle = f"<div{name}>{middle}</div>" if self._chance(0.5) else middle
         top = self._maybe(0.25, self._notice) + self._maybe(0.7, self._header)

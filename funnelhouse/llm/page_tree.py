@@ -39,7 +39,7 @@ HINTS = {
     "comment": "comment comments discussion disqus replies reply respond responses",
 }
 HIDDEN = 1 << len(HINTS)
-_HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
+HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
@@ -50,6 +50,8 @@ _RAW_TEXT_END = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _MAY_HINT = re.compile(rf"(?:class|id|role|hidden|style|{LABEL_ATTRIBUTE})\b", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Class names that tell what an element has or is filed under, and not what it is.
+_MODIFIER = re.compile(r"(?<![^\s_-])(?:category|has|no|tag|with)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Far beyond the last code point, and too long to be converted to a number.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,}+;?")
@@ -61,8 +63,8 @@ def _read_attributes(attributes: str) -> tuple[int, str | None]:
     for name, *spellings in _ATTRIBUTE.findall(attributes) if _MAY_HINT.search(attributes) else ():
         name, value = name.lower(), "".join(spellings)
         if name in ("class", "id", "role"):
-            for word in _NAME_WORD.findall(value):
-                hints |= _HINT_BITS.get(word.lower(), 0)
+            for word in _NAME_WORD.findall(_MODIFIER.sub("", value)):
+                hints |= HINT_BITS.get(word.lower(), 0)
         elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             hints |= HIDDEN
         elif name == LABEL_ATTRIBUTE:
@@ -135,7 +137,7 @@ class Forest:
         if tag == "a":
             self._link_depth = len(self._open)
         # An inline element is a node only if it hints at being something else than content.
-        if tag in _INLINE and hints <= _HINT_BITS["content"] and not self._open_tags[tag]:
+        if tag in _INLINE and hints <= HINT_BITS["content"] and not self._open_tags[tag]:
             return
         if tag not in _WITHIN_PARAGRAPH:
             self._end_tag("p", breaks_run=False)
