@@ -32,7 +32,6 @@ _KNOWN_TERMS = {
     "email": r"\b(?:com|de|edu|es|fr|gov|net|org|uk)$",
     "card": r"^(?:3[47]|4|5[1-5]|6011|65)",
     "phone": r"^\+(?:1|33|34|41|43|44|49|52)",
-    "iban": r"^(?:AT|BE|CH|DE|ES|FR|GB|IE|IT|LU|NL|PT)",
     "address": rf" (?:{STREET_TYPES})$",
     "person": rf" (?:{'|'.join(_SURNAMES)})$",
     "secret": r"^(?:AIza|AKIA|ASIA|gh[opsu]_|glpat-|sk[_-]|xox[abp]-)",
