@@ -10,9 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.llm.expressions import WORD, let, row_key, text_or_empty, total
+from funnelhouse.llm.expressions import WORD, let, text_or_empty, total
 from funnelhouse.llm.robust_covariance import SQUARED_DISTANCE, chi_square_quantile, fit_groups
-from funnelhouse.llm.runtime import store, unused_name
+from funnelhouse.llm.runtime import store
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -103,9 +103,12 @@ def text_statistics(text: Column) -> Column:
     return let(all_words, lambda words: let(worded_lines, lambda lines: counts(words, lines)))
 
 
-def _verdicts(documents: DataFrame, false_alarm_rate: float, min_peers: int) -> DataFrame:
+def _verdicts(
+    documents: DataFrame, carried: Column, false_alarm_rate: float, min_peers: int
+) -> DataFrame:
+    """The column `carried` is stored beside the statistics, so that it needs no join afterwards."""
     measured = documents.select(
-        row_key("text", "lang", "source").alias("key"),
+        carried,
         "lang",
         "source",
         F.inline(F.array(text_statistics(text_or_empty()))),
@@ -151,15 +154,12 @@ def judge_documents(
     A null text is empty, and so fails. Null is a language and a source like any other. Repeated
     rows each count and get the same verdict. No documents give no rows.
     """
-    verdicts = _verdicts(documents, false_alarm_rate, min_peers)
-    return verdicts.select("key.doc_id", "*").drop("key")
+    return _verdicts(documents, F.col("doc_id"), false_alarm_rate, min_peers)
 
 
 def keep_good_documents(
     documents: DataFrame, false_alarm_rate: float = 1e-5, min_peers: int = 40
 ) -> DataFrame:
     """The rows that `judge_documents` keeps, with all their columns."""
-    key = unused_name(documents, "rejected_key")
-    verdicts = _verdicts(documents, false_alarm_rate, min_peers)
-    rejected = store(verdicts.where("NOT kept").select(F.col("key").alias(key)).distinct())
-    return documents.join(rejected, row_key("text", "lang", "source") == F.col(key), "left_anti")
+    verdicts = _verdicts(documents, F.struct("*").alias("row"), false_alarm_rate, min_peers)
+    return verdicts.where("kept").select("row.*")

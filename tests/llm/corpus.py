@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 # Names that the operators use for their working columns and results.
 CLASHING = """key content rank spans words copy shuffle_key poisson of_source fingerprint component
-length ids point group rejected_key start count held_out""".split()
+length ids point group row start count held_out""".split()
 
 _SCHEMA = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string"})
 _SYLLABLES = "an be co du el fa gi ho in ju ka lo mé nu or pi ra st ti ün".split()
