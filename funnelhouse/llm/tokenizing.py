@@ -30,19 +30,18 @@ _MAY_BEGIN_WIDE_SPACE = np.isin(_BYTES, [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 def _ends_visibly(data: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Whether the character before each place is certainly no white space."""
-    last, before = data[stops - 1], data[np.maximum(stops - 2, 0)]
-    return (last > SPACE) & ((last < 0x80) | ~_MAY_BEGIN_WIDE_SPACE[before])
+    last, before = data.take(stops - 1), data.take(stops - 2, mode="clip")
+    return (last > SPACE) & ((last < 0x80) | ~_MAY_BEGIN_WIDE_SPACE.take(before))
 
 
-def _fragment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut texts where no token can reach across: before a word's space, comma or full stop."""
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Mark where no token reaches across: before the blank, comma or full stop after a word."""
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data == SPACE)
-    is_cut[spaces] = _ends_visibly(data, spaces)
+    blanks = np.flatnonzero((data == SPACE) | (data == ord("\n")))
+    is_cut[blanks] = _ends_visibly(data, blanks)
     marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-    is_cut[marks] = _IS_LETTER[data[marks - 1]]
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    is_cut[marks] = _IS_LETTER.take(data.take(marks - 1))
+    return is_cut
 
 
 def _read_tokenizer(path: str | None) -> Tokenizer:
@@ -54,7 +53,7 @@ def _read_tokenizer(path: str | None) -> Tokenizer:
     splitter = tokenizer.pre_tokenizer
     is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
     reaches_across = any(
-        token.rstrip or token.single_word or set(token.content) & set(" ,.")
+        token.rstrip or token.single_word or set(token.content) & set(" \n,.")
         for token in tokenizer.get_added_tokens_decoder().values()
     )
     if not is_byte_level or splitter.add_prefix_space or tokenizer.normalizer or reaches_across:
@@ -89,7 +88,7 @@ class _Encoder:
         """Encode new fragments, many in one string wherever a safe cut lies between them."""
         data, offsets = bytes_of(fragments)
         starts = offsets[:-1]
-        joins_previous = (data[starts] == SPACE) & _ends_visibly(data, starts)
+        joins_previous = _safe_cuts(data).take(starts)
         joins_previous[::_FRAGMENTS_PER_CALL] = False
         strings = binary_array(data, np.append(starts[~joins_previous], len(data)))
         ids = []
@@ -117,7 +116,9 @@ class _Encoder:
         if len(self._known) > _REMEMBERED_FRAGMENTS or len(self._ids) > _REMEMBERED_IDS:
             self._forget()
         data, text_offsets = bytes_of(texts)
-        cuts = _fragment_offsets(data, text_offsets)
+        is_cut = _safe_cuts(data)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
         fragments = binary_array(data, cuts).dictionary_encode()
         places = self._places_of(fragments.dictionary)
         starts, indices = self._offsets[places], fragments.indices.to_numpy()
