@@ -151,10 +151,14 @@ class Worker:
         self._wave(partial(steps.update_fact, warehouse, vetted))
 
         deals_in_fact = keep_known(vetted, "id", warehouse.read(tables.DEALS))
-        product_pairs = listed_pairs(product_listings(scan, dimensions.PRODUCTS.members(warehouse)))
+        products = dimensions.PRODUCTS.members(warehouse)
+
+        def link_products() -> None:
+            steps.load_deal_products(warehouse, listed_pairs(product_listings(scan, products)))
+
         self._wave(
             partial(steps.rebuild_contact_bridge, warehouse, deals_in_fact),
-            partial(steps.load_deal_products, warehouse, product_pairs),
+            link_products,
             partial(steps.refresh_metrics, warehouse),
         )
 
