@@ -26,17 +26,16 @@ _STRICT_JSON = (
 # it was read from, so a text of this form gives the same six decimal places as that number.
 _UNHARMED_BY_DOUBLE = r"^-?\d*(\.\d{1,6})?\z"
 
-# How a respelled number reads. A variant also drops a fraction of zero, and a string does not.
-_RESPELLED_STRING = r'^(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity"|0)$'
-_RESPELLED_VARIANT = r'(?m)^(?:-?\d++(?:\.\d++)?(?:E-?\d++)?|"?-?Infinity"?)$'
+# How a respelled number may read, on a line of its own.
+_NUMERAL = r'\n(?:-?\d++(?:\.\d++)?(?:E-?\d++)?|"?-?Infinity"?)\n'
 
 
 @dataclass(frozen=True)
 class Field:
-    """How one column is read from a payload, and when that needs the second parse."""
+    """How one column is read from a payload, and the texts that could need a second parse."""
 
     sql: str
-    may_be_respelled: str
+    suspects: str
     text_members: tuple[str, ...] = ()
     variant_members: tuple[str, ...] = ()
     convert: Callable[[str], Column] | None = None
@@ -68,19 +67,20 @@ def _first(read: Callable[[str], str], paths: tuple[str, ...]) -> str:
     return f"coalesce({', '.join(map(read, paths))})"
 
 
-def _exact_if(is_doubtful: str, exact: str, quick: str) -> str:
-    return f"if({_EXACT} IS NOT NULL AND {is_doubtful}, {exact}, {quick})"
+def _exact_or(exact: str, quick: str) -> str:
+    """The text from the second parse, if there was one. That would add quotes inside an object."""
+    return f"if({_EXACT} IS NULL OR left({quick}, 1) IN ('{{', '['), {quick}, {exact})"
 
 
 def text(*paths: str) -> Field:
     """The first of the paths that is not null. The empty string is a value and hides the rest."""
     quick = _first(_text, paths)
+    # Only a variant drops a fraction of zero, so whole numbers that are read as strings are safe.
     are_strings = " AND ".join(f"typeof({_value(path)}) = 'string'" for path in paths)
-    pattern = f"if({are_strings}, r'{_RESPELLED_STRING}', r'{_RESPELLED_VARIANT}')"
-    is_doubtful = f"{quick} RLIKE {pattern}"
+    is_plain = f"NOT (contains({quick}, '.') OR contains({quick}, 'Infinity') OR {quick} = '0')"
     return Field(
-        _exact_if(is_doubtful, _first(_exact, paths), quick),
-        is_doubtful,
+        _exact_or(_first(_exact, paths), quick),
+        f"if({are_strings} AND {is_plain}, NULL, {quick})",
         text_members=tuple(path for path in paths if "." not in path),
         variant_members=tuple(_member(path) for path in paths if "." in path),
     )
@@ -88,15 +88,11 @@ def text(*paths: str) -> Field:
 
 def first_truthy(*paths: str) -> Field:
     """The first of the paths that is truthy, or else the last one as it is."""
-
-    def chosen(read: Callable[[str], str]) -> str:
-        earlier = (f"WHEN {json_text.is_truthy(_value(p))} THEN {read(p)}" for p in paths[:-1])
-        return f"CASE {' '.join(earlier)} ELSE {read(paths[-1])} END"
-
-    any_is_doubtful = " OR ".join(f"{_text(path)} RLIKE r'{_RESPELLED_VARIANT}'" for path in paths)
+    *texts, last = (_exact_or(_exact(path), _text(path)) for path in paths)
+    earlier = (f"WHEN {json_text.is_truthy(_value(p))} THEN {t}" for p, t in zip(paths, texts))
     return Field(
-        _exact_if(f"({any_is_doubtful})", chosen(_exact), chosen(_text)),
-        any_is_doubtful,
+        f"CASE {' '.join(earlier)} ELSE {last} END",
+        ", ".join(map(_text, paths)),
         variant_members=tuple(map(_member, paths)),
     )
 
@@ -104,16 +100,15 @@ def first_truthy(*paths: str) -> Field:
 def elements(member: str) -> Field:
     """The elements of an array as text. Anything but an array reads as null."""
     quick = f"try_cast({_value(member)} AS array<string>)"
-    is_doubtful = rf"array_join({quick}, '\n') RLIKE r'{_RESPELLED_VARIANT}'"
-    sql = _exact_if(is_doubtful, _exact(member, "array<string>"), quick)
-    return Field(sql, is_doubtful, variant_members=(member,))
+    sql = f"coalesce({_exact(member, 'array<string>')}, {quick})"
+    return Field(sql, quick, variant_members=(member,))
 
 
 def money_text(*members: str) -> Field:
     """Like `text`, but a number may be respelled if it stays the same amount. That is faster."""
     quick = _first(_text, members)
-    is_doubtful = f"{quick} NOT RLIKE r'{_UNHARMED_BY_DOUBLE}'"
-    return Field(_exact_if(is_doubtful, _first(_exact, members), quick), is_doubtful, members)
+    harmed = f"if({quick} NOT RLIKE r'{_UNHARMED_BY_DOUBLE}', {quick}, NULL)"
+    return replace(text(*members), suspects=harmed)
 
 
 def may_hold_word(word: str) -> Column:
@@ -139,7 +134,8 @@ def read_fields(rows: DataFrame, **fields: Field) -> DataFrame:
     parse = f"explode(array(from_json({enclosed}, '{outer_schema}', {_STRICT_JSON})))"
     texts = {name: F.expr(f"if({is_valid}, {field.sql}, NULL)") for name, field in fields.items()}
     typed = {name: field.convert(name) for name, field in fields.items() if field.convert}
-    is_doubtful = " OR ".join(field.may_be_respelled for field in fields.values())
+    suspects = ", ".join(field.suspects for field in fields.values())
+    is_doubtful = rf"concat_ws('\n', '', {suspects}, '') RLIKE r'{_NUMERAL}'"
     reparse = f"try_parse_json({json_text.quote_fractions('payload')})"
     parsed = rows.withColumn(_PARSED, F.expr(parse))
     parsed = parsed.withColumn(

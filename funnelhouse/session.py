@@ -18,6 +18,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lookups rely on Spark to split the partition of a hot owner, organization or product.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Reading many fields makes long methods, and the JVM only interprets those above this size.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # These only save time, and are only given to sessions that are started here.
