@@ -97,5 +97,7 @@ def drop_near_duplicates(
     firsts = rows.groupBy("component").agg(
         F.expr("min_by(key, (key.doc_id IS NULL, key))").alias(key)
     )
-    once = documents.withColumn(key, row_key("text")).dropDuplicates([key])
+    # With keys of exactly one type, both steps share one shuffle of the texts.
+    own_key = row_key("text").cast(firsts.schema[key].dataType)
+    once = documents.withColumn(key, own_key).dropDuplicates([key])
     return once.join(firsts.select(key), key, "left_semi").drop(key)
