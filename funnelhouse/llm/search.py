@@ -3,12 +3,14 @@
 A vector's components are its terms. The vectors of a shard are cut into *blocks* of consecutive
 ids. Each block has its vectors as a forward index, and each term's greatest and least value, since
 a negative query weight gains most from the least. A query visits the blocks by falling bound, and
-stops once the bound is below its k-th score.
+stops once the bound is below its k-th score. The queries of a batch advance together, so that one
+read of a block's forward index serves all that are due to visit it.
 
 Every batch of queries meets every shard in one task, so neither side has to fit on one machine.
 """
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.llm.batches import run_starts
 from funnelhouse.llm.runtime import store
 from funnelhouse.scratch import Scratch
 
 _LONG = np.iinfo(np.int64)
-# How many components of forward indexes are scored in one step, over all queries.
-_STEP_COMPONENTS = 1 << 20
+# A double holds every integer up to here, so sums of products that stay below it are exact.
+_EXACT_IN_DOUBLE = 1 << 53
+# How many scores are computed in one step, over all queries.
+_STEP_SCORES = 1 << 21
 _STRETCHES_PER_LOT = 64
 
 
@@ -39,12 +44,49 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     for matrix, column, of_column in zip(matrices, columns, lengths):
         matrix[np.arange(width) < of_column[:, None]] = pc.list_flatten(column).to_numpy()
     largest = (max(int(m.max(initial=0)), -int(m.min(initial=0))) for m in matrices)
-    fits = width * math.prod(largest) < _LONG.max
-    return matrices if fits else [matrix.astype(object) for matrix in matrices]
+    reach = width * math.prod(largest)
+    exact = np.float64 if reach < _EXACT_IN_DOUBLE else np.int64 if reach < _LONG.max else object
+    return [matrix.astype(exact, copy=False) for matrix in matrices]
 
 
 def _as_long(scores: np.ndarray) -> np.ndarray:
-    return scores.clip(-_LONG.max, _LONG.max).astype(np.int64, copy=False)
+    if scores.dtype == object:
+        scores = scores.clip(-_LONG.max, _LONG.max)
+    return scores.astype(np.int64, copy=False)
+
+
+class _Leaders:
+    """Each query's best `k` places so far and their scores, best first. -1 is no place."""
+
+    def __init__(self, query_count: int, k: int):
+        self.places = np.full((query_count, k), -1)
+        self.scores = np.full((query_count, k), _LONG.min)
+
+    def would_admit(
+        self, queries: np.ndarray, places: np.ndarray, scores: np.ndarray
+    ) -> np.ndarray:
+        """Whether the offers in each query's row beat its k-th, by score or else by place."""
+        last_place, last_score = self.places[queries, -1:], self.scores[queries, -1:]
+        return (scores > last_score) | ((scores == last_score) & (places < last_place))
+
+    def admit(self, queries: np.ndarray, places: np.ndarray, scores: np.ndarray) -> None:
+        k, changed = self.places.shape[1], np.unique(queries)
+        queries = np.append(np.repeat(changed, k), queries)
+        places = np.append(self.places[changed], places)
+        scores = np.append(self.scores[changed], scores)
+        order = np.lexsort((places, ~scores, queries))
+        best = order[np.searchsorted(queries[order], changed)[:, None] + np.arange(k)]
+        self.places[changed], self.scores[changed] = places[best], scores[best]
+
+
+def _score_visits(
+    queries: np.ndarray, blocks: np.ndarray, visitors: np.ndarray, visited: np.ndarray
+) -> np.ndarray:
+    """One row of scores per visit of a query to a block. The visits are sorted by block."""
+    scores = np.empty((len(visited), blocks.shape[1]), queries.dtype)
+    for start, stop in pairwise([*run_starts(visited).tolist(), len(visited)]):
+        scores[start:stop] = queries.take(visitors[start:stop], axis=0) @ blocks[visited[start]].T
+    return _as_long(scores)
 
 
 def search_blocks(
@@ -59,33 +101,30 @@ def search_blocks(
     blocks = padded.reshape(len(padded) // block_size, block_size, vectors.shape[1])
     gains, losses = np.maximum(queries, 0), np.minimum(queries, 0)
     bounds = _as_long(gains @ blocks.max(axis=1).T + losses @ blocks.min(axis=1).T)
-    order = np.argsort(-bounds, axis=1)
+    order = np.argsort(-bounds, axis=1, kind="stable")
 
-    places, scores = np.full((len(queries), k), -1), np.full((len(queries), k), _LONG.min)
-    active, visited, scored = np.arange(len(queries)), 0, 0
-    while visited < len(blocks):
+    leaders, active, passed, scored = _Leaders(len(queries), k), np.arange(len(queries)), 0, 0
+    while passed < len(blocks):
         # A block whose bound equals the k-th score may still hold a tie that wins.
-        active = active[bounds[active, order[active, visited]] >= scores[active, -1]]
+        active = active[bounds[active, order[active, passed]] >= leaders.scores[active, -1]]
         if not len(active):
             break
-        affordable = _STEP_COMPONENTS // (len(active) * max(blocks[0].size, 1))
-        chosen = order[active, visited : visited + max(min(affordable, visited // 8), 1)]
-        visited, scored = visited + chosen.shape[1], scored + chosen.size
-
-        found = (chosen[:, :, None] * block_size + np.arange(block_size)).reshape(len(active), -1)
-        offered = _as_long((padded[found] @ queries[active, :, None])[:, :, 0])
-        is_own = (own_places[active, :1] <= found) & (found < own_places[active, 1:])
-        is_barred = is_own | (found >= len(vectors))
-        found[is_barred], offered[is_barred] = -1, _LONG.min
-
-        improves = offered.max(axis=1) >= scores[active, -1]
-        improved = active[improves]
-        found = np.hstack((places[improved], found[improves]))
-        offered = np.hstack((scores[improved], offered[improves]))
-        best = np.lexsort((found, ~offered))[:, :k]
-        places[improved] = np.take_along_axis(found, best, axis=1)
-        scores[improved] = np.take_along_axis(offered, best, axis=1)
-    return places, scores, scored
+        # The k-th score rises fastest at first, so the steps start small.
+        stride = max(min(passed // 2, _STEP_SCORES // (len(active) * block_size)), 1)
+        due = order[active, passed : passed + stride]
+        is_worthwhile = leaders.would_admit(active, due * block_size, bounds[active[:, None], due])
+        visits = np.sort((due * len(queries) + active[:, None])[is_worthwhile])
+        visited, visitors = np.divmod(visits, len(queries))
+        passed, scored = passed + stride, scored + len(visits)
+
+        scores = _score_visits(queries, blocks, visitors, visited)
+        places = visited[:, None] * block_size + np.arange(block_size)
+        offers = np.nonzero(leaders.would_admit(visitors, places, scores))
+        visitors, places, scores = visitors[offers[0]], places[offers], scores[offers]
+        is_own = (own_places[visitors, 0] <= places) & (places < own_places[visitors, 1])
+        is_allowed = ~is_own & (places < len(vectors))
+        leaders.admit(visitors[is_allowed], places[is_allowed], scores[is_allowed])
+    return leaders.places, leaders.scores, scored
 
 
 def _search_shard(batch: pa.Table, shard: pa.Table, k: int, block_size: int) -> pa.Table:

@@ -60,6 +60,32 @@ def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
     assert blocks_scored < 0.05 * len(queries) * len(vectors) / 8
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_any_block_size_finds_the_best_places_but_never_the_barred_ones(seed):
+    random = np.random.default_rng(seed)
+    count, width, k, block_size = random.integers(1, (200, 6, 15, 20))
+    vectors, queries = random.integers(-2, 3, (count, width)), random.integers(-2, 3, (9, width))
+    barred = np.sort(random.integers(0, count + 1, (len(queries), 2)))
+    places, _, _ = search_blocks(queries, vectors, barred, k, block_size)
+    for query, (start, stop), found in zip(queries, barred, places):
+        ranked = np.argsort(-vectors @ query, kind="stable")
+        allowed = [place for place in ranked if not start <= place < stop]
+        assert list(found) == (allowed + [-1] * k)[:k]
+
+
+def test_scores_stay_exact_where_a_double_would_round_them(spark):
+    rows = [(0, [2**30, 1]), (1, [2**30, 0]), (2, [2**30, 1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = top_k(vectors.where("vec_id = 0"), vectors).orderBy("rank")
+    assert tuples_of(found, "vec_id", "score") == [(2, 2**60 + 1), (1, 2**60)]
+
+
+def test_a_crowd_of_equal_vectors_is_mostly_skipped():
+    vectors = np.ones((8000, 4), int)
+    places, _, blocks_scored = search_blocks(vectors[:1], vectors, np.array([[0, 1]]), 10, 8)
+    assert list(places[0]) == list(range(1, 11)) and blocks_scored < 100
+
+
 def test_sample_matches_its_sql(spark, data_root):
     folder = data_root / "sf0.1"
     assert_matches_sql(nearest_vectors(spark, str(folder)), folder, sql_for("nearest_vectors"))
