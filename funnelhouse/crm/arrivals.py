@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.crm import deal_fields
 from funnelhouse.functions.fields import read_fields
+from funnelhouse.operators.merge import latest_per_key
 from funnelhouse.sources.pages import PageScan, is_listing
 
 # The deal feeds, in the order in which a run loads them.
@@ -69,3 +70,9 @@ def listed_pairs(listings: PageScan) -> DataFrame:
 def promote_deal_columns(deals: DataFrame) -> DataFrame:
     """Copy five fields out of each payload, so that readers of raw deals can filter on them."""
     return read_fields(deals, **deal_fields.PROMOTED)
+
+
+def latest_raw_deals(scan: PageScan, *within: str) -> DataFrame:
+    """Each deal's last arrival as a raw deal, overall or per value of the columns `within`."""
+    landed = deal_arrivals(scan).select("id", "payload", "synced_at", "arrival")
+    return promote_deal_columns(latest_per_key(landed, ["id", *within], "arrival").drop("arrival"))

@@ -1,7 +1,7 @@
 """The steps of a run. Each writes its own tables, and doing one twice changes nothing."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC
 from functools import partial
 
@@ -27,8 +27,8 @@ from funnelhouse.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def report_listings(warehouse: Warehouse, scan: PageScan) -> None:
-    """Write what every listing held or why it failed, and log the sums per run and feed."""
+def report_listings(warehouse: Warehouse, scan: PageScan) -> DataFrame:
+    """Write and return what every listing held or why it failed. Log the sums per run and feed."""
     listings = scan.scratch.store(scan.listings())
     feed = F.expr("if(resource = 'deals', scope || ' deals', resource)")
     sums = listings.groupBy(F.col("run_at").cast("string"), feed).agg(
@@ -38,6 +38,7 @@ def report_listings(warehouse: Warehouse, scan: PageScan) -> None:
     for *counts, failed in sums.toLocalIterator():
         level = logging.WARNING if failed else logging.INFO
         logger.log(level, "run %s, %s: %d records received, %d failed listings", *counts, failed)
+    return listings
 
 
 def log_run(warehouse: Warehouse, outcome: RunOutcome, source: str) -> None:
@@ -59,19 +60,26 @@ def require_readable(rows: DataFrame, table: Table) -> None:
         )
 
 
-def load_raw_dimension(warehouse: Warehouse, scan: PageScan, dimension: Dimension) -> bool:
-    """Merge the scan's records into a dimension's raw table, and say whether there were any.
+def unless_empty(rows: DataFrame) -> DataFrame | None:
+    return None if rows.isEmpty() else rows
 
-    Ids not sent again stay. Without records nothing is written.
-    """
-    arrived = dimension.arrivals(scan)
-    if arrived.isEmpty():
+
+def _merge_raw(warehouse: Warehouse, dimension: Dimension, arrived: DataFrame | None) -> bool:
+    if arrived is None:
         return False
     stored = warehouse.read(dimension.raw)
     warehouse.replace(dimension.raw, merge.upsert_latest(stored, arrived, ["id"], "arrival"))
     return True
 
 
+def load_raw_dimension(warehouse: Warehouse, scan: PageScan, dimension: Dimension) -> bool:
+    """Merge the scan's records into a dimension's raw table, and say whether there were any.
+
+    Ids not sent again stay. Without records nothing is written.
+    """
+    return _merge_raw(warehouse, dimension, unless_empty(dimension.arrivals(scan)))
+
+
 def _readable_rows(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     typed = dimension.normalize(warehouse)
     if dimension.strict:
@@ -91,19 +99,31 @@ def _has_been_typed(warehouse: Warehouse, dimension: Dimension) -> bool:
     return not warehouse.read(dimension.typed).isEmpty() or dimension.members(warehouse).isEmpty()
 
 
-def load_dimensions(warehouse: Warehouse, scan: PageScan, in_order: Sequence[Dimension]) -> None:
+def merge_dimensions(
+    warehouse: Warehouse,
+    arrivals_of: Callable[[Dimension], DataFrame | None],
+    in_order: Sequence[Dimension],
+) -> None:
     """Store the raw rows of dimensions that depend on each other, and then type them in order.
 
     If nothing arrived, a typed table stays, but a stored unreadable value still raises.
     """
-    loads = (partial(load_raw_dimension, warehouse, scan, dimension) for dimension in in_order)
-    has_changed = any(side_by_side(warehouse.spark, *loads))
+
+    def load(dimension: Dimension) -> bool:
+        return _merge_raw(warehouse, dimension, arrivals_of(dimension))
+
+    has_changed = any(side_by_side(warehouse.spark, *(partial(load, each) for each in in_order)))
     for dimension in in_order:
         typed = _readable_rows(warehouse, dimension)
         if has_changed or not _has_been_typed(warehouse, dimension):
             warehouse.replace(dimension.typed, typed)
 
 
+def load_dimensions(warehouse: Warehouse, scan: PageScan, in_order: Sequence[Dimension]) -> None:
+    """`merge_dimensions` for the records of a scan."""
+    merge_dimensions(warehouse, lambda each: unless_empty(each.arrivals(scan)), in_order)
+
+
 def merge_raw_deals(warehouse: Warehouse, written_batch: DataFrame, scratch: Scratch) -> None:
     """Upsert raw deals. Only touched partitions are copied, and no stored payload is shuffled."""
     if written_batch.isEmpty():
@@ -123,10 +143,7 @@ def merge_raw_deals(warehouse: Warehouse, written_batch: DataFrame, scratch: Scr
 
 def load_raw_deals(warehouse: Warehouse, scan: PageScan) -> None:
     """Merge the scan's won and ongoing deals into the raw deals."""
-    landed = arrivals.deal_arrivals(scan).select("id", "payload", "synced_at", "arrival")
-    latest = merge.latest_per_key(landed, ["id"], "arrival").drop("arrival")
-    batch = scan.scratch.store(arrivals.promote_deal_columns(latest))
-    merge_raw_deals(warehouse, batch, scan.scratch)
+    merge_raw_deals(warehouse, scan.scratch.store(arrivals.latest_raw_deals(scan)), scan.scratch)
 
 
 def vet_raw_deals(store: Store, scratch: Scratch) -> DataFrame:

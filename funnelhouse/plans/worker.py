@@ -13,60 +13,26 @@ import logging
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from datetime import datetime
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.crm import dimensions, run_log
 from funnelhouse.crm.arrivals import listed_pairs, product_listings
 from funnelhouse.crm.bridges import deals_with_pair_counts
 from funnelhouse.crm.run_log import WORKER, RunOutcome
-from funnelhouse.errors import DataFault, FailedListing
+from funnelhouse.errors import DataFault
 from funnelhouse.operators.lookups import keep_known
 from funnelhouse.plans import steps
+from funnelhouse.plans.backlog import LandedRun, read_runs
 from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
-from funnelhouse.sources.pages import CHILD_RESOURCES, PageScan, is_listing
 from funnelhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# The (resource, scope) of the listings whose failure ends a run, in the order they are read.
-_VITAL_LISTINGS = (
-    ("users", "all"),
-    ("products", "all"),
-    ("sources", "all"),
-    ("campaigns", "all"),
-    ("organizations", "all"),
-    ("contacts", "all"),
-    ("deals", "won"),
-    ("deals", "ongoing"),
-    ("pipelines", "all"),
-)
-
-
-def _is_vital() -> Column:
-    return reduce(or_, (is_listing(*listing) for listing in _VITAL_LISTINGS))
-
-
-def _reached(scan: PageScan) -> tuple[set[str], FailedListing | None]:
-    """The resources that precede the run's first failed listing, and that failure, if any.
-
-    Knowing this beforehand lets the loads run side by side, with the result they have in order.
-    """
-    failed = scan.where(_is_vital()).failed_listings().collect()
-    failures = {(row.resource, row.scope): row.failure for row in failed}
-    reached = set()
-    for resource, scope in _VITAL_LISTINGS:
-        if failure := failures.get((resource, scope)):
-            return reached, FailedListing(f"listing {resource} ({scope}) failed: {failure}")
-        reached.add(resource)
-    return reached, None
-
 
 class _Stopped(Exception):
     """The caller has asked the worker to stop."""
@@ -105,56 +71,46 @@ class Worker:
         steps.create_unwritten_tables(self._warehouse, tables.CORE_TABLES)
 
     def _sync_runs(self, pages: DataFrame, runs: list[datetime]) -> Iterator[RunOutcome]:
-        is_read = _is_vital() | F.col("resource").isin(*CHILD_RESOURCES)
         with Scratch(self._spark) as scratch:
-            scan = PageScan.of(
-                pages.where(F.col("run_at").isin(runs) & is_read),
-                "payload",
-                scratch=scratch,
-                partition_by=("run_at", "resource"),
-            )
-            steps.report_listings(self._warehouse, scan)
-            for run_at in runs:
-                yield self._sync_run(run_at, scan.where(F.col("run_at") == run_at))
-
-    def _sync_run(self, run_at: datetime, scan: PageScan) -> RunOutcome:
+            for run in read_runs(self._warehouse, pages, runs, scratch):
+                yield self._sync_run(run)
+
+    def _sync_run(self, run: LandedRun) -> RunOutcome:
         self._stop_if_asked()
         try:
             with Scratch(self._spark) as scratch:
-                self._write_tables(replace(scan, scratch=scratch))
-            outcome = RunOutcome(run_at)
-            logger.info("run %s is ok", run_at.isoformat())
+                self._write_tables(run, scratch)
+            outcome = RunOutcome(run.run_at)
+            logger.info("run %s is ok", run.run_at.isoformat())
         except DataFault as fault:
-            outcome = RunOutcome(run_at, str(fault))
-            logger.error("run %s ended as an error: %s", run_at.isoformat(), fault)
+            outcome = RunOutcome(run.run_at, str(fault))
+            logger.error("run %s ended as an error: %s", run.run_at.isoformat(), fault)
         steps.log_run(self._warehouse, outcome, self._source)
         return outcome
 
-    def _write_tables(self, scan: PageScan) -> None:
+    def _write_tables(self, run: LandedRun, scratch: Scratch) -> None:
         """Do one run's steps in four waves: users, the other resources, the fact, and the rest."""
         warehouse = self._warehouse
-        reached, failure = _reached(scan)
-        loads = {
-            dimension.resource: partial(steps.load_dimensions, warehouse, scan, [dimension])
-            for dimension in dimensions.SNAPSHOTS
-        }
-        with_stages = [dimensions.FUNNELS, dimensions.STAGES]
-        loads["pipelines"] = partial(steps.load_dimensions, warehouse, scan, with_stages)
-        loads["deals"] = partial(steps.load_raw_deals, warehouse, scan)
+        reached, failure = run.reached()
+        merge = partial(steps.merge_dimensions, warehouse, run.arrivals_of)
+        loads = {each.resource: partial(merge, [each]) for each in dimensions.SNAPSHOTS}
+        loads["pipelines"] = partial(merge, [dimensions.FUNNELS, dimensions.STAGES])
+        loads["deals"] = partial(steps.merge_raw_deals, warehouse, run.deals, scratch)
         # Only users and funnels can hold an unreadable value, and those come first and last.
         for wave in (reached & {"users"}, reached - {"users"}):
             self._wave(*(loads[resource] for resource in wave))
         if failure:
             raise failure
 
-        vetted = steps.vet_raw_deals(warehouse, scan.scratch)
+        vetted = steps.vet_raw_deals(warehouse, scratch)
         self._wave(partial(steps.update_fact, warehouse, vetted))
 
         deals_in_fact = keep_known(vetted, "id", warehouse.read(tables.DEALS))
         products = dimensions.PRODUCTS.members(warehouse)
 
         def link_products() -> None:
-            steps.load_deal_products(warehouse, listed_pairs(product_listings(scan, products)))
+            listings = product_listings(replace(run.scan, scratch=scratch), products)
+            steps.load_deal_products(warehouse, listed_pairs(listings))
 
         self._wave(
             partial(steps.rebuild_contact_bridge, warehouse, deals_in_fact),
