@@ -66,12 +66,9 @@ def _main_texts(pages: list[str], model: TreeModel) -> list[str]:
     forest = Forest(pages)
     trees = describe(forest)
     marginals, _, _ = model.infer(trees)
-    page_of, kept = np.cumsum(trees.parents < 0) - 1, [[] for _ in pages]
-    nodes = np.flatnonzero(marginals[:, CONTENT] > 0.5)
-    for node, page in zip(nodes.tolist(), page_of[nodes].tolist()):
-        if text := forest.texts[node]:
-            kept[page].append(text)
-    return list(map(" ".join, kept))
+    kept = np.flatnonzero(marginals[:, CONTENT] > 0.5)
+    page_starts = np.searchsorted(kept, np.flatnonzero(trees.parents < 0))
+    return [forest.text_of(nodes.tolist()) for nodes in np.split(kept, page_starts[1:])]
 
 
 def extract_main_text(pages: DataFrame, model: TreeModel | None = None) -> DataFrame:

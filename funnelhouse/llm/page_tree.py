@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from html import unescape
+from itertools import groupby
 
 TEXT = "#text"
 LABEL_ATTRIBUTE = "data-label"
@@ -86,9 +88,17 @@ class Forest:
         self.labels: list[str | None] = []
         self.texts: list[str] = []
         self.link_chars: list[int] = []
+        # Runs that only inline tags separate, without any white space, share a number.
+        self._phrases: list[int] = []
+        self._phrase, self._is_in_word = 0, False
         for page in pages:
             self._read(page)
 
+    def text_of(self, nodes: Iterable[int]) -> str:
+        """The runs among some ascending nodes, with a space wherever the page parts them."""
+        phrases = groupby(filter(self.texts.__getitem__, nodes), self._phrases.__getitem__)
+        return " ".join("".join(self.texts[run] for run in runs) for _, runs in phrases)
+
     def _add(self, tag: str, hints: int = 0, label: str | None = None, text: str = "") -> None:
         self.parents.append(self._open[-1] if self._open else -1)
         self.depths.append(len(self._open))
@@ -97,15 +107,19 @@ class Forest:
         self.labels.append(label)
         self.texts.append(text)
         self.link_chars.append(min(self._run_link_chars, len(text)))
+        self._phrases.append(self._phrase)
 
     def _end_run(self) -> None:
-        if self._run:
-            if text := " ".join("".join(self._run).split()):
+        if characters := "".join(self._run):
+            if text := " ".join(characters.split()):
+                self._phrase += characters[0].isspace() or not self._is_in_word
                 self._add(TEXT, text=text)
+            self._is_in_word = not characters[-1].isspace()
             self._run, self._run_link_chars = [], 0
 
     def _enter(self, tag: str, hints: int = 0, label: str | None = None) -> None:
         self._end_run()
+        self._is_in_word &= tag in _INLINE
         self._add(tag, hints, label)
         self._open.append(len(self.tags) - 1)
         self._open_tags[tag] += 1
@@ -114,6 +128,7 @@ class Forest:
         self._end_run()
         tag = self.tags[self._open.pop()]
         self._open_tags[tag] -= 1
+        self._is_in_word &= tag in _INLINE
         if len(self._open) < self._link_depth:
             self._link_depth = 0
         return tag

@@ -92,3 +92,17 @@ def test_own_labels_teach_another_idea_of_main_text(spark):
     model = train_page_model(spark.createDataFrame(labelled, "html string"), max_pages=30)
     pages = spark.createDataFrame([(1, "", page(99))], "page_id long, url string, html string")
     assert tuples_of(extract_main_text(pages, model), "text") == [("Note 99.",)]
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<p>See (<a class="legal">the act</a>), too.</p>', "See (the act), too."),
+        ('<p>up<span class="side">si<span>d</span></span>e</p><p>down</p>', "upside down"),
+        ('<p>a <b class="side">b</b> <b class="side">c</b><b class="side"> d</b></p>', "a b c d"),
+        ('a<b class="side"><div>b</div></b>c<b class="side"><br>d</b>', "a b c d"),
+    ],
+)
+def test_inline_elements_that_are_nodes_add_no_space(html, text):
+    forest = Forest([html, html])
+    assert forest.text_of(range(len(forest.tags))) == f"{text} {text}"
