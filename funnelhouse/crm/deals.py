@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from funnelhouse.crm import deal_fields, dimensions
 from funnelhouse.functions.fields import Field, read_fields
 from funnelhouse.operators.lookups import attach, null_unknown
-from funnelhouse.sources.tables import Store
+from funnelhouse.sources.tables import DEALS, Store
 
 _GAP = """CASE
     WHEN pipeline_id IS NULL THEN 'no_pipeline_id'
@@ -19,6 +19,7 @@ _MISPLACEMENT = """CASE
     WHEN funnel_of_stage IS NULL THEN 'unknown_stage'
     WHEN funnel_of_stage != pipeline_id THEN 'stage_mismatch'
 END"""
+_IS_ADMITTED = "gap IS NULL AND misplacement IS NULL AS is_admitted"
 
 
 def is_unreadable(column: str) -> str:
@@ -34,17 +35,7 @@ def _describe_first_unreadable(description: str) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def vet_deals(records: DataFrame, store: Store, **more_fields: Field) -> DataFrame:
-    """Add the fact's columns to every deal record, together with a verdict. Nothing raises.
-
-    - `is_complete`: the record names a funnel, a stage and when it was created and updated.
-    - `is_admitted`: it is complete, and its stage exists and belongs to its funnel.
-    - `unreadable`: describes its first time or amount that cannot be converted, if any.
-    - `reason`: why it is rejected, or else `unreadable_<column>`, or null for a good deal.
-
-    Each converted column comes with its source as `<column>_text`. The optional foreign keys
-    are still unchecked; see `resolve_optional_keys`.
-    """
+def _read_texts(records: DataFrame, **more_fields: Field) -> DataFrame:
     converted = deal_fields.CONVERTED
     fields = read_fields(
         records,
@@ -55,21 +46,56 @@ def vet_deals(records: DataFrame, store: Store, **more_fields: Field) -> DataFra
         **{f"{name}_text": replace(field, convert=None) for name, field in converted.items()},
         **more_fields,
     )
+    return fields.selectExpr("*", f"{_GAP} AS gap")
+
+
+def _place(deals: DataFrame, store: Store) -> DataFrame:
     stages = dimensions.STAGES.members(store)
-    placed = attach(fields, "stage_id", stages, funnel_of_stage="pipeline_id")
-    checked = placed.selectExpr("*", f"{_GAP} AS gap", f"{_MISPLACEMENT} AS misplacement")
-    typed = checked.withColumns(
-        {name: field.convert(f"{name}_text") for name, field in converted.items()}
+    placed = attach(deals, "stage_id", stages, funnel_of_stage="pipeline_id")
+    return placed.selectExpr("*", f"{_MISPLACEMENT} AS misplacement").drop("funnel_of_stage")
+
+
+def _convert(texts: DataFrame) -> DataFrame:
+    typed = texts.withColumns(
+        {name: field.convert(f"{name}_text") for name, field in deal_fields.CONVERTED.items()}
     )
     unreadable = _describe_first_unreadable("""'{column} "' || {column}_text || '"'""")
+    return typed.selectExpr("*", f"{unreadable} AS unreadable")
+
+
+def parse_deals(records: DataFrame) -> DataFrame:
+    """What a load needs of each payload. It depends on no other table, so it can be kept.
+
+    That is the fact's columns, `unreadable`, `contact_ids` and the `gap` of an incomplete record.
+    """
+    texts = _read_texts(records.select("id", "payload"), contact_ids=deal_fields.CONTACTS)
+    return _convert(texts).select(*DEALS.columns, "gap", "unreadable", "contact_ids")
+
+
+def with_admission(parsed: DataFrame, store: Store) -> DataFrame:
+    """Add `is_admitted`, as in `vet_deals`, to a result of `parse_deals`."""
+    return _place(parsed, store).selectExpr("*", _IS_ADMITTED).drop("gap", "misplacement")
+
+
+def vet_deals(records: DataFrame, store: Store, **more_fields: Field) -> DataFrame:
+    """Add the fact's columns to every deal record, together with a verdict. Nothing raises.
+
+    - `is_complete`: the record names a funnel, a stage and when it was created and updated.
+    - `is_admitted`: it is complete, and its stage exists and belongs to its funnel.
+    - `unreadable`: describes its first time or amount that cannot be converted, if any.
+    - `reason`: why it is rejected, or else `unreadable_<column>`, or null for a good deal.
+
+    Each converted column comes with its source as `<column>_text`. The optional foreign keys
+    are still unchecked; see `resolve_optional_keys`.
+    """
+    typed = _convert(_place(_read_texts(records, **more_fields), store))
     unreadable_reason = _describe_first_unreadable("'unreadable_{column}'")
     return typed.selectExpr(
         "*",
         "gap IS NULL AS is_complete",
-        "gap IS NULL AND misplacement IS NULL AS is_admitted",
-        f"{unreadable} AS unreadable",
+        _IS_ADMITTED,
         f"coalesce(gap, misplacement, {unreadable_reason}) AS reason",
-    ).drop("gap", "misplacement", "funnel_of_stage")
+    ).drop("gap", "misplacement")
 
 
 def resolve_optional_keys(deals: DataFrame, store: Store) -> DataFrame:

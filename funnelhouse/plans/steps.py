@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.crm import arrivals, deal_fields, dimensions
+from funnelhouse.crm import arrivals, dimensions
 from funnelhouse.crm.bridges import contact_pairs
-from funnelhouse.crm.deals import resolve_optional_keys, vet_deals
+from funnelhouse.crm.deals import parse_deals, resolve_optional_keys, vet_deals, with_admission
 from funnelhouse.crm.dimensions import Dimension
 from funnelhouse.crm.metrics import deal_metrics
 from funnelhouse.crm.run_log import RunOutcome
@@ -151,10 +151,7 @@ def vet_raw_deals(store: Store, scratch: Scratch) -> DataFrame:
 
     All of them are vetted every time, so that a deal recovers when its stage or owner arrives.
     """
-    raw = store.read(tables.RAW_DEALS).select("id", "payload")
-    vetted = vet_deals(raw, store, contact_ids=deal_fields.CONTACTS)
-    kept = [*tables.DEALS.columns, "is_admitted", "unreadable", "contact_ids"]
-    return scratch.store(vetted.select(kept))
+    return with_admission(scratch.store(parse_deals(store.read(tables.RAW_DEALS))), store)
 
 
 def update_fact(warehouse: Warehouse, vetted: DataFrame) -> None:

@@ -26,6 +26,7 @@ from funnelhouse.operators.lookups import keep_known
 from funnelhouse.plans import steps
 from funnelhouse.plans.backlog import LandedRun, read_runs
 from funnelhouse.plans.concurrency import side_by_side
+from funnelhouse.plans.parsed_deals import ParsedDeals
 from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
@@ -71,15 +72,15 @@ class Worker:
         steps.create_unwritten_tables(self._warehouse, tables.CORE_TABLES)
 
     def _sync_runs(self, pages: DataFrame, runs: list[datetime]) -> Iterator[RunOutcome]:
-        with Scratch(self._spark) as scratch:
+        with Scratch(self._spark) as scratch, ParsedDeals(self._warehouse) as parsed:
             for run in read_runs(self._warehouse, pages, runs, scratch):
-                yield self._sync_run(run)
+                yield self._sync_run(run, parsed)
 
-    def _sync_run(self, run: LandedRun) -> RunOutcome:
+    def _sync_run(self, run: LandedRun, parsed: ParsedDeals) -> RunOutcome:
         self._stop_if_asked()
         try:
             with Scratch(self._spark) as scratch:
-                self._write_tables(run, scratch)
+                self._write_tables(run, parsed, scratch)
             outcome = RunOutcome(run.run_at)
             logger.info("run %s is ok", run.run_at.isoformat())
         except DataFault as fault:
@@ -88,21 +89,21 @@ class Worker:
         steps.log_run(self._warehouse, outcome, self._source)
         return outcome
 
-    def _write_tables(self, run: LandedRun, scratch: Scratch) -> None:
+    def _write_tables(self, run: LandedRun, parsed: ParsedDeals, scratch: Scratch) -> None:
         """Do one run's steps in four waves: users, the other resources, the fact, and the rest."""
         warehouse = self._warehouse
         reached, failure = run.reached()
         merge = partial(steps.merge_dimensions, warehouse, run.arrivals_of)
         loads = {each.resource: partial(merge, [each]) for each in dimensions.SNAPSHOTS}
         loads["pipelines"] = partial(merge, [dimensions.FUNNELS, dimensions.STAGES])
-        loads["deals"] = partial(steps.merge_raw_deals, warehouse, run.deals, scratch)
+        loads["deals"] = partial(self._merge_deals, run.deals, parsed, scratch)
         # Only users and funnels can hold an unreadable value, and those come first and last.
         for wave in (reached & {"users"}, reached - {"users"}):
             self._wave(*(loads[resource] for resource in wave))
         if failure:
             raise failure
 
-        vetted = steps.vet_raw_deals(warehouse, scratch)
+        vetted = parsed.vetted()
         self._wave(partial(steps.update_fact, warehouse, vetted))
 
         deals_in_fact = keep_known(vetted, "id", warehouse.read(tables.DEALS))
@@ -118,6 +119,10 @@ class Worker:
             partial(steps.refresh_metrics, warehouse),
         )
 
+    def _merge_deals(self, batch: DataFrame, parsed: ParsedDeals, scratch: Scratch) -> None:
+        merge_raw = partial(steps.merge_raw_deals, self._warehouse, batch, scratch)
+        side_by_side(self._spark, merge_raw, partial(parsed.take_in, batch))
+
     def _wave(self, *independent_steps: Callable[[], object]) -> list:
         results = side_by_side(self._spark, *independent_steps)
         self._stop_if_asked()

@@ -25,6 +25,12 @@ def page_headers(pages: DataFrame) -> DataFrame:
     return pages.select(*PAGE, F.when(is_listing(SEAL), announced).alias("page_count"))
 
 
+def without_bodies(pages: DataFrame) -> DataFrame:
+    """The pages with null for every body but a seal's, which lets a Parquet reader skip them."""
+    others = pages.where(~F.col("resource").eqNullSafe(SEAL)).drop("body")
+    return pages.where(is_listing(SEAL)).unionByName(others, allowMissingColumns=True)
+
+
 def _page_counts(headers: DataFrame, name: str) -> DataFrame:
     distinct_pages = headers.select(PAGE).distinct()
     return distinct_pages.groupBy("run_at").agg(F.count_if(~is_listing(SEAL)).alias(name))

@@ -15,6 +15,7 @@ from funnelhouse.plans.worker import Worker
 from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
+from funnelhouse.sources.seals import without_bodies
 from funnelhouse.sources.tables import Table
 from funnelhouse.sources.warehouse import Warehouse
 from funnelhouse.streaming.follow import UNTIL_USED_UP, Pace, follow
@@ -51,7 +52,8 @@ def follow_pages(
 
     if warehouse.is_written(landing.waiting_pages):
         landing.load_complete_runs(load)
-    follow("runs", stream, warehouse, take_in, pace)
+    # A batch is read whole, whichever of its columns the handler uses.
+    follow("runs", without_bodies(stream), warehouse, take_in, pace)
     steps.create_unwritten_tables(warehouse, tables.CORE_TABLES)
 
 

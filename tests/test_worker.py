@@ -3,12 +3,24 @@
 import pytest
 
 from funnelhouse import jobs
-from funnelhouse.crm import run_log
+from funnelhouse.crm import deals, run_log
+from funnelhouse.functions.fields import read_fields
 from funnelhouse.plans import steps
 from funnelhouse.plans.worker import Worker
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
-from tests.building import KNOWN_DIMENSIONS, RUNS, at, deal, log_row, page, write_file, write_inputs
+from funnelhouse.streaming.landing import Landing
+from tests.building import (
+    KNOWN_DIMENSIONS,
+    RUNS,
+    at,
+    deal,
+    log_row,
+    page,
+    raw,
+    write_file,
+    write_inputs,
+)
 from tests.comparing import assert_same_tables, rows_of
 from tests.row_by_row import ModelWarehouse
 
@@ -218,3 +230,43 @@ def test_a_crashed_run_is_done_again_and_a_finished_one_is_not(spark, tmp_path,
     files = sorted((tmp_path / "out").rglob("*"))
     assert Worker(warehouse).sync(pages) == []
     assert sorted((tmp_path / "out").rglob("*")) == files
+
+
+def watch_parsing(monkeypatch, module, measure) -> list:
+    """Collect `measure` of each set of rows whose payloads the module goes on to parse."""
+    measured = []
+
+    def measure_and_read(rows, **fields):
+        measured.append(measure(rows))
+        return read_fields(rows, **fields)
+
+    monkeypatch.setattr(module, "read_fields", measure_and_read)
+    return measured
+
+
+def test_a_backlog_parses_each_version_of_a_deal_once_for_the_fact(spark, tmp_path, monkeypatch):
+    stored = [raw(deal(f"d{number}", stage_id="late")) for number in range(10)]
+    pages = [
+        *run_of(RUNS[0], deals__won=[deal("new")]),
+        *run_of(RUNS[1], deals__won=[deal("d0", name="of a failed run")], deals__ongoing=None),
+        *run_of(RUNS[2], pipelines=[{"id": "pl1"}], pipeline_stages__pl1=[{"id": "late"}]),
+    ]
+    folder = write_inputs(tmp_path, landed_pages=pages, raw_deals=stored, **KNOWN_DIMENSIONS)
+    counts = watch_parsing(monkeypatch, deals, lambda rows: rows.count())
+    fact = by_id(rows_of(jobs.stream_sync_runs(spark, str(folder))))
+
+    assert len(fact) == 11 and fact["d0"]["name"] == "of a failed run"
+    assert counts == [11, 1]
+
+
+def test_a_stream_carries_no_bodies_but_those_of_seals(spark, tmp_path, monkeypatch):
+    def note_bodies(_, batch):
+        bodies.update(batch.select("resource", "body").collect())
+
+    bodies, landed = {}, run_of(RUNS[0], users=[{"id": "u1"}], seal={"page_count": 1})
+    folder = write_inputs(tmp_path / "in", landed_pages=landed)
+    monkeypatch.setattr(Landing, "take_in", note_bodies)
+    jobs.stream_sync_runs(spark, str(folder), str(tmp_path / "out"))
+
+    assert bodies == {"users": None, "seal": '{"page_count": 1}'}
+    assert len(list(tmp_path.glob("out/_checkpoints/runs/sources/*"))) == 1
