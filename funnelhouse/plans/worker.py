@@ -28,6 +28,7 @@ from funnelhouse.plans.backlog import LandedRun, read_runs
 from funnelhouse.plans.concurrency import side_by_side
 from funnelhouse.plans.parsed_deals import ParsedDeals
 from funnelhouse.scratch import Scratch
+from funnelhouse.session import EVEN_SCAN_SETTINGS, with_settings
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.sources.warehouse import Warehouse
@@ -73,13 +74,15 @@ class Worker:
 
     def _sync_runs(self, pages: DataFrame, runs: list[datetime]) -> Iterator[RunOutcome]:
         with Scratch(self._spark) as scratch, ParsedDeals(self._warehouse) as parsed:
-            for run in read_runs(self._warehouse, pages, runs, scratch):
+            with with_settings(self._spark, EVEN_SCAN_SETTINGS):
+                landed = read_runs(self._warehouse, pages, runs, scratch)
+            for run in landed:
                 yield self._sync_run(run, parsed)
 
     def _sync_run(self, run: LandedRun, parsed: ParsedDeals) -> RunOutcome:
         self._stop_if_asked()
         try:
-            with Scratch(self._spark) as scratch:
+            with Scratch(self._spark) as scratch, with_settings(self._spark, EVEN_SCAN_SETTINGS):
                 self._write_tables(run, parsed, scratch)
             outcome = RunOutcome(run.run_at)
             logger.info("run %s is ok", run.run_at.isoformat())

@@ -32,6 +32,10 @@ START_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# A partitioned table has a few large files and very many small ones. Spark fills its tasks with the
+# largest files first, so if opening a file counts as 4 MB, one task gets most of the rows.
+EVEN_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def prefer(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of the settings that the session leaves unset, and return their names."""

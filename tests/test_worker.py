@@ -1,6 +1,9 @@
 """What carries over from one run to the next, told as one story of four runs."""
 
+from random import Random
+
 import pytest
+from pyspark.sql import functions as F
 
 from funnelhouse import jobs
 from funnelhouse.crm import deals, run_log
@@ -11,10 +14,12 @@ from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
 from funnelhouse.streaming.landing import Landing
 from tests.building import (
+    INPUT_TABLES,
     KNOWN_DIMENSIONS,
     RUNS,
     at,
     deal,
+    land_file,
     log_row,
     page,
     raw,
@@ -270,3 +275,30 @@ def test_a_stream_carries_no_bodies_but_those_of_seals(spark, tmp_path, monkeypa
 
     assert bodies == {"users": None, "seal": '{"page_count": 1}'}
     assert len(list(tmp_path.glob("out/_checkpoints/runs/sources/*"))) == 1
+
+
+def test_a_few_large_files_among_small_ones_are_shared_between_tasks(spark, tmp_path, monkeypatch):
+    def largest_share(rows):
+        counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+        return max(counts) / sum(counts)
+
+    given = KNOWN_DIMENSIONS | {"landed_pages": run_of(RUNS[0], deals__won=[deal("new")])}
+    for name in INPUT_TABLES.keys() - {"raw_deals"}:
+        land_file(tmp_path, name, given.get(name, []))
+    random = Random(1)
+    for file in range(8):
+        # The names are made-up noise, so that the files do not compress.
+        ongoing = [deal(f"{file}/{n}", name=random.randbytes(2000).hex()) for n in range(200)]
+        rows = [raw(record, status="ongoing") for record in ongoing]
+        for month in range(1, 10):
+            rows.append(raw(deal(f"{file} of {month}")) | {"synced_at": at(f"2024-0{month}-01")})
+        land_file(tmp_path, "raw_deals", rows)
+
+    session = spark.newSession()
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    session.conf.set("spark.sql.files.minPartitionNum", "8")
+    shares = watch_parsing(monkeypatch, deals, largest_share)
+    jobs.sync_run(session, str(tmp_path))
+
+    assert max(shares) < 0.4
+    assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
