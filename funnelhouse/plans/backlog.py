@@ -87,6 +87,7 @@ def read_runs(
         "payload",
         scratch=scratch,
         partition_by=("run_at", "resource"),
+        ids_only=("deal_products",),
     )
 
     def report() -> dict[datetime, dict[tuple[str, str], Row]]:

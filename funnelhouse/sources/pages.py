@@ -34,7 +34,11 @@ PAGE_SIZE = 200
 _IS_WHOLE = json_text.is_whole("page")
 _IS_OBJECT = "try_variant_get(page, '$[0]', 'struct<links:variant>') IS NOT NULL"
 _IS_ARRAY = "try_variant_get(page, '$[0]', 'array<struct<id:string>>') IS NOT NULL"
-_ID_WITH_FRACTION = r'"(?:i|\\u0069)(?:d|\\u0064)"\s*+:\s*+(?:-0|-?\d++[.eE])'
+_FRACTION_FOLLOWS = r"\s*+:\s*+(?:-0|-?\d++[.eE])"
+# A pattern that starts with plain text is found much faster, and few bodies escape an i or a d.
+_HAS_ID_WITH_FRACTION = rf"""if(contains(body, r'\u006'),
+    body RLIKE r'"(?:i|\\u0069)(?:d|\\u0064)"{_FRACTION_FOLLOWS}',
+    body RLIKE r'"id"{_FRACTION_FOLLOWS}')"""
 
 
 def _items(element_type: str, page: str = "page") -> str:
@@ -49,7 +53,7 @@ def _ids() -> str:
     """The records' ids as text. One like 7.0 is read from quotes, or else it would become 7."""
     quoted = json_text.parse_enclosed(json_text.quote_fractions("body"))
     exact, quick = _items("struct<id:string>", quoted), _items("struct<id:string>")
-    return f"if(body RLIKE r'{_ID_WITH_FRACTION}', {exact}, {quick}).id"
+    return f"if({_HAS_ID_WITH_FRACTION}, {exact}, {quick}).id"
 
 
 def _payloads() -> str:
@@ -163,13 +167,19 @@ class PageScan:
         *details: str,
         scratch: Scratch | None = None,
         partition_by: Sequence[str] = (),
+        ids_only: Sequence[str] = (),
     ) -> "PageScan":
         """Scan landed pages, keeping each record's id and the named `RECORD_DETAILS`.
 
         A caller that will read the scan piece by piece can have it partitioned accordingly.
+        For the resources in `ids_only`, the details are not worked out and read as null.
         """
         scratch = scratch or Scratch(pages.sparkSession)
-        parsed = parse_pages(pages, details).withColumn("page_id", F.monotonically_increasing_id())
+        parsed = parse_pages(pages, details)
+        if ids_only:
+            emptied = F.when(F.col("resource").isin(*ids_only), F.array())
+            parsed = parsed.withColumns({name: emptied.otherwise(F.col(name)) for name in details})
+        parsed = parsed.withColumn("page_id", F.monotonically_increasing_id())
         parsed = scratch.store(parsed, partition_by)
         # Spark would add this filter to one side of the join only, and then compute both sides.
         ends = request_ends(parsed.where(" AND ".join(f"{name} IS NOT NULL" for name in LISTING)))

@@ -9,9 +9,12 @@ from funnelhouse import jobs
 from funnelhouse.crm import deals, run_log
 from funnelhouse.functions.fields import read_fields
 from funnelhouse.plans import steps
+from funnelhouse.plans.backlog import read_runs
 from funnelhouse.plans.worker import Worker
+from funnelhouse.scratch import Scratch
 from funnelhouse.sources import tables
 from funnelhouse.sources.inputs import InputFolder, open_warehouse
+from funnelhouse.sources.pages import parse_pages
 from funnelhouse.streaming.landing import Landing
 from tests.building import (
     INPUT_TABLES,
@@ -302,3 +305,21 @@ def test_a_few_large_files_among_small_ones_are_shared_between_tasks(spark, tmp_
 
     assert max(shares) < 0.4
     assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_a_load_keeps_only_the_ids_of_a_products_deals(spark, tmp_path):
+    landed = run_of(RUNS[0], users=[{"id": "u1"}], deal_products__p1=[deal("d1"), {}, deal("d2")])
+    folder = write_inputs(tmp_path, landed_pages=landed)
+    pages = InputFolder(spark, folder).read(tables.LANDED_PAGES)
+    with Scratch(spark) as scratch:
+        [run] = read_runs(open_warehouse(spark, None), pages, RUNS[:1], scratch)
+        payloads = dict(run.scan.records().select("id", "payload").collect())
+    assert payloads == {"u1": '{"id":"u1"}', "d1": None, "d2": None}
+
+
+def test_an_id_keeps_its_fraction_however_its_name_is_spelled(spark, tmp_path):
+    bodies = ('[{"id" : 1.0}]', r'[{"\u0069d":2.0}]', r'[{"i\u0064":3.0}]')
+    landed = [page("users", body, shard=shard) for shard, body in enumerate(bodies)]
+    folder = write_inputs(tmp_path, landed_pages=landed)
+    parsed = parse_pages(InputFolder(spark, folder).read(tables.LANDED_PAGES))
+    assert sorted(row["id"] for row in rows_of(parsed)) == [["1.0"], ["2.0"], ["3.0"]]
