@@ -44,7 +44,10 @@ def _is_vital() -> Column:
 
 @dataclass(frozen=True)
 class LandedRun:
-    """One run's pages, the reports of its vital listings, and its raw deals and stages."""
+    """One run's pages, the reports of its vital listings, and its raw deals and stages.
+
+    The deals are not computed yet, so a run that ends or is stopped before them is spared that.
+    """
 
     run_at: datetime
     scan: PageScan
@@ -97,14 +100,14 @@ def read_runs(
             by_run[from_micros(row.run_at)][row.resource, row.scope] = row
         return by_run
 
-    def store_deals() -> DataFrame:
-        return scratch.store(arrivals.latest_raw_deals(scan, "synced_at"), ["synced_at"])
+    def find_deals() -> DataFrame:
+        return arrivals.latest_raw_deals(scan, "synced_at")
 
     def store_stages() -> DataFrame:
         arrived = dimensions.STAGES.arrivals(scan)
         return scratch.store(arrived.select(*tables.RAW_STAGES.columns, "arrival"))
 
-    reports, deals, stages = side_by_side(warehouse.spark, report, store_deals, store_stages)
+    reports, deals, stages = side_by_side(warehouse.spark, report, find_deals, store_stages)
     return [
         LandedRun(
             run_at,

@@ -122,7 +122,8 @@ class Worker:
             partial(steps.refresh_metrics, warehouse),
         )
 
-    def _merge_deals(self, batch: DataFrame, parsed: ParsedDeals, scratch: Scratch) -> None:
+    def _merge_deals(self, deals: DataFrame, parsed: ParsedDeals, scratch: Scratch) -> None:
+        batch = scratch.store(deals)
         merge_raw = partial(steps.merge_raw_deals, self._warehouse, batch, scratch)
         side_by_side(self._spark, merge_raw, partial(parsed.take_in, batch))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelhouse import jobs
-from funnelhouse.crm import deals, run_log
+from funnelhouse.crm import arrivals, deals, run_log
 from funnelhouse.functions.fields import read_fields
 from funnelhouse.plans import steps
 from funnelhouse.plans.backlog import read_runs
@@ -323,3 +323,21 @@ def test_an_id_keeps_its_fraction_however_its_name_is_spelled(spark, tmp_path):
     folder = write_inputs(tmp_path, landed_pages=landed)
     parsed = parse_pages(InputFolder(spark, folder).read(tables.LANDED_PAGES))
     assert sorted(row["id"] for row in rows_of(parsed)) == [["1.0"], ["2.0"], ["3.0"]]
+
+
+def test_a_start_computes_only_the_deals_that_it_gets_to(spark, tmp_path, monkeypatch):
+    def refuse_later_deals(rows, **fields):
+        payload = F.expr("if(id = 'later', raise_error('made-up fault'), payload)")
+        return read_fields(rows.withColumn("payload", payload), **fields)
+
+    landed = [
+        *run_of(RUNS[0], deals__won=[deal("first")], pipelines=None),
+        *run_of(RUNS[1], deals__won=[deal("later")]),
+    ]
+    folder = write_inputs(tmp_path, landed_pages=landed)
+    warehouse = open_warehouse(spark, None)
+    monkeypatch.setattr(arrivals, "read_fields", refuse_later_deals)
+    worker = Worker(warehouse, should_stop=lambda: warehouse.is_written(tables.SYNC_LOG))
+
+    assert len(worker.sync(InputFolder(spark, folder).read(tables.LANDED_PAGES))) == 1
+    assert by_id(rows_of(warehouse.read(tables.RAW_DEALS))).keys() == {"first"}
